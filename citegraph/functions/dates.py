@@ -86,4 +86,4 @@ def _parts_sql(date_text: str) -> str:
 
 def _date_matching(text: Column, pattern: str) -> Column:
     # A bare cast would also accept a lone year, padding and a time of day.
-    return F.regexp_extract(text, pattern, 0).try_cast("date")
+    return F.regexp_substr(text, F.lit(pattern)).try_cast("date")

@@ -1,7 +1,13 @@
-"""Finding directed cycles, which in a citation graph mean that the data is wrong."""
+"""Finding directed cycles, which in a citation graph mean that the data is wrong.
+
+Strong components are found in the three stages of Slota, Rajamanickam and Madduri, "BFS and
+coloring-based parallel algorithms for strongly connected components" (2014): trim what cannot be
+on a cycle, split the rest by labels, and search the pieces directly once they are small.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import count
 
@@ -10,18 +16,18 @@ from pyspark.sql import functions as F
 
 from citegraph.functions.columns import named
 from citegraph.graph.layout import Graph, advance, open_graph, settled_edges
-from citegraph.operators.joins import lookup, lookup_ends, union_all, with_totals
+from citegraph.operators.joins import lookup, lookup_ends, rows_per_lane, union_all, with_totals
 from citegraph.runtime.checkpoints import Settled, settle, settle_as_table
 
 STEPS_PER_CHECK = 4
 
-# Trimming shortens a chain by two vertices a step. Beyond these budgets the search for strong
-# components takes over, which needs only logarithmically many passes on long chains.
-TRIM_STEPS = 64
-TRIM_STEPS_BETWEEN_SPLITS = 8
+# Trimming shortens a chain by only two vertices a step. Beyond these budgets splitting takes over,
+# which needs logarithmically many passes even on long chains.
+TRIM_STEPS = 32
+TRIM_STEPS_BEFORE_SPLIT = 4
 
 # Labels that are still spreading after this many checks start to skip along long paths.
-CHECKS_BEFORE_SHORTCUTS = 3
+CHECKS_BEFORE_SHORTCUTS = 2
 
 
 def is_acyclic(edges: DataFrame | Settled) -> bool:
@@ -37,11 +43,10 @@ def cyclic_graphs(edges: DataFrame | Settled, by: Sequence[str]) -> DataFrame:
 def cycle_witnesses(edges: DataFrame | Settled, by: Sequence[str] = ()) -> DataFrame:
     """Some vertices of every cyclic graph, and none of an acyclic one."""
     with open_graph(edges, by) as graph:
-        core, stable = _trim(graph, TRIM_STEPS)
-        if stable:
-            return core.frame
-        remaining = graph.forward.follow(core.frame).selectExpr(*by, "id AS source", "neighbour AS target")
-        remaining = settle(remaining)
+        core, is_final = _trim(graph, TRIM_STEPS)
+        if is_final:
+            return core
+        remaining = settle(graph.edges_from(core))
     return cycle_members(remaining, by).select(*by, "id")
 
 
@@ -50,44 +55,46 @@ def acyclicity_report(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     stored = settled_edges(edges, by)
     ends = stored.frame.selectExpr(*by, "source = target AS is_loop", "posexplode(array(source, target)) AS (side, id)")
     sizes = ends.groupBy(*by).agg(
-        *named(vertex_count="count(DISTINCT id)", edge_count="count_if(side = 0)", self_loops="count_if(side = 0 AND is_loop)")
+        *named(
+            vertex_count="count(DISTINCT id)",
+            edge_count="count_if(side = 0)",
+            self_loops="count_if(side = 0 AND is_loop)",
+        )
     )
     cyclic = cyclic_graphs(stored, by).withColumn("is_dag", F.lit(False))
     return sizes.join(cyclic, list(by), "left").fillna({"is_dag": True})
 
 
 def cycle_members(edges: DataFrame | Settled, by: Sequence[str] = ()) -> DataFrame:
-    """The vertices that lie on cycles, with the smallest id and the size of their strong component.
-
-    Each pass gives the vertices a random rank and finds, for each, the lowest rank among its
-    ancestors and among its descendants. Where the two agree, the vertex is in that vertex's
-    component. An edge whose ends disagree is in no component, so the rest falls apart quickly.
-    """
+    """The vertices that lie on cycles, with the smallest id ``group_id`` and the size of their strong component."""
     remaining = stored = settled_edges(edges, by)
-    members = [stored.frame.selectExpr(*by, "source AS id", "0 AS pass", "0L AS component").limit(0)]
-    for this_pass in count(1):
-        if not remaining.rows:
-            break
+    members = []
+    for this_pass in count():
         with open_graph(remaining, by) as graph:
-            core, _ = _trim(graph, TRIM_STEPS_BETWEEN_SPLITS)
-            if not core.rows:
+            core, _ = _trim(graph, TRIM_STEPS_BEFORE_SPLIT)
+            found, large = _search_small_pieces(graph.edges_from(core).withColumn("piece", F.lit(0)), by)
+            members.append(found)
+            if not large.rows:
                 break
-            labels = _lowest_relatives(graph, core.frame, seed=this_pass)
-        closed = labels.frame.where("ancestor = descendant")
-        members.append(closed.selectExpr(*by, "id", f"{this_pass} AS pass", "ancestor AS component"))
-        open_labels = labels.where("ancestor != descendant").select(*by, "id", "ancestor", "descendant")
-        undecided = lookup_ends(remaining.frame, open_labels, by=by).where(
-            "source_ancestor = target_ancestor AND source_descendant = target_descendant"
-        )
-        remaining = settle_as_table(undecided.select(*by, "source", "target"))
+            labels = _lowest_relatives(graph, large.frame.selectExpr(*by, "source AS id").distinct(), seed=this_pass)
+
+        # A vertex whose two labels agree is on a cycle with the owner of that label. An edge whose ends
+        # differ in either label is on no cycle.
+        closed = with_totals(labels.frame.where("ancestor = descendant"), [*by, "ancestor"], group_id="min(id)")
+        open_labels = labels.where("ancestor != descendant").select(*by, "id", "xxhash64(ancestor, descendant) AS piece")
+        undecided = lookup_ends(large.frame, open_labels, by=by).where("source_piece = target_piece")
+        found, remaining = _search_small_pieces(undecided.withColumnRenamed("source_piece", "piece"), by)
+        members += [closed.select(*by, "id", "group_id"), found]
+        if not remaining.rows:
+            break
 
-    grouped = with_totals(union_all(members), [*by, "pass", "component"], group_id="min(id)", group_size="count(1)")
+    grouped = with_totals(settle(union_all(members)).frame, [*by, "group_id"], group_size="count(1)")
     loops = stored.frame.where("source = target").selectExpr(*by, "source AS id", "true AS has_loop").distinct()
     on_cycle = grouped.join(loops, [*by, "id"], "left").where("group_size > 1 OR has_loop")
     return on_cycle.select(*by, "id", "group_id", "group_size")
 
 
-def _trim(graph: Graph, max_steps: int) -> tuple[Settled, bool]:
+def _trim(graph: Graph, max_steps: int) -> tuple[DataFrame, bool]:
     """Keep removing vertices that lack an incoming or an outgoing edge among the vertices left.
 
     Returns the survivors, and whether they are final. Final survivors prove a cycle.
@@ -97,7 +104,7 @@ def _trim(graph: Graph, max_steps: int) -> tuple[Settled, bool]:
     any_of = named(alive="any(alive)", cited="any(cited)", citing="any(citing)")
 
     def step(marks: DataFrame) -> DataFrame:
-        alive = marks.where(survives).selectExpr(*keys)
+        alive = marks.where(survives)
         own = alive.selectExpr(*keys, "true AS alive", "false AS cited", "false AS citing")
         cited = graph.forward.follow(alive).selectExpr(*graph.by, "neighbour", "false", "true", "false")
         citing = graph.backward.follow(alive).selectExpr(*graph.by, "neighbour", "false", "false", "true")
@@ -107,36 +114,31 @@ def _trim(graph: Graph, max_steps: int) -> tuple[Settled, bool]:
     for _ in range(0, max_steps, STEPS_PER_CHECK):
         state = advance(marks, step, STEPS_PER_CHECK, before="count_if(alive)", after=f"count_if({survives})")
         marks = state.frame
-        stable = state.totals["after"] in (0, state.totals["before"])
-        if stable:
-            break
-    return Settled(marks.where(survives).select(*keys), state.totals["after"], state.size_in_bytes, {}), stable
+        if state.totals["after"] in (0, state.totals["before"]):
+            return marks.where(survives).select(*keys), True
+    return marks.where(survives).select(*keys), False
 
 
 def _lowest_relatives(graph: Graph, core: DataFrame, seed: int) -> Settled:
-    """Label each core vertex with the lowest rank that reaches it and the lowest that it reaches."""
+    """Rank the core vertices at random, and label each with the lowest that reaches it and that it reaches."""
     keys = graph.keys
     changed = "ancestor < old_ancestor OR descendant < old_descendant"
     lowest = named(**{name: f"min({name})" for name in ("ancestor", "descendant", "old_ancestor", "old_descendant")})
 
     def step(labels: DataFrame) -> DataFrame:
-        labels = labels.where("old_ancestor IS NOT NULL")
         own = labels.selectExpr(*keys, "ancestor", "descendant", "ancestor AS old_ancestor", "descendant AS old_descendant")
         down = graph.forward.follow(labels.where("ancestor < old_ancestor"))
         up = graph.backward.follow(labels.where("descendant < old_descendant"))
-        offers = down.selectExpr(*graph.by, "neighbour", "ancestor", "NULL", "NULL", "NULL").union(
+        offers = own.union(down.selectExpr(*graph.by, "neighbour", "ancestor", "NULL", "NULL", "NULL")).union(
             up.selectExpr(*graph.by, "neighbour", "NULL", "descendant", "NULL", "NULL")
         )
-        return own.union(offers).groupBy(*keys).agg(*lowest)
+        return offers.groupBy(*keys).agg(*lowest).where("old_ancestor IS NOT NULL")
 
     # For a fixed seed this hash is one-to-one on 64-bit ids, so ranks never tie.
-    rank = f"xxhash64({seed}, CAST(id AS BIGINT))"
-    unseen = f"{2**63 - 1}L"
-    labels = core.selectExpr(
-        *keys, f"{rank} AS ancestor", f"{rank} AS descendant", f"{unseen} AS old_ancestor", f"{unseen} AS old_descendant"
-    )
+    rank, unseen = f"xxhash64({seed}, CAST(id AS BIGINT))", f"{2**63 - 1}L"
+    labels = core.select(*keys, *named(ancestor=rank, descendant=rank, old_ancestor=unseen, old_descendant=unseen))
     for check in count(1):
-        state = advance(labels, step, STEPS_PER_CHECK, changed=f"count_if({changed})").where("old_ancestor IS NOT NULL")
+        state = advance(labels, step, STEPS_PER_CHECK, changed=f"count_if({changed})")
         if not state.totals["changed"]:
             return state
         labels = state.frame if check < CHECKS_BEFORE_SHORTCUTS else _shortcut(state, graph.by, rank)
@@ -149,3 +151,44 @@ def _shortcut(state: Settled, by: Sequence[str], rank: str) -> DataFrame:
         further = state.select(*by, f"{rank} AS {side}", f"{side} AS further")
         labels = lookup(labels, further, [*by, side]).withColumn(side, F.col("further")).drop("further")
     return settle_as_table(labels).frame
+
+
+def _search_small_pieces(edges: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Settled]:
+    """Group the vertices of every ``piece`` that fits in a lane. Also returns the edges of the larger pieces."""
+
+    def strong_components(pack):
+        """Kosaraju's two searches. Defined here, so that executors need not import this package."""
+        cites, cited_by = {}, {}
+        for source, target in zip(pack["source"].tolist(), pack["target"].tolist()):
+            cites.setdefault(source, []).append(target)
+            cited_by.setdefault(target, []).append(source)
+
+        def finishing_order(start, unvisited):
+            path = [(start, iter(unvisited.pop(start)))] if start in unvisited else []
+            while path:
+                onward = next((vertex for vertex in path[-1][1] if vertex in unvisited), None)
+                if onward is None:
+                    yield path.pop()[0]
+                else:
+                    path.append((onward, iter(unvisited.pop(onward))))
+
+        finished = [vertex for start in list(cites) for vertex in finishing_order(start, cites)]
+        ungrouped, group_ids = {vertex: cited_by.get(vertex, []) for vertex in finished}, {}
+        for start in reversed(finished):
+            group = list(finishing_order(start, ungrouped))
+            group_ids.update(dict.fromkeys(group, min(group, default=None)))
+        vertices = pack.drop_duplicates("source")
+        return vertices.assign(id=vertices["source"], group_id=vertices["source"].map(group_ids))[columns]
+
+    limit = rows_per_lane(edges.sparkSession)
+    pieces = settle(edges.select(*by, "piece", "source", "target")).frame
+    sized = settle_as_table(with_totals(pieces, [*by, "piece"], is_small=f"count(1) <= {limit}"), small="count_if(is_small)")
+    packs = max(1, math.ceil(sized.totals["small"] / limit))
+    columns = [*by, "id", "group_id"]
+    schema = edges.selectExpr(*by, "source AS id", "source AS group_id").schema
+    packed = sized.frame.where("is_small").withColumn("piece", F.pmod("piece", F.lit(packs)))
+    large = sized.frame.where("NOT is_small").select(*by, "source", "target")
+    return (
+        packed.groupBy(*by, "piece").applyInPandas(strong_components, schema),
+        Settled(large, sized.rows - sized.totals["small"], sized.size_in_bytes, {}),
+    )

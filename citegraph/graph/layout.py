@@ -22,6 +22,18 @@ from citegraph.runtime.session import partitions_for, session_settings
 
 STEPS_PER_CHECKPOINT = 8
 
+LOOP_SETTINGS = {
+    # Adaptive execution would resize each step's shuffle, and so break its alignment with the links.
+    "spark.sql.adaptive.enabled": False,
+    # Steps are planned quickly, and those that generate the same code share one compiled class.
+    "spark.sql.constraintPropagation.enabled": False,
+    "spark.sql.execution.usePartitionEvaluator": True,
+    "spark.sql.codegen.useIdInClassName": False,
+    # Vertex ids are too many for the aggregate's small first-level map, and too varied to compress.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": False,
+    "spark.sql.inMemoryColumnarStorage.compressed": False,
+}
+
 
 def edge_list(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Keep the edges that have both ends. An optional column ``copies`` stands for repeated edges."""
@@ -103,6 +115,10 @@ class Graph:
         """Links from cited to citing."""
         return self._links("target", "source", "in_degree")
 
+    def edges_from(self, vertices: DataFrame) -> DataFrame:
+        """The edges whose source is one of ``vertices``."""
+        return self.forward.follow(vertices).selectExpr(*self.by, "id AS source", "neighbour AS target")
+
     def release(self) -> None:
         """Free the cached links."""
         for links in self._cached:
@@ -136,18 +152,12 @@ class Graph:
 def open_graph(edges: DataFrame | Settled, by: Sequence[str] = ()) -> Iterator[Graph]:
     """Lay out a graph for the length of a ``with`` block. Settle results before leaving it.
 
-    Inside, all shuffles have one partition count, sized from the edges. Adaptive execution is off,
-    since it would resize each step's shuffle and so break its alignment with the cached links.
+    Inside, the session has `LOOP_SETTINGS`, and all shuffles have one partition count, sized from the edges.
     """
     stored = settled_edges(edges, by)
     spark = stored.frame.sparkSession
     partitions = partitions_for(spark, stored.rows)
-    fixed_layout = {
-        "spark.sql.shuffle.partitions": partitions,
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.constraintPropagation.enabled": False,
-    }
-    with session_settings(spark, fixed_layout):
+    with session_settings(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
         graph = Graph(stored, by, partitions)
         try:
             yield graph

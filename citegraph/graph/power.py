@@ -1,17 +1,27 @@
-"""PageRank by power iteration, for when the iterates themselves matter and not just their limit."""
+"""PageRank by power iteration, for when the iterates themselves matter and not just their limit.
+
+Each iteration needs two totals of the one before for every graph: the score of the vertices that
+cite nothing, and the summed change. These few numbers go back into the next plan as constants.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from citegraph.functions.columns import named
-from citegraph.graph.layout import STEPS_PER_CHECKPOINT, Graph
-from citegraph.operators.joins import lookup, union_all, with_totals
-from citegraph.runtime.checkpoints import cut_plan, settle, settle_as_table
+from citegraph.graph.layout import Graph
+from citegraph.operators.joins import lookup, union_all
+from citegraph.operators.ordering import numbered
+from citegraph.runtime.checkpoints import settle
+
+# More graphs than this are iterated in several batches, which bounds the constants in a plan.
+GRAPHS_PER_BATCH = 2000
+
+# The totals of up to this many graphs are measured while the checkpoint is written, saving a job.
+GRAPHS_TO_OBSERVE = 8
 
 
 @dataclass(frozen=True)
@@ -33,46 +43,27 @@ def power_iteration(
 ) -> PowerRun:
     """Iterate from equal scores. Each graph stops once an iteration changes it by less than ``epsilon``."""
     groups = [*graph.by, *views]
-    # A lone graph gets a stand-in key, so that its totals reach the vertices by the same equi-join.
-    scope = groups or ["_graph"]
-    keys = [*groups, "id"]
-    constants = ["in_degree", "out_degree", "teleport", *([] if groups else scope)]
-    sums = named(**{name: f"sum({name})" for name in (*constants, "previous", "score")})
-    graph_totals = named(dangling="sum(IF(out_degree = 0, score, 0))", change="sum(abs(score - previous))")
-    stopped = f"coalesce(change < {epsilon!r}D, false)"
-
-    first = with_totals(teleport.withColumn("_graph", F.lit(0)), groups, score="1D / greatest(count(1), 1)")
-    state = settle(first.selectExpr(*keys, *constants, "CAST(NULL AS DOUBLE) AS previous", "score")).frame
-    totals = settle(state.groupBy(*scope).agg(*graph_totals))
-
-    def step(state: DataFrame, totals_now: DataFrame) -> DataFrame:
-        informed = lookup(state, replace(totals, frame=totals_now), scope)
-        restarts = f"(1 - {damping!r}D + {damping!r}D * dangling) * teleport"
-        own = informed.selectExpr(*keys, *constants, "score AS previous", f"IF({stopped}, score, {restarts}) AS score")
-        sent = graph.forward.follow(informed.where(f"NOT {stopped}")).selectExpr(
-            *groups, "neighbour", *["NULL"] * (len(constants) + 1), f"{damping!r}D * score * share"
-        )
-        return own.union(sent).groupBy(*keys).agg(*sums)
-
-    logs, done, running, totals_now = [], 0, True, totals.frame
-    while running and done < max_iterations:
-        changes = []
-        for done in range(done + 1, min(done + STEPS_PER_CHECKPOINT, max_iterations) + 1):
-            state = cut_plan(step(state, totals_now))
-            totals_now = cut_plan(state.groupBy(*scope).agg(*graph_totals))
-            changes.append(totals_now.selectExpr("*", f"{done} AS iteration"))
-        log = settle_as_table(union_all(changes), running=f"count_if(iteration = {done} AND NOT {stopped})")
-        state = settle_as_table(state).frame
-        totals_now = log.frame.where(f"iteration = {done}").drop("iteration")
-        running = log.totals["running"] > 0
-        logs.append(log.frame)
-
-    marked = with_totals(union_all(logs), scope, last=f"coalesce(min(IF({stopped}, iteration, NULL)), {done})")
-    history = settle(
-        marked.where("iteration <= last").select(*groups, "iteration", "change"), most="coalesce(max(iteration), 0)"
+    sizes = teleport.groupBy(*groups).agg(*named(size="count(1)")).where("size > 0")
+    graphs = numbered(sizes, groups or ["size"]).select(
+        *groups, "size", f"position DIV {GRAPHS_PER_BATCH} AS batch", f"CAST(position % {GRAPHS_PER_BATCH} AS INT) AS slot"
     )
-    scores = state.selectExpr(*keys, "score AS influence_score", "in_degree", "out_degree")
-    return PowerRun(scores, history.frame, history.totals["most"], not running)
+    if groups:
+        placed = lookup(teleport, graphs, groups)
+    else:
+        placed = teleport.selectExpr("*", f"{graph.vertices.rows} AS size", "0 AS batch", "0 AS slot")
+    start = placed.selectExpr("*", "try_divide(1D, size) AS score", "0D AS previous")
+
+    scores, histories, lengths, converged = [], [], [0], True
+    for batch, first in enumerate(range(0, max(graphs.rows, 1), GRAPHS_PER_BATCH)):
+        in_batch, count = f"batch = {batch}", min(GRAPHS_PER_BATCH, graphs.rows - first)
+        state, changes = _iterate(graph, start.where(in_batch), [*groups, "id"], count, damping, epsilon, max_iterations)
+        scores.append(state.selectExpr(*groups, "id", "score AS influence_score", "in_degree", "out_degree"))
+        own_changes = f"CAST(array({', '.join(map(_doubles, changes))}) AS ARRAY<ARRAY<DOUBLE>>)[slot]"
+        steps = graphs.frame.where(in_batch).selectExpr(*groups, f"posexplode({own_changes}) AS (index, change)")
+        histories.append(steps.selectExpr(*groups, "index + 1 AS iteration", "change"))
+        lengths += map(len, changes)
+        converged &= all(of_graph[-1] < epsilon for of_graph in changes)
+    return PowerRun(union_all(scores), union_all(histories), max(lengths), converged)
 
 
 def stopping_points(history: DataFrame, by: Sequence[str], epsilon: float, max_iterations: int) -> DataFrame:
@@ -82,3 +73,44 @@ def stopping_points(history: DataFrame, by: Sequence[str], epsilon: float, max_i
     return allowed.groupBy(*by).agg(
         *named(iterations=f"coalesce({first_quiet}, max(iteration))", converged=f"{first_quiet} IS NOT NULL")
     )
+
+
+def _iterate(
+    graph: Graph, start: DataFrame, keys: Sequence[str], count: int, damping: float, epsilon: float, max_iterations: int
+) -> tuple[DataFrame, list[list[float]]]:
+    """Run ``count`` graphs, numbered by ``slot``. Returns their last state and the changes of each."""
+    constants = ["slot", "in_degree", "out_degree", "teleport"]
+    sums = named(**{name: f"sum({name})" for name in (*constants, "previous", "score")})
+    state, dangling, _ = _settle_with_totals(start, count)
+    changes: list[list[float]] = [[] for _ in range(count)]
+    running = list(range(count))
+    for _ in range(max_iterations):
+        if not running:
+            break
+        is_running = f"slot IN ({', '.join(map(str, running))})"
+        restarts = f"{_doubles(1 - damping + damping * mass for mass in dangling)}[CAST(slot AS INT)] * teleport"
+        own = state.selectExpr(*keys, *constants, "score AS previous", f"IF({is_running}, {restarts}, score) AS score")
+        sent = graph.forward.follow(state.where(is_running)).selectExpr(
+            *keys[:-1], "neighbour", *["NULL"] * (len(constants) + 1), f"{damping!r}D * score * share"
+        )
+        state, dangling, change = _settle_with_totals(own.union(sent).groupBy(*keys).agg(*sums), count)
+        for slot in running:
+            changes[slot].append(change[slot])
+        running = [slot for slot in running if change[slot] >= epsilon]
+    return state, changes
+
+
+def _settle_with_totals(state: DataFrame, count: int) -> tuple[DataFrame, list[float], list[float]]:
+    """Checkpoint the state, and return it with each slot's dangling score and summed change."""
+    terms = {"dangling": "IF(out_degree = 0, score, 0)", "change": "abs(score - previous)"}
+    slots = range(count)
+    if count <= GRAPHS_TO_OBSERVE:
+        stored = settle(state, **{f"{name}_{slot}": f"sum(IF(slot = {slot}, {terms[name]}, 0))" for name in terms for slot in slots})
+        return stored.frame, *([stored.totals[f"{name}_{slot}"] for slot in slots] for name in terms)
+    stored = settle(state)
+    totals = sorted(stored.frame.groupBy("slot").agg(*named(**{name: f"sum({terms[name]})" for name in terms})).collect())
+    return stored.frame, *([row[name] for row in totals] for name in terms)
+
+
+def _doubles(values: Iterable[float]) -> str:
+    return f"array({', '.join(f'{value!r}D' for value in values)})"

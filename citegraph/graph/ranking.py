@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.errors import CyclicGraphError
-from citegraph.graph.cycles import cycle_witnesses, cyclic_graphs
-from citegraph.graph.layout import Graph, degrees, open_graph, settled_edges
+from citegraph.graph.cycles import STEPS_PER_CHECK, cycle_witnesses, cyclic_graphs
+from citegraph.graph.layout import Graph, advance, degrees, open_graph, settled_edges
 from citegraph.graph.power import power_iteration, stopping_points
 from citegraph.graph.teleport import rejected_teleports, uniform_teleport, weighted_teleport
 from citegraph.graph.walk import Walk, WalkState
@@ -178,11 +178,19 @@ def log_outcome(ranking: Ranking) -> None:
 
 
 def _edges_beyond(graph: Graph, state: WalkState) -> Settled | None:
-    """The edges that a walk from all vertices has not yet left behind. Every cycle lies among them."""
-    if not state.width:
-        return None
-    frontier = state.vertices.where("frontier IS NOT NULL").select(*graph.keys)
-    return settle(graph.forward.follow(frontier).selectExpr(*graph.by, "id AS source", "neighbour AS target"))
+    """The edges that a walk from all vertices has not left behind, if any. Every cycle lies among them.
+
+    A frontier that is dying out fast is simply followed to its end.
+    """
+
+    def step(vertices: DataFrame) -> DataFrame:
+        return graph.forward.follow(vertices).selectExpr(*graph.by, "neighbour AS id").distinct()
+
+    frontier, width, earlier_width = state.vertices.where("frontier IS NOT NULL"), state.width, graph.vertices.rows
+    while 0 < 2 * width < earlier_width:
+        further = advance(frontier, step, STEPS_PER_CHECK)
+        frontier, width, earlier_width = further.frame, further.rows, width
+    return settle(graph.edges_from(frontier)) if width else None
 
 
 def _rank_others(

@@ -15,6 +15,10 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 LANE_SETTING = "spark.citegraph.rowsPerLane"
 DEFAULT_ROWS_PER_LANE = 50_000
+LANES_PER_TASK = 16
+
+# A task hashes its part of a table up to this size; beyond it both sides are sorted, which can spill.
+HASH_TABLE_BYTES = 64 * 1024 * 1024
 
 # Hot keys are spotted on a sample that holds about this many rows of every full lane. The sample
 # only steers rows to tasks. A key beyond the hottest holds under 1/MAX_HOT_KEYS of the rows.
@@ -57,20 +61,26 @@ def lookup(
     and is cheaper to read, such as ``rows`` before an earlier join.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    table = settle(table)
-    if table.size_in_bytes <= broadcast_limit(rows.sparkSession):
+    spark, table = rows.sparkSession, settle(table)
+    if table.size_in_bytes <= broadcast_limit(spark):
         return rows.join(F.broadcast(table.frame), keys, how)
 
-    hot = _hot_keys(rows if key_source is None else key_source, keys)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if table.size_in_bytes <= tasks * HASH_TABLE_BYTES else "merge"
+    hot = _hot_keys(rows if key_source is None else key_source, keys, LANES_PER_TASK * tasks)
     if not hot.rows:
-        return rows.join(table.frame, keys, how)
-    lanes = F.broadcast(hot.frame)
+        return rows.join(table.frame.hint(strategy), keys, how)
+
+    # A null key matches nothing, so its rows may go to any lane.
+    has_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    dealt = rows.join(lanes, keys, "left").withColumn("_lane", lane_of(hashable, "coalesce(_lanes, 1)"))
-    copied = table.frame.join(lanes, keys, "left").withColumn(
-        "_lane", F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))")
+    own_lane = lane_of(hashable, f"coalesce(_lanes, IF({has_null}, {LANES_PER_TASK * tasks}, 1))")
+    every_lane = F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))")
+    dealt, copied = (
+        side.join(F.broadcast(hot.frame), keys, "left").withColumn("_lane", lane).drop("_lanes")
+        for side, lane in ((rows, own_lane), (table.frame, every_lane))
     )
-    return dealt.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
+    return dealt.join(copied.hint(strategy), [*keys, "_lane"], how).drop("_lane")
 
 
 def lookup_ends(
@@ -113,12 +123,10 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return union_all(tables[:middle]).unionByName(union_all(tables[middle:]))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Settled:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], most_lanes: int) -> Settled:
     """At most `MAX_HOT_KEYS` keys that overfill a lane, with the number of lanes that each needs."""
-    spark = rows.sparkSession
-    lane_rows = rows_per_lane(spark)
+    lane_rows = rows_per_lane(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_LANE / lane_rows)
-    most_lanes = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
     hottest = counts.where(f"count > {fraction * lane_rows}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     # Lanes are filled to a quarter, since hashing puts some of them into the same task.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,14 +127,15 @@ def z_scores(rows: DataFrame, field: str, peers: Peers = QUARTER_PEERS) -> Windo
 
     The period, ``window_size`` and the frame's ``rescaled_mean_pr`` and ``rescaled_std_pr`` come too.
     """
-    framed = peer_baselines(rows, {"peer": field}, peers)
-    scored = framed.rows.where("peer_z IS NOT NULL").selectExpr(
-        *map(quoted, dict.fromkeys([*rows.columns, peers.period, "window_size"])),
-        "peer_z AS rescaled_pr",
-        "peer_mean AS rescaled_mean_pr",
-        "peer_std AS rescaled_std_pr",
-    )
-    return Windowed(scored, framed.window_size)
+    # Columns of the caller that share a name with a working column step aside for the duration.
+    aside = {name: f"_own_{name}" for name in ("position", "group_rows", "peer_mean", "peer_std", "peer_z")}
+    peers = replace(peers, tie_breakers=tuple(aside.get(name, name) for name in peers.tie_breakers))
+    framed = peer_baselines(rows.withColumnsRenamed(aside), {"peer": aside.get(field, field)}, peers)
+
+    sources = {name: aside.get(name, name) for name in (*rows.columns, peers.period, "window_size")}
+    sources |= {"rescaled_pr": "peer_z", "rescaled_mean_pr": "peer_mean", "rescaled_std_pr": "peer_std"}
+    columns = (f"{quoted(source)} AS {quoted(name)}" for name, source in sources.items())
+    return Windowed(framed.rows.where("peer_z IS NOT NULL").selectExpr(*columns), framed.window_size)
 
 
 def scaled_to_unit(rows: DataFrame, field: str, name: str, by: Sequence[str] = ()) -> DataFrame:

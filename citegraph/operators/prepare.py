@@ -124,7 +124,8 @@ def dated_edges(pairs: DataFrame, index: Settled) -> DataFrame:
 
 def dated_publications(articles: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give articles a numeric id and a filled date, and drop those whose date cannot be filled."""
-    dated = articles.withColumn("publication_date", filled_date("date_text", "pub_id", seed))
+    # Exploding a one-element array keeps the optimiser from copying the whole expression into the filter.
+    dated = articles.withColumn("publication_date", F.explode(F.array(filled_date("date_text", "pub_id", seed))))
     return dated.where("publication_date IS NOT NULL").select(
         numeric_id("pub_id").alias("id"), "publication_date", F.expr("floor_date AS _min_date")
     )

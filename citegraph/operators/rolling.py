@@ -21,9 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.functions.columns import named, quoted
-from citegraph.operators.joins import lookup, union_all
-
-TILE_ROWS = 32_768
+from citegraph.operators.joins import lookup, rows_per_lane, union_all
 
 # A frame whose range is within this share of its largest magnitude holds only rounding noise.
 FLAT_TOLERANCE = 1e-12
@@ -36,12 +34,7 @@ _MOMENTS = {"n": "count", "mean": "avg", "variance": "var_pop", "low": "min", "h
 
 
 def rolling_moments(
-    series: DataFrame,
-    measures: Mapping[str, str],
-    *,
-    widest: int,
-    by: Sequence[str] = (),
-    tile_rows: int = TILE_ROWS,
+    series: DataFrame, measures: Mapping[str, str], *, widest: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<name>_mean`` and ``<name>_std`` for every ``name: column`` of ``measures``.
 
@@ -50,7 +43,7 @@ def rolling_moments(
     null if that frame runs past an end or holds a null, NaN or infinite value. The sample deviation
     is null for W = 1, and exactly 0 for a flat frame.
     """
-    groups = [quoted(name) for name in by]
+    groups, tile_rows = [quoted(name) for name in by], rows_per_lane(series.sparkSession)
     values = series.select(
         *groups, "position", "window_size", *named(**{name: _finite(column) for name, column in measures.items()})
     )

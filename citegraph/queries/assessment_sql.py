@@ -64,17 +64,19 @@ FROM placed GROUP BY ALL
 MILESTONE_RECALL = f"""
 {_IMPACT},
 labelled AS (
-    SELECT *, score AS rescaled_pr, count(*) OVER () AS total FROM best LEFT JOIN expert_labels ON pub_id = 'pub.' || id
+    SELECT *, score AS rescaled_pr FROM best LEFT JOIN expert_labels ON pub_id = 'pub.' || id
 ),
 placed AS (
     SELECT *, row_number() OVER (PARTITION BY metric ORDER BY value DESC, id) AS place
-    FROM (SELECT id, total, is_milestone, {_EACH_METRIC} FROM labelled)
+    FROM (SELECT id, is_milestone, {_EACH_METRIC} FROM labelled)
 )
 SELECT metric, top_percent, selected, count(*) FILTER (is_milestone) AS milestones,
        count(*) FILTER (is_milestone AND place <= selected) AS found, found / nullif(milestones, 0) AS recall
 FROM (
-    SELECT *, ceil(total * top_percent / 100)::BIGINT AS selected FROM (SELECT *, unnest([1, 5, 10]) AS top_percent FROM placed)
-)
+    SELECT *, unnest(['in_degree', 'influence_score', 'rescaled_pr']) AS metric,
+           ceil(total * top_percent / 100)::BIGINT AS selected
+    FROM (SELECT count(*) AS total, unnest([1, 5, 10]) AS top_percent FROM best)
+) LEFT JOIN placed USING (metric)
 GROUP BY metric, top_percent, selected
 """
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citegraph.operators.prepare import STANDARD_COLUMNS
 from citegraph.runtime.checkpoints import scratch_folder
-from citegraph.sources.extract import CITATIONS_FOLDER, Extract, write_extract
+from citegraph.sources.extract import CITATIONS_FOLDER, PUBLICATIONS_FOLDER, Extract, write_extract
 from citegraph.sources.tables import read_table, table_path
 
 BY_GRAPH = ("graph_name",)
@@ -20,8 +21,12 @@ def export_shards(spark: SparkSession, data_dir: str, *tables: str, one_file_per
 
 
 def sharded_extract(spark: SparkSession, data_dir: str, shard: int | str = "*") -> Extract:
-    """The publications and citations, exported to shard folders."""
-    return Extract.sharded(export_shards(spark, data_dir, "publications", "citations"), shard)
+    """The columns of the publications and citations that a run reads, exported to shard folders."""
+    root, columns = scratch_folder(spark, "extract"), STANDARD_COLUMNS
+    publications = read_table(spark, data_dir, "publications").select(columns.id, columns.date, columns.type, "shard")
+    citations = read_table(spark, data_dir, "citations").select(columns.citing, columns.cited, "shard")
+    write_extract(root, {PUBLICATIONS_FOLDER: publications, CITATIONS_FOLDER: citations})
+    return Extract.sharded(root, shard)
 
 
 def flat_extract(data_dir: str) -> Extract:

@@ -56,6 +56,9 @@ def most_cited(citations: DataFrame, share: float = 0.001) -> DataFrame:
     listed_from = 0.75 * share
     cited = citations.where("cited_id IS NOT NULL").selectExpr("cited_id", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
     sketches = cited.groupBy("merge_group").agg(*named(sketch=f"approx_top_k_accumulate(cited_id, {counters})", rows="count(1)"))
-    merged = sketches.agg(*named(sketch=f"approx_top_k_combine(sketch, {counters})", rows="sum(rows)"))
-    frequent = merged.where("rows > 0").selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
+    # With a grouping key, no input gives no row rather than a sketch of nothing, which Spark cannot build.
+    merged = sketches.groupBy(*named(whole="true")).agg(
+        *named(sketch=f"approx_top_k_combine(sketch, {counters})", rows="sum(rows)")
+    )
+    frequent = merged.selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
     return frequent.where(f"count >= {listed_from}D * rows").selectExpr("item AS cited_id", "count AS citation_rows")

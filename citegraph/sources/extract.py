@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.functions.columns import require_columns
-from citegraph.runtime.session import concurrently
+from citegraph.runtime.session import concurrently, session_settings
 from citegraph.sources import files
 
 # The folders in which each shard keeps its two tables.
 PUBLICATIONS_FOLDER = "publications"
 CITATIONS_FOLDER = "pubs_references"
 
+# A task writes to a few folders at once instead of sorting, and builds no dictionaries of near-unique ids.
+BULK_COPY_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": 8, "parquet.enable.dictionary": False}
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -44,7 +47,9 @@ def write_extract(root: str, tables: Mapping[str, DataFrame], *, one_file_per_sh
     ``one_file_per_shard`` nothing is shuffled, and a large shard is written by many tasks.
     """
     spark = next(iter(tables.values())).sparkSession
-    concurrently(spark, [partial(_write_shards, table, root, name, one_file_per_shard) for name, table in tables.items()])
+    writes = [partial(_write_shards, table, root, name, one_file_per_shard) for name, table in tables.items()]
+    with session_settings(spark, BULK_COPY_SETTINGS):
+        concurrently(spark, writes)
 
 
 def _write_shards(table: DataFrame, root: str, folder: str, one_file_per_shard: bool) -> None:

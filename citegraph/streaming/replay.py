@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from citegraph.functions.columns import quoted
-from citegraph.runtime.session import concurrently
+from citegraph.runtime.session import concurrently, session_settings
 from citegraph.sources import files
+from citegraph.sources.extract import BULK_COPY_SETTINGS
 
 DEFAULT_DELIVERIES = 3
 
@@ -34,7 +35,8 @@ def replay(backlogs: Sequence[Backlog], start: Callable[[], StreamingQuery], del
     ``start`` must start the job from the same checkpoint every time, and without an interval.
     """
     spark = backlogs[0].rows.sparkSession
-    held_back = concurrently(spark, [partial(_hold_back, backlog, deliveries) for backlog in backlogs])
+    with session_settings(spark, BULK_COPY_SETTINGS):
+        held_back = concurrently(spark, [partial(_hold_back, backlog, deliveries) for backlog in backlogs])
     for number in range(deliveries):
         for backlog, folder in zip(backlogs, held_back):
             waiting, delivered = f"{folder}/delivery={number}", f"{backlog.inbox}/delivery-{number}"

@@ -12,6 +12,7 @@ SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
     "DOUBLE": "double",
+    "DOUBLE[]": "array<double>",
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
     "BOOLEAN": "boolean",
