@@ -20,6 +20,15 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
 
 
+def sql_array(numbers: Iterable, element_type: str) -> str:
+    """SQL for a constant array of numbers, or of lists of numbers."""
+
+    def literal(value) -> str:
+        return f"array({', '.join(map(literal, value))})" if isinstance(value, Iterable) else f"'{value}'"
+
+    return f"CAST({literal(numbers)} AS ARRAY<{element_type}>)"
+
+
 def require_columns(table: DataFrame, names: Iterable[str], table_name: str) -> None:
     """Fail before any work is done if ``table`` lacks one of the named columns."""
     present = table.columns

@@ -15,13 +15,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citegraph.functions.columns import named, require_columns
+from citegraph.functions.columns import named, require_columns, sql_array
 from citegraph.operators.joins import lane_of, rows_per_lane
 from citegraph.runtime.checkpoints import Settled, cut_plan, settle
 from citegraph.runtime.session import partitions_for, session_settings
 
 STEPS_PER_CHECKPOINT = 8
 
+# Splitting a sender adds a stage to every step, which pays off only once it fills this many lanes.
+LANES_PER_HUB = 10
+
+# Edge lists compress so well that a file of a few megabytes is worth several tasks.
+EDGE_SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+
 LOOP_SETTINGS = {
     # Adaptive execution would resize each step's shuffle, and so break its alignment with the links.
     "spark.sql.adaptive.enabled": False,
@@ -45,7 +51,10 @@ def edge_list(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def settled_edges(edges: DataFrame | Settled, by: Sequence[str] = ()) -> Settled:
     """Store an `edge_list`, unless the caller already has."""
-    return edges if isinstance(edges, Settled) else settle(edge_list(edges, by))
+    if isinstance(edges, Settled):
+        return edges
+    with session_settings(edges.sparkSession, EDGE_SCAN_SETTINGS):
+        return settle(edge_list(edges, by))
 
 
 def endpoints(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -62,12 +71,18 @@ def degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class Links:
-    """The edges of a graph in one direction, ready to carry messages."""
+    """The edges of a graph in one direction, ready to carry messages.
+
+    Attributes:
+        regular: the links of ordinary vertices, partitioned by their sender.
+        hub_links: the links of the hubs, if there are any, partitioned by sender and ``lane``.
+        lanes: SQL for a vertex's number of lanes, which is null unless it is a hub.
+    """
 
     keys: list[str]
     regular: DataFrame
-    hubs: DataFrame | None = None
     hub_links: DataFrame | None = None
+    lanes: str | None = None
 
     def follow(self, state: DataFrame) -> DataFrame:
         """Repeat each row of ``state`` for every link of its vertex ``id``.
@@ -75,10 +90,9 @@ class Links:
         Adds ``neighbour``, the other end, and ``share``, the link's part of the sender's degree.
         """
         messages = self.regular.join(state.hint("shuffle_hash"), self.keys)
-        if self.hubs is None:
+        if self.hub_links is None:
             return messages
-        hub_state = state.join(F.broadcast(self.hubs), self.keys)
-        per_lane = hub_state.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")).drop("lanes")
+        per_lane = state.selectExpr("*", f"explode(sequence(0L, {self.lanes} - 1)) AS lane")
         hub_messages = self.hub_links.join(per_lane.hint("shuffle_hash"), [*self.keys, "lane"])
         return messages.unionByName(hub_messages.drop("lane"))
 
@@ -131,17 +145,20 @@ class Graph:
         columns = [*self.keys, "neighbour", "copies / degree AS share"]
 
         half_a_task = self.vertices.totals["edge_count"] // (2 * self._partitions)
-        hub_degree = max(half_a_task, rows_per_lane(edges.sparkSession))
-        hubs = hub_links = None
+        hub_degree = max(half_a_task, LANES_PER_HUB * rows_per_lane(edges.sparkSession))
+        hub_links = lanes = None
         if self.vertices.totals[degree] > hub_degree:
-            # Degrees add up to the edge count, so there are at most two hubs per partition to broadcast.
-            hubs = settle(senders.where(f"degree > {hub_degree}").selectExpr("*", f"ceil(8 * degree / {hub_degree}) AS lanes")).frame
-            dealt = links.join(F.broadcast(hubs), self.keys).withColumn("lane", lane_of(["neighbour"], "lanes"))
+            # Degrees add up to the edge count, so there are at most two hubs per partition.
+            vertex = f"xxhash64({', '.join(self.keys)})"
+            hubs = senders.where(f"degree > {hub_degree}")
+            counts = dict(hubs.selectExpr(vertex, f"ceil({LANES_PER_HUB} * degree / {hub_degree})").collect())
+            by_hub = f"map_from_arrays({sql_array(counts, 'BIGINT')}, {sql_array(counts.values(), 'BIGINT')})"
+            lanes = f"IF({vertex} IN ({', '.join(f'{hub}L' for hub in counts)}), {by_hub}[{vertex}], NULL)"
+            dealt = links.join(F.broadcast(hubs), self.keys).withColumn("lane", lane_of(["neighbour"], lanes))
             hub_links = self._cache(dealt.selectExpr(*columns, "lane").repartition(*self.keys, "lane"))
-            links = links.join(F.broadcast(hubs), self.keys, "anti")
-            hubs = hubs.drop("degree")
+            links = links.where(f"{lanes} IS NULL")
         regular = self._cache(links.join(senders.hint("shuffle_hash"), self.keys).selectExpr(*columns))
-        return Links(self.keys, regular, hubs, hub_links)
+        return Links(self.keys, regular, hub_links, lanes)
 
     def _cache(self, links: DataFrame) -> DataFrame:
         self._cached.append(links.persist())

@@ -6,15 +6,15 @@ cite nothing, and the summed change. These few numbers go back into the next pla
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from citegraph.functions.columns import named
+from citegraph.functions.columns import named, sql_array
 from citegraph.graph.layout import Graph
-from citegraph.operators.joins import lookup, union_all
-from citegraph.operators.ordering import numbered
+from citegraph.operators.joins import attach_totals, union_all
+from citegraph.operators.ordering import in_batches
 from citegraph.runtime.checkpoints import settle
 
 # More graphs than this are iterated in several batches, which bounds the constants in a plan.
@@ -38,32 +38,22 @@ class PowerRun:
     converged: bool
 
 
-def power_iteration(
-    graph: Graph, teleport: DataFrame, damping: float, epsilon: float, max_iterations: int, views: Sequence[str] = ()
-) -> PowerRun:
+def power_iteration(graph: Graph, teleport: DataFrame, damping: float, epsilon: float, max_iterations: int) -> PowerRun:
     """Iterate from equal scores. Each graph stops once an iteration changes it by less than ``epsilon``."""
-    groups = [*graph.by, *views]
-    sizes = teleport.groupBy(*groups).agg(*named(size="count(1)")).where("size > 0")
-    graphs = numbered(sizes, groups or ["size"]).select(
-        *groups, "size", f"position DIV {GRAPHS_PER_BATCH} AS batch", f"CAST(position % {GRAPHS_PER_BATCH} AS INT) AS slot"
-    )
-    if groups:
-        placed = lookup(teleport, graphs, groups)
-    else:
-        placed = teleport.selectExpr("*", f"{graph.vertices.rows} AS size", "0 AS batch", "0 AS slot")
-    start = placed.selectExpr("*", "try_divide(1D, size) AS score", "0D AS previous")
-
-    scores, histories, lengths, converged = [], [], [0], True
-    for batch, first in enumerate(range(0, max(graphs.rows, 1), GRAPHS_PER_BATCH)):
-        in_batch, count = f"batch = {batch}", min(GRAPHS_PER_BATCH, graphs.rows - first)
-        state, changes = _iterate(graph, start.where(in_batch), [*groups, "id"], count, damping, epsilon, max_iterations)
-        scores.append(state.selectExpr(*groups, "id", "score AS influence_score", "in_degree", "out_degree"))
-        own_changes = f"CAST(array({', '.join(map(_doubles, changes))}) AS ARRAY<ARRAY<DOUBLE>>)[slot]"
-        steps = graphs.frame.where(in_batch).selectExpr(*groups, f"posexplode({own_changes}) AS (index, change)")
-        histories.append(steps.selectExpr(*groups, "index + 1 AS iteration", "change"))
-        lengths += map(len, changes)
+    sizes = graph.vertices.frame.groupBy(*graph.by).agg(*named(size="count(1)")).where("size > 0")
+    graphs, batch_sizes = in_batches(sizes, sizes.columns, GRAPHS_PER_BATCH)
+    start = attach_totals(teleport, graphs, graph.by).selectExpr("*", "1D / size AS score", "0D AS previous")
+
+    scores, histories, iterations, converged = [], [], 0, True
+    for batch, count in enumerate(batch_sizes):
+        state, changes = _iterate(graph, start.where(f"batch = {batch}"), count, damping, epsilon, max_iterations)
+        scores.append(state.selectExpr(*graph.keys, "score AS influence_score", "in_degree", "out_degree"))
+        own_changes = f"posexplode({sql_array(changes, 'ARRAY<DOUBLE>')}[slot]) AS (index, change)"
+        steps = graphs.frame.where(f"batch = {batch}").selectExpr(*graph.by, own_changes)
+        histories.append(steps.selectExpr(*graph.by, "index + 1 AS iteration", "change"))
+        iterations = max([iterations, *map(len, changes)])
         converged &= all(of_graph[-1] < epsilon for of_graph in changes)
-    return PowerRun(union_all(scores), union_all(histories), max(lengths), converged)
+    return PowerRun(union_all(scores), union_all(histories), iterations, converged)
 
 
 def stopping_points(history: DataFrame, by: Sequence[str], epsilon: float, max_iterations: int) -> DataFrame:
@@ -76,27 +66,30 @@ def stopping_points(history: DataFrame, by: Sequence[str], epsilon: float, max_i
 
 
 def _iterate(
-    graph: Graph, start: DataFrame, keys: Sequence[str], count: int, damping: float, epsilon: float, max_iterations: int
+    graph: Graph, start: DataFrame, count: int, damping: float, epsilon: float, max_iterations: int
 ) -> tuple[DataFrame, list[list[float]]]:
     """Run ``count`` graphs, numbered by ``slot``. Returns their last state and the changes of each."""
     constants = ["slot", "in_degree", "out_degree", "teleport"]
     sums = named(**{name: f"sum({name})" for name in (*constants, "previous", "score")})
     state, dangling, _ = _settle_with_totals(start, count)
     changes: list[list[float]] = [[] for _ in range(count)]
-    running = list(range(count))
+    running = set(range(count))
     for _ in range(max_iterations):
         if not running:
             break
-        is_running = f"slot IN ({', '.join(map(str, running))})"
-        restarts = f"{_doubles(1 - damping + damping * mass for mass in dangling)}[CAST(slot AS INT)] * teleport"
-        own = state.selectExpr(*keys, *constants, "score AS previous", f"IF({is_running}, {restarts}, score) AS score")
+        # A restart mass of 0 marks the graphs that have stopped.
+        masses = (1 - damping + damping * mass if slot in running else 0 for slot, mass in enumerate(dangling))
+        restart_mass = f"{sql_array(masses, 'DOUBLE')}[CAST(slot AS INT)]"
+        is_running = f"{restart_mass} > 0"
+        restarted = f"IF({is_running}, {restart_mass} * teleport, score)"
+        own = state.selectExpr(*graph.keys, *constants, "score AS previous", f"{restarted} AS score")
         sent = graph.forward.follow(state.where(is_running)).selectExpr(
-            *keys[:-1], "neighbour", *["NULL"] * (len(constants) + 1), f"{damping!r}D * score * share"
+            *graph.by, "neighbour", *["NULL"] * (len(constants) + 1), f"{damping!r}D * score * share"
         )
-        state, dangling, change = _settle_with_totals(own.union(sent).groupBy(*keys).agg(*sums), count)
+        state, dangling, change = _settle_with_totals(own.union(sent).groupBy(*graph.keys).agg(*sums), count)
         for slot in running:
             changes[slot].append(change[slot])
-        running = [slot for slot in running if change[slot] >= epsilon]
+        running = {slot for slot in running if change[slot] >= epsilon}
     return state, changes
 
 
@@ -105,12 +98,9 @@ def _settle_with_totals(state: DataFrame, count: int) -> tuple[DataFrame, list[f
     terms = {"dangling": "IF(out_degree = 0, score, 0)", "change": "abs(score - previous)"}
     slots = range(count)
     if count <= GRAPHS_TO_OBSERVE:
-        stored = settle(state, **{f"{name}_{slot}": f"sum(IF(slot = {slot}, {terms[name]}, 0))" for name in terms for slot in slots})
+        sums = {f"{name}_{slot}": f"sum(IF(slot = {slot}, {terms[name]}, 0))" for name in terms for slot in slots}
+        stored = settle(state, **sums)
         return stored.frame, *([stored.totals[f"{name}_{slot}"] for slot in slots] for name in terms)
-    stored = settle(state)
-    totals = sorted(stored.frame.groupBy("slot").agg(*named(**{name: f"sum({terms[name]})" for name in terms})).collect())
+    stored, sums = settle(state), {name: f"sum({term})" for name, term in terms.items()}
+    totals = sorted(stored.frame.groupBy("slot").agg(*named(**sums)).collect())
     return stored.frame, *([row[name] for row in totals] for name in terms)
-
-
-def _doubles(values: Iterable[float]) -> str:
-    return f"array({', '.join(f'{value!r}D' for value in values)})"

@@ -84,7 +84,6 @@ def pagerank(
     *,
     by: Sequence[str] = (),
     teleport: DataFrame | None = None,
-    views: Sequence[str] = (),
     require_acyclic: bool = False,
 ) -> Ranking:
     """Score the distinct endpoints of ``edges``.
@@ -92,20 +91,19 @@ def pagerank(
     Args:
         by: columns that tell several graphs apart.
         teleport: ``(id, weight)`` rows that say where readers start; everywhere alike by default.
-        views: columns of ``teleport`` that tell several sets of weights apart, each ranked on its own.
         require_acyclic: raise `CyclicGraphError` instead of returning scores for a graph with a cycle.
 
     A limit low enough to bind gives the power iterate of that number. Otherwise the same scores
     come from the cheaper summation in `citegraph.graph.walk`.
     """
     with open_graph(edges, by) as graph:
-        start = uniform_teleport(graph) if teleport is None else weighted_teleport(graph, teleport, views)
+        start = uniform_teleport(graph) if teleport is None else weighted_teleport(graph, teleport)
         unproven = graph.edges
         if settings.limit_may_bind:
-            run = power_iteration(graph, start, settings.damping, settings.epsilon, settings.max_iterations, views)
+            run = power_iteration(graph, start, settings.damping, settings.epsilon, settings.max_iterations)
             ranking = Ranking(run.scores, run.iterations, run.converged)
         else:
-            walk = Walk(graph, [settings.damping], views)
+            walk = Walk(graph, [settings.damping])
             *_, state = walk.run(walk.start(start), settings.epsilon, settings.max_iterations)
             ranking = Ranking(walk.scores(state), state.steps, state.converged(settings.epsilon))
             if require_acyclic and teleport is None:
@@ -133,22 +131,6 @@ def rank_personalised_graphs(
     return _rank_others(stored, refused, settings, by, weights)
 
 
-def damping_sweep(edges: DataFrame, dampings: Sequence[float], settings: RankSettings = DEFAULT_RANKING) -> DataFrame:
-    """One row per ``damping`` and vertex, with its score and the ratio to that under ``settings``.
-
-    All dampings weigh the same paths, only differently, so the graph is walked once.
-    """
-    checked = [RankSettings(damping, settings.epsilon, settings.max_iterations).damping for damping in dampings]
-    columns = {damping: f"score_{index}" for index, damping in enumerate({settings.damping, *checked})}
-    with open_graph(edges) as graph:
-        walk = Walk(graph, list(columns))
-        *_, state = walk.run(walk.start(uniform_teleport(graph)), settings.epsilon, settings.max_iterations)
-        ranking = Ranking(walk.scores(state, list(columns.values())), state.steps, state.converged(settings.epsilon))
-    log_outcome(ranking)
-    rows = ", ".join(f"{d!r}D, {columns[d]}, {columns[d]} / {columns[settings.damping]}" for d in checked)
-    return ranking.scores.selectExpr("id", f"stack({len(checked)}, {rows}) AS (damping, influence_score, ratio_to_default)")
-
-
 def convergence_report(edges: DataFrame, rules: Mapping[str, RankSettings], by: Sequence[str] = ()) -> DataFrame:
     """For each graph and named ``setting``, the power ``iterations`` it takes and whether it ``converged``.
 
@@ -186,7 +168,7 @@ def _edges_beyond(graph: Graph, state: WalkState) -> Settled | None:
     def step(vertices: DataFrame) -> DataFrame:
         return graph.forward.follow(vertices).selectExpr(*graph.by, "neighbour AS id").distinct()
 
-    frontier, width, earlier_width = state.vertices.where("frontier IS NOT NULL"), state.width, graph.vertices.rows
+    frontier, width, earlier_width = state.frontier, state.width, graph.vertices.rows
     while 0 < 2 * width < earlier_width:
         further = advance(frontier, step, STEPS_PER_CHECK)
         frontier, width, earlier_width = further.frame, further.rows, width

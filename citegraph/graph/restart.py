@@ -49,7 +49,7 @@ def restartable_pagerank(
         logger.info("ranking continues from iteration %d", continued_from)
 
         for state in walk.run(state, settings.epsilon, limit):
-            position = {"steps": state.steps, "mass": state.mass, "width": state.width}
+            position = {"steps": state.steps, "sums": state.sums, "mass": state.mass, "width": state.width}
             saves.publish(state.vertices, {"identity": identity, "position": position})
         ranking = Ranking(walk.scores(state), state.steps, state.converged(settings.epsilon))
     log_outcome(ranking)

@@ -5,25 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from citegraph.errors import InvalidTeleportError
 from citegraph.functions.columns import named, require_columns
 from citegraph.graph.layout import Graph
-from citegraph.operators.joins import lookup, with_totals
-from citegraph.operators.ordering import numbered
+from citegraph.operators.joins import attach_totals, with_totals
 from citegraph.runtime.checkpoints import settle
 
-_INVALID_WEIGHT = "weight < 0 OR weight >= double('inf')"
+# Spark orders NaN above infinity, so this catches it too.
+INVALID_WEIGHT = "(weight < 0 OR weight >= double('inf'))"
+
 _REJECTION = """CASE
-    WHEN sum(invalid) > 0 THEN 'a weight is negative, NaN or infinite'
-    WHEN coalesce(sum(weight), 0) = 0 THEN 'the weights of the vertices sum to 0'
+    WHEN any(invalid) THEN 'a weight is negative, NaN or infinite'
+    WHEN sum(weight) = 0 THEN 'the weights of the vertices sum to 0'
     WHEN sum(weight) = double('inf') THEN 'the sum of the weights overflows' END"""
 
 
 def rejected_teleports(weights: DataFrame, vertices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The graphs whose ``(id, weight)`` rows give no distribution over their vertices, with a ``reason``."""
-    return _rejections(_vertex_weights(weights, vertices.select(*by, "id"), by), by)
+    return _verdicts(_vertex_weights(weights, vertices, by), by).where("reason IS NOT NULL").drop("total")
 
 
 def uniform_teleport(graph: Graph) -> DataFrame:
@@ -34,39 +34,33 @@ def uniform_teleport(graph: Graph) -> DataFrame:
     return with_totals(vertices.frame, graph.by, teleport="1D / count(1)")
 
 
-def weighted_teleport(graph: Graph, weights: DataFrame, views: Sequence[str] = ()) -> DataFrame:
-    """The vertices, each with its share ``teleport`` of the weights.
+def weighted_teleport(graph: Graph, weights: DataFrame) -> DataFrame:
+    """The vertices, each with its share ``teleport`` of the weights in its graph.
 
     Repeated ids add up, null and missing weights count 0, and ids that are no vertex are ignored.
-    ``views`` are columns of ``weights`` that tell several sets of weights for the same graph apart;
-    every vertex then has a row for each set.
     """
-    groups = [*graph.by, *views]
-    vertices = graph.vertices.frame
-    if views:
-        weights = settle(weights).frame
-        names = numbered(weights.select(*views).dropna().distinct(), views)
-        slots = vertices.withColumn("position", F.expr(f"explode(sequence(0L, {max(names.rows - 1, 0)}L))"))
-        vertices = lookup(slots, names, "position").drop("position")
-
-    weighted = settle(_vertex_weights(weights, vertices, groups)).frame
-    rejected = _rejections(weighted, groups).first()
-    if rejected is not None:
-        raise InvalidTeleportError(f"unusable teleport weights: {rejected.asDict()}")
-    shares = with_totals(weighted.where("is_vertex"), groups, total="sum(weight)")
-    return shares.selectExpr(*vertices.columns, "coalesce(weight, 0) / total AS teleport")
+    weighted = settle(_vertex_weights(weights, graph.vertices.frame, graph.by)).frame
+    verdicts = settle(_verdicts(weighted, graph.by), reason="min(reason)")
+    if verdicts.totals["reason"]:
+        raise InvalidTeleportError(f"unusable teleport weights: {verdicts.totals['reason']}")
+    shares = attach_totals(weighted.where("in_degree IS NOT NULL"), verdicts, graph.by)
+    return shares.selectExpr(*graph.vertices.frame.columns, "weight / total AS teleport")
 
 
 def _vertex_weights(weights: DataFrame, vertices: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sum the weights per id. Ids that are no vertex stay, weightless, to report their invalid rows."""
+    """Sum the weights per id. Ids that are no vertex stay, without degrees or weight, to report invalid rows."""
     require_columns(weights, [*by, "id", "weight"], "the teleport weights")
-    summed = weights.groupBy(*by, "id").agg(
-        *named(weight="sum(CAST(weight AS DOUBLE))", invalid=f"count_if({_INVALID_WEIGHT})")
+    together = vertices.unionByName(weights.selectExpr(*by, "id", "CAST(weight AS DOUBLE)"), allowMissingColumns=True)
+    return together.groupBy(*by, "id").agg(
+        *named(
+            in_degree="sum(in_degree)",
+            out_degree="sum(out_degree)",
+            weight="IF(count(in_degree) > 0, coalesce(sum(weight), 0), 0)",
+            invalid=f"any({INVALID_WEIGHT})",
+        )
     )
-    matched = vertices.withColumn("is_vertex", F.lit(True)).join(summed, [*by, "id"], "full")
-    return matched.withColumn("weight", F.expr("IF(is_vertex, weight, NULL)"))
 
 
-def _rejections(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
-    verdicts = weighted.groupBy(*by).agg(*named(reason=_REJECTION, has_vertices="any(is_vertex)"))
-    return verdicts.where("has_vertices AND reason IS NOT NULL").drop("has_vertices")
+def _verdicts(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
+    verdicts = weighted.groupBy(*by).agg(*named(reason=_REJECTION, total="sum(weight)", vertices="count(in_degree)"))
+    return verdicts.where("vertices > 0").drop("vertices")

@@ -25,15 +25,25 @@ from citegraph.runtime.checkpoints import cut_plan, settle
 class WalkState:
     """The sum after ``steps`` steps.
 
-    ``vertices`` has the degrees, one running sum ``total_<i>`` per damping, and ``frontier``, which is
-    null where no path of that length ends. ``mass`` is the sum of the frontier and ``width`` its size.
+    Attributes:
+        vertices: the degrees and, for each ranking, the running ``total_<i>`` and the ``frontier_<i>``,
+            which is null where no path of that length ends.
+        sums: each ranking's running total over all vertices.
+        mass: the largest sum of a frontier.
+        width: the number of vertices in the frontier.
     """
 
     vertices: DataFrame
     steps: int
+    sums: Sequence[float]
     mass: float
     width: int
 
+    @property
+    def frontier(self) -> DataFrame:
+        """The vertices at which paths of the current length end."""
+        return self.vertices.where("frontier_0 IS NOT NULL")
+
     def converged(self, epsilon: float) -> bool:
         """Whether the last step changed the scores, scaled to sum 1, by less than ``epsilon`` in all."""
         return self.steps > 0 and 2 * self.mass < epsilon
@@ -41,17 +51,21 @@ class WalkState:
 
 @dataclass(frozen=True)
 class Walk:
-    """The summation on one open graph, for one damping or for several at the price of the largest."""
+    """The summation on one open graph. Several rankings, one per damping, share all joins as columns side by side."""
 
     graph: Graph
     dampings: Sequence[float]
-    views: Sequence[str] = ()
 
-    def start(self, teleport: DataFrame) -> WalkState:
-        """Begin from vertices that have their degrees and their ``teleport`` probability."""
-        totals = (f"teleport AS {total}" for total in self._totals)
-        vertices = teleport.selectExpr(*self._keys, "in_degree", "out_degree", *totals, "nullif(teleport, 0) AS frontier")
-        return WalkState(vertices, steps=0, mass=1.0, width=self.graph.vertices.rows)
+    def start(self, vertices: DataFrame, teleports: Sequence[str] | None = None) -> WalkState:
+        """Begin from the graph's vertices, given SQL for each ranking's p; by default their column ``teleport``."""
+        teleports = teleports or ["teleport"] * len(self.dampings)
+        is_start = " OR ".join(f"{teleport} > 0" for teleport in teleports)
+        first = vertices.selectExpr(
+            *self._described,
+            *(f"{teleport} AS total_{i}" for i, teleport in enumerate(teleports)),
+            *(f"IF({is_start}, {teleport}, NULL) AS frontier_{i}" for i, teleport in enumerate(teleports)),
+        )
+        return WalkState(first, steps=0, sums=[1.0] * len(teleports), mass=1.0, width=self.graph.vertices.rows)
 
     def run(self, state: WalkState, epsilon: float, max_steps: int) -> Iterator[WalkState]:
         """Continue until convergence or ``max_steps`` in all, yielding the state at every checkpoint."""
@@ -62,48 +76,47 @@ class Walk:
             yield state
 
     def scores(self, state: WalkState, names: Sequence[str] = ("influence_score",)) -> DataFrame:
-        """The vertices with their degrees and, under ``names``, a score per damping that sums to 1."""
-        sums = {f"{total}_sum": f"sum({total})" for total in self._totals}
-        scaled = (f"{total} / {total}_sum AS {name}" for total, name in zip(self._totals, names))
-        summed = with_totals(state.vertices, [*self.graph.by, *self.views], **sums)
-        return summed.selectExpr(*self._keys, *scaled, "in_degree", "out_degree")
+        """The vertices with their degrees and, under ``names``, each ranking's scores scaled to sum 1."""
+        vertices, sums = state.vertices, [f"{total!r}D" for total in state.sums]
+        if self.graph.by:
+            sums = self._each("sum_{i}")
+            vertices = with_totals(vertices, self.graph.by, **dict(zip(sums, self._each("sum(total_{i})"))))
+        scaled = (f"total_{i} / {total} AS {name}" for i, (total, name) in enumerate(zip(sums, names)))
+        return vertices.selectExpr(*self.graph.keys, *scaled, "in_degree", "out_degree")
 
     @property
-    def _keys(self) -> list[str]:
-        return [*self.graph.by, *self.views, "id"]
+    def _described(self) -> list[str]:
+        return [*self.graph.keys, "in_degree", "out_degree"]
 
-    @property
-    def _totals(self) -> list[str]:
-        return [f"total_{index}" for index in range(len(self.dampings))]
+    def _each(self, template: str) -> list[str]:
+        """Fill in ``{i}`` and ``{damping}`` for every ranking."""
+        return [template.format(i=i, damping=f"{float(damping)!r}D") for i, damping in enumerate(self.dampings)]
 
     def _extend(self, state: WalkState, steps: int) -> WalkState:
-        keys, last = self._keys, state.steps + steps
-        strongest = max(self.dampings)
-        receiver = [*keys[:-1], *named(id="neighbour")]
-        passed_on = named(frontier=f"{strongest!r}D * sum(frontier * share)")
-
-        frontier = state.vertices.where("frontier IS NOT NULL").selectExpr(*keys, "frontier")
-        terms = []
-        for step in range(state.steps + 1, last + 1):
+        keys, totals, frontiers = self.graph.keys, self._each("total_{i}"), self._each("frontier_{i}")
+        receiver = [*self.graph.by, *named(id="neighbour")]
+        passed_on = named(**dict(zip(frontiers, self._each("{damping} * sum(frontier_{i} * share)"))))
+        gains = ["0L AS in_degree", "0L AS out_degree", *self._each("frontier_{i} AS total_{i}")]
+        left_behind = self._each("CAST(NULL AS DOUBLE) AS frontier_{i}")
+
+        terms, frontier = [state.vertices.selectExpr(*self._described, *totals, *left_behind)], state.frontier
+        for step in range(1, steps + 1):
             frontier = cut_plan(self.graph.forward.follow(frontier).groupBy(*receiver).agg(*passed_on))
-            weights = ((damping / strongest) ** step if strongest else 0.0 for damping in self.dampings)
-            gains = (f"frontier * {weight!r}D AS {total}" for weight, total in zip(weights, self._totals))
-            newest = "frontier" if step == last else "CAST(NULL AS DOUBLE) AS frontier"
-            terms.append(frontier.selectExpr(*keys, "0L AS in_degree", "0L AS out_degree", *gains, newest))
-
-        carried = ["in_degree", "out_degree", *self._totals]
-        so_far = state.vertices.selectExpr(*keys, *carried, "CAST(NULL AS DOUBLE) AS frontier")
-        sums = named(**{name: f"sum({name})" for name in (*carried, "frontier")})
-        summed = settle(
-            union_all([so_far, *terms]).groupBy(*keys).agg(*sums),
-            mass="coalesce(sum(frontier), 0)",
-            width="count(frontier)",
+            terms.append(frontier.selectExpr(*keys, *gains, *(frontiers if step == steps else left_behind)))
+
+        sums = {name: f"sum({name})" for name in ("in_degree", "out_degree", *totals, *frontiers)}
+        summed = settle(union_all(terms).groupBy(*keys).agg(*named(**sums)), **sums, width="count(frontier_0)")
+        return WalkState(
+            summed.frame,
+            steps=state.steps + steps,
+            sums=[summed.totals[name] or 1.0 for name in totals],
+            mass=max(summed.totals[name] or 0.0 for name in frontiers),
+            width=summed.totals["width"],
         )
-        return WalkState(summed.frame, last, **summed.totals)
 
 
 def _steps_to_plan(earlier: WalkState, state: WalkState, epsilon: float) -> int:
-    """Steps for the next job: those still needed at the recent rate of decay, up to a full batch."""
+    """Steps for the next job: a full batch, or those still needed at the recent rate of decay if the end is near."""
     if state.converged(epsilon) or state.mass >= earlier.mass:
         return STEPS_PER_CHECKPOINT
     decay_per_step = math.log(earlier.mass / state.mass) / (state.steps - earlier.steps)

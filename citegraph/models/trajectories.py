@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citegraph.functions.columns import named
+from citegraph.functions.columns import named, sql_array
 from citegraph.runtime.checkpoints import settle
 
 YEARS_PER_SHARE = 2
@@ -36,9 +36,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 3, seed: int = 0) -> D
     model = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, initSteps=3, tol=5e-4).fit(distinct)
 
     mean_lags = [centre @ np.arange(len(SHARES)) for centre in model.clusterCenters()]
-    numbers = ", ".join(map(str, np.argsort(np.argsort(mean_lags))))
+    numbers = sql_array(np.argsort(np.argsort(mean_lags)), "INT")
     assigned = model.transform(stored.frame.withColumn("features", features))
-    return assigned.selectExpr(*profiles.columns, f"array({numbers})[prediction] AS cluster_id")
+    return assigned.selectExpr(*profiles.columns, f"{numbers}[prediction] AS cluster_id")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

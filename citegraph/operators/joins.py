@@ -108,10 +108,15 @@ def with_totals(rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFr
     Unlike a window, this never gathers a group in one task. ``rows`` is read twice, so it should be
     settled or cheap. Rows with a null group key are dropped.
     """
-    totals = rows.groupBy(*by).agg(*named(**aggregates))
+    return attach_totals(rows, rows.groupBy(*by).agg(*named(**aggregates)), by)
+
+
+def attach_totals(rows: DataFrame, totals: DataFrame | Settled, by: Sequence[str]) -> DataFrame:
+    """Add a table with one row per group. Without groups, its single row is added as constants."""
     if by:
         return lookup(rows, totals, by)
-    values = totals.first()
+    totals = totals.frame if isinstance(totals, Settled) else totals
+    values = totals.first() or dict.fromkeys(totals.columns)
     return rows.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in totals.schema})
 
 

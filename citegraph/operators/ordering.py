@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citegraph.functions.columns import sql_array
 from citegraph.operators.joins import with_totals
 from citegraph.runtime.checkpoints import Settled, settle
 
@@ -32,15 +33,20 @@ def numbered(rows: DataFrame, order: Sequence[str | Column]) -> Settled:
     partition = f"CAST(shiftright(position, {ROW_BITS}) AS INT)"
     sizes = dict(ranged.frame.groupBy(F.expr(partition)).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    offset = f"array({', '.join(f'{rows_before}L' for rows_before in offsets)})[{partition}]"
+    offset = f"{sql_array(offsets, 'BIGINT')}[{partition}]"
     positioned = ranged.frame.withColumn("position", F.expr(f"{offset} + position % {2**ROW_BITS}"))
     return Settled(positioned, ranged.rows, ranged.size_in_bytes, {})
 
 
-def numbered_within(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], **aggregates: str
-) -> DataFrame:
-    """Add ``position`` within each group, the group's size ``group_rows`` and any further group totals."""
+def in_batches(rows: DataFrame, order: Sequence[str], batch_size: int) -> tuple[Settled, list[int]]:
+    """Give each row a ``batch`` and a ``slot`` in it. Also returns the batches' sizes; there is always a first."""
+    ordered = numbered(rows, order)
+    slots = ordered.select("*", f"position DIV {batch_size} AS batch", f"CAST(position % {batch_size} AS INT) AS slot")
+    return slots, [min(batch_size, ordered.rows - first) for first in range(0, max(ordered.rows, 1), batch_size)]
+
+
+def numbered_within(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Add ``position`` within each group, and the group's size ``group_rows``."""
     ordered = numbered(rows, [*by, *order]).frame
-    placed = with_totals(ordered, by, _first="min(position)", group_rows="count(1)", **aggregates)
+    placed = with_totals(ordered, by, _first="min(position)", group_rows="count(1)")
     return placed.withColumn("position", F.expr("position - _first")).drop("_first")

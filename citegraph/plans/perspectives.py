@@ -5,18 +5,14 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from citegraph.functions.columns import named
 from citegraph.functions.dates import parse_day
 from citegraph.functions.ids import exact_numeric_id
-from citegraph.graph.layout import endpoints, settled_edges
 from citegraph.graph.ranking import pagerank
-from citegraph.operators.joins import lookup, lookup_ends, with_totals
+from citegraph.graph.sweeps import personalised_views
+from citegraph.operators.joins import lookup, lookup_ends
 from citegraph.plans.corpus import Corpus
-from citegraph.runtime.checkpoints import settle
-
-HALF_LIFE_DAYS = 730
 
 
 def funded_works(grant_outputs: DataFrame, funders: DataFrame) -> DataFrame:
@@ -27,24 +23,17 @@ def funded_works(grant_outputs: DataFrame, funders: DataFrame) -> DataFrame:
 
 def sector_knowledge_base(corpus: Corpus, grant_outputs: DataFrame, funders: DataFrame) -> DataFrame:
     """For each ``sector``, the scores when readers always start at an article that the sector ``funded``."""
-    edges = settled_edges(corpus.edges)
-    funded = funded_works(grant_outputs, funders.select("funder_id", "sector").dropna()).select("sector", "id").distinct()
-    seeds = settle(funded.join(endpoints(edges.frame), "id", "semi").withColumn("weight", F.lit(1.0)))
-    scores = pagerank(edges, corpus.settings, teleport=seeds.frame, views=["sector"]).scores
-    return lookup(scores, seeds, ["sector", "id"], "left").selectExpr("sector", "id", "weight IS NOT NULL AS funded", "influence_score")
+    funded = funded_works(grant_outputs, funders.select("funder_id", "sector"))
+    seeds = funded.selectExpr("sector", "id", "1D AS weight").distinct()
+    scores = personalised_views(corpus.edges, seeds, "sector", corpus.settings)
+    return scores.selectExpr("sector", "id", "weight > 0 AS funded", "influence_score")
 
 
-def recency_weighted_rank(corpus: Corpus, today: str | datetime.date, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+def recency_weighted_rank(corpus: Corpus, today: str | datetime.date, half_life_days: int = 730) -> DataFrame:
     """The scores when readers start at recent articles, as in Walker, Xie, Yan and Maslov's CiteRank (2007)."""
-    dated = settle(corpus.edges)
-    vertices = endpoints(dated.frame)
-    published = corpus.index.frame.groupBy(*named(id="number")).agg(
-        *named(age=f"greatest(datediff(DATE '{parse_day(today)}', min(date)), 0)")
-    )
-    ages = settle(published.join(vertices, "id", "semi")).frame
-    # Only ratios of weights matter; counting from the youngest keeps an old corpus from underflowing.
-    weights = with_totals(ages, [], youngest="min(age)").selectExpr("id", f"pow(0.5D, (age - youngest) / {half_life_days}) AS weight")
-    return pagerank(dated.select("source", "target"), corpus.settings, teleport=weights).scores.select("id", "influence_score")
+    age = f"greatest(datediff(DATE '{parse_day(today)}', min(date)), 0)"
+    weights = corpus.index.frame.groupBy(*named(id="number")).agg(*named(weight=f"pow(0.5, {age} / {half_life_days})"))
+    return pagerank(corpus.edges, corpus.settings, teleport=weights).scores.select("id", "influence_score")
 
 
 def journal_rank(corpus: Corpus) -> DataFrame:

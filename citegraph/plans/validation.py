@@ -12,7 +12,8 @@ from citegraph.functions.columns import named, require_columns
 from citegraph.functions.dates import filled_date, floor_date
 from citegraph.functions.ids import is_well_formed
 from citegraph.operators.joins import lookup, union_all
-from citegraph.runtime.session import concurrently
+from citegraph.runtime.session import concurrently, session_settings
+from citegraph.sources.extract import BULK_COPY_SETTINGS
 
 
 def check_publications(publications: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -48,7 +49,8 @@ def validate_extract(publications: DataFrame, citations: DataFrame, folder: str)
     """
     checked = {"citations": check_citations(citations), "publications": check_publications(publications)}
     splits = [partial(_split, rows, checks, name, f"{folder}/{name}") for name, (rows, checks) in checked.items()]
-    return union_all(concurrently(publications.sparkSession, splits))
+    with session_settings(publications.sparkSession, BULK_COPY_SETTINGS):
+        return union_all(concurrently(publications.sparkSession, splits))
 
 
 def _with_failed_checks(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citegraph.graph import components, hits, lineage, overlap, ranking
+from citegraph.graph import components, hits, lineage, overlap, ranking, sweeps
 from citegraph.graph.layout import settled_edges
 from citegraph.graph.restart import restartable_pagerank
 from citegraph.plans import perspectives
@@ -39,7 +39,7 @@ def pagerank_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's influence with damping 0.3, 0.5 and 0.85."""
-    swept = ranking.damping_sweep(Corpus.read(spark, data_dir).edges, dampings=(0.3, 0.5, 0.85))
+    swept = sweeps.damping_sweep(Corpus.read(spark, data_dir).edges, dampings=(0.3, 0.5, 0.85))
     return swept.selectExpr("CAST(round(100 * damping) AS INT) AS damping_percent", "id", "influence_score", "ratio_to_default")
 
 

@@ -66,7 +66,7 @@ def settle(table: DataFrame | Settled, **totals: str) -> Settled:
         return table
     shared_folder(table.sparkSession)
     measured, observation = _measure(table, totals)
-    return _settled(measured.checkpoint(), observation)
+    return _settled(measured.checkpoint(), observation, totals)
 
 
 def settle_as_table(table: DataFrame, **totals: str) -> Settled:
@@ -79,7 +79,7 @@ def settle_as_table(table: DataFrame, **totals: str) -> Settled:
     path = scratch_folder(spark, "table")
     measured, observation = _measure(table, totals)
     measured.write.parquet(path)
-    return _settled(spark.read.schema(table.schema).parquet(path), observation)
+    return _settled(spark.read.schema(table.schema).parquet(path), observation, totals)
 
 
 def cut_plan(table: DataFrame) -> DataFrame:
@@ -99,9 +99,9 @@ def _measure(table: DataFrame, totals: Mapping[str, str]) -> tuple[DataFrame, Ob
     return table.observe(observation, *metrics), observation
 
 
-def _settled(stored: DataFrame, observation: Observation) -> Settled:
-    totals = dict(observation.get)
-    return Settled(stored, totals.pop("_rows"), totals.pop("_bytes") or 0, totals)
+def _settled(stored: DataFrame, observation: Observation, totals: Mapping[str, str]) -> Settled:
+    measured = observation.get
+    return Settled(stored, measured["_rows"], measured["_bytes"] or 0, {name: measured[name] for name in totals})
 
 
 def _value_bytes(field: T.StructField) -> str:

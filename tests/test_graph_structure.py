@@ -15,7 +15,7 @@ from tests.sessions import edge_table, table
 
 # Two cycles with a bridge between them, a self-loop, a diamond and a hub that many cite.
 MIXED = [(1, 2), (2, 1), (2, 3), (3, 4), (4, 5), (5, 6), (6, 4), (6, 10), (7, 7), (8, 7), (9, 1), (9, 1)]
-MIXED += [(13, 11), (13, 12), (11, 10), (12, 10), (13, 10)] + [(n, 13) for n in range(20, 120)]
+MIXED += [(13, 11), (13, 12), (11, 10), (12, 10), (13, 10)] + [(n, 13) for n in range(20, 480)]
 
 DENSE = brute_force.random_edges(3, 40, 260) + [(0, n) for n in range(60)] + [(n, 1) for n in range(60)]
 
@@ -51,7 +51,7 @@ def test_components_of_a_long_path_and_its_neighbours(spark):
 
 
 def test_depth_is_null_at_and_above_a_cycle(strained):
-    expected = dict.fromkeys(range(1, 10)) | {10: 0, 11: 1, 12: 1, 13: 2} | dict.fromkeys(range(20, 120), 3)
+    expected = dict.fromkeys(range(1, 10)) | {10: 0, 11: 1, 12: 1, 13: 2} | dict.fromkeys(range(20, 480), 3)
     assert_rows(citation_depth(edge_table(strained, MIXED)), list(expected.items()))
 
 

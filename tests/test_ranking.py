@@ -29,7 +29,7 @@ def test_scores_and_degrees_of_the_worked_example(spark):
 
 
 def test_cycles_repeats_and_a_hub_on_either_side(strained):
-    edges = brute_force.random_edges(1, 150, 200) + [(0, n) for n in range(150)] + [(n, 1) for n in range(2, 150)]
+    edges = brute_force.random_edges(1, 150, 200) + [(0, n) for n in range(450)] + [(n, 1) for n in range(2, 450)]
     ranking = pagerank(edge_table(strained, [*edges, (None, 3), (3, None)]), RankSettings(damping=0.3))
     assert_scores(ranking, brute_force.pagerank(edges, 0.3))
 
