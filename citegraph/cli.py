@@ -57,6 +57,7 @@ def job_from_arguments(arguments: Sequence[str] | None = None) -> ImpactJob:
             field=given.field,
             period=given.period,
             citing_only=given.citing_only,
+            degree_column=given.degree_column,
             trial=given.trial,
         )
     except ValueError as error:
@@ -97,4 +98,5 @@ def _parser() -> argparse.ArgumentParser:
     normalising.add_argument("--field", choices=MEASURES, default=MEASURES[0], help="the measure to compare")
     normalising.add_argument("--period", choices=PERIOD_FORMATS, default="quarter", help="sizes the frame of peers")
     normalising.add_argument("--citing-only", action="store_true", help="compare only works that cite something")
+    normalising.add_argument("--degree-column", choices=MEASURES, default="out_degree", help="what --citing-only tests")
     return parser

@@ -81,7 +81,9 @@ def cycle_members(edges: DataFrame | Settled, by: Sequence[str] = ()) -> DataFra
         # A vertex whose two labels agree is on a cycle with the owner of that label. An edge whose ends
         # differ in either label is on no cycle.
         closed = with_totals(labels.frame.where("ancestor = descendant"), [*by, "ancestor"], group_id="min(id)")
-        open_labels = labels.where("ancestor != descendant").select(*by, "id", "xxhash64(ancestor, descendant) AS piece")
+        open_labels = labels.where("ancestor != descendant").select(
+            *by, "id", "xxhash64(ancestor, descendant) AS piece"
+        )
         undecided = lookup_ends(large.frame, open_labels, by=by).where("source_piece = target_piece")
         found, remaining = _search_small_pieces(undecided.withColumnRenamed("source_piece", "piece"), by)
         members += [closed.select(*by, "id", "group_id"), found]
@@ -110,7 +112,9 @@ def _trim(graph: Graph, max_steps: int) -> tuple[DataFrame, bool]:
         citing = graph.backward.follow(alive).selectExpr(*graph.by, "neighbour", "false", "false", "true")
         return own.union(cited).union(citing).groupBy(*keys).agg(*any_of)
 
-    marks = graph.vertices.frame.selectExpr(*keys, "true AS alive", "in_degree > 0 AS cited", "out_degree > 0 AS citing")
+    marks = graph.vertices.frame.selectExpr(
+        *keys, "true AS alive", "in_degree > 0 AS cited", "out_degree > 0 AS citing"
+    )
     for _ in range(0, max_steps, STEPS_PER_CHECK):
         state = advance(marks, step, STEPS_PER_CHECK, before="count_if(alive)", after=f"count_if({survives})")
         marks = state.frame
@@ -126,7 +130,9 @@ def _lowest_relatives(graph: Graph, core: DataFrame, seed: int) -> Settled:
     lowest = named(**{name: f"min({name})" for name in ("ancestor", "descendant", "old_ancestor", "old_descendant")})
 
     def step(labels: DataFrame) -> DataFrame:
-        own = labels.selectExpr(*keys, "ancestor", "descendant", "ancestor AS old_ancestor", "descendant AS old_descendant")
+        own = labels.selectExpr(
+            *keys, "ancestor", "descendant", "ancestor AS old_ancestor", "descendant AS old_descendant"
+        )
         down = graph.forward.follow(labels.where("ancestor < old_ancestor"))
         up = graph.backward.follow(labels.where("descendant < old_descendant"))
         offers = own.union(down.selectExpr(*graph.by, "neighbour", "ancestor", "NULL", "NULL", "NULL")).union(
@@ -182,7 +188,9 @@ def _search_small_pieces(edges: DataFrame, by: Sequence[str]) -> tuple[DataFrame
 
     limit = rows_per_lane(edges.sparkSession)
     pieces = settle(edges.select(*by, "piece", "source", "target")).frame
-    sized = settle_as_table(with_totals(pieces, [*by, "piece"], is_small=f"count(1) <= {limit}"), small="count_if(is_small)")
+    sized = settle_as_table(
+        with_totals(pieces, [*by, "piece"], is_small=f"count(1) <= {limit}"), small="count_if(is_small)"
+    )
     packs = max(1, math.ceil(sized.totals["small"] / limit))
     columns = [*by, "id", "group_id"]
     schema = edges.selectExpr(*by, "source AS id", "source AS group_id").schema

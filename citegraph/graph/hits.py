@@ -26,10 +26,14 @@ def hubs_and_authorities(edges: DataFrame | Settled, iterations: int = 10) -> Da
             for _ in range(min(ITERATIONS_PER_SCALING, iterations - done)):
                 authority = _gather(graph.forward, hub)
                 hub = _gather(graph.backward, authority)
-            both = authority.selectExpr("id", "value AS authority", "0D AS hub").union(hub.selectExpr("id", "0D", "value"))
+            both = authority.selectExpr("id", "value AS authority", "0D AS hub").union(
+                hub.selectExpr("id", "0D", "value")
+            )
             sums = {"authority": "sum(authority)", "hub": "sum(hub)"}
             stored = settle(both.groupBy("id").agg(*named(**sums)), **sums)
-            scores = stored.frame.selectExpr("id", *(f"{name} / {stored.totals[name] or 1.0!r}D AS {name}" for name in sums))
+            scores = stored.frame.selectExpr(
+                "id", *(f"{name} / {stored.totals[name] or 1.0!r}D AS {name}" for name in sums)
+            )
     return scores
 
 

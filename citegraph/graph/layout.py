@@ -162,7 +162,8 @@ class Graph:
 
     def _cache(self, links: DataFrame) -> DataFrame:
         self._cached.append(links.persist())
-        return links
+        # Cutting the plan pins the cached copy, which Spark overlooks in plans that also read the vertices.
+        return cut_plan(links)
 
 
 @contextmanager

@@ -1,6 +1,6 @@
 """Measures that compare reference lists: disruption and co-citation.
 
-A list is never handled whole. It is cut by hash into chunks of bounded size, so a review with
+A list is never handled whole. It is cut by hash into chunks of bounded size, so a work with
 millions of references is spread over many tasks and still counts in full.
 """
 
@@ -35,15 +35,21 @@ def disruption_scores(edges: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFra
         "greatest(source_chunks, target_chunks) AS longer_chunks",
         "explode(sequence(0, least(source_chunks, target_chunks) - 1)) AS chunk",
     )
-    with_shorter = lookup(probes, chunks.select("source AS shorter", "chunk", "targets AS sought"), ["shorter", "chunk"])
+    with_shorter = lookup(
+        probes, chunks.select("source AS shorter", "chunk", "targets AS sought"), ["shorter", "chunk"]
+    )
     # A sought reference can only be in the chunk of the longer list that its hash points to.
-    chunks_to_visit = f"IF(longer_chunks = 1, array(0L), array_distinct(transform(sought, t -> {_chunk_of('t', 'longer_chunks')})))"
-    visits = with_shorter.withColumn("chunk", F.explode(F.expr(chunks_to_visit)))
+    to_visit = f"array_distinct(transform(sought, work -> {_chunk_of('work', 'longer_chunks')}))"
+    visits = with_shorter.withColumn("chunk", F.expr(f"explode(IF(longer_chunks = 1, array(0L), {to_visit}))"))
     compared = lookup(
         visits, chunks.select("source AS longer", "chunk", "targets"), ["longer", "chunk"], "left", key_source=probes
     )
-    citers = compared.groupBy("target", "source").agg(*named(shares="coalesce(any(arrays_overlap(sought, targets)), false)"))
-    counts = citers.groupBy(*named(id="target")).agg(*named(disrupting="count_if(NOT shares)", consolidating="count_if(shares)"))
+    citers = compared.groupBy("target", "source").agg(
+        *named(shares="coalesce(any(arrays_overlap(sought, targets)), false)")
+    )
+    counts = citers.groupBy(*named(id="target")).agg(
+        *named(disrupting="count_if(NOT shares)", consolidating="count_if(shares)")
+    )
     return counts.selectExpr("*", "(disrupting - consolidating) / (disrupting + consolidating) AS disruption")
 
 
@@ -76,8 +82,15 @@ def co_citation_pairs(edges: DataFrame, min_shared: int = 3, chunk_size: int = C
         "source_set_aside",
         "explode_outer(array_union(source_set_aside, target_set_aside)) AS source",
     ).withColumn("target", F.expr("IF(array_contains(source_set_aside, source), id_b, id_a)"))
-    checked = lookup(to_check.drop("source_set_aside"), relevant.select("source", "target", "true AS cites_both"), ["source", "target"], "left")
-    pairs = checked.groupBy("id_a", "id_b").agg(*named(shared_citers="max(meetings) + count(cites_both)", scale="max(scale)"))
+    checked = lookup(
+        to_check.drop("source_set_aside"),
+        relevant.select("source", "target", "true AS cites_both"),
+        ["source", "target"],
+        "left",
+    )
+    pairs = checked.groupBy("id_a", "id_b").agg(
+        *named(shared_citers="max(meetings) + count(cites_both)", scale="max(scale)")
+    )
     return pairs.where(f"shared_citers >= {min_shared:d}").selectExpr(
         "id_a", "id_b", "shared_citers", "shared_citers / scale AS similarity"
     )
@@ -110,8 +123,12 @@ def _set_aside_longest(edges: DataFrame, how_many: int) -> Settled:
 def _count_meetings(edges: DataFrame, chunk_size: int) -> DataFrame:
     """Count the sources under which two targets meet, one pair of chunks at a time."""
     chunks, _ = _chunked_lists(edges, chunk_size)
-    invited = chunks.frame.selectExpr("source", "chunk AS home", "targets AS near", "explode(sequence(chunk, chunks - 1)) AS chunk")
-    tiles = invited.join(chunks.frame.selectExpr("source", "chunk", "targets AS far").hint("merge"), ["source", "chunk"])
-    met = tiles.selectExpr("home = chunk AS same", "far", "explode(near) AS a").selectExpr("same", "a", "explode(far) AS b")
+    invited = chunks.frame.selectExpr(
+        "source", "chunk AS home", "targets AS near", "explode(sequence(chunk, chunks - 1)) AS chunk"
+    )
+    hosts = chunks.frame.selectExpr("source", "chunk", "targets AS far")
+    tiles = invited.join(hosts.hint("merge"), ["source", "chunk"])
+    rows = tiles.selectExpr("home = chunk AS same", "far", "explode(near) AS a")
+    met = rows.selectExpr("same", "a", "explode(far) AS b")
     ordered = met.where("a < b OR NOT same").selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b")
     return ordered.groupBy("id_a", "id_b").agg(*named(meetings="count(1)"))

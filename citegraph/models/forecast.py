@@ -41,7 +41,9 @@ def forecast_citations(dated_edges: DataFrame, cutoff: str | datetime.date, year
     have ``past_citations``, ``actual_citations`` and ``predicted_citations``. Errors are mean squares
     of log(1 + count), beside those of the best constant and of repeating the last period's count.
     """
-    histories = settle(_histories(dated_edges, parse_day(cutoff), years), lessons="count_if(is_training AND actual_citations > 0)")
+    histories = settle(
+        _histories(dated_edges, parse_day(cutoff), years), lessons="count_if(is_training AND actual_citations > 0)"
+    )
     features = histories.frame.select("*", *named(**_FEATURES, label="log1p(actual_citations)"))
     current = features.where("NOT is_training")
     if histories.totals["lessons"]:
@@ -52,32 +54,44 @@ def forecast_citations(dated_edges: DataFrame, cutoff: str | datetime.date, year
         predicted = current.selectExpr("*", "log_last_period AS prediction")
 
     forecasts = settle(
-        predicted.selectExpr("id", "past_citations", "actual_citations", "label", "log_last_period", "greatest(prediction, 0) AS prediction"),
+        predicted.selectExpr(
+            "id",
+            "past_citations",
+            "actual_citations",
+            "label",
+            "log_last_period",
+            "greatest(prediction, 0) AS prediction",
+        ),
         error="avg(pow(prediction - label, 2))",
         best_constant_error="var_pop(label)",
         last_period_error="avg(pow(log_last_period - label, 2))",
     )
-    rows = forecasts.frame.selectExpr("id", "past_citations", "actual_citations", "expm1(prediction) AS predicted_citations")
+    rows = forecasts.frame.selectExpr(
+        "id", "past_citations", "actual_citations", "expm1(prediction) AS predicted_citations"
+    )
     return reported("citation forecast", rows, forecasts.totals)
 
 
 def _histories(dated_edges: DataFrame, cutoff: datetime.date, years: int) -> DataFrame:
     """Each vertex's citation counts before and after two origins: the cutoff, and a period earlier for training."""
     months = 12 * years
-    ends = dated_edges.selectExpr(
-        "source_date AS day", "stack(2, source, source_date, false, target, target_date, true) AS (id, published, is_cited)"
-    ).selectExpr("*", f"stack(2, false, DATE '{cutoff}', true, add_months(DATE '{cutoff}', -{months:d})) AS (is_training, origin)")
 
-    def cited_between(first_month: int, last_month: int) -> str:
-        def bound(shift: int) -> str:
-            return f"IF(is_training, add_months(DATE '{cutoff}', {shift - months}), add_months(DATE '{cutoff}', {shift}))"
+    def origin(shift: int = 0) -> str:
+        training, current = (f"add_months(DATE '{cutoff}', {offset:d})" for offset in (shift - months, shift))
+        return f"IF(is_training, {training}, {current})"
 
-        return f"count_if(is_cited AND day >= {bound(first_month)} AND day < {bound(last_month)})"
+    def cited_between(first_month: int, last_month: int) -> str:
+        return f"count_if(is_cited AND day >= {origin(first_month)} AND day < {origin(last_month)})"
 
+    ends = dated_edges.selectExpr(
+        "source_date AS day",
+        "stack(2, source, source_date, false, target, target_date, true) AS (id, published, is_cited)",
+    )
+    ends = ends.selectExpr("*", "explode(array(true, false)) AS is_training").where(f"day < {origin(months)}")
     counted = ends.groupBy("is_training", "id").agg(
         *named(
-            age="max(datediff(origin, published)) FILTER (WHERE day < origin) / 365.25D",
-            past_citations="count_if(is_cited AND day < origin)",
+            age=f"max(datediff({origin()}, published)) FILTER (WHERE day < {origin()}) / 365.25D",
+            past_citations=f"count_if(is_cited AND day < {origin()})",
             last_year=cited_between(-12, 0),
             last_period=cited_between(-months, 0),
             last_two_periods=cited_between(-2 * months, 0),

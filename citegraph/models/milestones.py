@@ -51,7 +51,11 @@ def classify_milestones(dated_edges: DataFrame, expert_labels: DataFrame, model_
     model = _pipeline(share).fit(examples.frame.where("NOT held_out AND label IS NOT NULL"))
     scored = model.transform(examples.frame)
     _, quality = concurrently(
-        scored.sparkSession, [lambda: model.save(model_path), lambda: _held_out_quality(scored.where("held_out AND label IS NOT NULL"), share)]
+        scored.sparkSession,
+        [
+            lambda: model.save(model_path),
+            lambda: _held_out_quality(scored.where("held_out AND label IS NOT NULL"), share),
+        ],
     )
     return reported("milestone classifier", scored.select("id", "held_out", "probability"), quality)
 

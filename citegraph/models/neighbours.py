@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from citegraph.functions.columns import named
 from citegraph.models.outcome import Predictions, reported
-from citegraph.operators.joins import lookup, lookup_ends, with_totals
-from citegraph.operators.prepare import citation_pairs, select_articles
+from citegraph.operators.joins import lookup, with_totals
+from citegraph.operators.prepare import citation_pairs, lookup_works, select_articles
 from citegraph.runtime.checkpoints import settle
 
 HELD_OUT = "endswith(pub_id, '0')"
@@ -29,11 +29,13 @@ def estimate_years(publications: DataFrame, citations: DataFrame) -> Predictions
     """Give an ``estimated_year`` to the article ids without a ``known_year``, and to a held-out tenth."""
     works = select_articles(publications).groupBy("pub_id").agg(*named(known="year(min(floor_date))"))
     works = _with_training_labels(works)
-    odds = _log_posteriors(works, citations).selectExpr("*", "exp(log_posterior - max(log_posterior) OVER (PARTITION BY pub_id)) AS odds")
-    past_median = odds.selectExpr(
-        "*", "2 * sum(odds) OVER (PARTITION BY pub_id ORDER BY label) >= sum(odds) OVER (PARTITION BY pub_id) AS past_median"
+    odds = _log_posteriors(works, citations).selectExpr(
+        "*", "exp(log_posterior - max(log_posterior) OVER (PARTITION BY pub_id)) AS odds"
     )
-    medians = past_median.where("past_median").groupBy("pub_id").agg(*named(predicted="min(label)"))
+    cumulated = odds.selectExpr(
+        "*", "sum(odds) OVER (PARTITION BY pub_id ORDER BY label) / sum(odds) OVER (PARTITION BY pub_id) AS quantile"
+    )
+    medians = cumulated.where("round(quantile, 9) >= 0.5").groupBy("pub_id").agg(*named(predicted="min(label)"))
     rows = _answers(works, medians)
 
     (usual,) = works.selectExpr("percentile(label, 0.5)").first()
@@ -48,9 +50,15 @@ def estimate_years(publications: DataFrame, citations: DataFrame) -> Predictions
 def infer_fields(publications: DataFrame, citations: DataFrame) -> Predictions:
     """Give a ``predicted_field`` to the article ids without a main ``known_field``, and to a held-out tenth."""
     records = select_articles(publications, keep=["research_fields", "journal_id"])
-    works = _with_training_labels(records.groupBy("pub_id").agg(*named(known="min(get(research_fields, 0))", journal="min(journal_id)")))
-    in_journal = works.where("journal IS NOT NULL").selectExpr("pub_id", "label", "'journal' AS kind", "xxhash64(journal) AS clue")
-    best = _log_posteriors(works, citations, in_journal).groupBy("pub_id").agg(*named(predicted="max(struct(round(log_posterior, 9), label)).label"))
+    works = _with_training_labels(
+        records.groupBy("pub_id").agg(*named(known="min(get(research_fields, 0))", journal="min(journal_id)"))
+    )
+    in_journal = works.where("journal IS NOT NULL").selectExpr(
+        "pub_id", "label", "'journal' AS kind", "xxhash64(journal) AS clue"
+    )
+    best = _log_posteriors(works, citations, in_journal).groupBy("pub_id").agg(
+        *named(predicted="max(struct(round(log_posterior, 9), label)).label")
+    )
     rows = _answers(works, best)
 
     (usual,) = works.selectExpr("mode(label, true)").first()
@@ -74,7 +82,7 @@ def _answers(works: DataFrame, predictions: DataFrame) -> DataFrame:
 def _log_posteriors(works: DataFrame, citations: DataFrame, more_clues: DataFrame | None = None) -> DataFrame:
     """For each work without a label, the ``log_posterior`` of its candidate labels, up to a constant."""
     pairs = citation_pairs(citations).where("citing_id != cited_id")
-    linked = lookup_ends(pairs, works.select("pub_id", "label"), key="pub_id", ends=("citing_id", "cited_id"))
+    linked = lookup_works(pairs, works.select("pub_id", "label"))
     neighbours = linked.selectExpr(
         """stack(2, citing_id, source_label, 'cites', target_label, cited_id, target_label, 'cited by', source_label)
            AS (pub_id, label, kind, clue)"""
@@ -86,8 +94,11 @@ def _log_posteriors(works: DataFrame, citations: DataFrame, more_clues: DataFram
         clues = clues.unionByName(more_clues)
 
     # One pass counts the clues per label for training, and per work for prediction.
-    counts = settle(clues.groupBy(*named(pub_id="IF(label IS NULL, pub_id, NULL)"), "label", "kind", "clue").count()).frame
-    evidence = lookup(counts.where("label IS NULL").drop("label"), _clue_weights(counts.where("label IS NOT NULL")), ["kind", "clue"])
+    unlabelled_work = named(pub_id="IF(label IS NULL, pub_id, NULL)")
+    counts = settle(clues.groupBy(*unlabelled_work, "label", "kind", "clue").count()).frame
+    evidence = lookup(
+        counts.where("label IS NULL").drop("label"), _clue_weights(counts.where("label IS NOT NULL")), ["kind", "clue"]
+    )
     return evidence.groupBy("pub_id", "label").agg(*named(log_posterior="sum(count * weight)"))
 
 
@@ -95,6 +106,10 @@ def _clue_weights(counts: DataFrame) -> DataFrame:
     """The log-likelihood that each clue adds to each label, smoothed towards its overall frequency."""
     counts = with_totals(counts, ["kind", "clue"], of_clue="sum(count)")
     per_label = counts.groupBy("kind", "label").agg(*named(of_label="sum(count)"))
-    counts = lookup(counts, per_label.selectExpr("*", "sum(of_label) OVER (PARTITION BY kind) AS of_kind"), ["kind", "label"])
+    counts = lookup(
+        counts, per_label.selectExpr("*", "sum(of_label) OVER (PARTITION BY kind) AS of_kind"), ["kind", "label"]
+    )
     lift = f"count / (of_label + {PRIOR_CLUES}) / (of_clue / of_kind)"
-    return counts.selectExpr("kind", "clue", "label", f"IF(kind = 'prior', ln(count / of_kind), log1p({TRUST_ODDS} * {lift})) AS weight")
+    return counts.selectExpr(
+        "kind", "clue", "label", f"IF(kind = 'prior', ln(count / of_kind), log1p({TRUST_ODDS} * {lift})) AS weight"
+    )

@@ -43,4 +43,6 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 3, seed: int = 0) -> D
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
     """Each cluster's number of ``articles`` and its mean profile."""
-    return clustered.groupBy("cluster_id").agg(*named(articles="count(1)", **{share: f"avg({share})" for share in SHARES}))
+    return clustered.groupBy("cluster_id").agg(
+        *named(articles="count(1)", **{share: f"avg({share})" for share in SHARES})
+    )

@@ -41,7 +41,10 @@ def mean_intervals(
     )
     tasks = partitions_for(values.sparkSession, stored.rows * replicates // DRAWS_PER_ROW_OF_WORK)
     pools = strata.repartition(tasks, *by, "stratum").selectExpr(
-        *by, "pool", f"xxhash64({seed:d}, {', '.join([*by, 'stratum'])}) AS stream", f"explode(sequence(1, {replicates:d})) AS replicate"
+        *by,
+        "pool",
+        f"xxhash64({seed:d}, {', '.join([*by, 'stratum'])}) AS stream",
+        f"explode(sequence(1, {replicates:d})) AS replicate",
     )
     draws = pools.selectExpr("*", "posexplode(pool) AS (draw, value)")
     means = draws.groupBy(*by, "replicate").agg(
@@ -50,4 +53,6 @@ def mean_intervals(
     tail = (1 - level) / 2
     bounds = means.groupBy(*by).agg(F.percentile("resampled", [tail, 1 - tail]).alias("bounds"))
     observed = stored.frame.groupBy(*by).agg(*named(size="count(1)", mean="avg(value)"))
-    return observed.join(bounds, list(by)).selectExpr(*by, "size", "mean", "bounds[0] AS lower_bound", "bounds[1] AS upper_bound")
+    return observed.join(bounds, list(by)).selectExpr(
+        *by, "size", "mean", "bounds[0] AS lower_bound", "bounds[1] AS upper_bound"
+    )

@@ -97,7 +97,9 @@ def in_date_order(rows: DataFrame, peers: Peers = QUARTER_PEERS) -> Windowed:
     ordered = numbered(with_period(rows, peers), order)
     if not peers.by:
         (width,) = busiest_period_size(ordered.frame, peers).first()
-        return Windowed(ordered.frame.selectExpr("*", f"{ordered.rows}L AS group_rows", f"{width}L AS window_size"), width)
+        return Windowed(
+            ordered.frame.selectExpr("*", f"{ordered.rows}L AS group_rows", f"{width}L AS window_size"), width
+        )
 
     periods = ordered.frame.groupBy(*peers.by, peers.period).agg(*named(size="count(1)", first="min(position)"))
     groups = settle(

@@ -104,9 +104,9 @@ def index_articles(articles: DataFrame, keep: Sequence[str] = ()) -> Settled:
     return settle(index).where("date IS NOT NULL")
 
 
-def with_endpoint_dates(pairs: DataFrame, index: Settled) -> DataFrame:
-    """Match both raw ids of each citation to dated articles, adding ``source_date`` and ``target_date``."""
-    return lookup_ends(pairs, index, key="pub_id", ends=("citing_id", "cited_id"))
+def lookup_works(pairs: DataFrame, works: DataFrame | Settled, how: str = "inner") -> DataFrame:
+    """Match both raw ids of each citation to the ``pub_id`` of ``works``, adding ``source_*`` and ``target_*``."""
+    return lookup_ends(pairs, works, how, key="pub_id", ends=("citing_id", "cited_id"))
 
 
 def dated_edges(pairs: DataFrame, index: Settled) -> DataFrame:
@@ -115,7 +115,7 @@ def dated_edges(pairs: DataFrame, index: Settled) -> DataFrame:
     Forward, same-day and self citations go. The graph is therefore acyclic unless one id has records
     with different dates. Both floor dates and any extra columns of the inputs are kept.
     """
-    possible = with_endpoint_dates(pairs, index).where("target_date < source_date")
+    possible = lookup_works(pairs, index).where("target_date < source_date")
     numbered = possible.withColumns(
         {"source": numeric_id("citing_id", "source_number"), "target": numeric_id("cited_id", "target_number")}
     )
@@ -131,11 +131,6 @@ def dated_publications(articles: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
     )
 
 
-def citation_edges(publications: DataFrame, citations: DataFrame) -> DataFrame:
-    """`dated_edges` among the articles of an extract with the standard column names."""
-    return dated_edges(citation_pairs(citations), index_articles(select_articles(publications)))
-
-
 def prepare(
     publications: DataFrame,
     citations: DataFrame,

@@ -45,8 +45,14 @@ def deduplicate(publications: DataFrame, citations: DataFrame) -> Deduplicated:
             lambda: settle(citations.groupBy("pub_id", "cited_id").count(), dropped=dropped),
         ],
     )
-    result = Deduplicated(works.frame.drop("count"), pairs.frame.drop("count"), works.totals["dropped"], pairs.totals["dropped"])
-    logger.info("dropped %d repeated publications and %d repeated citations", result.dropped_publications, result.dropped_citations)
+    result = Deduplicated(
+        works.frame.drop("count"), pairs.frame.drop("count"), works.totals["dropped"], pairs.totals["dropped"]
+    )
+    logger.info(
+        "dropped %d repeated publications and %d repeated citations",
+        result.dropped_publications,
+        result.dropped_citations,
+    )
     return result
 
 

@@ -51,6 +51,7 @@ class ImpactJob:
         field: the measure to normalise.
         period: the calendar period that sizes the frame of peers.
         citing_only: normalise only works that cite something. They are all ranked regardless.
+        degree_column: the measure that ``citing_only`` requires to be above 0.
         trial: keep the results apart from those of full runs.
     """
 
@@ -68,6 +69,7 @@ class ImpactJob:
     field: str = "influence_score"
     period: str = "quarter"
     citing_only: bool = False
+    degree_column: str = "out_degree"
     trial: bool = False
 
     def __post_init__(self) -> None:
@@ -77,8 +79,9 @@ class ImpactJob:
             raise ValueError("a run that does not resume needs an extract")
         if self.cutoff is not None:
             parse_day(self.cutoff)
-        if self.field not in MEASURES:
-            raise ValueError(f"field must be one of {MEASURES}, got {self.field!r}")
+        for measure in (self.field, self.degree_column):
+            if measure not in MEASURES:
+                raise ValueError(f"a measure must be one of {MEASURES}, got {measure!r}")
         if self.period not in PERIOD_FORMATS:
             raise ValueError(f"period must be one of {tuple(PERIOD_FORMATS)}, got {self.period!r}")
 
@@ -102,9 +105,14 @@ def run_impact(spark: SparkSession, job: ImpactJob) -> ImpactRun:
 
     window_size, results = None, {RAW_TABLE: ranked}
     if job.normalise:
-        peers = Peers(job.period, tie_breakers=("id", "_min_date"), citing_only=job.citing_only)
+        peers = Peers(
+            job.period, tie_breakers=("id", "_min_date"), citing_only=job.citing_only, out_degree=job.degree_column
+        )
         normalised = normalise(ranked, job.field, peers)
-        window_size, results = normalised.window_size, {FULL_TABLE: normalised.rows, CLEAN_TABLE: clean_columns(normalised.rows)}
+        window_size, results = normalised.window_size, {
+            FULL_TABLE: normalised.rows,
+            CLEAN_TABLE: clean_columns(normalised.rows),
+        }
 
     folder = new_run_folder(spark, job.output, trial=job.trial)
     writes = [
@@ -126,7 +134,11 @@ def prepare_extract(spark: SparkSession, job: ImpactJob) -> Prepared:
         partial(_read, spark, job.extract.citations, [columns.citing, columns.cited], job.tolerate_drift),
     ]
     prepared = prepare(
-        *concurrently(spark, reads), columns=columns, publication_type=job.publication_type, cutoff=job.cutoff, seed=job.seed
+        *concurrently(spark, reads),
+        columns=columns,
+        publication_type=job.publication_type,
+        cutoff=job.cutoff,
+        seed=job.seed,
     )
     return prepared if job.prepared is None else job.prepared.save(prepared)
 

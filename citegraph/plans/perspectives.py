@@ -38,6 +38,10 @@ def recency_weighted_rank(corpus: Corpus, today: str | datetime.date, half_life_
 
 def journal_rank(corpus: Corpus) -> DataFrame:
     """Rank journals by the citations between them. Citations within one journal do not count."""
-    between = lookup_ends(corpus.edges.select("source", "target"), corpus.journals).where("source_journal_id != target_journal_id")
-    flows = between.groupBy(*named(source="source_journal_id", target="target_journal_id")).agg(*named(copies="count(1)"))
+    between = lookup_ends(corpus.edges.select("source", "target"), corpus.journals).where(
+        "source_journal_id != target_journal_id"
+    )
+    flows = between.groupBy(*named(source="source_journal_id", target="target_journal_id")).agg(
+        *named(copies="count(1)")
+    )
     return pagerank(flows, corpus.settings).scores.withColumnRenamed("id", "journal_id")

@@ -20,7 +20,9 @@ def check_publications(publications: DataFrame) -> tuple[DataFrame, list[str]]:
     """Add ``failed_checks`` to every record, whatever its type. Also returns the names of all checks."""
     require_columns(publications, ["id", "publication_date", "publication_type"], "publications")
     repeated = publications.groupBy("id").agg(*named(_records="count(1)")).where("_records > 1")
-    records = lookup(publications, repeated, "id", "left").withColumn("_date", F.expr("CAST(publication_date AS STRING)"))
+    records = lookup(publications, repeated, "id", "left").withColumn(
+        "_date", F.expr("CAST(publication_date AS STRING)")
+    )
     checks = {
         "bad_id": ~is_well_formed("id"),
         "no_type": F.expr("publication_type IS NULL"),
@@ -63,7 +65,10 @@ def _split(rows: DataFrame, checks: list[str], table_name: str, path: str) -> Da
     judged.write.partitionBy("verdict").parquet(path)
     written = rows.sparkSession.read.schema(judged.schema).parquet(path)
     counts = ", ".join(
-        f"struct('{check}' AS check_name, count_if(array_contains(failed_checks, '{check}')) AS failed_rows)" for check in checks
+        f"struct('{check}' AS check_name, count_if(array_contains(failed_checks, '{check}')) AS failed_rows)"
+        for check in checks
+    )
+    summary = written.selectExpr(
+        f"'{table_name}' AS table_name", "count(1) AS checked_rows", f"inline(array({counts}))"
     )
-    summary = written.selectExpr("count(1) AS checked_rows", f"array({counts}) AS checks").selectExpr("*", "inline(checks)")
-    return summary.selectExpr(f"'{table_name}' AS table_name", "check_name", "checked_rows", "failed_rows")
+    return summary.select("table_name", "check_name", "checked_rows", "failed_rows")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citegraph.graph.layout import settled_edges
+from citegraph.graph.ranking import DEFAULT_RANKING, pagerank
 from citegraph.plans.corpus import Corpus
 from citegraph.reports import evaluation, portfolios, standings
 from citegraph.sources.tables import read_table
@@ -25,6 +27,12 @@ def influence_beyond_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.influence_beyond_citations(Corpus.read(spark, data_dir).ranked)
 
 
+def influence_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each cited article's influence comes from, and how much of it hangs on one citer."""
+    edges = settled_edges(Corpus.read(spark, data_dir).edges)
+    return standings.influence_sources(edges.frame, pagerank(edges).scores, DEFAULT_RANKING.damping)
+
+
 def log_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's distribution of the non-negative score on a logarithmic scale."""
     return standings.log_score_histogram(Corpus.read(spark, data_dir).normalised)
@@ -37,7 +45,9 @@ def age_bias_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def milestone_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which measure best finds the articles that experts call milestones."""
-    return evaluation.milestone_recall(Corpus.read(spark, data_dir).article_scores, read_table(spark, data_dir, "expert_labels"))
+    return evaluation.milestone_recall(
+        Corpus.read(spark, data_dir).article_scores, read_table(spark, data_dir, "expert_labels")
+    )
 
 
 def metric_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

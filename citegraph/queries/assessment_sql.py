@@ -21,7 +21,8 @@ IMPACT_PERCENTILES = f"{_STANDINGS} SELECT * FROM standings"
 
 TOP_ARTICLES_BY_YEAR = f"""
 {_IMPACT}
-SELECT pub_year, (row_number() OVER (PARTITION BY pub_year ORDER BY round(score, 6) DESC, id))::INT AS year_place, id, score, title
+SELECT pub_year, (row_number() OVER (PARTITION BY pub_year ORDER BY round(score, 6) DESC, id))::INT AS year_place, id,
+       score, title
 FROM best JOIN (SELECT {NUMERIC_ID} AS id, min(title) AS title FROM articles GROUP BY ALL) USING (id)
 QUALIFY year_place <= 20
 """
@@ -31,17 +32,31 @@ INFLUENCE_BEYOND_CITATIONS = f"""
 SELECT *, rescaled_pr - rescaled_citations AS gap
 FROM (
     SELECT id, publication_date, in_degree, (measured - rescaled_mean_pr) / nullif(rescaled_std_pr, 0) AS rescaled_pr,
-           (in_degree - avg(in_degree) OVER frame) / nullif({deviation("in_degree", "OVER frame")}, 0) AS rescaled_citations
+           (in_degree - avg(in_degree) OVER frame) / nullif({deviation("in_degree", "OVER frame")}, 0)
+               AS rescaled_citations
     FROM framed WINDOW frame AS {FRAME}
 )
 WHERE round(gap, 6) > 1
 """
 
+INFLUENCE_SOURCES = f"""
+{_IMPACT},
+gifts AS MATERIALIZED (
+    SELECT target AS id, source, 0.5 * sum(influence_score / out_degree) AS gift
+    FROM edges JOIN scores ON scores.id = source GROUP BY ALL
+)
+SELECT id, influence_score, sum(gift) / influence_score AS cited_share,
+       first(source ORDER BY round(ln(2 * gift), 6) DESC, source) AS top_citer,
+       max(gift) / sum(gift) AS top_citer_share, pow(sum(gift), 2) / sum(gift * gift) AS effective_citers
+FROM gifts JOIN scores USING (id) GROUP BY id, influence_score
+"""
+
 LOG_SCORE_HISTOGRAM = f"""
 {_IMPACT}
 SELECT *, article_rows / sum(article_rows) OVER (PARTITION BY pub_year) AS share
 FROM (
-    SELECT year(publication_date)::INT AS pub_year, round(10 * log10(nn_rescaled_pr))::INT AS log_bin, count(*) AS article_rows
+    SELECT year(publication_date)::INT AS pub_year, round(10 * log10(nn_rescaled_pr))::INT AS log_bin,
+           count(*) AS article_rows
     FROM normalised GROUP BY ALL
 )
 """
@@ -82,7 +97,8 @@ GROUP BY metric, top_percent, selected
 
 
 def _mean_rank(value: str) -> str:
-    return f"rank() OVER (PARTITION BY pub_year ORDER BY {value}) + (count(*) OVER (PARTITION BY pub_year, {value}) - 1) / 2"
+    ties = f"count(*) OVER (PARTITION BY pub_year, {value})"
+    return f"rank() OVER (PARTITION BY pub_year ORDER BY {value}) + ({ties} - 1) / 2"
 
 
 METRIC_AGREEMENT = f"""
@@ -90,7 +106,8 @@ METRIC_AGREEMENT = f"""
 SELECT pub_year, count(*) AS article_rows, nullif(corr(by_citations, by_influence), 'nan'::DOUBLE) AS raw_correlation,
        nullif(corr(by_citations, by_score), 'nan'::DOUBLE) AS adjusted_correlation
 FROM (
-    SELECT pub_year, {_mean_rank("in_degree")} AS by_citations, {_mean_rank("round(influence_score, 12)")} AS by_influence,
+    SELECT pub_year, {_mean_rank("in_degree")} AS by_citations,
+           {_mean_rank("round(influence_score, 12)")} AS by_influence,
            {_mean_rank("round(rescaled_pr, 6)")} AS by_score
     FROM (SELECT *, year(publication_date)::INT AS pub_year FROM normalised)
 )

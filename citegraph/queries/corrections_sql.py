@@ -8,7 +8,8 @@ WINNING_UPDATES = """(
 )"""
 
 MERGE_PUBLICATION_UPDATES = f"""
-SELECT id, publication_date, publication_type, NULL::BIGINT AS update_id FROM publications ANTI JOIN {WINNING_UPDATES} USING (id)
+SELECT id, publication_date, publication_type, NULL::BIGINT AS update_id
+FROM publications ANTI JOIN {WINNING_UPDATES} USING (id)
 UNION ALL
 SELECT id, publication_date, publication_type, update_id FROM {WINNING_UPDATES} WHERE change_kind = 'upsert'
 """

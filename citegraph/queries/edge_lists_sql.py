@@ -54,12 +54,14 @@ PAGERANK_ANY_GRAPH = f"{_GRAPHS}, {ranking()} {_SCORES}"
 
 _ITERATES = """
 iterates AS (
-    SELECT variant, id, out_degree, 1 / count(*) OVER (PARTITION BY variant) AS score, 0 AS iteration, 1::DOUBLE AS change
+    SELECT variant, id, out_degree, 1 / count(*) OVER (PARTITION BY variant) AS score, 0 AS iteration,
+           1::DOUBLE AS change
     FROM vertices
     UNION ALL
     SELECT variant, id, out_degree, next, iteration + 1, sum(abs(next - score)) OVER (PARTITION BY variant)
     FROM (
-        SELECT *, (0.5 + 0.5 * sum(IF(out_degree = 0, score, 0)) OVER whole) / count(*) OVER whole + 0.5 * coalesce(inflow, 0) AS next
+        SELECT *, (0.5 + 0.5 * sum(IF(out_degree = 0, score,
+               0)) OVER whole) / count(*) OVER whole + 0.5 * coalesce(inflow, 0) AS next
         FROM iterates LEFT JOIN (
             SELECT e.variant, target AS id, sum(score / out_degree) AS inflow
             FROM iterates i JOIN edges e ON e.variant = i.variant AND e.source = i.id GROUP BY ALL

@@ -36,4 +36,6 @@ def flat_extract(data_dir: str) -> Extract:
 
 def own_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Callers' own edge lists, told apart by `BY_GRAPH`."""
-    return read_table(spark, data_dir, "graph_edges").selectExpr("graph_name", "source_id AS source", "target_id AS target")
+    return read_table(spark, data_dir, "graph_edges").selectExpr(
+        "graph_name", "source_id AS source", "target_id AS target"
+    )

@@ -51,7 +51,9 @@ def load_shards_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
 
-    return load_shards(spark, export_shards(spark, data_dir, *RECORD_TABLES, one_file_per_shard=True), summary, per_file=True)
+    return load_shards(
+        spark, export_shards(spark, data_dir, *RECORD_TABLES, one_file_per_shard=True), summary, per_file=True
+    )
 
 
 def shard_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:

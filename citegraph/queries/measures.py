@@ -24,7 +24,11 @@ def rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work's place in date order, with the mean and spread of usage over a year's worth of peers."""
     framed = peer_baselines(_measures(spark, data_dir, "usage_share"), {"usage": "usage_share"}, Peers("year")).rows
     return framed.selectExpr(
-        "id", "publication_date", "position AS row_position", "usage_mean AS rescaled_mean_pr", "usage_std AS rescaled_std_pr"
+        "id",
+        "publication_date",
+        "position AS row_position",
+        "usage_mean AS rescaled_mean_pr",
+        "usage_std AS rescaled_std_pr",
     )
 
 

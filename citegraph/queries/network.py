@@ -40,12 +40,16 @@ def pagerank_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's influence with damping 0.3, 0.5 and 0.85."""
     swept = sweeps.damping_sweep(Corpus.read(spark, data_dir).edges, dampings=(0.3, 0.5, 0.85))
-    return swept.selectExpr("CAST(round(100 * damping) AS INT) AS damping_percent", "id", "influence_score", "ratio_to_default")
+    return swept.selectExpr(
+        "CAST(round(100 * damping) AS INT) AS damping_percent", "id", "influence_score", "ratio_to_default"
+    )
 
 
 def approx_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores within 0.01 of the converged ones in all. At damping 0.5 the error left is below epsilon."""
-    return ranking.pagerank(Corpus.read(spark, data_dir).edges, ranking.RankSettings(epsilon=0.01)).scores.select("id", "influence_score")
+    return ranking.pagerank(Corpus.read(spark, data_dir).edges, ranking.RankSettings(epsilon=0.01)).scores.select(
+        "id", "influence_score"
+    )
 
 
 def sector_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:

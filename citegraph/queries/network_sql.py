@@ -32,7 +32,8 @@ FROM (
 EARLY_CITATIONS = f"""
 {_GRAPH}
 SELECT target AS id, count(*) AS in_degree, count(*) FILTER (source_date - target_date <= 730) AS within_2_years,
-       count(*) FILTER (source_date - target_date <= 1826) AS within_5_years, min(source_date - target_date)::INT AS days_to_first
+       count(*) FILTER (source_date - target_date <= 1826) AS within_5_years,
+       min(source_date - target_date)::INT AS days_to_first
 FROM edges GROUP BY target
 """
 
@@ -46,16 +47,20 @@ SELECT variant AS damping_percent, id, influence_score,
 FROM scores
 """
 
-_PER_SECTOR = "(SELECT *, unnest((SELECT list(DISTINCT sector) FROM funders WHERE sector IS NOT NULL)) AS sector FROM publications)"
+_PER_SECTOR = """
+(SELECT *, unnest((SELECT list(DISTINCT sector) FROM funders WHERE sector IS NOT NULL)) AS sector FROM publications)
+"""
 
 SECTOR_KNOWLEDGE_BASE = f"""
 {graph_stages(source=_PER_SECTOR, variant="sector")},
 seeds AS MATERIALIZED (
     SELECT variant, id, 1 AS weight
-    FROM vertices SEMI JOIN (FROM grant_outputs JOIN funders USING (funder_id)) ON sector = variant AND pub_id = 'pub.' || id
+    FROM vertices SEMI JOIN (FROM grant_outputs JOIN funders USING (funder_id))
+        ON sector = variant AND pub_id = 'pub.' || id
 ),
 {ranking(weights="FROM seeds")}
-SELECT variant AS sector, id, weight IS NOT NULL AS funded, influence_score FROM scores LEFT JOIN seeds USING (variant, id)
+SELECT variant AS sector, id, weight IS NOT NULL AS funded, influence_score
+FROM scores LEFT JOIN seeds USING (variant, id)
 """
 
 _RECENCY = f"""
@@ -67,8 +72,12 @@ RECENCY_WEIGHTED_RANK = f"{_GRAPH}, {ranking(weights=_RECENCY)} SELECT id, influ
 
 JOURNAL_RANK = f"""
 {_GRAPH}, {JOURNALS},
-from_journals AS MATERIALIZED (SELECT variant, journal_id AS source, target AS id FROM edges JOIN journals ON id = source),
-flows AS MATERIALIZED (SELECT variant, source, journal_id AS target FROM from_journals JOIN journals USING (id) WHERE source != journal_id),
+from_journals AS MATERIALIZED (
+    SELECT variant, journal_id AS source, target AS id FROM edges JOIN journals ON id = source
+),
+flows AS MATERIALIZED (
+    SELECT variant, source, journal_id AS target FROM from_journals JOIN journals USING (id) WHERE source != journal_id
+),
 {degrees("flows", "ends")},
 {ranking(edges="flows", vertices="ends")}
 SELECT id AS journal_id, influence_score, in_degree, out_degree FROM scores
@@ -77,7 +86,8 @@ SELECT id AS journal_id, influence_score, in_degree, out_degree FROM scores
 CITATION_COMPONENTS = f"""
 {_GRAPH},
 neighbours AS MATERIALIZED (
-    SELECT source AS id, target AS other FROM edges UNION SELECT target, source FROM edges UNION SELECT id, id FROM vertices
+    SELECT source AS id, target AS other FROM edges UNION SELECT target, source FROM edges UNION SELECT id, id
+    FROM vertices
 ),
 labels AS (
     SELECT id, id AS label, true AS moving FROM vertices
@@ -102,7 +112,8 @@ SELECT id, IF(bool_or(size = size_before), NULL, max(steps)) AS depth FROM path_
 FUNDER_DOWNSTREAM_REACH = f"""
 {_GRAPH}, {_DISTINCT_EDGES},
 reached (funder_id, id, generation) USING KEY (funder_id, id) AS (
-    SELECT DISTINCT funder_id, id, 0 FROM grant_outputs SEMI JOIN funders USING (funder_id) JOIN vertices ON pub_id = 'pub.' || id
+    SELECT DISTINCT funder_id, id, 0
+    FROM grant_outputs SEMI JOIN funders USING (funder_id) JOIN vertices ON pub_id = 'pub.' || id
     UNION ALL
     SELECT DISTINCT r.funder_id, source, r.generation + 1
     FROM reached r JOIN pairs ON target = r.id

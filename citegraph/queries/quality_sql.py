@@ -11,7 +11,8 @@ spans AS (
 )
 SELECT c.shard,
        CASE WHEN c.pub_id IS NULL OR c.cited_id IS NULL THEN 'null_id'
-            WHEN c.pub_id NOT IN (SELECT id FROM publications) OR c.cited_id NOT IN (SELECT id FROM publications) THEN 'unknown_id'
+            WHEN c.pub_id NOT IN (SELECT id FROM publications) OR c.cited_id NOT IN (SELECT id FROM publications)
+                THEN 'unknown_id'
             WHEN citing.pub_id IS NULL OR cited.pub_id IS NULL THEN 'other_type'
             WHEN citing.latest IS NULL OR cited.earliest IS NULL THEN 'no_date'
             WHEN cited.earliest < citing.latest THEN 'kept'
@@ -39,7 +40,8 @@ DATE_PRECISION_BY_YEAR = f"""
 WITH {records()}
 SELECT pub_year, count(*) AS article_rows, count(*) - count(filled_date) AS unusable,
        count(filled_date) FILTER (parts = 1) AS year_only, count(filled_date) FILTER (parts = 2) AS month_only,
-       count(filled_date) FILTER (parts = 3) AS full_date, max(same_floor) AS floor_peak, max(same_filled) AS filled_peak
+       count(filled_date) FILTER (parts = 3) AS full_date, max(same_floor) AS floor_peak,
+       max(same_filled) AS filled_peak
 FROM (
     SELECT *, year(floor_date)::INT AS pub_year, count(floor_date) OVER (PARTITION BY floor_date) AS same_floor,
            count(filled_date) OVER (PARTITION BY year(floor_date), filled_date) AS same_filled
@@ -77,7 +79,8 @@ FROM judged
 WINDOW_SIZES = f"""
 {graph_stages()},
 connected AS MATERIALIZED (
-    SELECT publication_date, row_number() OVER (ORDER BY publication_date) - 1 AS i FROM dated SEMI JOIN vertices USING (id)
+    SELECT publication_date, row_number() OVER (ORDER BY publication_date) - 1 AS i
+    FROM dated SEMI JOIN vertices USING (id)
 ),
 periods AS (
     SELECT aggregation, period, count(*) AS size

@@ -22,7 +22,9 @@ def prepare_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles with their filled and floor dates, read from shard folders and saved for later runs."""
-    publications = spark.read.parquet(shard_pattern(export_shards(spark, data_dir, "publications"), PUBLICATIONS_FOLDER))
+    publications = spark.read.parquet(
+        shard_pattern(export_shards(spark, data_dir, "publications"), PUBLICATIONS_FOLDER)
+    )
     saved = PreparedPaths.under(scratch_folder(spark, "prepared"))
     return replace_table(dated_publications(select_articles(publications)), saved.publications)
 
@@ -47,7 +49,8 @@ def impact_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "prepared")
     saved = PreparedPaths.under(folder)
     prepare_extract(spark, ImpactJob(folder, flat_extract(data_dir), prepared=saved))
-    return _run(spark, None, prepared=saved, resume=True, ranking=RankSettings(damping=0.85), normalise=True)[CLEAN_TABLE]
+    tables = _run(spark, None, prepared=saved, resume=True, ranking=RankSettings(damping=0.85), normalise=True)
+    return tables[CLEAN_TABLE]
 
 
 def impact_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

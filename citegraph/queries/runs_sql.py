@@ -28,9 +28,9 @@ IMPACT_CITING_ONLY = impact_stages(rows="(FROM ranked WHERE out_degree > 0)") +
 
 CITATION_COUNTS_NORMALISED = impact_stages(field="in_degree", period="year") + CLEAN_ROWS
 
-IMPACT_TRIAL_RUN = (
-    impact_stages(source="(FROM publications WHERE shard = 0)", citations="(FROM citations WHERE shard = 0)") + CLEAN_ROWS
-)
+_FIRST_SHARD = {"source": "(FROM publications WHERE shard = 0)", "citations": "(FROM citations WHERE shard = 0)"}
+
+IMPACT_TRIAL_RUN = impact_stages(**_FIRST_SHARD) + CLEAN_ROWS
 
 ALL_RECORDS = """(
     SELECT id, publication_date, publication_type, indexed_at FROM publications

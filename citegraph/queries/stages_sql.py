@@ -6,10 +6,11 @@ Every stage carries a column ``variant``, so that one statement can cover severa
 from __future__ import annotations
 
 NUMERIC_ID = r"regexp_replace(pub_id, '^pub\.', '')::BIGINT"
+FRAME = "(PARTITION BY variant ORDER BY i ROWS BETWEEN w // 2 PRECEDING AND (w - 1) // 2 FOLLOWING)"
 
 
 def records(source: str = "publications", seed: str = "42") -> str:
-    """``records``: the rows of ``source`` with ``pub_id``, ``date_text``, ``floor_date``, ``completed`` and ``filled_date``."""
+    """``records``: the rows of ``source`` with ``pub_id``, ``date_text``, ``floor_date`` and ``filled_date``."""
     return f"""
     spelled AS (
         SELECT * RENAME (id AS pub_id, publication_date AS date_text) FROM {source}
@@ -19,11 +20,13 @@ def records(source: str = "publications", seed: str = "42") -> str:
                ('0x' || md5({seed} || ':' || pub_id)[1:8])::BIGINT AS draw,
                date_text[1:4] || '-' || IF(length(date_text) >= 7, date_text[6:7], '01')
                               || '-' || IF(length(date_text) >= 10, date_text[9:10], '01') AS floor_text,
-               IF(regexp_full_match(floor_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'), try_cast(floor_text AS DATE), NULL) AS floor_date,
+               IF(regexp_full_match(floor_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'),
+                  try_cast(floor_text AS DATE), NULL) AS floor_date,
                len(string_split(date_text, '-')) AS parts,
                date_text || IF(parts = 1, printf('-%02d', 1 + draw // 28 % 12), '')
                          || IF(parts <= 2, printf('-%02d', 1 + draw % 28), '') AS completed,
-               IF(regexp_full_match(completed, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}'), try_cast(completed AS DATE), NULL) AS filled_date
+               IF(regexp_full_match(completed, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}'),
+                  try_cast(completed AS DATE), NULL) AS filled_date
         FROM spelled
     )"""
 
@@ -86,13 +89,16 @@ def ranking(damping: str = "0.5", weights: str | None = None, edges: str = "edge
         GROUP BY variant, target, steps
     ),
     scores AS MATERIALIZED (
-        SELECT variant, id, coalesce(mass, 0) / sum(mass) OVER (PARTITION BY variant) AS influence_score, in_degree, out_degree
+        SELECT variant, id, coalesce(mass, 0) / sum(mass) OVER (PARTITION BY variant) AS influence_score, in_degree,
+               out_degree
         FROM {vertices} LEFT JOIN (SELECT variant, id, sum(mass) AS mass FROM paths GROUP BY ALL) USING (variant, id)
         QUALIFY sum(mass) OVER (PARTITION BY variant) > 0
     )"""
 
 
-def normalising(rows: str, field: str, period: str = "date_trunc('quarter', publication_date)", order: str = "id") -> str:
+def normalising(
+    rows: str, field: str, period: str = "date_trunc('quarter', publication_date)", order: str = "id"
+) -> str:
     """``framed``: all ``rows`` with their frame's statistics, and ``normalised``: those that get a score."""
     return f"""
     in_periods AS (
@@ -108,7 +114,8 @@ def normalising(rows: str, field: str, period: str = "date_trunc('quarter', publ
     framed AS MATERIALIZED (
         SELECT *,
                IF(count(measured) OVER frame = w, avg(measured) OVER frame, NULL) AS rescaled_mean_pr,
-               IF(count(measured) OVER frame = w AND w > 1, {deviation("measured", "OVER frame")}, NULL) AS rescaled_std_pr
+               IF(count(measured) OVER frame = w AND w > 1, {deviation("measured", "OVER frame")}, NULL)
+                   AS rescaled_std_pr
         FROM series
         WINDOW frame AS {FRAME}
     ),
@@ -117,18 +124,17 @@ def normalising(rows: str, field: str, period: str = "date_trunc('quarter', publ
     ),
     normalised AS MATERIALIZED (
         SELECT *, 1e-13 + coalesce((rescaled_pr - min(rescaled_pr) OVER whole)
-                                   / nullif(max(rescaled_pr) OVER whole - min(rescaled_pr) OVER whole, 0), 0) AS nn_rescaled_pr
+                                   / nullif(max(rescaled_pr) OVER whole - min(rescaled_pr) OVER whole, 0), 0)
+                                       AS nn_rescaled_pr
         FROM adjusted
         WINDOW whole AS (PARTITION BY variant)
     )"""
 
 
-FRAME = "(PARTITION BY variant ORDER BY i ROWS BETWEEN w // 2 PRECEDING AND (w - 1) // 2 FOLLOWING)"
-
-
 def deviation(value: str, over: str = "") -> str:
     """The sample standard deviation, or 0 for values that differ by rounding noise alone."""
-    return f"IF(max({value}) {over} - min({value}) {over} <= 1e-12 * max(abs({value})) {over}, 0, stddev_samp({value}) {over})"
+    is_flat = f"max({value}) {over} - min({value}) {over} <= 1e-12 * max(abs({value})) {over}"
+    return f"IF({is_flat}, 0, stddev_samp({value}) {over})"
 
 
 def impact_stages(

@@ -44,7 +44,9 @@ def struct_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scalars_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's numbers, flag and timestamp as text."""
-    return columns_as_text(_publications(spark, data_dir).select("id", "journal_id", "author_count", "open_access", "indexed_at"))
+    return columns_as_text(
+        _publications(spark, data_dir).select("id", "journal_id", "author_count", "open_access", "indexed_at")
+    )
 
 
 def filter_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +76,15 @@ def date_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_partial_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's date text with its missing parts drawn."""
-    return _articles(spark, data_dir).select("pub_id", "date_text", completed_date_text("date_text", "pub_id").alias("completed"))
+    return _articles(spark, data_dir).select(
+        "pub_id", "date_text", completed_date_text("date_text", "pub_id").alias("completed")
+    )
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles whose completed date text is a real day, with that day."""
-    return _articles(spark, data_dir).select("pub_id", filled_date("date_text", "pub_id").alias("publication_date")).dropna()
+    day = filled_date("date_text", "pub_id").alias("publication_date")
+    return _articles(spark, data_dir).select("pub_id", day).dropna()
 
 
 def numeric_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +95,7 @@ def numeric_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_endpoint_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The citations between dated articles with both floor dates, possible or not."""
     corpus = Corpus.read(spark, data_dir)
-    dated = prepare.with_endpoint_dates(prepare.citation_pairs(corpus.citations), corpus.index)
+    dated = prepare.lookup_works(prepare.citation_pairs(corpus.citations), corpus.index)
     return dated.select("citing_id", "cited_id", "source_date", "target_date")
 
 

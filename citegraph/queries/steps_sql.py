@@ -18,7 +18,9 @@ ARRAY_TO_TEXT = f"SELECT id, {FIELDS_AS_TEXT} AS research_fields FROM publicatio
 
 STRUCT_TO_JSON = "SELECT id, to_json(issue_info)::VARCHAR AS issue_info FROM publications"
 
-SCALARS_TO_TEXT = "SELECT COLUMNS(*)::VARCHAR FROM (SELECT id, journal_id, author_count, open_access, indexed_at FROM publications)"
+SCALARS_TO_TEXT = """
+SELECT COLUMNS(*)::VARCHAR FROM (SELECT id, journal_id, author_count, open_access, indexed_at FROM publications)
+"""
 
 FILTER_TYPE = "SELECT id, publication_date, publication_type FROM publications WHERE publication_type = 'article'"
 
@@ -38,7 +40,8 @@ NUMERIC_IDS = f"{_GRAPH} SELECT pub_id, {NUMERIC_ID} AS id FROM articles WHERE f
 
 ATTACH_ENDPOINT_DATES = f"""
 {_GRAPH}
-SELECT pub_id AS citing_id, cited_id, source_date, target_date FROM matched WHERE source_date IS NOT NULL AND target_date IS NOT NULL
+SELECT pub_id AS citing_id, cited_id, source_date, target_date FROM matched
+WHERE source_date IS NOT NULL AND target_date IS NOT NULL
 """
 
 PRUNE_IMPOSSIBLE_EDGES = f"{_GRAPH} SELECT source, target, source_date, target_date FROM edges"
@@ -65,7 +68,9 @@ MONTH_LABEL = f"SELECT id, publication_date, strftime(publication_date, '%Y-%m')
 
 QUARTER_LABEL = f"SELECT id, publication_date, {QUARTER} AS quarter {_DATED_MEASURES}"
 
-YEAR_OR_CUSTOM_PERIOD = f"SELECT id, publication_date, minimum_valid, strftime(publication_date, '%Y') AS year {_DATED_MEASURES}"
+YEAR_OR_CUSTOM_PERIOD = f"""
+SELECT id, publication_date, minimum_valid, strftime(publication_date, '%Y') AS year {_DATED_MEASURES}
+"""
 
 WINDOW_SIZE = f"{_ATTENTION} SELECT coalesce(max(w), 0) AS window_size FROM series"
 

@@ -7,7 +7,6 @@ from pyspark.sql import types as T
 
 from citegraph.operators.prepare import index_articles, select_articles
 from citegraph.runtime.checkpoints import Settled, scratch_folder
-from citegraph.runtime.session import partitions_for
 from citegraph.sources.tables import read_table
 from citegraph.sources.versions import VersionedTable
 from citegraph.streaming import citations, graph, records
@@ -64,7 +63,7 @@ def stream_distinct_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each citation once, however often and however late it is delivered again."""
     backlog, output, run = _backfill(spark, data_dir, "citations")
     replay([backlog], lambda: citations.distinct_citations(spark, backlog.inbox, output, run))
-    return spark.read.parquet(output)
+    return spark.read.parquet(output).drop("batch")
 
 
 def stream_trending_works(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +86,5 @@ def _backlog(spark: SparkSession, data_dir: str, table: str) -> Backlog:
 def _backfill(spark: SparkSession, data_dir: str, table: str) -> tuple[Backlog, str, StreamRun]:
     """A table's backlog, a new output folder, and a run whose state is sized for that backlog."""
     backlog = _backlog(spark, data_dir, table)
-    run = StreamRun(scratch_folder(spark, "stream"), state_partitions=partitions_for(spark, backlog.rows.count()))
+    run = StreamRun(scratch_folder(spark, "stream"), expected_rows=backlog.rows.count())
     return backlog, scratch_folder(spark, "output"), run

@@ -8,11 +8,14 @@ STREAM_PREPARE_PUBLICATIONS = PREPARE_PUBLICATIONS
 
 STREAM_PUBLICATION_UPDATES = f"""
 SELECT id, update_id, changed_at, change_kind = 'delete' AS is_deleted,
-       IF(is_deleted, NULL, publication_date) AS publication_date, IF(is_deleted, NULL, publication_type) AS publication_type
+       IF(is_deleted, NULL, publication_date) AS publication_date,
+       IF(is_deleted, NULL, publication_type) AS publication_type
 FROM {WINNING_UPDATES}
 """
 
-STREAM_PREPARE_GRAPH = f"{graph_stages()} SELECT source, target, greatest(cited_at, source_at, target_at) AS ready_at FROM edges"
+STREAM_PREPARE_GRAPH = f"""
+{graph_stages()} SELECT source, target, greatest(cited_at, source_at, target_at) AS ready_at FROM edges
+"""
 
 STREAM_CITATION_COUNTS = f"""
 {graph_stages()}
@@ -21,7 +24,9 @@ SELECT id, in_degree, out_degree, (SELECT max(cited_at) FROM edges WHERE target
 
 STREAM_RERANK = f"{graph_stages()}, {ranking()} SELECT id, influence_score, in_degree, out_degree FROM scores"
 
-STREAM_DISTINCT_CITATIONS = "SELECT DISTINCT pub_id, cited_id FROM citations WHERE pub_id IS NOT NULL AND cited_id IS NOT NULL"
+STREAM_DISTINCT_CITATIONS = """
+SELECT DISTINCT pub_id, cited_id FROM citations WHERE pub_id IS NOT NULL AND cited_id IS NOT NULL
+"""
 
 STREAM_TRENDING_WORKS = """
 SELECT quarter_start, (row_number() OVER (PARTITION BY quarter_start ORDER BY new_citers DESC, cited_id))::INT AS place,

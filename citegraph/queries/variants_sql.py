@@ -27,16 +27,22 @@ WINDOW frame AS (ORDER BY i ROWS BETWEEN i - frame_start PRECEDING AND frame_sta
 _LATEST_RECORDS = """(
     FROM publications
     QUALIFY row_number() OVER (
-        PARTITION BY id ORDER BY indexed_at DESC NULLS LAST, publication_date DESC NULLS LAST, publication_type DESC NULLS LAST
+        PARTITION BY id ORDER BY indexed_at DESC NULLS LAST, publication_date DESC NULLS LAST,
+        publication_type DESC NULLS LAST
     ) = 1
 )"""
 
 IMPACT_DEDUPLICATED = (
-    impact_stages(source=_LATEST_RECORDS, citations="(SELECT pub_id, cited_id, max(indexed_at) AS indexed_at FROM citations GROUP BY ALL)")
+    impact_stages(
+        source=_LATEST_RECORDS,
+        citations="(SELECT pub_id, cited_id, max(indexed_at) AS indexed_at FROM citations GROUP BY ALL)",
+    )
     + CLEAN_ROWS
 )
 
-_AT_EACH_CUTOFF = "(SELECT *, unnest(['2010-01-01', '2015-01-01', '2020-01-01', '2025-01-01'])::DATE AS cutoff FROM publications)"
+_AT_EACH_CUTOFF = """
+(SELECT *, unnest(['2010-01-01', '2015-01-01', '2020-01-01', '2025-01-01'])::DATE AS cutoff FROM publications)
+"""
 
 IMPACT_HISTORY = f"""
 {impact_stages(source=_AT_EACH_CUTOFF, variant="cutoff", condition="floor_date < cutoff")}

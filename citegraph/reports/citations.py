@@ -26,9 +26,8 @@ def citation_degrees(edges: DataFrame) -> DataFrame:
 
 def citation_lag_profile(dated_edges: DataFrame) -> DataFrame:
     """How the citations to each ``cited_year`` build up over ``lag_years``."""
-    lags = dated_edges.groupBy(*named(cited_year="year(target_date)", lag_years="year(source_date) - year(target_date)")).agg(
-        *named(edge_count="count(1)", cited_articles="count(DISTINCT target)")
-    )
+    years = named(cited_year="year(target_date)", lag_years="year(source_date) - year(target_date)")
+    lags = dated_edges.groupBy(*years).agg(*named(edge_count="count(1)", cited_articles="count(DISTINCT target)"))
     return lags.selectExpr(
         "*",
         """sum(edge_count) OVER (PARTITION BY cited_year ORDER BY lag_years)

@@ -30,7 +30,9 @@ def score_thresholds(rows: DataFrame, field: str, percents: Sequence[int], date:
     levels = ", ".join(f"{percent:d}" for percent in percents)
     fractions = ", ".join(f"{percent / 100}D" for percent in percents)
     years = usable.groupBy(*named(pub_year=f"year({quoted(date)})")).agg(
-        *named(value_count="count(1)", thresholds=f"percentile_approx({value}, array({fractions}), {QUANTILE_ACCURACY})")
+        *named(
+            value_count="count(1)", thresholds=f"percentile_approx({value}, array({fractions}), {QUANTILE_ACCURACY})"
+        )
     )
     per_level = years.selectExpr("*", f"posexplode(array({levels})) AS (slot, percent_level)")
     return per_level.selectExpr("pub_year", "percent_level", "value_count", "thresholds[slot] AS threshold")
@@ -42,7 +44,9 @@ def journal_audience(publications: DataFrame, citations: DataFrame) -> DataFrame
     cited = lookup(citations.select("pub_id", "cited_id").dropna(), journals, "cited_id")
     # Hashing first makes the empty id count too; the sketch would skip it as text.
     audience = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(pub_id), {AUDIENCE_SKETCH_BITS}))"
-    with session_settings(citations.sparkSession, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": SKETCHES_IN_MEMORY}):
+    with session_settings(
+        citations.sparkSession, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": SKETCHES_IN_MEMORY}
+    ):
         return settle(cited.groupBy("journal_id").agg(*named(citing_works=audience))).frame
 
 
@@ -54,8 +58,12 @@ def most_cited(citations: DataFrame, share: float = 0.001) -> DataFrame:
     """
     counters = math.ceil(4 * 3.5 / share)
     listed_from = 0.75 * share
-    cited = citations.where("cited_id IS NOT NULL").selectExpr("cited_id", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
-    sketches = cited.groupBy("merge_group").agg(*named(sketch=f"approx_top_k_accumulate(cited_id, {counters})", rows="count(1)"))
+    cited = citations.where("cited_id IS NOT NULL").selectExpr(
+        "cited_id", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group"
+    )
+    sketches = cited.groupBy("merge_group").agg(
+        *named(sketch=f"approx_top_k_accumulate(cited_id, {counters})", rows="count(1)")
+    )
     # With a grouping key, no input gives no row rather than a sketch of nothing, which Spark cannot build.
     merged = sketches.groupBy(*named(whole="true")).agg(
         *named(sketch=f"approx_top_k_combine(sketch, {counters})", rows="sum(rows)")

@@ -36,9 +36,13 @@ def age_bias_profile(adjusted: DataFrame, age_groups: int = 40, top_percent: int
     )
 
 
-def milestone_recall(article_scores: DataFrame, expert_labels: DataFrame, top_percents: Sequence[int] = (1, 5, 10)) -> DataFrame:
+def milestone_recall(
+    article_scores: DataFrame, expert_labels: DataFrame, top_percents: Sequence[int] = (1, 5, 10)
+) -> DataFrame:
     """The share of the experts' milestones that each metric puts into its ``top_percent``."""
-    labelled = article_scores.withColumnRenamed("score", "rescaled_pr").join(expert_verdicts(expert_labels), "id", "left")
+    labelled = article_scores.withColumnRenamed("score", "rescaled_pr").join(
+        expert_verdicts(expert_labels), "id", "left"
+    )
     placed = _places_by_metric(labelled, "id", keep=["is_milestone"])
     cases = ", ".join(
         f"""struct('{metric}' AS metric, {percent:d} AS top_percent,
@@ -57,10 +61,14 @@ def metric_agreement(adjusted: DataFrame) -> DataFrame:
     rows = settle(adjusted.select(*named(pub_year="year(publication_date)", **METRICS))).frame
     ordered = numbered(rows.unpivot("pub_year", list(METRICS), "metric", "value"), ["metric", "pub_year", "value"])
     # These ranks run on from one year to the next. A constant shift does not change a correlation.
-    ranks = settle(ordered.frame.groupBy("metric", "pub_year", "value").agg(*named(rank="(min(position) + max(position)) / 2")))
+    ranks = settle(
+        ordered.frame.groupBy("metric", "pub_year", "value").agg(*named(rank="(min(position) + max(position)) / 2"))
+    )
     ranked = rows
     for metric in METRICS:
-        of_metric = ranks.where(f"metric = '{metric}'").select("pub_year", f"value AS {metric}", f"rank AS {metric}_rank")
+        of_metric = ranks.where(f"metric = '{metric}'").select(
+            "pub_year", f"value AS {metric}", f"rank AS {metric}_rank"
+        )
         ranked = lookup(ranked, of_metric, ["pub_year", metric], key_source=rows)
     return ranked.groupBy("pub_year").agg(
         *named(
@@ -73,10 +81,14 @@ def metric_agreement(adjusted: DataFrame) -> DataFrame:
 
 def _places_by_metric(rows: DataFrame, tie_breaker: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and ``metric``, with its ``place`` from 0 at the top among ``places`` rows."""
-    values = rows.select(tie_breaker, *keep, *named(**METRICS)).unpivot([tie_breaker, *keep], list(METRICS), "metric", "value")
+    values = rows.select(tie_breaker, *keep, *named(**METRICS)).unpivot(
+        [tie_breaker, *keep], list(METRICS), "metric", "value"
+    )
     ordered = numbered(values, ["metric", F.desc("value"), tie_breaker])
     places = max(ordered.rows // len(METRICS), 1)
-    return ordered.frame.selectExpr("metric", tie_breaker, *keep, f"position % {places} AS place", f"{places}L AS places")
+    return ordered.frame.selectExpr(
+        "metric", tie_breaker, *keep, f"position % {places} AS place", f"{places}L AS places"
+    )
 
 
 def _correlation(x: str, y: str) -> str:

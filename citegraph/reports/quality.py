@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from citegraph.functions.columns import named
 from citegraph.functions.dates import PERIOD_FORMATS, date_parts, filled_date, floor_date, period_label
 from citegraph.functions.ids import respelled, try_numeric_id
-from citegraph.operators.joins import lookup, lookup_ends
+from citegraph.operators.joins import lookup
 from citegraph.operators.normalise import peer_baselines
-from citegraph.operators.prepare import DEFAULT_TYPE, citation_pairs, publication_records, select_articles
+from citegraph.operators.prepare import DEFAULT_TYPE, citation_pairs, lookup_works, publication_records, select_articles
 from citegraph.operators.rolling import ENDS_TOO_LATE, STARTS_TOO_EARLY
 from citegraph.runtime.checkpoints import settle
 
@@ -18,7 +18,9 @@ from citegraph.runtime.checkpoints import settle
 def citation_drop_reasons(publications: DataFrame, citations: DataFrame) -> DataFrame:
     """Account for every raw citation by ``shard`` and ``outcome``: kept, or the first reason that drops it."""
     records = publication_records(publications, keep=["publication_type"]).select(
-        "pub_id", F.expr(f"publication_type <=> '{DEFAULT_TYPE}' AS is_article"), floor_date("date_text").alias("floor_date")
+        "pub_id",
+        F.expr(f"publication_type <=> '{DEFAULT_TYPE}' AS is_article"),
+        floor_date("date_text").alias("floor_date"),
     )
     works = records.groupBy("pub_id").agg(
         *named(
@@ -27,7 +29,7 @@ def citation_drop_reasons(publications: DataFrame, citations: DataFrame) -> Data
             latest="max(floor_date) FILTER (WHERE is_article)",
         )
     )
-    matched = lookup_ends(citation_pairs(citations, keep=["shard"]), works, "left", key="pub_id", ends=("citing_id", "cited_id"))
+    matched = lookup_works(citation_pairs(citations, keep=["shard"]), works, "left")
     outcome = """CASE
         WHEN citing_id IS NULL OR cited_id IS NULL THEN 'null_id'
         WHEN source_is_article IS NULL OR target_is_article IS NULL THEN 'unknown_id'
@@ -45,7 +47,8 @@ def score_coverage(articles: DataFrame, ranked: DataFrame) -> DataFrame:
     """Give every raw article id an ``outcome``: scored, or why the normalised run has no row for it."""
     dated = articles.withColumn("filled", filled_date("date_text", "pub_id"))
     works = dated.groupBy("pub_id").agg(*named(has_date="count(filled) > 0")).withColumn("id", try_numeric_id("pub_id"))
-    framed = peer_baselines(ranked.select("id", "publication_date", "influence_score"), {"peer": "influence_score"}).rows
+    series = ranked.select("id", "publication_date", "influence_score")
+    framed = peer_baselines(series, {"peer": "influence_score"}).rows
     frames = framed.groupBy("id").agg(
         *named(scored="count(peer_z) > 0", too_old=f"any({STARTS_TOO_EARLY})", too_new=f"any({ENDS_TOO_LATE})")
     )
@@ -75,7 +78,10 @@ def date_precision_by_year(publications: DataFrame) -> DataFrame:
     )
     precisions = {"unusable": 0, "year_only": 1, "month_only": 2, "full_date": 3}
     days = both_dates.groupBy("pub_year", "is_floor", "day").agg(
-        *named(article_rows="sum(count)", **{name: f"sum(IF(usable_parts = {parts}, count, 0))" for name, parts in precisions.items()})
+        *named(
+            article_rows="sum(count)",
+            **{name: f"sum(IF(usable_parts = {parts}, count, 0))" for name, parts in precisions.items()},
+        )
     )
     return days.groupBy("pub_year").agg(
         *named(
@@ -107,8 +113,12 @@ def conflicting_records(publications: DataFrame, citations: DataFrame) -> DataFr
 def unresolved_references(publications: DataFrame, citations: DataFrame, backfile: DataFrame) -> DataFrame:
     """The cited ids that no publication has, with the ``remedy`` that finds them: backfile, respell or none."""
     known = settle(publications.select("id").distinct())
-    missing = lookup(citation_pairs(citations).where("cited_id IS NOT NULL"), known.select("id AS cited_id"), "cited_id", "anti")
-    counted = missing.groupBy("cited_id").agg(*named(citation_rows="count(1)", citing_works="count(DISTINCT citing_id)"))
+    missing = lookup(
+        citation_pairs(citations).where("cited_id IS NOT NULL"), known.select("id AS cited_id"), "cited_id", "anti"
+    )
+    counted = missing.groupBy("cited_id").agg(
+        *named(citation_rows="count(1)", citing_works="count(DISTINCT citing_id)")
+    )
     in_backfile = backfile.selectExpr("id AS cited_id", "true AS in_backfile").distinct()
     candidates = counted.join(in_backfile, "cited_id", "left").withColumn("respelled", respelled("cited_id"))
     matched = lookup(candidates, known.select("id AS respelled", "true AS respelling_found"), "respelled", "left")
@@ -129,7 +139,8 @@ def window_sizes(rows: DataFrame, date: str = "publication_date") -> DataFrame:
     labelled = days.select("day", "count", F.explode(labels).alias("aggregation", "period"))
 
     whole = Window.partitionBy("aggregation")
-    placed = labelled.withColumn("period_rows", F.sum("count").over(Window.partitionBy("aggregation", "period"))).withColumns(
+    sized = labelled.withColumn("period_rows", F.sum("count").over(Window.partitionBy("aggregation", "period")))
+    placed = sized.withColumns(
         {
             "rows_so_far": F.sum("count").over(whole.orderBy("day")),
             "total_rows": F.sum("count").over(whole),
@@ -145,5 +156,11 @@ def window_sizes(rows: DataFrame, date: str = "publication_date") -> DataFrame:
         )
     )
     return summary.select(
-        "aggregation", "total_rows", "period_count", "window_size", "busiest_period", "first_scored_date", "last_scored_date"
+        "aggregation",
+        "total_rows",
+        "period_count",
+        "window_size",
+        "busiest_period",
+        "first_scored_date",
+        "last_scored_date",
     )

@@ -85,7 +85,9 @@ def load_shards(
     expected = sorted(parts[0].dtypes)
     for group, part in zip(groups, parts):
         if sorted(part.dtypes) != expected:
-            raise ShardMismatchError(f"{group.paths[0]} gives {sorted(part.dtypes)}, but {groups[0].paths[0]} gives {expected}")
+            raise ShardMismatchError(
+                f"{group.paths[0]} gives {sorted(part.dtypes)}, but {groups[0].paths[0]} gives {expected}"
+            )
     while len(parts) > FILES_PER_PLAN:
         batches = [union_all(parts[first : first + FILES_PER_PLAN]) for first in range(0, len(parts), FILES_PER_PLAN)]
         parts = [stored.frame for stored in concurrently(spark, [partial(settle, batch) for batch in batches])]
@@ -112,7 +114,9 @@ def group_by_schema(spark: SparkSession, location: str | Sequence[str]) -> list[
     for group in filter(None, found):
         merged.setdefault(group.schema.json(), FileGroup(group.schema, [])).paths.extend(group.paths)
     if not merged:
-        raise MissingTableError(f"no Parquet files found at {location if isinstance(location, str) else 'the listed paths'}")
+        raise MissingTableError(
+            f"no Parquet files found at {location if isinstance(location, str) else 'the listed paths'}"
+        )
     return list(merged.values())
 
 
@@ -148,7 +152,9 @@ def _sort_by_footer(spark: SparkSession, paths: Sequence[str]) -> list[list[str]
         for batch in batches:
             yield batch.append_column("kind", pa.array(map(digest, batch.column(0).to_pylist()), pa.string()))
 
-    listing = spark.createDataFrame([(path,) for path in paths], "path string").repartition(len(paths) // FOOTERS_PER_TASK)
+    listing = spark.createDataFrame([(path,) for path in paths], "path string").repartition(
+        len(paths) // FOOTERS_PER_TASK
+    )
     kinds = defaultdict(list)
     for path, kind in sorted(listing.mapInArrow(digests, "path string, kind string").collect()):
         kinds[kind].append(path)

@@ -2,39 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from citegraph.functions.columns import named
-from citegraph.runtime.checkpoints import settle
+from citegraph.sources.versions import VersionedTable
 from citegraph.streaming.inbox import CITATIONS_SCHEMA, StreamRun, read_inbox
-from citegraph.streaming.sinks import upsert_once
+from citegraph.streaming.sinks import append_once, update_once
 
 
 def distinct_citations(spark: SparkSession, inbox: str, output: str, run: StreamRun) -> StreamingQuery:
     """Append each pair of raw ids to a Parquet table the first time that it arrives, and never again."""
     pairs = read_inbox(spark, inbox, CITATIONS_SCHEMA).select("pub_id", "cited_id").dropna()
-    return run.start(spark, pairs.dropDuplicates().writeStream.format("parquet").option("path", output))
+    return run.start(spark, _on_first_arrival(pairs, lambda new, batch_id: append_once(new, batch_id, output)))
 
 
 def trending_works(spark: SparkSession, inbox: str, output: str, run: StreamRun, places: int = 10) -> StreamingQuery:
     """Keep the works with the most ``new_citers`` per quarter of indexing in the `VersionedTable` at ``output``.
 
-    Counts only grow, so a quarter's new list lies within its old list and the counts that just changed.
+    Each batch adds its counts to a table in the checkpoint folder and redoes the quarters that it touches.
     """
+    place = F.row_number().over(Window.partitionBy("quarter_start").orderBy(F.desc("new_citers"), "cited_id"))
+
+    def update_lists(new: DataFrame, batch_id: int) -> None:
+        gains = append_once(new.groupBy("quarter_start", "cited_id").count(), batch_id, f"{run.checkpoint}/gains")
+        quarters = gains.where(f"batch = {batch_id}").select("quarter_start").distinct().collect()
+        is_touched = F.col("quarter_start").isin([quarter for (quarter,) in quarters])
+        totals = gains.where(is_touched).groupBy("quarter_start", "cited_id").agg(*named(new_citers="sum(count)"))
+        ranked = totals.select("quarter_start", place.alias("place"), "cited_id", "new_citers")
+        lists = ranked.where(f"place <= {places:d}")
+        table = VersionedTable(new.sparkSession, output)
+        update_once(table, batch_id, lambda stored: lists if stored is None else lists.union(stored.where(~is_touched)))
 
-    def best_per_quarter(counts: DataFrame) -> DataFrame:
-        current = counts.groupBy("quarter_start", "cited_id").agg(*named(new_citers="max(new_citers)"))
-        place = F.row_number().over(Window.partitionBy("quarter_start").orderBy(F.desc("new_citers"), "cited_id"))
-        return current.select("quarter_start", place.alias("place"), "cited_id", "new_citers").where(f"place <= {places:d}")
+    citations = read_inbox(spark, inbox, CITATIONS_SCHEMA)
+    usable = citations.where("pub_id != cited_id AND cited_id != '' AND indexed_at IS NOT NULL")
+    citers = usable.selectExpr("trunc(CAST(indexed_at AS DATE), 'quarter') AS quarter_start", "cited_id", "pub_id")
+    return run.start(spark, _on_first_arrival(citers, update_lists))
 
-    def update_lists(changed: DataFrame, batch_id: int) -> None:
-        # The batch is consumed in full even on a replay, since that is what commits its state.
-        counts = settle(changed).frame.withColumn("place", F.lit(None).cast("int"))
-        upsert_once(counts, batch_id, output, best_per_quarter)
 
-    usable = read_inbox(spark, inbox, CITATIONS_SCHEMA).where("pub_id != cited_id AND cited_id != '' AND indexed_at IS NOT NULL")
-    citers = usable.selectExpr("trunc(CAST(indexed_at AS DATE), 'quarter') AS quarter_start", "cited_id", "pub_id").dropDuplicates()
-    counts = citers.groupBy("quarter_start", "cited_id").agg(*named(new_citers="count(1)"))
-    return run.start(spark, counts.writeStream.outputMode("update").foreachBatch(update_lists))
+def _on_first_arrival(rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """Hand ``handle`` the distinct rows of each batch that no earlier batch had.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of one row
+    does not land on one task. All rows of a batch get the same timestamp, also when it is replayed.
+    """
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg(*named(_is_new="min(_batch_time) = max(_batch_time)"))
+    return seen.writeStream.outputMode("update").foreachBatch(
+        lambda touched, batch_id: handle(touched.where("_is_new").drop("_is_new"), batch_id)
+    )

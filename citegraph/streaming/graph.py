@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citegraph.functions.columns import named
 from citegraph.graph.ranking import DEFAULT_RANKING, RankSettings, pagerank
-from citegraph.operators.joins import lookup_ends
-from citegraph.operators.prepare import citation_pairs, dated_edges, index_articles, select_articles
-from citegraph.runtime.checkpoints import Settled, settle
+from citegraph.operators.prepare import citation_pairs, dated_edges, index_articles, lookup_works, select_articles
+from citegraph.runtime.checkpoints import Settled
 from citegraph.sources.versions import VersionedTable
 from citegraph.streaming.inbox import CITATIONS_SCHEMA, PUBLICATIONS_SCHEMA, StreamRun, read_inbox
 from citegraph.streaming.sinks import append_once, update_once, upsert_once
@@ -32,14 +30,18 @@ def build_graph(
     def add_edges(batch: DataFrame, batch_id: int) -> None:
         new_articles = batch.select("pub_id", "floor_date", "indexed_at").where("floor_date IS NOT NULL")
         new_pairs = batch.select("citing_id", "cited_id", "indexed_at").dropna(subset=["citing_id", "cited_id"])
-        index = index_articles(append_once(new_articles, batch_id, f"{run.checkpoint}/articles"), keep=["indexed_at", "batch"])
+        articles = append_once(new_articles, batch_id, f"{run.checkpoint}/articles")
         pairs = append_once(new_pairs, batch_id, f"{run.checkpoint}/citations")
 
-        just_arrived = settle(index.frame.where(f"batch = {batch_id}").selectExpr("pub_id", "true AS arrived").distinct())
-        waiting = lookup_ends(pairs.where(f"batch < {batch_id}"), just_arrived, "left", key="pub_id", ends=("citing_id", "cited_id"))
-        due = pairs.where(f"batch = {batch_id}").unionByName(waiting.where("source_arrived OR target_arrived").select(*pairs.columns))
+        just_arrived = articles.where(f"batch = {batch_id}").selectExpr("pub_id", "true AS arrived").distinct()
+        waiting = lookup_works(pairs.where(f"batch < {batch_id}"), just_arrived, "left")
+        woken = waiting.where("source_arrived OR target_arrived").select(*pairs.columns)
+        due = pairs.where(f"batch = {batch_id}").unionByName(woken)
+        index = index_articles(articles, keep=["indexed_at", "batch"])
         completed = dated_edges(due, index).where(f"greatest(batch, source_batch, target_batch) = {batch_id}")
-        edges = completed.selectExpr("source", "target", "greatest(indexed_at, source_indexed_at, target_indexed_at) AS ready_at")
+        edges = completed.selectExpr(
+            "source", "target", "greatest(indexed_at, source_indexed_at, target_indexed_at) AS ready_at"
+        )
         append_once(edges, batch_id, output)
 
     return run.start(spark, arrivals.writeStream.foreachBatch(add_edges))
@@ -53,11 +55,13 @@ def count_citations(index: Settled, inbox: str, output: str, run: StreamRun) ->
     spark = index.frame.sparkSession
 
     def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("id").agg(*named(in_degree="sum(in_degree)", out_degree="sum(out_degree)", last_cited_at="max(last_cited_at)"))
+        return counts.groupBy("id").agg(
+            *named(in_degree="sum(in_degree)", out_degree="sum(out_degree)", last_cited_at="max(last_cited_at)")
+        )
 
     def add_counts(batch: DataFrame, batch_id: int) -> None:
-        ends = dated_edges(citation_pairs(batch, keep=["indexed_at"]), index).select(
-            F.expr("stack(2, source, 0L, 1L, NULL, target, 1L, 0L, indexed_at) AS (id, in_degree, out_degree, last_cited_at)")
+        ends = dated_edges(citation_pairs(batch, keep=["indexed_at"]), index).selectExpr(
+            "stack(2, source, 0L, 1L, NULL, target, 1L, 0L, indexed_at) AS (id, in_degree, out_degree, last_cited_at)"
         )
         upsert_once(ends, batch_id, output, add_up)
 
@@ -71,7 +75,9 @@ def rerank(
     spark = index.frame.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        edges = append_once(dated_edges(citation_pairs(batch), index).select("source", "target"), batch_id, edges_folder)
+        edges = append_once(
+            dated_edges(citation_pairs(batch), index).select("source", "target"), batch_id, edges_folder
+        )
         update_once(VersionedTable(batch.sparkSession, output), batch_id, lambda _: pagerank(edges, settings).scores)
 
     return run.start(spark, read_inbox(spark, inbox, CITATIONS_SCHEMA).writeStream.foreachBatch(publish))

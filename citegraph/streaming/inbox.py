@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from citegraph.runtime.session import session_settings
+from citegraph.runtime.session import partitions_for, session_settings
 
 PUBLICATIONS_SCHEMA = "id string, publication_date string, publication_type string, indexed_at timestamp_ntz"
 CITATIONS_SCHEMA = "pub_id string, cited_id string, indexed_at timestamp_ntz"
@@ -16,9 +16,13 @@ UPDATES_SCHEMA = (
     "changed_at timestamp_ntz, received_at timestamp_ntz"
 )
 
-# State that never expires outgrows the heap, so it is kept on disk and saved as a log of changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+# State that never expires outgrows the heap. Unless it is known to stay below this many keys, it is
+# kept on disk and saved as a log of changes.
+KEYS_IN_MEMORY = 2_000_000
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
@@ -37,17 +41,21 @@ class StreamRun:
         checkpoint: a shared folder of this job alone, from which a later start continues.
         interval: how often to look for files, such as ``"10 minutes"``. By default the job takes what
             has arrived and then stops.
-        state_partitions: the number of state stores, fixed at the first start; by default the
-            session's number of shuffle partitions.
+        expected_rows: how many rows the job will see in all, if known. This sizes its state at the
+            first start; otherwise it gets the session's number of shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
-    state_partitions: int | None = None
+    expected_rows: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query that ``writer`` describes."""
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        partitions = {} if self.state_partitions is None else {"spark.sql.shuffle.partitions": self.state_partitions}
-        with session_settings(spark, {**STATE_SETTINGS, **partitions}):
+        settings = {}
+        if self.expected_rows is not None:
+            settings["spark.sql.shuffle.partitions"] = partitions_for(spark, self.expected_rows)
+        if self.expected_rows is None or self.expected_rows > KEYS_IN_MEMORY:
+            settings |= STATE_ON_DISK
+        with session_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

@@ -12,7 +12,9 @@ from citegraph.streaming.inbox import PUBLICATIONS_SCHEMA, UPDATES_SCHEMA, Strea
 from citegraph.streaming.sinks import upsert_once
 
 
-def prepare_publications(spark: SparkSession, inbox: str, output: str, run: StreamRun, seed: int = DEFAULT_SEED) -> StreamingQuery:
+def prepare_publications(
+    spark: SparkSession, inbox: str, output: str, run: StreamRun, seed: int = DEFAULT_SEED
+) -> StreamingQuery:
     """Append the cleaned articles of arriving files to a table from which an impact run can resume."""
     prepared = dated_publications(select_articles(read_inbox(spark, inbox, PUBLICATIONS_SCHEMA)), seed)
     return run.start(spark, prepared.writeStream.format("parquet").option("path", output))
@@ -24,4 +26,7 @@ def track_updates(spark: SparkSession, inbox: str, output: str, run: StreamRun)
     A deleted record keeps its row, so that an older change which arrives late cannot revive it.
     """
     changes = record_changes(read_inbox(spark, inbox, UPDATES_SCHEMA))
-    return run.start(spark, changes.writeStream.foreachBatch(lambda batch, number: upsert_once(batch, number, output, latest_changes)))
+    return run.start(
+        spark,
+        changes.writeStream.foreachBatch(lambda batch, number: upsert_once(batch, number, output, latest_changes)),
+    )

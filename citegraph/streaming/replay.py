@@ -29,7 +29,9 @@ class Backlog:
     inbox: str
 
 
-def replay(backlogs: Sequence[Backlog], start: Callable[[], StreamingQuery], deliveries: int = DEFAULT_DELIVERIES) -> None:
+def replay(
+    backlogs: Sequence[Backlog], start: Callable[[], StreamingQuery], deliveries: int = DEFAULT_DELIVERIES
+) -> None:
     """Hand the backlogs over in several deliveries, and run the job to a stop after each.
 
     ``start`` must start the job from the same checkpoint every time, and without an interval.

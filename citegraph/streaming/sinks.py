@@ -19,7 +19,10 @@ def append_once(rows: DataFrame, batch_id: int, folder: str) -> DataFrame:
     """
     spark = rows.sparkSession
     partition = f"{folder}/batch={batch_id}"
-    if not files.exists(spark, partition):
+    if files.exists(spark, partition):
+        # A replayed batch must still be read to its end, since that is what commits its state.
+        rows.write.format("noop").mode("append").save()
+    else:
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
         rows.write.parquet(draft)
         files.move(spark, draft, partition)
@@ -34,6 +37,6 @@ def update_once(table: VersionedTable, batch_id: int, updated: Callable[[DataFra
 
 
 def upsert_once(changes: DataFrame, batch_id: int, folder: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Fold ``changes`` into the `VersionedTable` at ``folder``; ``combine`` reduces the stored and new rows together."""
+    """Fold ``changes`` into the `VersionedTable` at ``folder``; ``combine`` gets stored and new rows together."""
     table = VersionedTable(changes.sparkSession, folder)
     update_once(table, batch_id, lambda stored: combine(changes if stored is None else stored.unionByName(changes)))

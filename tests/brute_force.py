@@ -23,7 +23,9 @@ def endpoints(edges: Edges) -> list[int]:
     return sorted({end for edge in edges for end in edge})
 
 
-def pagerank(edges: Edges, damping: float, weights: Mapping[int, float] | None = None, iterations: int | None = None) -> dict:
+def pagerank(
+    edges: Edges, damping: float, weights: Mapping[int, float] | None = None, iterations: int | None = None
+) -> dict:
     """Solve the defining equation directly, or apply it ``iterations`` times."""
     ids = endpoints(edges)
     teleport = np.array([1.0 if weights is None else weights.get(vertex, 0.0) for vertex in ids])

@@ -23,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
+        "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", settings)

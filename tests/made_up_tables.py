@@ -61,7 +61,18 @@ SCHEMAS = {
 
 WORKS = 400
 CLASSIC, LONG_LIST = "pub.1", f"pub.{WORKS}"
-FAULTY_DATES = [None, "", "unknown", "2020-02-30", "2011-3-5", "2011-3", "2012/04/05", "2013-04-05T10:00:00", " 2014", "2014\n"]
+FAULTY_DATES = [
+    None,
+    "",
+    "unknown",
+    "2020-02-30",
+    "2011-3-5",
+    "2011-3",
+    "2012/04/05",
+    "2013-04-05T10:00:00",
+    " 2014",
+    "2014\n",
+]
 
 
 def write(folder: Path, rows: Mapping[str, list[tuple]]) -> str:
@@ -84,15 +95,26 @@ def odd_rows() -> dict[str, list[tuple]]:
         "graph_edges": _graph_edges(draw),
         "teleport_weights": _teleport_weights(draw),
         "attention_scores": _attention_scores(draw),
-        "grant_outputs": [(draw.randrange(20), draw.choice([1, 1, 1, 2, 3, 4, 99, None]), _some_id(draw)) for _ in range(400)],
-        "expert_labels": [(f"pub.{n}", draw.choice([True, False, False, None])) for n in [*range(1, WORKS + 9, 2), "008"]],
-        "funders": [(1, "A", "government"), (2, "B", "charity"), (3, "C", None), (4, "D", "charity"), (5, "E", "industry")],
+        "grant_outputs": [
+            (draw.randrange(20), draw.choice([1, 1, 1, 2, 3, 4, 99, None]), _some_id(draw)) for _ in range(400)
+        ],
+        "expert_labels": [
+            (f"pub.{n}", draw.choice([True, False, False, None])) for n in [*range(1, WORKS + 9, 2), "008"]
+        ],
+        "funders": [
+            (1, "A", "government"),
+            (2, "B", "charity"),
+            (3, "C", None),
+            (4, "D", "charity"),
+            (5, "E", "industry"),
+        ],
     }
 
 
 def _some_id(draw: random.Random) -> str | None:
     number = draw.randrange(1, WORKS + 40)
-    return draw.choices([f"pub.{number}", None, "", f" PUB.{number} ", f"{number}", f"pub.0{number}"], [80, 2, 1, 1, 1, 1])[0]
+    misspelled = [None, None, "", f" PUB.{number} ", f"{number}", f"pub.0{number}"]
+    return draw.choices([f"pub.{number}", *misspelled], [80, 1, 1, 1, 1, 1, 1])[0]
 
 
 def _some_time(draw: random.Random) -> datetime.datetime | None:
@@ -110,8 +132,9 @@ def _publications(draw: random.Random) -> list[tuple]:
         title = draw.choice([None, "Zebra", 'a "quoted"\nline', "Ångström 😀", "ﬁeld"])
         fields = draw.choice([None, [], [None], ["a"], ["a"], ["b", "a"], ["b", None, "b"], ["c, d"], [None, "a"]])
         issue = draw.choice([None, {"volume": None, "issue": None}, {"volume": 3, "issue": 'é"1'}])
-        journal, authors, is_open = draw.choice([None, 1, 1, 2, 3, 4]), draw.choice([None, 3]), draw.choice([None, True, False])
-        return raw_id, date, kind, title, journal, fields, issue, authors, is_open, draw.choice([0, 0, 0, 1, 3]), _some_time(draw)
+        journal, authors = draw.choice([None, 1, 1, 2, 3, 4]), draw.choice([None, 3])
+        is_open, shard = draw.choice([None, True, False]), draw.choice([0, 0, 0, 1, 3])
+        return raw_id, date, kind, title, journal, fields, issue, authors, is_open, shard, _some_time(draw)
 
     kinds = ["article"] * 20 + ["proceeding"] * 4 + [None, "Article", "article "]
     rows = [record(f"pub.{number}", _some_date(draw, number), draw.choice(kinds)) for number in range(2, WORKS)]
@@ -144,7 +167,9 @@ def _backfile(draw: random.Random) -> list[tuple]:
 def _citations(draw: random.Random) -> list[tuple]:
     pairs = [(_some_id(draw), _some_id(draw)) for _ in range(1500)]
     pairs += [(f"pub.{number + draw.randrange(1, 190)}", f"pub.{number}") for number in range(2, 30) for _ in range(25)]
-    pairs += [(_some_id(draw), CLASSIC) for _ in range(1200)] + [(LONG_LIST, f"pub.{number}") for number in range(WORKS)]
+    pairs += [(_some_id(draw), CLASSIC) for _ in range(1200)] + [
+        (LONG_LIST, f"pub.{number}") for number in range(WORKS)
+    ]
     pairs = [(citing, cited) for citing, cited in pairs if citing != CLASSIC and cited != LONG_LIST]
     rows = [(*pair, draw.choice([0, 0, 1, 3, 7]), _some_time(draw)) for pair in pairs]
     return rows + draw.sample(rows, 60)
@@ -153,10 +178,22 @@ def _citations(draw: random.Random) -> list[tuple]:
 def _updates(draw: random.Random) -> list[tuple]:
     rows = []
     for update_id in range(150):
-        number, kind = draw.randrange(2, WORKS + 20, 5), draw.choice(["upsert"] * 5 + ["delete", "delete", "UPSERT", None])
+        number, kind = draw.randrange(2, WORKS + 20, 5), draw.choice(
+            ["upsert"] * 5 + ["delete", "delete", "UPSERT", None]
+        )
         changed = datetime.datetime(2025, 4, draw.randrange(1, 6))
         received = changed + datetime.timedelta(days=draw.randrange(30))
-        rows.append((update_id, f"pub.{number}", kind, _some_date(draw, number), draw.choice(["article", None]), changed, received))
+        rows.append(
+            (
+                update_id,
+                f"pub.{number}",
+                kind,
+                _some_date(draw, number),
+                draw.choice(["article", None]),
+                changed,
+                received,
+            )
+        )
     return rows + draw.sample(rows, 10)
 
 
@@ -173,7 +210,11 @@ def _graph_edges(draw: random.Random) -> list[tuple]:
 
 
 def _teleport_weights(draw: random.Random) -> list[tuple]:
-    usable = [(draw.randrange(120), draw.choice([None, 0.0, 0.5, 3.0]), name) for name in ("acyclic", "tangled") for _ in range(40)]
+    usable = [
+        (draw.randrange(120), draw.choice([None, 0.0, 0.5, 3.0]), name)
+        for name in ("acyclic", "tangled")
+        for _ in range(40)
+    ]
     return [*usable, (1, 1.0, "pair"), (77, float("nan"), "pair"), (77, 1.0, "Tangled"), (1, 1.0, "unknown")]
 
 
@@ -185,5 +226,14 @@ def _attention_scores(draw: random.Random) -> list[tuple]:
         attention = gaps.get(number, 2.5 if 250 < number < 400 else draw.paretovariate(1.2))
         usage = 0.01 if number == 7 else 1e-8 + draw.random() * 1e-11
         date = draw.choices([day, datetime.date(2020, 2, 2), None], [20, 2, 1])[0]
-        rows.append((number, date, draw.choice([None, 0, 1, 4, 9]), attention, usage, None if number < 80 else f"p{number // 50}"))
+        rows.append(
+            (
+                number,
+                date,
+                draw.choice([None, 0, 1, 4, 9]),
+                attention,
+                usage,
+                None if number < 80 else f"p{number // 50}",
+            )
+        )
     return rows

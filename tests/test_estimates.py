@@ -44,7 +44,9 @@ def test_indirect_reach(spark, tables):
 
 def test_score_thresholds(spark, tables):
     usable = "isfinite(attention) AND publication_date IS NOT NULL"
-    years = dict(exact(f"SELECT year(publication_date), list(attention) FROM attention_scores WHERE {usable} GROUP BY 1", tables))
+    years = dict(
+        exact(f"SELECT year(publication_date), list(attention) FROM attention_scores WHERE {usable} GROUP BY 1", tables)
+    )
     rows = measures.approx_score_thresholds(spark, tables).collect()
     assert sorted(row[:2] for row in rows) == [(year, level) for year in sorted(years) for level in (50, 90, 99)]
     for year, level, count, threshold in rows:
@@ -69,7 +71,8 @@ def test_most_cited(spark, tables):
 
 
 def test_most_cited_among_far_more_ids_than_counters(spark):
-    cited = "CASE WHEN id < 2000 THEN 'early' WHEN id % 90 = 0 THEN '' WHEN id % 250 = 1 THEN 'rare' ELSE id::string END"
+    cited = """CASE WHEN id < 2000 THEN 'early' WHEN id % 90 = 0 THEN '' WHEN id % 250 = 1 THEN 'rare'
+               ELSE CAST(id AS STRING) END"""
     listed = dict(most_cited(spark.range(0, 200_000, 1, 7).selectExpr(f"{cited} AS cited_id"), share=0.01).collect())
     assert listed == pytest.approx({"early": 2000, "": 2200}, abs=500)
 
@@ -89,7 +92,11 @@ def test_funder_intervals(spark, tables):
 def test_bootstrap_of_tiny_and_of_lopsided_groups_is_right_and_repeatable(spark):
     draw = np.random.default_rng(1)
     groups = {"one": [2.5], "four": [0.0, 1.0, 3.0, 20.0], "outlier": [*draw.normal(size=1500).tolist(), 900.0]}
-    values = table(spark, "name string, id bigint, value double", [(name, *row) for name in groups for row in enumerate(groups[name])])
+    values = table(
+        spark,
+        "name string, id bigint, value double",
+        [(name, *row) for name in groups for row in enumerate(groups[name])],
+    )
     rows = mean_intervals(values, ["name"]).collect()
     for name, _, _, lower, upper in rows:
         assert_bounds_fit_the_bootstrap(groups[name], lower, upper)

@@ -22,7 +22,12 @@ DENSE = brute_force.random_edges(3, 40, 260) + [(0, n) for n in range(60)] + [(n
 
 @pytest.mark.parametrize(
     ("edges", "expected"),
-    [([], True), ([(1, 1)], False), ([(4, 2), (4, 3), (2, 1), (3, 1), (3, 1)], True), ([(1, 2), (2, 3), (3, 1), (4, 1)], False)],
+    [
+        ([], True),
+        ([(1, 1)], False),
+        ([(4, 2), (4, 3), (2, 1), (3, 1), (3, 1)], True),
+        ([(1, 2), (2, 3), (3, 1), (4, 1)], False),
+    ],
 )
 def test_acyclicity(spark, edges, expected):
     assert is_acyclic(edge_table(spark, edges)) == expected
@@ -85,7 +90,9 @@ def test_disruption_with_lists_of_many_chunks(strained):
 def test_co_citation_with_lists_of_many_chunks(spark, min_shared):
     citers = brute_force.predecessors(DENSE)
     shared = {(a, b): len(citers[a] & citers[b]) for a, b in combinations(sorted(citers), 2)}
-    expected = [(a, b, n, n / (len(citers[a]) * len(citers[b])) ** 0.5) for (a, b), n in shared.items() if n >= min_shared]
+    expected = [
+        (a, b, n, n / (len(citers[a]) * len(citers[b])) ** 0.5) for (a, b), n in shared.items() if n >= min_shared
+    ]
     assert_rows(co_citation_pairs(edge_table(spark, DENSE), min_shared, chunk_size=4), expected)
 
 
@@ -93,5 +100,7 @@ def test_two_huge_lists_do_not_produce_their_pairs(spark):
     # Each list alone holds 1.25 billion pairs. Only neighbouring targets have a third citer in common.
     targets = spark.range(50_000)
     edges = targets.selectExpr("explode(array(-1L, -2L, 100000 + id DIV 2)) AS source", "id AS target")
-    summary = co_citation_pairs(edges).selectExpr("count(1)", "max(id_b - id_a)", "min(shared_citers)", "min(similarity)")
+    summary = co_citation_pairs(edges).selectExpr(
+        "count(1)", "max(id_b - id_a)", "min(shared_citers)", "min(similarity)"
+    )
     assert_rows(summary, [(25_000, 1, 3, 1.0)])

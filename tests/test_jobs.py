@@ -43,14 +43,18 @@ def written_extract(folder: Path, publications, citations) -> Extract:
 
 @pytest.fixture
 def job(spark, tmp_path) -> ImpactJob:
-    return ImpactJob(str(tmp_path / "results"), written_extract(tmp_path, example.publications(spark), example.citations(spark)))
+    return ImpactJob(
+        str(tmp_path / "results"), written_extract(tmp_path, example.publications(spark), example.citations(spark))
+    )
 
 
 def test_default_run_writes_one_table_and_its_report(spark, job):
     folder = Path(run_impact(spark, job).folder)
     assert re.fullmatch(r"\d{8}_\d{6}", folder.name) and folder.parent == Path(job.output)
     assert [path.name for path in folder.glob("*.parquet")] == ["pr_non_norm.parquet"]
-    assert_rows(spark.read.parquet(str(folder / "pr_non_norm.parquet")).drop("publication_date", "_min_date"), example.SCORES)
+    assert_rows(
+        spark.read.parquet(str(folder / "pr_non_norm.parquet")).drop("publication_date", "_min_date"), example.SCORES
+    )
     assert json.loads((folder / "_run.json").read_text())["converged"] is True
 
 
@@ -80,7 +84,8 @@ def test_command_line_runs_the_job(spark, tmp_path, capsys):
     citations = example.citations(spark).toDF("pub_id", "references")
     extract = written_extract(tmp_path, example.publications(spark).toDF("id", "issued", "publication_type"), citations)
     arguments = ["--inputs", extract.publications, extract.citations, "--output", str(tmp_path / "results")]
-    assert main([*arguments, "--cited-column", "references", "--date-column", "issued", "--normalise", "--period", "year"]) == 0
+    arguments += ["--cited-column", "references", "--date-column", "issued", "--normalise", "--period", "year"]
+    assert main(arguments) == 0
     clean = spark.read.parquet(f"{capsys.readouterr().out.strip()}/pr_norm_clean.parquet")
     assert_rows(clean.where("id = 4").select("issued", "rescaled_pr"), [(date(2018, 5, 5), 0.800889828)])
 
@@ -91,7 +96,9 @@ def test_trial_reads_the_first_shard():
     assert job.ranking.damping == 0.85
 
 
-@pytest.mark.parametrize("arguments", [[], ["--resume"], ["--extract", "in", "--damping", "1"], ["--extract", "in", "--cutoff", "2020"]])
+@pytest.mark.parametrize(
+    "arguments", [[], ["--resume"], ["--extract", "in", "--damping", "1"], ["--extract", "in", "--cutoff", "2020"]]
+)
 def test_bad_arguments_stop_before_any_work(arguments):
     with pytest.raises(SystemExit):
         job_from_arguments(["--output", "out", *arguments])
@@ -101,7 +108,9 @@ def test_every_row_is_either_passed_or_quarantined(spark, odd_tables, tmp_path):
     corpus = Corpus.read(spark, odd_tables)
     validate_extract(corpus.publications, corpus.citations, str(tmp_path))
     for name in ("publications", "citations"):
-        passed, faulty = (spark.read.parquet(str(tmp_path / name / f"verdict={verdict}")) for verdict in ("passed", "quarantine"))
+        passed, faulty = (
+            spark.read.parquet(str(tmp_path / name / f"verdict={verdict}")) for verdict in ("passed", "quarantine")
+        )
         assert passed.where("size(failed_checks) > 0").isEmpty() and faulty.where("size(failed_checks) = 0").isEmpty()
         assert_rows(passed.union(faulty).drop("failed_checks"), getattr(corpus, name).collect())
     with pytest.raises(MissingColumnError, match="publication_type"):
@@ -123,12 +132,17 @@ def test_merging_a_feed_twice_changes_nothing(spark, tmp_path):
     stored.publish(example.publications(spark))
     once = refresh.merge_updates(stored, feed, str(tmp_path / "quarantine"))
     assert_rows(refresh.merge_updates(stored, feed, str(tmp_path / "quarantine")), once.collect())
-    assert_rows(once.where("update_id IS NOT NULL OR id = 'pub.3'").select("id", "update_id"), [("pub.6", 1), ("pub.8", 3), ("2", 5)])
+    assert_rows(
+        once.where("update_id IS NOT NULL OR id = 'pub.3'").select("id", "update_id"),
+        [("pub.6", 1), ("pub.8", 3), ("2", 5)],
+    )
     assert_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("update_id"), [(6,), (7,)])
 
 
 def test_refreshed_tables_equal_a_fresh_preparation(spark, tmp_path):
-    publications, citations, feed = example.publications(spark), example.citations(spark), table(spark, UPDATES_SCHEMA, FEED)
+    publications, citations, feed = example.publications(spark), example.citations(spark), table(
+        spark, UPDATES_SCHEMA, FEED
+    )
     saved = PreparedPaths.under(str(tmp_path))
     saved.save(prepare(publications, citations))
     fresh = prepare(refresh.corrected(publications, feed), citations)
@@ -141,7 +155,11 @@ def test_refreshed_tables_equal_a_fresh_preparation(spark, tmp_path):
 
 
 def test_published_scores_keep_the_earlier_version(spark, tmp_path):
-    stored, old, new = VersionedTable(spark, str(tmp_path)), [(1, 0.5), (2, 0.2), (3, 1.0)], [(2, 0.1 + 0.2), (3, 0.8), (4, 0.0)]
+    stored, old, new = VersionedTable(spark, str(tmp_path)), [(1, 0.5), (2, 0.2), (3, 1.0)], [
+        (2, 0.1 + 0.2),
+        (3, 0.8),
+        (4, 0.0),
+    ]
     first = refresh.publish_scores(stored, table(spark, "id bigint, score double", old))
     second = refresh.publish_scores(stored, table(spark, "id bigint, score double", new))
     assert {row.status for row in first.collect()} == {"added"}

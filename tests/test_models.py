@@ -22,9 +22,11 @@ KNOWN_COLUMNS = {
                (SELECT count(*) FROM edges WHERE target = id AND year(source_date) BETWEEN 2020 AND 2022)
         FROM (SELECT DISTINCT unnest([source, target]) AS id FROM edges WHERE year(source_date) < 2020)""",
     learning.publication_year_estimate: """
-        SELECT pub_id, year(min(floor_date)) AS known FROM articles GROUP BY 1 HAVING known IS NULL OR pub_id LIKE '%0'""",
+        SELECT pub_id, year(min(floor_date)) AS known FROM articles
+        GROUP BY 1 HAVING known IS NULL OR pub_id LIKE '%0'""",
     learning.field_inference: """
-        SELECT pub_id, min(research_fields[1]) AS known FROM articles GROUP BY 1 HAVING known IS NULL OR pub_id LIKE '%0'""",
+        SELECT pub_id, min(research_fields[1]) AS known FROM articles
+        GROUP BY 1 HAVING known IS NULL OR pub_id LIKE '%0'""",
     learning.trajectory_clusters: """
         SELECT target, count(*) FROM edges WHERE year(target_date) < 2015 AND year(source_date) - year(target_date) <= 9
         GROUP BY 1 HAVING count(*) >= 10""",
@@ -49,15 +51,21 @@ def test_milestone_classifier(spark, corpus, medium_tables, tmp_path):
     labels = read_table(spark, medium_tables, "expert_labels")
     result = milestones.classify_milestones(corpus.edges, labels, str(tmp_path / "model"))
     tested = result.rows.where("held_out").join(labels.dropna(), F.expr("pub_id = 'pub.' || id")).toPandas()
-    differences = np.subtract.outer(*(tested.probability[tested.is_milestone == kind].to_numpy() for kind in (True, False)))
+    differences = np.subtract.outer(
+        *(tested.probability[tested.is_milestone == kind].to_numpy() for kind in (True, False))
+    )
     assert result.quality["auc"] == pytest.approx(np.mean(np.sign(differences) + 1) / 2)
     assert result.quality["squared_error"] == pytest.approx(((tested.probability - tested.is_milestone) ** 2).mean())
     assert result.quality["auc"] > result.quality["citation_count_auc"]
     assert result.quality["squared_error"] < 0.9 * result.quality["training_share_squared_error"]
 
-    assert_rows(milestones.score_milestones(corpus.edges, str(tmp_path / "model")), result.rows.drop("held_out").collect())
+    assert_rows(
+        milestones.score_milestones(corpus.edges, str(tmp_path / "model")), result.rows.drop("held_out").collect()
+    )
     flipped = labels.withColumn("is_milestone", F.expr("is_milestone != (pub_id RLIKE '[05]$')"))
-    assert_rows(milestones.classify_milestones(corpus.edges, flipped, str(tmp_path / "other")).rows, result.rows.collect())
+    assert_rows(
+        milestones.classify_milestones(corpus.edges, flipped, str(tmp_path / "other")).rows, result.rows.collect()
+    )
 
 
 def test_citation_forecast(corpus):
@@ -76,8 +84,13 @@ def test_year_estimate(corpus):
     assert result.quality["median_error"] == (rows.estimated_year - rows.known_year).abs().median()
     assert result.quality["median_error"] <= result.quality["median_year_median_error"] / 2
 
-    misdated = corpus.publications.withColumn("publication_date", F.expr("IF(endswith(id, '0'), '1950', publication_date)"))
-    assert_rows(neighbours.estimate_years(misdated, corpus.citations).rows.drop("known_year"), result.rows.drop("known_year").collect())
+    misdated = corpus.publications.withColumn(
+        "publication_date", F.expr("IF(endswith(id, '0'), '1950', publication_date)")
+    )
+    assert_rows(
+        neighbours.estimate_years(misdated, corpus.citations).rows.drop("known_year"),
+        result.rows.drop("known_year").collect(),
+    )
 
 
 def test_field_inference(corpus):
@@ -86,8 +99,13 @@ def test_field_inference(corpus):
     assert result.quality["accuracy"] == pytest.approx((tested.predicted_field == tested.known_field).mean())
     assert 1 - result.quality["accuracy"] <= (1 - result.quality["commonest_field_accuracy"]) / 2
 
-    misfiled = corpus.publications.withColumn("research_fields", F.expr("IF(endswith(id, '0'), array('x'), research_fields)"))
-    assert_rows(neighbours.infer_fields(misfiled, corpus.citations).rows.drop("known_field"), result.rows.drop("known_field").collect())
+    misfiled = corpus.publications.withColumn(
+        "research_fields", F.expr("IF(endswith(id, '0'), array('x'), research_fields)")
+    )
+    assert_rows(
+        neighbours.infer_fields(misfiled, corpus.citations).rows.drop("known_field"),
+        result.rows.drop("known_field").collect(),
+    )
 
 
 def test_trajectory_clusters_are_tight_and_ordered(corpus):
@@ -97,7 +115,7 @@ def test_trajectory_clusters_are_tight_and_ordered(corpus):
     centres = trajectories.cluster_centres(clustered).orderBy("cluster_id").toPandas()[trajectories.SHARES].to_numpy()
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == rows.cluster_id).mean() >= 0.98
-    assert distances[np.arange(len(rows)), rows.cluster_id].sum() <= 0.7 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert distances[np.arange(len(rows)), rows.cluster_id].mean() <= 0.7 * profiles.var(axis=0).sum()
     assert list(np.argsort(centres @ np.arange(5))) == [0, 1, 2]
 
 
@@ -110,7 +128,9 @@ def test_three_different_profiles_fill_three_clusters(spark):
 def test_planted_communities_are_recovered(spark):
     draw = np.random.default_rng(2)
     sources = draw.integers(1200, size=6000)
-    targets = np.where(draw.random(6000) < 0.85, sources // 200 * 200 + draw.integers(200, size=6000), draw.integers(1200, size=6000))
+    targets = np.where(
+        draw.random(6000) < 0.85, sources // 200 * 200 + draw.integers(200, size=6000), draw.integers(1200, size=6000)
+    )
     edges = [*zip(sources.tolist(), targets.tolist()), *((vertex, 0) for vertex in range(1, 1200, 2))]
     result = communities.find_communities(edge_table(spark, edges))
     rows = result.rows.toPandas()

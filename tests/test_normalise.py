@@ -39,7 +39,9 @@ def test_rolling_moments_for_all_kinds_of_width(request, session):
     series = table(request.getfixturevalue(session), "width bigint, position bigint, value double", rows)
     framed = rolling_moments(series.withColumn("window_size", series.width), {"x": "value"}, widest=1000, by=["width"])
     expected = [(width, position, *brute_force.frame_moments(values, position, width)) for width, position, _ in rows]
-    assert_rows(framed.selectExpr("width", "position", "x_mean AS rescaled_mean_pr", "x_std AS rescaled_std_pr"), expected)
+    assert_rows(
+        framed.selectExpr("width", "position", "x_mean AS rescaled_mean_pr", "x_std AS rescaled_std_pr"), expected
+    )
 
 
 def test_odd_frame_of_the_worked_example(spark):
@@ -50,7 +52,12 @@ def test_odd_frame_of_the_worked_example(spark):
 
 def test_even_frame_has_its_extra_row_before(spark):
     normalised = normalise(worked_scores(spark), "value", Peers("year"))
-    expected = [(3, "2018", -0.062407569), (4, "2018", 0.800889828), (5, "2019", -0.865832547), (6, "2019", -0.271380350)]
+    expected = [
+        (3, "2018", -0.062407569),
+        (4, "2018", 0.800889828),
+        (5, "2019", -0.865832547),
+        (6, "2019", -0.271380350),
+    ]
     assert normalised.window_size == 4
     assert_rows(normalised.rows.select("id", "year", "rescaled_pr"), expected)
 
@@ -61,19 +68,24 @@ def test_flat_frame_gives_no_score(spark):
 
 
 def test_units_names_and_partitioning_change_nothing(spark):
-    other = worked_scores(spark).repartition(5).selectExpr("id", "publication_date AS `issued on`", "7e6 * value - 3 AS `a.b`")
+    other = worked_scores(spark).repartition(5).selectExpr(
+        "id", "publication_date AS `issued on`", "7e6 * value - 3 AS `a.b`"
+    )
     rows = normalise(other, "a.b", Peers(date="issued on")).rows
     assert_rows(rows.select("id", "rescaled_pr", "nn_rescaled_pr"), example.QUARTER_SCORES)
 
 
 def test_callers_columns_come_through_whatever_their_names(spark):
-    rows = normalise(worked_scores(spark).selectExpr("*", "'x' AS position", "'y' AS peer", "'z' AS group_rows"), "value").rows
+    crowded = worked_scores(spark).selectExpr("*", "'x' AS position", "'y' AS peer", "'z' AS group_rows")
+    rows = normalise(crowded, "value").rows
     expected = [(number, "x", "y", "z", score) for number, score, _ in example.QUARTER_SCORES]
     assert_rows(rows.select("id", "position", "peer", "group_rows", "rescaled_pr"), expected)
 
 
 def test_scaled_score_stays_above_zero(spark):
-    scaled = scaled_to_unit(table(spark, "kind string, z double", [("a", -2.0), ("a", 6.0), ("b", 3.0)]), "z", "scaled", ["kind"])
+    scaled = scaled_to_unit(
+        table(spark, "kind string, z double", [("a", -2.0), ("a", 6.0), ("b", 3.0)]), "z", "scaled", ["kind"]
+    )
     assert sorted(row.scaled for row in scaled.collect()) == [1e-13, 1e-13, 1 + 1e-13]
 
 

@@ -108,7 +108,9 @@ def test_unusual_ids(spark):
         (None, None, None, False, None),
     ]
     ids = table(spark, "id string", [case[:1] for case in cases])
-    assert_rows(ids.select("id", try_numeric_id("id"), exact_numeric_id("id"), is_well_formed("id"), respelled("id")), cases)
+    assert_rows(
+        ids.select("id", try_numeric_id("id"), exact_numeric_id("id"), is_well_formed("id"), respelled("id")), cases
+    )
 
 
 def test_deduplication_counts_what_it_drops(spark):

@@ -65,7 +65,9 @@ def test_converging_in_the_last_allowed_iteration_counts(spark):
     iterates = [brute_force.pagerank(example.EDGES, 0.5, iterations=done) for done in range(12)]
     changes = [sum(abs(new[n] - old[n]) for n in new) for old, new in zip(iterates, iterates[1:])]
     needed = next(done for done, change in enumerate(changes, 1) if change < 1e-3)
-    rules = {name: RankSettings(0.5, 1e-3, limit) for name, limit in [("ample", 99), ("just", needed), ("short", needed - 1)]}
+    rules = {
+        name: RankSettings(0.5, 1e-3, limit) for name, limit in [("ample", 99), ("just", needed), ("short", needed - 1)]
+    }
     expected = [("ample", needed, True), ("just", needed, True), ("short", needed - 1, False)]
     assert_rows(convergence_report(edge_table(spark, example.EDGES), rules), expected)
 
@@ -74,8 +76,12 @@ def test_many_graphs_are_iterated_in_batches(spark, monkeypatch):
     monkeypatch.setattr(power, "GRAPHS_PER_BATCH", 10)
     graphs = {f"graph {seed}": brute_force.random_edges(seed, 6, 9) for seed in range(13)}
     edges = table(spark, GRAPHS, [(name, *edge) for name in graphs for edge in graphs[name]])
-    expected = [(name, *row) for name in graphs for row in brute_force.pagerank(graphs[name], 0.5, iterations=2).items()]
-    assert_rows(pagerank(edges, RankSettings(max_iterations=2), by=["name"]).scores.drop("in_degree", "out_degree"), expected)
+    expected = [
+        (name, *row) for name in graphs for row in brute_force.pagerank(graphs[name], 0.5, iterations=2).items()
+    ]
+    assert_rows(
+        pagerank(edges, RankSettings(max_iterations=2), by=["name"]).scores.drop("in_degree", "out_degree"), expected
+    )
 
 
 @pytest.mark.parametrize("limit", [2, 1000])
@@ -86,7 +92,9 @@ def test_personalised_scores(spark, limit):
     assert ranking.converged == (limit == 1000)
 
 
-@pytest.mark.parametrize("weights", [[(1, 1.0), (77, -1.0)], [(1, float("nan"))], [(1, float("inf"))], [(1, 0.0), (77, 1.0)], []])
+@pytest.mark.parametrize(
+    "weights", [[(1, 1.0), (77, -1.0)], [(1, float("nan"))], [(1, float("inf"))], [(1, 0.0), (77, 1.0)], []]
+)
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(InvalidTeleportError):
         pagerank(edge_table(spark, example.EDGES), teleport=table(spark, "id bigint, weight double", weights))
@@ -104,7 +112,9 @@ def test_refused_graphs_are_reported_and_the_others_ranked(spark):
     assert_rows(personalised.scores, [("line", 1, 1.0, 1, 0), ("line", 2, 0.0, 0, 1)])
 
 
-@pytest.mark.parametrize("bad", [{"damping": 1}, {"damping": -0.1}, {"damping": float("nan")}, {"epsilon": 0}, {"max_iterations": 0}])
+@pytest.mark.parametrize(
+    "bad", [{"damping": 1}, {"damping": -0.1}, {"damping": float("nan")}, {"epsilon": 0}, {"max_iterations": 0}]
+)
 def test_settings_are_checked(bad):
     with pytest.raises(ValueError):
         RankSettings(**bad)

@@ -33,7 +33,9 @@ def largest_task_share(frame) -> float:
 
 def skewed_rows(spark):
     """Half of the rows have one key, and a sixth have none."""
-    return spark.range(0, 12_000, 1, 8).selectExpr("CASE WHEN id % 2 = 0 THEN 0 WHEN id % 3 > 0 THEN id END AS key", "id")
+    return spark.range(0, 12_000, 1, 8).selectExpr(
+        "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 3 > 0 THEN id END AS key", "id"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -63,7 +65,9 @@ def test_numbering_spreads_a_run_of_ties(spark):
 
 
 def test_one_crowded_day_does_not_make_one_crowded_task(strained, capsys):
-    rows = skewed_rows(strained).selectExpr("id", "date_add(DATE '2000-01-01', key::int) AS publication_date", "sqrt(id) AS x")
+    rows = skewed_rows(strained).selectExpr(
+        "id", "date_add(DATE '2000-01-01', key::int) AS publication_date", "sqrt(id) AS x"
+    )
     with session_settings(strained, FIXED_TASKS):
         framed = peer_baselines(rows, {"peer": "x"})
         assert framed.window_size > 6000
@@ -82,10 +86,10 @@ def test_links_of_a_hub_are_spread(strained):
 
 def test_a_step_along_the_links_is_one_shuffle(spark, capsys):
     with open_graph(edge_table(spark, example.EDGES)) as graph:
-        step = graph.forward.follow(graph.vertices.frame).groupBy("neighbour").sum("share")
-        plan = plan_of(step, capsys)
-        assert plan.count("Exchange") - plan_of(graph.forward.regular.select("*"), capsys).count("Exchange") == 1
-        assert "partial_sum" in plan
+        state = graph.vertices.frame
+        messages = graph.forward.follow(state).union(graph.backward.follow(state)).select("neighbour", "share")
+        plan = plan_of(state.selectExpr("id", "0D AS share").union(messages).groupBy("id").sum("share"), capsys)
+    assert plan.count("Exchange") == 1 and "partial_sum" in plan
 
 
 def test_scans_read_only_what_the_graph_needs(spark, small_tables, capsys):

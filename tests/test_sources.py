@@ -28,7 +28,9 @@ def write_file(path: Path, **columns) -> str:
 def test_drifting_files_become_one_text_table(spark, tmp_path):
     meta = pa.struct({"a": pa.int32(), "b": pa.int32()})
     write_file(tmp_path / "0" / "a.parquet", year=[2020], tags=[["a", None, "b"]], meta=pa.array([{"a": 1}], meta))
-    write_file(tmp_path / "k=1" / "[x] 50%.parquet", tags=pa.array([None], pa.list_(pa.string())), meta=["-"], year=["2020-01"])
+    write_file(
+        tmp_path / "k=1" / "[x] 50%.parquet", tags=pa.array([None], pa.list_(pa.string())), meta=["-"], year=["2020-01"]
+    )
     assert_rows(load_shards(spark, str(tmp_path)), [("2020", "a,b", '{"a":1,"b":null}'), ("2020-01", None, "-")])
 
 
