@@ -101,15 +101,15 @@ def _trim(graph: Graph, max_steps: int) -> tuple[DataFrame, bool]:
 
     Returns the survivors, and whether they are final. Final survivors prove a cycle.
     """
-    keys = graph.keys
+    keys, forward, backward = graph.keys, graph.forward, graph.backward
     survives = "alive AND cited AND citing"
     any_of = named(alive="any(alive)", cited="any(cited)", citing="any(citing)")
 
     def step(marks: DataFrame) -> DataFrame:
         alive = marks.where(survives)
         own = alive.selectExpr(*keys, "true AS alive", "false AS cited", "false AS citing")
-        cited = graph.forward.follow(alive).selectExpr(*graph.by, "neighbour", "false", "true", "false")
-        citing = graph.backward.follow(alive).selectExpr(*graph.by, "neighbour", "false", "false", "true")
+        cited = forward.follow(alive).selectExpr(*graph.by, "neighbour", "false", "true", "false")
+        citing = backward.follow(alive).selectExpr(*graph.by, "neighbour", "false", "false", "true")
         return own.union(cited).union(citing).groupBy(*keys).agg(*any_of)
 
     marks = graph.vertices.frame.selectExpr(
@@ -117,10 +117,11 @@ def _trim(graph: Graph, max_steps: int) -> tuple[DataFrame, bool]:
     )
     for _ in range(0, max_steps, STEPS_PER_CHECK):
         state = advance(marks, step, STEPS_PER_CHECK, before="count_if(alive)", after=f"count_if({survives})")
-        marks = state.frame
+        marks, survivors = state.frame, state.frame.where(survives).select(*keys)
         if state.totals["after"] in (0, state.totals["before"]):
-            return marks.where(survives).select(*keys), True
-    return marks.where(survives).select(*keys), False
+            return survivors, True
+        forward, backward = (graph.narrowed(links, survivors, state.totals["after"]) for links in (forward, backward))
+    return survivors, False
 
 
 def _lowest_relatives(graph: Graph, core: DataFrame, seed: int) -> Settled:

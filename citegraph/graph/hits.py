@@ -38,4 +38,4 @@ def hubs_and_authorities(edges: DataFrame | Settled, iterations: int = 10) -> Da
 
 
 def _gather(links: Links, values: DataFrame) -> DataFrame:
-    return cut_plan(links.follow(values).groupBy(*named(id="neighbour")).agg(*named(value="sum(value)")))
+    return cut_plan(links.follow(values).groupBy(*named(id="neighbour")).agg(*named(value="sum(value * copies)")))

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.functions.columns import named, require_columns, sql_array
-from citegraph.operators.joins import lane_of, rows_per_lane
+from citegraph.operators.joins import rows_per_lane
 from citegraph.runtime.checkpoints import Settled, cut_plan, settle
 from citegraph.runtime.session import partitions_for, session_settings
 
@@ -25,6 +25,9 @@ STEPS_PER_CHECKPOINT = 8
 # Splitting a sender adds a stage to every step, which pays off only once it fills this many lanes.
 LANES_PER_HUB = 10
 
+# Links are cached anew each time that the vertices still sending have become this many times fewer.
+NARROWING_FACTOR = 4
+
 # Edge lists compress so well that a file of a few megabytes is worth several tasks.
 EDGE_SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
 
@@ -74,12 +77,14 @@ class Links:
     """The edges of a graph in one direction, ready to carry messages.
 
     Attributes:
+        senders: at most this many vertices have links.
         regular: the links of ordinary vertices, partitioned by their sender.
         hub_links: the links of the hubs, if there are any, partitioned by sender and ``lane``.
         lanes: SQL for a vertex's number of lanes, which is null unless it is a hub.
     """
 
     keys: list[str]
+    senders: int
     regular: DataFrame
     hub_links: DataFrame | None = None
     lanes: str | None = None
@@ -87,7 +92,8 @@ class Links:
     def follow(self, state: DataFrame) -> DataFrame:
         """Repeat each row of ``state`` for every link of its vertex ``id``.
 
-        Adds ``neighbour``, the other end, and ``share``, the link's part of the sender's degree.
+        Adds the other end ``neighbour``, the edges ``copies`` that the link stands for, and their ``share``
+        of the sender's degree.
         """
         messages = self.regular.join(state.hint("shuffle_hash"), self.keys)
         if self.hub_links is None:
@@ -133,6 +139,14 @@ class Graph:
         """The edges whose source is one of ``vertices``."""
         return self.forward.follow(vertices).selectExpr(*self.by, "id AS source", "neighbour AS target")
 
+    def narrowed(self, links: Links, senders: DataFrame, count: int) -> Links:
+        """Shed the links of all but ``count`` remaining ``senders``, once that saves most of a large scan."""
+        is_large = self.edges.rows > self._partitions * rows_per_lane(senders.sparkSession)
+        if not is_large or NARROWING_FACTOR * count > links.senders:
+            return links
+        kept = links.regular.join(senders.hint("shuffle_hash"), self.keys, "semi")
+        return replace(links, senders=count, regular=self._cache(kept))
+
     def release(self) -> None:
         """Free the cached links."""
         for links in self._cached:
@@ -142,7 +156,7 @@ class Graph:
         edges = self.edges.frame
         links = edges.selectExpr(*self.by, f"{sender} AS id", f"{receiver} AS neighbour", f"{_copies(edges)} AS copies")
         senders = self.vertices.frame.selectExpr(*self.keys, f"{degree} AS degree")
-        columns = [*self.keys, "neighbour", "copies / degree AS share"]
+        columns = [*self.keys, "neighbour", "copies", "copies / degree AS share"]
 
         half_a_task = self.vertices.totals["edge_count"] // (2 * self._partitions)
         hub_degree = max(half_a_task, LANES_PER_HUB * rows_per_lane(edges.sparkSession))
@@ -154,11 +168,13 @@ class Graph:
             counts = dict(hubs.selectExpr(vertex, f"ceil({LANES_PER_HUB} * degree / {hub_degree})").collect())
             by_hub = f"map_from_arrays({sql_array(counts, 'BIGINT')}, {sql_array(counts.values(), 'BIGINT')})"
             lanes = f"IF({vertex} IN ({', '.join(f'{hub}L' for hub in counts)}), {by_hub}[{vertex}], NULL)"
-            dealt = links.join(F.broadcast(hubs), self.keys).withColumn("lane", lane_of(["neighbour"], lanes))
-            hub_links = self._cache(dealt.selectExpr(*columns, "lane").repartition(*self.keys, "lane"))
+            of_hubs = links.join(F.broadcast(hubs), self.keys)
+            merged = of_hubs.groupBy(*self.keys, "neighbour", "degree").agg(*named(copies="sum(copies)"))
+            dealt = merged.selectExpr(*columns, f"pmod(xxhash64(neighbour), {lanes}) AS lane")
+            hub_links = self._cache(dealt.repartition(*self.keys, "lane"))
             links = links.where(f"{lanes} IS NULL")
         regular = self._cache(links.join(senders.hint("shuffle_hash"), self.keys).selectExpr(*columns))
-        return Links(self.keys, regular, hub_links, lanes)
+        return Links(self.keys, self.vertices.rows, regular, hub_links, lanes)
 
     def _cache(self, links: DataFrame) -> DataFrame:
         self._cached.append(links.persist())

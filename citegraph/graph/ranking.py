@@ -97,14 +97,16 @@ def pagerank(
     come from the cheaper summation in `citegraph.graph.walk`.
     """
     with open_graph(edges, by) as graph:
-        start = uniform_teleport(graph) if teleport is None else weighted_teleport(graph, teleport)
+        weighted = None if teleport is None else weighted_teleport(graph, teleport)
         unproven = graph.edges
         if settings.limit_may_bind:
+            start = uniform_teleport(graph) if weighted is None else weighted
             run = power_iteration(graph, start, settings.damping, settings.epsilon, settings.max_iterations)
             ranking = Ranking(run.scores, run.iterations, run.converged)
         else:
             walk = Walk(graph, [settings.damping])
-            *_, state = walk.run(walk.start(start), settings.epsilon, settings.max_iterations)
+            first = walk.start_everywhere() if weighted is None else walk.start(weighted, ["teleport"])
+            *_, state = walk.run(first, settings.epsilon, settings.max_iterations)
             ranking = Ranking(walk.scores(state), state.steps, state.converged(settings.epsilon))
             if require_acyclic and teleport is None:
                 unproven = _edges_beyond(graph, state)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from citegraph.errors import ProgressMismatchError
 from citegraph.graph.layout import Graph, open_graph
 from citegraph.graph.ranking import DEFAULT_RANKING, Ranking, RankSettings, log_outcome
-from citegraph.graph.teleport import uniform_teleport
 from citegraph.graph.walk import Walk, WalkState
 from citegraph.runtime.checkpoints import Settled
 from citegraph.sources.versions import VersionedTable
@@ -44,7 +43,7 @@ def restartable_pagerank(
         saves = VersionedTable(graph.edges.frame.sparkSession, progress_folder)
         identity = {"damping": settings.damping, "epsilon": settings.epsilon, "graph": _fingerprint(graph)}
         walk = Walk(graph, [settings.damping])
-        state = _last_save(saves, identity) or walk.start(uniform_teleport(graph))
+        state = _last_save(saves, identity) or walk.start_everywhere()
         continued_from = state.steps
         logger.info("ranking continues from iteration %d", continued_from)
 

@@ -11,7 +11,7 @@ from citegraph.errors import InvalidTeleportError
 from citegraph.functions.columns import named, require_columns
 from citegraph.graph.layout import Graph, open_graph
 from citegraph.graph.ranking import DEFAULT_RANKING, Ranking, RankSettings, log_outcome
-from citegraph.graph.teleport import INVALID_WEIGHT, uniform_teleport
+from citegraph.graph.teleport import INVALID_WEIGHT
 from citegraph.graph.walk import Walk, WalkState
 from citegraph.operators.joins import lookup, union_all
 from citegraph.operators.ordering import in_batches
@@ -28,7 +28,7 @@ def damping_sweep(
     column = {damping: f"score_{index}" for index, damping in enumerate({settings.damping, *checked})}
     with open_graph(edges) as graph:
         walk = Walk(graph, list(column))
-        scores = _converge(walk, walk.start(uniform_teleport(graph)), list(column.values()), settings)
+        scores = _converge(walk, walk.start_everywhere(), list(column.values()), settings)
     rows = ", ".join(f"{d!r}D, {column[d]}, {column[d]} / {column[settings.damping]}" for d in checked)
     return scores.selectExpr("id", f"stack({len(checked)}, {rows}) AS (damping, influence_score, ratio_to_default)")
 

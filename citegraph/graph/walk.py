@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from citegraph.functions.columns import named
-from citegraph.graph.layout import STEPS_PER_CHECKPOINT, Graph
+from citegraph.graph.layout import STEPS_PER_CHECKPOINT, Graph, Links
+from citegraph.graph.teleport import uniform_teleport
 from citegraph.operators.joins import union_all, with_totals
 from citegraph.runtime.checkpoints import cut_plan, settle
 
@@ -30,14 +31,15 @@ class WalkState:
             which is null where no path of that length ends.
         sums: each ranking's running total over all vertices.
         mass: the largest sum of a frontier.
-        width: the number of vertices in the frontier.
+        width: the number of vertices in the frontier, if the walk began at all of them. Such a frontier
+            never gains a vertex.
     """
 
     vertices: DataFrame
     steps: int
     sums: Sequence[float]
     mass: float
-    width: int
+    width: int | None
 
     @property
     def frontier(self) -> DataFrame:
@@ -56,22 +58,28 @@ class Walk:
     graph: Graph
     dampings: Sequence[float]
 
-    def start(self, vertices: DataFrame, teleports: Sequence[str] | None = None) -> WalkState:
-        """Begin from the graph's vertices, given SQL for each ranking's p; by default their column ``teleport``."""
-        teleports = teleports or ["teleport"] * len(self.dampings)
+    def start_everywhere(self) -> WalkState:
+        """Begin with the same p at all vertices of a graph."""
+        state = self.start(uniform_teleport(self.graph), ["teleport"] * len(self.dampings))
+        return replace(state, width=self.graph.vertices.rows)
+
+    def start(self, vertices: DataFrame, teleports: Sequence[str]) -> WalkState:
+        """Begin from the graph's vertices, given SQL for each ranking's p in terms of their columns."""
         is_start = " OR ".join(f"{teleport} > 0" for teleport in teleports)
         first = vertices.selectExpr(
             *self._described,
             *(f"{teleport} AS total_{i}" for i, teleport in enumerate(teleports)),
             *(f"IF({is_start}, {teleport}, NULL) AS frontier_{i}" for i, teleport in enumerate(teleports)),
         )
-        return WalkState(first, steps=0, sums=[1.0] * len(teleports), mass=1.0, width=self.graph.vertices.rows)
+        return WalkState(first, steps=0, sums=[1.0] * len(teleports), mass=1.0, width=None)
 
     def run(self, state: WalkState, epsilon: float, max_steps: int) -> Iterator[WalkState]:
         """Continue until convergence or ``max_steps`` in all, yielding the state at every checkpoint."""
-        steps = STEPS_PER_CHECKPOINT
+        steps, links = STEPS_PER_CHECKPOINT, self.graph.forward
         while state.steps < max_steps and not state.converged(epsilon):
-            earlier, state = state, self._extend(state, min(steps, max_steps - state.steps))
+            if state.width is not None:
+                links = self.graph.narrowed(links, state.frontier, state.width)
+            earlier, state = state, self._extend(state, links, min(steps, max_steps - state.steps))
             steps = _steps_to_plan(earlier, state, epsilon)
             yield state
 
@@ -92,7 +100,7 @@ class Walk:
         """Fill in ``{i}`` and ``{damping}`` for every ranking."""
         return [template.format(i=i, damping=f"{float(damping)!r}D") for i, damping in enumerate(self.dampings)]
 
-    def _extend(self, state: WalkState, steps: int) -> WalkState:
+    def _extend(self, state: WalkState, links: Links, steps: int) -> WalkState:
         keys, totals, frontiers = self.graph.keys, self._each("total_{i}"), self._each("frontier_{i}")
         receiver = [*self.graph.by, *named(id="neighbour")]
         passed_on = named(**dict(zip(frontiers, self._each("{damping} * sum(frontier_{i} * share)"))))
@@ -101,7 +109,7 @@ class Walk:
 
         terms, frontier = [state.vertices.selectExpr(*self._described, *totals, *left_behind)], state.frontier
         for step in range(1, steps + 1):
-            frontier = cut_plan(self.graph.forward.follow(frontier).groupBy(*receiver).agg(*passed_on))
+            frontier = cut_plan(links.follow(frontier).groupBy(*receiver).agg(*passed_on))
             terms.append(frontier.selectExpr(*keys, *gains, *(frontiers if step == steps else left_behind)))
 
         sums = {name: f"sum({name})" for name in ("in_degree", "out_degree", *totals, *frontiers)}
@@ -111,7 +119,7 @@ class Walk:
             steps=state.steps + steps,
             sums=[summed.totals[name] or 1.0 for name in totals],
             mass=max(summed.totals[name] or 0.0 for name in frontiers),
-            width=summed.totals["width"],
+            width=None if state.width is None else summed.totals["width"],
         )
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citegraph.functions.columns import named, quoted
@@ -38,14 +38,6 @@ def rows_per_lane(spark: SparkSession) -> int:
     return int(spark.conf.get(LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
 
 
-def lane_of(columns: Iterable[str], lanes: str) -> Column:
-    """Deal rows out over ``lanes``, the same way again when a task is retried.
-
-    The input partition is part of the hash, so that even exact copies of a row are spread.
-    """
-    return F.expr(f"pmod(xxhash64(spark_partition_id(), {', '.join(map(quoted, columns))}), {lanes})")
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame | Settled,
@@ -71,10 +63,12 @@ def lookup(
     if not hot.rows:
         return rows.join(table.frame.hint(strategy), keys, how)
 
-    # A null key matches nothing, so its rows may go to any lane.
+    # A hash deals the rows out the same way again when a task is retried. It covers the input partition,
+    # so that exact copies of a row are not drawn together. A null key matches nothing and may go anywhere.
     has_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    own_lane = lane_of(hashable, f"coalesce(_lanes, IF({has_null}, {LANES_PER_TASK * tasks}, 1))")
+    hashable = ", ".join(quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+    lanes = f"coalesce(_lanes, IF({has_null}, {LANES_PER_TASK * tasks}, 1))"
+    own_lane = F.expr(f"pmod(xxhash64(spark_partition_id(), {hashable}), {lanes})")
     every_lane = F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))")
     dealt, copied = (
         side.join(F.broadcast(hot.frame), keys, "left").withColumn("_lane", lane).drop("_lanes")

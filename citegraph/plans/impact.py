@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from citegraph.functions.columns import quoted, require_columns
 from citegraph.functions.dates import DEFAULT_SEED, PERIOD_FORMATS, parse_day
 from citegraph.functions.text import columns_as_text
+from citegraph.graph.layout import edge_list
 from citegraph.graph.ranking import DEFAULT_RANKING, RankSettings, pagerank
 from citegraph.operators.normalise import Peers, normalise
 from citegraph.operators.prepare import DEFAULT_TYPE, STANDARD_COLUMNS, ExtractColumns, Prepared, prepare
+from citegraph.runtime.checkpoints import already_stored
 from citegraph.runtime.session import concurrently
 from citegraph.sources import files
 from citegraph.sources.extract import Extract
@@ -100,7 +102,8 @@ class ImpactRun:
 def run_impact(spark: SparkSession, job: ImpactJob) -> ImpactRun:
     """Run the job. A cycle in the graph raises `CyclicGraphError` before any result is written."""
     prepared = job.prepared.load(spark) if job.resume else prepare_extract(spark, job)
-    ranking = pagerank(prepared.edges, job.ranking, require_acyclic=True)
+    edges = prepared.edges if job.prepared is None else already_stored(edge_list(prepared.edges))
+    ranking = pagerank(edges, job.ranking, require_acyclic=True)
     ranked = with_publication_dates(ranking.scores, prepared.publications)
 
     window_size, results = None, {RAW_TABLE: ranked}

@@ -82,6 +82,12 @@ def settle_as_table(table: DataFrame, **totals: str) -> Settled:
     return _settled(spark.read.schema(table.schema).parquet(path), observation, totals)
 
 
+def already_stored(table: DataFrame) -> Settled:
+    """Measure a table that is read straight from lasting files, and so needs no second copy."""
+    rows, size = table.selectExpr("count(1)", _table_bytes(table)).first()
+    return Settled(table, rows, size, {})
+
+
 def cut_plan(table: DataFrame) -> DataFrame:
     """Start a fresh plan from ``table`` without running it.
 
@@ -92,8 +98,7 @@ def cut_plan(table: DataFrame) -> DataFrame:
 
 
 def _measure(table: DataFrame, totals: Mapping[str, str]) -> tuple[DataFrame, Observation]:
-    row_bytes = " + ".join(["8L", *(_value_bytes(field) for field in table.schema)])
-    aggregates = {"_rows": "count(1)", "_bytes": f"sum({row_bytes})", **totals}
+    aggregates = {"_rows": "count(1)", "_bytes": _table_bytes(table), **totals}
     observation = Observation()
     metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
     return table.observe(observation, *metrics), observation
@@ -101,7 +106,11 @@ def _measure(table: DataFrame, totals: Mapping[str, str]) -> tuple[DataFrame, Ob
 
 def _settled(stored: DataFrame, observation: Observation, totals: Mapping[str, str]) -> Settled:
     measured = observation.get
-    return Settled(stored, measured["_rows"], measured["_bytes"] or 0, {name: measured[name] for name in totals})
+    return Settled(stored, measured["_rows"], measured["_bytes"], {name: measured[name] for name in totals})
+
+
+def _table_bytes(table: DataFrame) -> str:
+    return f"coalesce(sum({' + '.join(['8L', *map(_value_bytes, table.schema)])}), 0)"
 
 
 def _value_bytes(field: T.StructField) -> str:

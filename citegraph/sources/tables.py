@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+import posixpath
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,17 +30,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def replace_table(table: DataFrame, path: str) -> DataFrame:
-    """Write a table in place of an earlier copy, and return it as read from there.
+    """Put a table in the place of an earlier copy, and return it as read from there.
 
-    A path that holds anything but a table written by Spark is refused, so a slip costs no data.
+    The new table is written in full first, so it may be computed from the old one, and a failed write
+    changes nothing. The old one is kept under ``_replaced`` beside it until its owner removes it.
     """
     spark = table.sparkSession
-    if files.exists(spark, path):
-        names = files.children(spark, path) or files.data_files(spark, files.literal_path(path))
-        foreign = [name for name in names if not name.startswith(TABLE_FILE_PREFIXES)]
+    parent, name = posixpath.split(path.rstrip("/"))
+    is_taken = files.exists(spark, path)
+    if is_taken:
+        entries = files.children(spark, path) or files.data_files(spark, files.literal_path(path))
+        foreign = [entry for entry in entries if not entry.startswith(TABLE_FILE_PREFIXES)]
         if foreign:
             raise UnsafeOverwriteError(f"{path} is not a table to replace: it holds {foreign[0]}")
-    table.write.mode("overwrite").parquet(path)
+
+    stamp = f"{datetime.datetime.now(datetime.UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = posixpath.join(parent, "_drafts", stamp)
+    table.write.parquet(draft)
+    if is_taken:
+        files.move(spark, path, posixpath.join(parent, "_replaced", stamp, name))
+    files.move(spark, draft, path)
     return _read_back(table, path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citegraph.functions.columns import named
 from citegraph.graph.ranking import DEFAULT_RANKING, RankSettings, pagerank
 from citegraph.operators.prepare import citation_pairs, dated_edges, index_articles, lookup_works, select_articles
-from citegraph.runtime.checkpoints import Settled
+from citegraph.runtime.checkpoints import Settled, already_stored
 from citegraph.sources.versions import VersionedTable
 from citegraph.streaming.inbox import CITATIONS_SCHEMA, PUBLICATIONS_SCHEMA, StreamRun, read_inbox
 from citegraph.streaming.sinks import append_once, update_once, upsert_once
@@ -75,9 +75,8 @@ def rerank(
     spark = index.frame.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        edges = append_once(
-            dated_edges(citation_pairs(batch), index).select("source", "target"), batch_id, edges_folder
-        )
+        new_edges = dated_edges(citation_pairs(batch), index).select("source", "target")
+        edges = already_stored(append_once(new_edges, batch_id, edges_folder).drop("batch"))
         update_once(VersionedTable(batch.sparkSession, output), batch_id, lambda _: pagerank(edges, settings).scores)
 
     return run.start(spark, read_inbox(spark, inbox, CITATIONS_SCHEMA).writeStream.foreachBatch(publish))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from citegraph import Corpus
 from citegraph.graph.layout import open_graph
-from citegraph.graph.teleport import uniform_teleport
 from citegraph.graph.walk import Walk
 from citegraph.operators.joins import BROADCAST_SETTING, lookup
 from citegraph.operators.normalise import peer_baselines
@@ -84,6 +83,18 @@ def test_links_of_a_hub_are_spread(strained):
         assert largest_task_share(messages) < 0.6
 
 
+def test_copies_of_one_edge_become_one_link(strained):
+    with open_graph(strained.range(12_000).selectExpr("1L AS source", "2L AS target")) as graph:
+        assert_rows(graph.forward.follow(graph.vertices.frame).select("copies", "share"), [(12_000, 1.0)])
+
+
+def test_links_are_shed_once_few_senders_remain(strained):
+    with open_graph(strained.range(1000).selectExpr("id AS source", "id + 1 AS target")) as graph:
+        most, few = (graph.vertices.frame.where(f"id < {count}") for count in (900, 100))
+        assert graph.narrowed(graph.forward, most, 900) is graph.forward
+        assert graph.narrowed(graph.forward, few, 100).regular.count() == 100
+
+
 def test_a_step_along_the_links_is_one_shuffle(spark, capsys):
     with open_graph(edge_table(spark, example.EDGES)) as graph:
         state = graph.vertices.frame
@@ -110,7 +121,7 @@ def test_ranking_survives_losing_all_that_executors_hold(spark):
 
     with open_graph(edge_table(spark, example.EDGES)) as graph:
         walk = Walk(graph, [0.5])
-        *_, halfway = walk.run(walk.start(uniform_teleport(graph)), epsilon=1e-13, max_steps=2)
+        *_, halfway = walk.run(walk.start_everywhere(), epsilon=1e-13, max_steps=2)
         lose_executors()
         *_, finished = walk.run(halfway, epsilon=1e-13, max_steps=6)
         lose_executors()

@@ -90,8 +90,10 @@ def test_extract_layout_and_its_patterns(spark, tmp_path):
 
 
 def test_only_an_earlier_table_is_replaced(spark, tmp_path):
-    replace_table(spark.range(5), str(tmp_path / "table"))
-    assert_rows(replace_table(spark.range(1), str(tmp_path / "table")), [(0,)])
+    earlier = replace_table(spark.range(5), str(tmp_path / "table"))
+    assert_rows(replace_table(earlier.where("id < 1"), str(tmp_path / "table")), [(0,)])
+    (kept,) = (tmp_path / "_replaced").glob("*/table")
+    assert spark.read.parquet(str(kept)).count() == 5
 
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
