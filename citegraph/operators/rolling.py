@@ -10,18 +10,19 @@ that starts in tile t is then the sum of three parts, none of which needs a subt
     tail: the start of tile t, a block on (a running aggregate from the start of that tile)
 
 The parts are merged as in Chan, Golub and LeVeque, "Algorithms for computing the sample variance"
-(1983). No task sees more than three tiles of rows at a time, even if a frame spans a third of the table.
+(1983). No window covers more than one tile of rows, even if a frame spans a third of the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.functions.columns import named, quoted
-from citegraph.operators.joins import lookup, rows_per_lane, union_all
+from citegraph.operators.joins import rows_per_lane
 
 # A frame whose range is within this share of its largest magnitude holds only rounding noise.
 FLAT_TOLERANCE = 1e-12
@@ -43,120 +44,117 @@ def rolling_moments(
     null if that frame runs past an end or holds a null, NaN or infinite value. The sample deviation
     is null for W = 1, and exactly 0 for a flat frame.
     """
-    groups, tile_rows = [quoted(name) for name in by], rows_per_lane(series.sparkSession)
-    values = series.select(
-        *groups, "position", "window_size", *named(**{name: _finite(column) for name, column in measures.items()})
-    )
-    parts = ["head", "tail"]
-    framed = _with_heads_and_tails(series, values, list(measures), groups, tile_rows)
-    if widest > tile_rows:
-        parts += ["core_head", "core_tail"]
-        framed = lookup(framed, _cores(values, list(measures), groups, tile_rows), [*by, "_tile"], "left")
+    tiling = _Tiling([quoted(name) for name in by], rows_per_lane(series.sparkSession))
+    finite = {name: _finite(column) for name, column in measures.items()}
+    values = series.select(*tiling.groups, "position", "window_size", *named(**finite))
 
+    parts, frames = ["head", "tail"], _heads_and_tails(values, list(measures), tiling)
+    if widest > tiling.most_rows:
+        parts += ["core_head", "core_tail"]
+        frames = frames.join(_cores(values, list(measures), tiling).hint("merge"), [*by, "tile"])
     for name in measures:
-        framed = _merge_parts(framed, name, [f"_{name}_{part}" for part in parts])
+        frames = _merge_parts(frames, name, [f"{name}_{part}" for part in parts])
+
     results = [f"{name}_{statistic}" for name in measures for statistic in ("mean", "std")]
-    return framed.select(*map(quoted, series.columns), *results)
+    centred = frames.selectExpr(*tiling.groups, "position + window_size DIV 2 AS position", *results)
+    return series.join(centred.hint("merge"), [*by, "position"], "left").select(*map(quoted, series.columns), *results)
 
 
-def _finite(column: str) -> str:
-    value = f"CAST({quoted(column)} AS DOUBLE)"
-    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
+@dataclass(frozen=True)
+class _Tiling:
+    """How each group's series is cut. The tiles of a block differ in size by one row at most."""
 
+    groups: Sequence[str]
+    most_rows: int
 
-def _tiles_per_block(tile_rows: int) -> str:
-    return f"((window_size + {tile_rows - 1}) DIV {tile_rows})"
+    @property
+    def tiles_per_block(self) -> str:
+        return f"((window_size + {self.most_rows - 1}) DIV {self.most_rows})"
 
+    @property
+    def tile(self) -> str:
+        tiles = self.tiles_per_block
+        return f"position DIV window_size * {tiles} + position % window_size * {tiles} DIV window_size"
 
-def _tile_of(position: str, tile_rows: int) -> str:
-    """Tiles are numbered through the series, and those of a block differ in size by a row at most."""
-    tiles = _tiles_per_block(tile_rows)
-    return f"{position} DIV window_size * {tiles} + {position} % window_size * {tiles} DIV window_size"
+    def running(self, within: str, order: str, last: str = "1 PRECEDING") -> str:
+        partition = ", ".join([*self.groups, within])
+        return f"OVER (PARTITION BY {partition} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND {last})"
 
 
-def _running(partition: Sequence[str], order: str) -> str:
-    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+def _finite(column: str) -> str:
+    value = f"CAST({quoted(column)} AS DOUBLE)"
+    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
 
 
-def _with_heads_and_tails(
-    series: DataFrame, values: DataFrame, names: Sequence[str], groups: Sequence[str], tile_rows: int
-) -> DataFrame:
-    """Send every row to the tile where its frame starts, together with the values that it needs there."""
-    owners = series.selectExpr("*", f"{FRAME_START} AS _start", "true AS _owner")
-    heads = values.selectExpr(*groups, "window_size", "position AS _start", *(f"{n} AS _{n}_head" for n in names))
-    tails = values.where("position >= window_size").selectExpr(
-        *groups, "window_size", "position - window_size AS _start", *(f"{n} AS _{n}_tail" for n in names)
-    )
-    # A frame that starts before the series gets a tile of its own below 0, and so meets no values.
-    tile = f"IF(_start < 0, _start DIV {tile_rows} - 1, {_tile_of('_start', tile_rows)})"
-    tiled = (
-        owners.unionByName(heads, allowMissingColumns=True)
-        .unionByName(tails, allowMissingColumns=True)
-        .withColumn("_tile", F.expr(tile))
+def _also_a_block_back(rows: DataFrame, index: str, block: str) -> DataFrame:
+    """Give each row twice: in its own place with ``is_head``, and a ``block`` earlier without."""
+    both = f"stack(2, true, {index}, false, {index} - {block}) AS (is_head, {index})"
+    return rows.selectExpr(f"* EXCEPT ({index})", both).where(f"{index} >= 0")
+
+
+def _heads_and_tails(values: DataFrame, names: Sequence[str], tiling: _Tiling) -> DataFrame:
+    """For every ``position`` at which a frame could start, the moments of its head and of its tail."""
+    tiled = _also_a_block_back(values, "position", "window_size").withColumn("tile", F.expr(tiling.tile))
+    heads = {f"{name}_head": f"max(IF(is_head, {name}, NULL))" for name in names}
+    tails = {f"{name}_tail": f"max(IF(is_head, NULL, {name}))" for name in names}
+    starts = (
+        tiled.repartition(*tiling.groups, "tile")
+        .groupBy(*tiling.groups, "tile", "position", "window_size")
+        .agg(*named(**heads, **tails))
     )
-    windows = {
-        "head": _running([*groups, "_tile"], "_start DESC, _owner NULLS FIRST"),
-        "tail": _running([*groups, "_tile"], "_start, _owner NULLS LAST"),
-    }
-    moments = [
-        f"{aggregate}(_{name}_{part}) {window} AS _{name}_{part}_{moment}"
+    windows = dict.fromkeys(heads, tiling.running("tile", "position DESC", last="CURRENT ROW"))
+    windows |= dict.fromkeys(tails, tiling.running("tile", "position"))
+    moments = (
+        f"{aggregate}({part}) {window} AS {part}_{moment}"
         for part, window in windows.items()
-        for name in names
         for moment, aggregate in _MOMENTS.items()
-    ]
-    return tiled.selectExpr("*", *moments).where("_owner")
+    )
+    return starts.selectExpr("*", *moments)
 
 
-def _cores(values: DataFrame, names: Sequence[str], groups: Sequence[str], tile_rows: int) -> DataFrame:
+def _cores(values: DataFrame, names: Sequence[str], tiling: _Tiling) -> DataFrame:
     """For each tile, the moments of the later tiles of its block and of the earlier tiles of the next."""
-    summaries = values.groupBy(
-        *groups, *named(_tiles=_tiles_per_block(tile_rows), _tile=_tile_of("position", tile_rows))
-    ).agg(*named(**{f"{n}_{moment}": f"{aggregate}({n})" for n in names for moment, aggregate in _MOMENTS.items()}))
-    a_block_back = summaries.where("_tile >= _tiles").withColumn("_tile", F.expr("_tile - _tiles"))
-    tiles = union_all(
-        [summaries.withColumn("_part", F.lit("core_head")), a_block_back.withColumn("_part", F.lit("core_tail"))]
-    )
+    moments = {f"{name}_{moment}": f"{aggregate}({name})" for name in names for moment, aggregate in _MOMENTS.items()}
+    summaries = values.groupBy(*tiling.groups, *named(tiles=tiling.tiles_per_block, tile=tiling.tile))
+    tiles = _also_a_block_back(summaries.agg(*named(**moments)), "tile", "tiles")
 
-    block = f"PARTITION BY {', '.join([*groups, '_tile DIV _tiles'])}"
-    results = []
-    for part, order in {"core_head": "_tile DESC, _part", "core_tail": "_tile, _part"}.items():
-        before = f"OVER ({block} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        for name in names:
-            tiles = _pool_tiles(tiles, name, part, before)
-            results += [f"_{name}_{part}_{moment}" for moment in _MOMENTS]
-    return tiles.where("_part = 'core_head'").select(*groups, "_tile", *results)
+    later, earlier = (tiling.running("tile DIV tiles", f"tile {way}, is_head DESC") for way in ("DESC", "ASC"))
+    for name in names:
+        tiles = _pool_tiles(tiles, name, "is_head", later, f"{name}_core_head")
+        tiles = _pool_tiles(tiles, name, "NOT is_head", earlier, f"{name}_core_tail")
+    return tiles.where("is_head").drop("is_head", "tiles", *moments)
 
 
-def _pool_tiles(tiles: DataFrame, name: str, part: str, window: str) -> DataFrame:
-    """Pool the moments of the tiles of one part over ``window``.
+def _pool_tiles(tiles: DataFrame, name: str, condition: str, window: str, part: str) -> DataFrame:
+    """Pool the moments of the tiles in ``window`` that meet ``condition``, as the moments of ``part``.
 
     Means are taken relative to that of the first pooled tile, which keeps the sums of squares small.
     """
-    n, mean, variance, low, high = (f"IF(_part = '{part}', {name}_{moment}, NULL)" for moment in _MOMENTS)
-    anchored = tiles.withColumn("_anchor", F.expr(f"coalesce(first({mean}, true) {window}, {mean})"))
+    n, mean, variance, low, high = (f"IF({condition}, {name}_{moment}, NULL)" for moment in _MOMENTS)
+    anchored = tiles.withColumn("anchor", F.expr(f"coalesce(first({mean}, true) {window}, {mean})"))
     count = f"sum({n}) {window}"
-    shift = f"try_divide(sum({n} * ({mean} - _anchor)) {window}, {count})"
-    square = f"try_divide(sum({n} * ({variance} + pow({mean} - _anchor, 2))) {window}, {count})"
+    shift = f"try_divide(sum({n} * ({mean} - anchor)) {window}, {count})"
+    square = f"try_divide(sum({n} * ({variance} + pow({mean} - anchor, 2))) {window}, {count})"
     pooled = {
         "n": count,
-        "mean": f"_anchor + {shift}",
+        "mean": f"anchor + {shift}",
         "variance": f"greatest({square} - pow({shift}, 2), 0D)",
         "low": f"min({low}) {window}",
         "high": f"max({high}) {window}",
     }
-    return anchored.withColumns({f"_{name}_{part}_{moment}": F.expr(sql) for moment, sql in pooled.items()})
+    return anchored.selectExpr("* EXCEPT (anchor)", *(f"{sql} AS {part}_{moment}" for moment, sql in pooled.items()))
 
 
-def _merge_parts(framed: DataFrame, name: str, parts: Sequence[str]) -> DataFrame:
+def _merge_parts(frames: DataFrame, name: str, parts: Sequence[str]) -> DataFrame:
     def total(term: str) -> str:
-        return "(" + " + ".join(f"coalesce({term.format(part)}, 0)" for part in parts) + ")"
+        return "(" + " + ".join(f"coalesce({term.format(part=part, whole=name)}, 0)" for part in parts) + ")"
 
-    mean = f"CASE WHEN {total('{0}_n')} = window_size THEN {total('{0}_n / window_size * {0}_mean')} END"
-    squares = total(f"{{0}}_n * ({{0}}_variance + pow({{0}}_mean - {name}_mean, 2))")
+    mean = f"CASE WHEN {total('{part}_n')} = window_size THEN {total('{part}_n / window_size * {part}_mean')} END"
+    squares = total("{part}_n * ({part}_variance + pow({part}_mean - {whole}_mean, 2))")
     low = f"least({', '.join(f'{part}_low' for part in parts)})"
     high = f"greatest({', '.join(f'{part}_high' for part in parts)})"
     deviation = f"""CASE
         WHEN {name}_mean IS NULL OR window_size = 1 THEN NULL
         WHEN {high} - {low} <= {FLAT_TOLERANCE} * greatest(abs({low}), abs({high})) THEN 0D
         ELSE sqrt({squares} / (window_size - 1)) END"""
-    return framed.withColumn(f"{name}_mean", F.expr(mean)).withColumn(f"{name}_std", F.expr(deviation))
+    return frames.withColumn(f"{name}_mean", F.expr(mean)).withColumn(f"{name}_std", F.expr(deviation))
