@@ -112,10 +112,8 @@ def run_impact(spark: SparkSession, job: ImpactJob) -> ImpactRun:
             job.period, tie_breakers=("id", "_min_date"), citing_only=job.citing_only, out_degree=job.degree_column
         )
         normalised = normalise(ranked, job.field, peers)
-        window_size, results = normalised.window_size, {
-            FULL_TABLE: normalised.rows,
-            CLEAN_TABLE: clean_columns(normalised.rows),
-        }
+        window_size = normalised.window_size
+        results = {FULL_TABLE: normalised.rows, CLEAN_TABLE: clean_columns(normalised.rows)}
 
     folder = new_run_folder(spark, job.output, trial=job.trial)
     writes = [

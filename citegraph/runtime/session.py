@@ -15,7 +15,7 @@ T = TypeVar("T")
 
 # A task is not worth its start-up below the first figure, and should not outgrow the second.
 MIN_ROWS_PER_TASK = 50_000
-MAX_ROWS_PER_TASK = 5_000_000
+MAX_ROWS_PER_TASK = 20_000_000
 
 CONCURRENT_ACTIONS = 8
 

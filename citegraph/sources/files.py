@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def literal_path(path: str) -> str:
     """Escape a file name so that Spark's readers do not take it for a pattern."""
@@ -61,7 +64,7 @@ def claim(spark: SparkSession, marker: str) -> bool:
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small new JSON file, which appears whole or not at all."""
-    system, draft = _open(spark, f"{path}.draft")
+    system, draft = _open(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft)
     try:
         stream.write(json.dumps(value, indent=2, default=str).encode())
@@ -81,5 +84,5 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, HADOOP_PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
