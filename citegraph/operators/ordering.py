@@ -31,6 +31,7 @@ def numbered(rows: DataFrame, order: Sequence[str | Column]) -> Settled:
         .withColumn("position", F.monotonically_increasing_id())
     )
     partition = f"CAST(shiftright(position, {ROW_BITS}) AS INT)"
+    # One count per partition is all that leaves the executors.
     sizes = dict(ranged.frame.groupBy(F.expr(partition)).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     offset = f"{sql_array(offsets, 'BIGINT')}[{partition}]"

@@ -9,6 +9,7 @@ from citegraph.functions.ids import raw_id
 from citegraph.operators.bootstrap import mean_intervals
 from citegraph.operators.joins import lookup
 from citegraph.operators.ordering import numbered_within
+from citegraph.reports.standings import SCORE_DECIMALS
 from citegraph.runtime.checkpoints import settle
 
 TOP_TENTH = 0.9
@@ -69,7 +70,7 @@ def journal_impact(article_scores: DataFrame, journals: DataFrame) -> DataFrame:
                 articles="count(1)",
                 mean_citations="avg(in_degree)",
                 mean_score="avg(score)",
-                above_peers="count_if(round(score, 6) > 0)",
+                above_peers=f"count_if(round(score, {SCORE_DECIMALS}) > 0)",
             )
         )
     )

@@ -16,6 +16,7 @@ from citegraph.plans.validation import validate_extract
 from citegraph.plans.variants import read_history, write_history
 from citegraph.sources.versions import VersionedTable
 from citegraph.streaming.inbox import UPDATES_SCHEMA
+from tests import brute_force
 from tests import worked_example as example
 from tests.comparison import assert_rows
 from tests.sessions import table
@@ -80,6 +81,14 @@ def test_conflicting_dates_that_close_a_cycle_stop_the_run(spark, tmp_path):
     assert not Path(job.output).exists()
 
 
+def test_record_that_makes_up_most_of_the_table_counts_in_full(strained, tmp_path):
+    publications = example.publications(strained, *[("pub.6", "2019-01-10", "article")] * 499)
+    extract = written_extract(tmp_path, publications, example.citations(strained))
+    result = run_impact(strained, ImpactJob(str(tmp_path / "results"), extract)).tables["pr_non_norm"]
+    scores = brute_force.pagerank(example.EDGES + [(6, 4), (7, 6)] * 499, 0.5)
+    assert_rows(result.select("id", "influence_score"), [*scores.items()] + [(6, scores[6])] * 499)
+
+
 def test_command_line_runs_the_job(spark, tmp_path, capsys):
     citations = example.citations(spark).toDF("pub_id", "references")
     extract = written_extract(tmp_path, example.publications(spark).toDF("id", "issued", "publication_type"), citations)

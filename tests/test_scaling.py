@@ -11,6 +11,7 @@ from citegraph.graph.walk import Walk
 from citegraph.operators.joins import BROADCAST_SETTING, lookup
 from citegraph.operators.normalise import peer_baselines
 from citegraph.operators.ordering import numbered
+from citegraph.reports import standings
 from citegraph.runtime.checkpoints import settle, shared_folder
 from citegraph.runtime.session import session_settings
 from tests import worked_example as example
@@ -103,6 +104,14 @@ def test_a_step_along_the_links_is_one_shuffle(spark, capsys):
     assert plan.count("Exchange") == 1 and "partial_sum" in plan
 
 
+def test_top_lists_are_cut_before_the_shuffle(spark, capsys, monkeypatch):
+    plans = []
+    monkeypatch.setattr(standings, "settle", lambda rows: plans.append(plan_of(rows, capsys)) or settle(rows))
+    scores = skewed_rows(spark).selectExpr("id", "key AS pub_year", "sqrt(id) AS score")
+    standings.top_by_year(scores, scores.selectExpr("id", "'' AS title"))
+    assert "row_number(), 20, Partial" in plans[0].split("Exchange")[1]
+
+
 def test_scans_read_only_what_the_graph_needs(spark, small_tables, capsys):
     corpus = Corpus.read(spark, small_tables)
     corpus.articles.explain("formatted")
