@@ -40,7 +40,7 @@ class PowerRun:
 
 def power_iteration(graph: Graph, teleport: DataFrame, damping: float, epsilon: float, max_iterations: int) -> PowerRun:
     """Iterate from equal scores. Each graph stops once an iteration changes it by less than ``epsilon``."""
-    sizes = graph.vertices.frame.groupBy(*graph.by).agg(*named(size="count(1)")).where("size > 0")
+    sizes = teleport.groupBy(*graph.by).agg(*named(size="count(1)")).where("size > 0")
     graphs, batch_sizes = in_batches(sizes, sizes.columns, GRAPHS_PER_BATCH)
     start = attach_totals(teleport, graphs, graph.by).selectExpr("*", "1D / size AS score", "0D AS previous")
 

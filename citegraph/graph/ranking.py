@@ -12,16 +12,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citegraph.errors import CyclicGraphError
+from citegraph.errors import CyclicGraphError, InvalidTeleportError
 from citegraph.graph.cycles import STEPS_PER_CHECK, cycle_witnesses, cyclic_graphs
-from citegraph.graph.layout import Graph, advance, degrees, open_graph, settled_edges
+from citegraph.graph.layout import Graph, advance, open_graph, settled_edges
 from citegraph.graph.power import power_iteration, stopping_points
-from citegraph.graph.teleport import rejected_teleports, uniform_teleport, weighted_teleport
+from citegraph.graph.teleport import uniform_teleport, weighted_teleport
 from citegraph.graph.walk import Walk, WalkState
 from citegraph.operators.joins import lookup, union_all
 from citegraph.runtime.checkpoints import Settled, settle
@@ -97,40 +97,34 @@ def pagerank(
     come from the cheaper summation in `citegraph.graph.walk`.
     """
     with open_graph(edges, by) as graph:
-        weighted = None if teleport is None else weighted_teleport(graph, teleport)
-        unproven = graph.edges
-        if settings.limit_may_bind:
-            start = uniform_teleport(graph) if weighted is None else weighted
-            run = power_iteration(graph, start, settings.damping, settings.epsilon, settings.max_iterations)
-            ranking = Ranking(run.scores, run.iterations, run.converged)
-        else:
-            walk = Walk(graph, [settings.damping])
-            first = walk.start_everywhere() if weighted is None else walk.start(weighted, ["teleport"])
-            *_, state = walk.run(first, settings.epsilon, settings.max_iterations)
-            ranking = Ranking(walk.scores(state), state.steps, state.converged(settings.epsilon))
-            if require_acyclic and teleport is None:
-                unproven = _edges_beyond(graph, state)
-
-    if require_acyclic and unproven is not None and not cycle_witnesses(unproven, by).isEmpty():
+        weighted = None
+        if teleport is not None:
+            weighted, rejected = weighted_teleport(graph, teleport)
+            if rejection := rejected.first():
+                raise InvalidTeleportError(f"unusable teleport weights: {rejection.asDict()}")
+        ranking, state = _solve(graph, weighted, settings)
+        unproven = _edges_beyond(graph, state) if require_acyclic else None
+
+    if unproven is not None and not cycle_witnesses(unproven, by).isEmpty():
         raise CyclicGraphError("the graph has a directed cycle; citegraph.cycle_members lists the vertices on it")
-    log_outcome(ranking)
     return ranking
 
 
 def rank_acyclic_graphs(edges: DataFrame, by: Sequence[str], settings: RankSettings = DEFAULT_RANKING) -> Ranking:
     """Check several graphs for cycles, then rank those that have none and report the others."""
     stored = settled_edges(edges, by)
-    refused = cyclic_graphs(stored, by).withColumn("reason", F.lit("the graph has a directed cycle"))
-    return _rank_others(stored, refused, settings, by)
+    cyclic = settle(cyclic_graphs(stored, by).withColumn("reason", F.lit("the graph has a directed cycle")))
+    return _with_refusals(pagerank(lookup(stored.frame, cyclic, by, "anti"), settings, by=by), cyclic.frame)
 
 
 def rank_personalised_graphs(
     edges: DataFrame, weights: DataFrame, by: Sequence[str], settings: RankSettings = DEFAULT_RANKING
 ) -> Ranking:
     """Rank several graphs, each with its own teleport weights, and report those whose weights are unusable."""
-    stored = settled_edges(edges, by)
-    refused = rejected_teleports(weights, degrees(stored.frame, by), by)
-    return _rank_others(stored, refused, settings, by, weights)
+    with open_graph(edges, by) as graph:
+        weighted, rejected = weighted_teleport(graph, weights)
+        ranking, _ = _solve(graph, weighted, settings)
+    return _with_refusals(ranking, rejected)
 
 
 def convergence_report(edges: DataFrame, rules: Mapping[str, RankSettings], by: Sequence[str] = ()) -> DataFrame:
@@ -161,11 +155,29 @@ def log_outcome(ranking: Ranking) -> None:
         logger.warning("ranking stopped after %d iterations and has not converged", ranking.iterations)
 
 
-def _edges_beyond(graph: Graph, state: WalkState) -> Settled | None:
+def _solve(graph: Graph, weighted: DataFrame | None, settings: RankSettings) -> tuple[Ranking, WalkState | None]:
+    """Rank from a `weighted_teleport`, or from all vertices alike. Also returns where a walk, if any, ended."""
+    state = None
+    if settings.limit_may_bind:
+        start = uniform_teleport(graph) if weighted is None else weighted
+        run = power_iteration(graph, start, settings.damping, settings.epsilon, settings.max_iterations)
+        ranking = Ranking(run.scores, run.iterations, run.converged)
+    else:
+        walk = Walk(graph, [settings.damping])
+        first = walk.start_everywhere() if weighted is None else walk.start(weighted, ["teleport"])
+        *_, state = walk.run(first, settings.epsilon, settings.max_iterations)
+        ranking = Ranking(walk.scores(state), state.steps, state.converged(settings.epsilon))
+    log_outcome(ranking)
+    return ranking, state
+
+
+def _edges_beyond(graph: Graph, state: WalkState | None) -> Settled | None:
     """The edges that a walk from all vertices has not left behind, if any. Every cycle lies among them.
 
     A frontier that is dying out fast is simply followed to its end.
     """
+    if state is None or state.width is None:
+        return graph.edges
 
     def step(vertices: DataFrame) -> DataFrame:
         return graph.forward.follow(vertices).selectExpr(*graph.by, "neighbour AS id").distinct()
@@ -177,12 +189,7 @@ def _edges_beyond(graph: Graph, state: WalkState) -> Settled | None:
     return settle(graph.edges_from(frontier)) if width else None
 
 
-def _rank_others(
-    edges: Settled, refused: DataFrame, settings: RankSettings, by: Sequence[str], teleport: DataFrame | None = None
-) -> Ranking:
-    refusals = settle(refused)
-    if refusals.rows:
-        examples = [row.asDict() for row in refusals.frame.take(REFUSALS_TO_LOG)]
-        logger.warning("%d graph(s) are not ranked: %s", refusals.rows, examples)
-    ranking = pagerank(lookup(edges.frame, refusals, by, "anti"), settings, by=by, teleport=teleport)
-    return Ranking(ranking.scores, ranking.iterations, ranking.converged, refusals.frame)
+def _with_refusals(ranking: Ranking, refused: DataFrame) -> Ranking:
+    for refusal in refused.take(REFUSALS_TO_LOG):
+        logger.warning("not ranked: %s", refusal.asDict())
+    return replace(ranking, refused=refused)

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from citegraph.errors import InvalidTeleportError
 from citegraph.functions.columns import named, require_columns
 from citegraph.graph.layout import Graph
 from citegraph.operators.joins import attach_totals, with_totals
@@ -21,11 +20,6 @@ _REJECTION = """CASE
     WHEN sum(weight) = double('inf') THEN 'the sum of the weights overflows' END"""
 
 
-def rejected_teleports(weights: DataFrame, vertices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The graphs whose ``(id, weight)`` rows give no distribution over their vertices, with a ``reason``."""
-    return _verdicts(_vertex_weights(weights, vertices, by), by).where("reason IS NOT NULL").drop("total")
-
-
 def uniform_teleport(graph: Graph) -> DataFrame:
     """The vertices, each with ``teleport`` = 1/N of its graph."""
     vertices = graph.vertices
@@ -34,17 +28,18 @@ def uniform_teleport(graph: Graph) -> DataFrame:
     return with_totals(vertices.frame, graph.by, teleport="1D / count(1)")
 
 
-def weighted_teleport(graph: Graph, weights: DataFrame) -> DataFrame:
-    """The vertices, each with its share ``teleport`` of the weights in its graph.
+def weighted_teleport(graph: Graph, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vertices, each with its share ``teleport`` of the ``(id, weight)`` rows of its graph.
 
     Repeated ids add up, null and missing weights count 0, and ids that are no vertex are ignored.
+    Graphs whose weights give no distribution are left out, and returned second with a ``reason``.
     """
     weighted = settle(_vertex_weights(weights, graph.vertices.frame, graph.by)).frame
-    verdicts = settle(_verdicts(weighted, graph.by), reason="min(reason)")
-    if verdicts.totals["reason"]:
-        raise InvalidTeleportError(f"unusable teleport weights: {verdicts.totals['reason']}")
-    shares = attach_totals(weighted.where("in_degree IS NOT NULL"), verdicts, graph.by)
-    return shares.selectExpr(*graph.vertices.frame.columns, "weight / total AS teleport")
+    judged = weighted.groupBy(*graph.by).agg(*named(reason=_REJECTION, total="sum(weight)", size="count(in_degree)"))
+    verdicts = settle(judged.where("size > 0"))
+    accepted = attach_totals(weighted, verdicts, graph.by).where("in_degree IS NOT NULL AND reason IS NULL")
+    rejected = verdicts.frame.where("reason IS NOT NULL").select(*graph.by, "reason")
+    return accepted.selectExpr(*graph.vertices.frame.columns, "weight / total AS teleport"), rejected
 
 
 def _vertex_weights(weights: DataFrame, vertices: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -59,8 +54,3 @@ def _vertex_weights(weights: DataFrame, vertices: DataFrame, by: Sequence[str])
             invalid=f"any({INVALID_WEIGHT})",
         )
     )
-
-
-def _verdicts(weighted: DataFrame, by: Sequence[str]) -> DataFrame:
-    verdicts = weighted.groupBy(*by).agg(*named(reason=_REJECTION, total="sum(weight)", vertices="count(in_degree)"))
-    return verdicts.where("vertices > 0").drop("vertices")

@@ -111,6 +111,10 @@ def test_refused_graphs_are_reported_and_the_others_ranked(spark):
     assert_rows(personalised.refused, [("loop", "the weights of the vertices sum to 0")])
     assert_rows(personalised.scores, [("line", 1, 1.0, 1, 0), ("line", 2, 0.0, 0, 1)])
 
+    capped = rank_personalised_graphs(edges, weights, ["name"], RankSettings(max_iterations=1))
+    assert_rows(capped.scores, personalised.scores.collect())
+    assert_rows(rank_personalised_graphs(edges, weights.limit(0), ["name"]).scores, [])
+
 
 @pytest.mark.parametrize(
     "bad", [{"damping": 1}, {"damping": -0.1}, {"damping": float("nan")}, {"epsilon": 0}, {"max_iterations": 0}]
