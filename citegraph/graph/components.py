@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from citegraph.functions.columns import named
 from citegraph.graph.layout import settled_edges
-from citegraph.operators.joins import lookup, lookup_ends, rows_per_lane, with_totals
+from citegraph.operators.joins import lookup, lookup_ends, with_totals
 from citegraph.runtime.checkpoints import Settled, settle, settle_as_table
 
 
@@ -17,12 +15,11 @@ def weak_components(edges: DataFrame | Settled) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020): every vertex joins the neighbour with the lowest hash, which shrinks any graph
-    by a constant share per pass, however long its paths are. Once the contracted graph fits in one
-    lane, a single task replaces the many tiny passes that would remain.
+    by a constant share per pass, however long its paths are, until no edge is left.
     """
     remaining, merges = settled_edges(edges), []
-    while not merges or remaining.rows > rows_per_lane(remaining.frame.sparkSession):
-        merges.append(settle(_lowest_neighbour(remaining.frame, seed=len(merges))))
+    while not merges or remaining.rows:
+        merges.append(settle(_lowest_neighbour(remaining.frame, level=len(merges))))
         between = lookup_ends(remaining.frame, merges[-1]).where("source_parent != target_parent")
         contracted = between.selectExpr(
             "least(source_parent, target_parent) AS source", "greatest(source_parent, target_parent) AS target"
@@ -30,30 +27,21 @@ def weak_components(edges: DataFrame | Settled) -> DataFrame:
         remaining = settle_as_table(contracted.distinct())
 
     # Undo the contractions from the smallest table up. A component is named by its last level and label.
-    roots = settle(_small_graph_roots(remaining.frame).selectExpr("*", f"{len(merges)} AS level"))
-    while merges:
-        merged = lookup(merges.pop().frame, roots.select("id AS parent", "root", "level"), "parent", "left")
-        named_by = named(root="coalesce(root, parent)", level=f"coalesce(level, {len(merges)})")
+    roots = merges[-1].select("id", "parent AS root", f"{len(merges)} AS level")
+    for level in reversed(range(len(merges) - 1)):
+        merged = lookup(merges[level].frame, roots.select("id AS parent", "root", "level"), "parent", "left")
+        named_by = named(root="coalesce(root, parent)", level=f"coalesce(level, {level + 1})")
         roots = settle(merged.select("id", *named_by))
     labelled = with_totals(roots.frame, ["level", "root"], component_id="min(id)", component_size="count(1)")
     return labelled.select("id", "component_id", "component_size")
 
 
-def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each vertex the lowest hash around it as ``parent``. The hash is one-to-one on 64-bit ids."""
-    lowest = f"least(xxhash64({seed}, CAST(source AS BIGINT)), xxhash64({seed}, CAST(target AS BIGINT)))"
-    ends = edges.selectExpr("explode(array(source, target)) AS id", f"{lowest} AS parent")
-    return ends.groupBy("id").agg(*named(parent="min(parent)"))
-
-
-def _small_graph_roots(edges: DataFrame) -> DataFrame:
-    def roots(small: pd.DataFrame) -> pd.DataFrame:
-        ids, ends = np.unique(small.to_numpy().ravel(), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(ids))
-        while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-            np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-        return pd.DataFrame({"id": ids, "root": ids[root]})
+def _lowest_neighbour(edges: DataFrame, level: int) -> DataFrame:
+    """Give each vertex the lowest hash around it as ``parent``. The hash is one-to-one on 64-bit ids.
 
-    return edges.groupBy().applyInPandas(roots, "id bigint, root bigint")
+    Every second pass keeps the hashes of the pass before. A hub has by then taken the lowest one
+    around it, and so draws in all its remaining neighbours at once.
+    """
+    hashes = [end if level % 2 else f"xxhash64({level}, CAST({end} AS BIGINT))" for end in ("source", "target")]
+    ends = edges.selectExpr("explode(array(source, target)) AS id", f"least({', '.join(hashes)}) AS parent")
+    return ends.groupBy("id").agg(*named(parent="min(parent)"))
