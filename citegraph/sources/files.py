@@ -62,17 +62,28 @@ def claim(spark: SparkSession, marker: str) -> bool:
     return system.createNewFile(location)
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small new JSON file, which appears whole or not at all."""
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """The URI that Spark's writers take ``path`` to mean, with its scheme."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file, which appears whole or not at all."""
     system, draft = _open(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft)
     try:
-        stream.write(json.dumps(value, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft.toString(), path)
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small new JSON file, which appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(value, indent=2, default=str).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file."""
     system, location = _open(spark, path)
