@@ -27,7 +27,7 @@ LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for
 
 # A long text is compressed in blocks. As a whole it would soon be its own best dictionary.
 BLOCK_BYTES = 4_096
-COMPRESSION_LEVEL = 3
+COMPRESSION_LEVEL = 6
 
 # The dictionaries go to every executor, so training refuses to build more than this.
 MAX_MODEL_BYTES = 256 << 20
