@@ -2,10 +2,10 @@
 
 from citegraph.errors import CitegraphError, CyclicGraphError
 from citegraph.graph.cycles import cycle_members, is_acyclic
-from citegraph.graph.layout import degrees
+from citegraph.graph.layout import as_edges, degrees
 from citegraph.graph.ranking import Ranking, RankSettings, pagerank
 from citegraph.operators.normalise import Peers, normalise
-from citegraph.operators.prepare import ExtractColumns, Prepared, prepare
+from citegraph.operators.prepare import ExtractColumns, Prepared, before_cutoff, prepare
 from citegraph.plans.corpus import Corpus
 from citegraph.plans.impact import ImpactJob, ImpactRun, run_impact
 from citegraph.runtime.session import build_session
@@ -26,6 +26,8 @@ __all__ = [
     "PreparedPaths",
     "RankSettings",
     "Ranking",
+    "as_edges",
+    "before_cutoff",
     "build_session",
     "cycle_members",
     "degrees",

@@ -1,22 +1,23 @@
 """Finding directed cycles, which in a citation graph mean that the data is wrong.
 
-Strong components are found in the three stages of Slota, Rajamanickam and Madduri, "BFS and
-coloring-based parallel algorithms for strongly connected components" (2014): trim what cannot be
-on a cycle, split the rest by labels, and search the pieces directly once they are small.
+Strong components are found as in Slota, Rajamanickam and Madduri, "BFS and coloring-based parallel
+algorithms for strongly connected components" (2014): trim what cannot be on a cycle, split the rest by
+labels, and repeat on the pieces. Where works have dates, `citegraph.graph.chronology` leaves far less to do.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from citegraph.functions.columns import named
-from citegraph.graph.layout import Graph, advance, open_graph, settled_edges
-from citegraph.operators.joins import lookup, lookup_ends, rows_per_lane, union_all, with_totals
+from citegraph.graph.layout import Graph, advance, endpoints, open_graph, settled_edges
+from citegraph.operators.joins import lookup, lookup_ends, union_all, with_totals
+from citegraph.operators.ordering import numbered
 from citegraph.runtime.checkpoints import Settled, settle, settle_as_table
 
 STEPS_PER_CHECK = 4
@@ -43,15 +44,20 @@ def cyclic_graphs(edges: DataFrame | Settled, by: Sequence[str]) -> DataFrame:
 def cycle_witnesses(edges: DataFrame | Settled, by: Sequence[str] = ()) -> DataFrame:
     """Some vertices of every cyclic graph, and none of an acyclic one."""
     with open_graph(edges, by) as graph:
-        core, is_final = _trim(graph, TRIM_STEPS)
-        if is_final:
-            return core
-        remaining = settle(graph.edges_from(core))
-    return cycle_members(remaining, by).select(*by, "id")
+        return witnesses_in(graph)
 
 
-def acyclicity_report(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per graph: ``vertex_count``, ``edge_count``, ``self_loops`` and ``is_dag``."""
+def witnesses_in(graph: Graph) -> DataFrame:
+    """`cycle_witnesses` for a graph that is already laid out."""
+    core, is_final = _trim(graph, TRIM_STEPS)
+    return core if is_final else cycle_members(settle(graph.edges_from(core)), graph.by).select(*graph.keys)
+
+
+def acyclicity_report(edges: DataFrame | Settled, by: Sequence[str], doubtful: Settled | None = None) -> DataFrame:
+    """One row per graph: ``vertex_count``, ``edge_count``, ``self_loops`` and ``is_dag``.
+
+    If every cycle is known to lie among some ``doubtful`` edges, only those are searched.
+    """
     stored = settled_edges(edges, by)
     ends = stored.frame.selectExpr(*by, "source = target AS is_loop", "posexplode(array(source, target)) AS (side, id)")
     sizes = ends.groupBy(*by).agg(
@@ -61,34 +67,41 @@ def acyclicity_report(edges: DataFrame, by: Sequence[str]) -> DataFrame:
             self_loops="count_if(side = 0 AND is_loop)",
         )
     )
-    cyclic = cyclic_graphs(stored, by).withColumn("is_dag", F.lit(False))
+    cyclic = cyclic_graphs(doubtful or stored, by).withColumn("is_dag", F.lit(False))
     return sizes.join(cyclic, list(by), "left").fillna({"is_dag": True})
 
 
 def cycle_members(edges: DataFrame | Settled, by: Sequence[str] = ()) -> DataFrame:
-    """The vertices that lie on cycles, with the smallest id ``group_id`` and the size of their strong component."""
-    remaining = stored = settled_edges(edges, by)
-    members = []
-    for this_pass in count():
+    """The vertices that lie on cycles, with the smallest id ``group_id`` and the size of their strong component.
+
+    Ids may be of any ordered type. Those that are not integers are numbered for the duration.
+    """
+    stored = settled_edges(edges, by)
+    if all(isinstance(stored.frame.schema[end].dataType, IntegralType) for end in ("source", "target")):
+        return _members_by_number(stored, by)
+    numbers = numbered(settle(endpoints(stored.frame)).frame, ["id"])
+    renamed = lookup_ends(stored.frame, numbers).select(*by, *named(source="source_position", target="target_position"))
+    members = _members_by_number(settle(renamed), by)
+    for column in ("id", "group_id"):
+        originals = numbers.select(f"position AS {column}", "id AS original")
+        members = lookup(members, originals, column).drop(column).withColumnRenamed("original", column)
+    return members.select(*by, "id", "group_id", "group_size")
+
+
+def _members_by_number(stored: Settled, by: Sequence[str]) -> DataFrame:
+    remaining, members = stored, []
+    while not members or remaining.rows:
         with open_graph(remaining, by) as graph:
             core, _ = _trim(graph, TRIM_STEPS_BEFORE_SPLIT)
-            found, large = _search_small_pieces(graph.edges_from(core).withColumn("piece", F.lit(0)), by)
-            members.append(found)
-            if not large.rows:
-                break
-            labels = _lowest_relatives(graph, large.frame.selectExpr(*by, "source AS id").distinct(), seed=this_pass)
+            labels = _lowest_relatives(graph, core, seed=len(members))
 
         # A vertex whose two labels agree is on a cycle with the owner of that label. An edge whose ends
         # differ in either label is on no cycle.
         closed = with_totals(labels.frame.where("ancestor = descendant"), [*by, "ancestor"], group_id="min(id)")
-        open_labels = labels.where("ancestor != descendant").select(
-            *by, "id", "xxhash64(ancestor, descendant) AS piece"
-        )
-        undecided = lookup_ends(large.frame, open_labels, by=by).where("source_piece = target_piece")
-        found, remaining = _search_small_pieces(undecided.withColumnRenamed("source_piece", "piece"), by)
-        members += [closed.select(*by, "id", "group_id"), found]
-        if not remaining.rows:
-            break
+        members.append(closed.select(*by, "id", "group_id"))
+        pieces = labels.where("ancestor != descendant").select(*by, "id", "xxhash64(ancestor, descendant) AS piece")
+        undecided = lookup_ends(remaining.frame, pieces, by=by).where("source_piece = target_piece")
+        remaining = settle_as_table(undecided.select(*by, "source", "target"))
 
     grouped = with_totals(settle(union_all(members)).frame, [*by, "group_id"], group_size="count(1)")
     loops = stored.frame.where("source = target").selectExpr(*by, "source AS id", "true AS has_loop").distinct()
@@ -158,46 +171,3 @@ def _shortcut(state: Settled, by: Sequence[str], rank: str) -> DataFrame:
         further = state.select(*by, f"{rank} AS {side}", f"{side} AS further")
         labels = lookup(labels, further, [*by, side]).withColumn(side, F.col("further")).drop("further")
     return settle_as_table(labels).frame
-
-
-def _search_small_pieces(edges: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Settled]:
-    """Group the vertices of every ``piece`` that fits in a lane. Also returns the edges of the larger pieces."""
-
-    def strong_components(pack):
-        """Kosaraju's two searches. Defined here, so that executors need not import this package."""
-        cites, cited_by = {}, {}
-        for source, target in zip(pack["source"].tolist(), pack["target"].tolist()):
-            cites.setdefault(source, []).append(target)
-            cited_by.setdefault(target, []).append(source)
-
-        def finishing_order(start, unvisited):
-            path = [(start, iter(unvisited.pop(start)))] if start in unvisited else []
-            while path:
-                onward = next((vertex for vertex in path[-1][1] if vertex in unvisited), None)
-                if onward is None:
-                    yield path.pop()[0]
-                else:
-                    path.append((onward, iter(unvisited.pop(onward))))
-
-        finished = [vertex for start in list(cites) for vertex in finishing_order(start, cites)]
-        ungrouped, group_ids = {vertex: cited_by.get(vertex, []) for vertex in finished}, {}
-        for start in reversed(finished):
-            group = list(finishing_order(start, ungrouped))
-            group_ids.update(dict.fromkeys(group, min(group, default=None)))
-        vertices = pack.drop_duplicates("source")
-        return vertices.assign(id=vertices["source"], group_id=vertices["source"].map(group_ids))[columns]
-
-    limit = rows_per_lane(edges.sparkSession)
-    pieces = settle(edges.select(*by, "piece", "source", "target")).frame
-    sized = settle_as_table(
-        with_totals(pieces, [*by, "piece"], is_small=f"count(1) <= {limit}"), small="count_if(is_small)"
-    )
-    packs = max(1, math.ceil(sized.totals["small"] / limit))
-    columns = [*by, "id", "group_id"]
-    schema = edges.selectExpr(*by, "source AS id", "source AS group_id").schema
-    packed = sized.frame.where("is_small").withColumn("piece", F.pmod("piece", F.lit(packs)))
-    large = sized.frame.where("NOT is_small").select(*by, "source", "target")
-    return (
-        packed.groupBy(*by, "piece").applyInPandas(strong_components, schema),
-        Settled(large, sized.rows - sized.totals["small"], sized.size_in_bytes, {}),
-    )

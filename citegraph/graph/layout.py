@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.functions.columns import named, require_columns, sql_array
-from citegraph.operators.joins import rows_per_lane
+from citegraph.operators.joins import lookup, rows_per_lane
 from citegraph.runtime.checkpoints import Settled, cut_plan, settle
 from citegraph.runtime.session import partitions_for, session_settings
 
@@ -28,9 +28,18 @@ LANES_PER_HUB = 10
 # Links are cached anew each time that the vertices still sending have become this many times fewer.
 NARROWING_FACTOR = 4
 
+# The room that a vertex's state usually takes in the hash table of a step, which cannot spill.
+STATE_BYTES = 64
+
 # Edge lists compress so well that a file of a few megabytes is worth several tasks.
 EDGE_SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
 
+DEGREE_TOTALS = {
+    "edge_count": "coalesce(sum(out_degree), 0)",
+    "in_degree": "coalesce(max(in_degree), 0)",
+    "out_degree": "coalesce(max(out_degree), 0)",
+}
+
 LOOP_SETTINGS = {
     # Adaptive execution would resize each step's shuffle, and so break its alignment with the links.
     "spark.sql.adaptive.enabled": False,
@@ -44,8 +53,25 @@ LOOP_SETTINGS = {
 }
 
 
+def as_edges(
+    table: DataFrame, source: int | str = 0, target: int | str = 1, graph: int | str | None = None
+) -> DataFrame:
+    """Give a caller's table the column names that graph functions expect, picking columns by position or name.
+
+    By default the first two columns are the ends. Ids keep their type, whether numbers or text. A column that
+    tells several graphs apart becomes ``graph``.
+    """
+    by_position = table.toDF(*(f"column_{position}" for position in range(len(table.columns))))
+    picked = {"source": source, "target": target} | ({} if graph is None else {"graph": graph})
+    require_columns(table, [column for column in picked.values() if isinstance(column, str)], "the edge table")
+    positions = [table.columns.index(column) if isinstance(column, str) else column for column in picked.values()]
+    return by_position.select([by_position.columns[position] for position in positions]).toDF(*picked)
+
+
 def edge_list(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Keep the edges that have both ends. An optional column ``copies`` stands for repeated edges."""
+    if awkward := [name for name in by if not (name.isidentifier() and name.isascii())]:
+        raise ValueError(f"{awkward} cannot tell graphs apart under that name; rename the columns with as_edges")
     required = [*by, "source", "target"]
     require_columns(edges, required, "the edge table")
     complete = edges.where(" AND ".join(f"{name} IS NOT NULL" for name in required))
@@ -116,12 +142,7 @@ class Graph:
         self.edges = edges
         self.by = list(by)
         self.keys = [*by, "id"]
-        self.vertices = settle(
-            degrees(edges.frame, by),
-            edge_count="coalesce(sum(out_degree), 0)",
-            in_degree="coalesce(max(in_degree), 0)",
-            out_degree="coalesce(max(out_degree), 0)",
-        )
+        self.vertices = settle(degrees(edges.frame, by), **DEGREE_TOTALS)
         self._partitions = partitions
         self._cached: list[DataFrame] = []
 
@@ -144,14 +165,27 @@ class Graph:
         is_large = self.edges.rows > self._partitions * rows_per_lane(senders.sparkSession)
         if not is_large or NARROWING_FACTOR * count > links.senders:
             return links
-        kept = links.regular.join(senders.hint("shuffle_hash"), self.keys, "semi")
-        return replace(links, senders=count, regular=self._cache(kept))
+        return self._only(links, senders, count)
+
+    def leave_out(self, graphs: Settled) -> None:
+        """Drop the graphs with these ``by`` values, so that no later step scans their vertices or links."""
+        if not graphs.rows:
+            return
+        unwanted = graphs.select(*self.by)
+        self.edges = replace(self.edges, frame=lookup(self.edges.frame, unwanted, self.by, "anti"))
+        self.vertices = settle(lookup(self.vertices.frame, unwanted, self.by, "anti"), **DEGREE_TOTALS)
+        for direction in {"forward", "backward"} & vars(self).keys():
+            setattr(self, direction, self._only(getattr(self, direction), self.vertices.frame, self.vertices.rows))
 
     def release(self) -> None:
         """Free the cached links."""
         for links in self._cached:
             links.unpersist()
 
+    def _only(self, links: Links, senders: DataFrame, count: int) -> Links:
+        kept = links.regular.join(senders.hint("shuffle_hash"), self.keys, "semi")
+        return replace(links, senders=count, regular=self._cache(kept))
+
     def _links(self, sender: str, receiver: str, degree: str) -> Links:
         edges = self.edges.frame
         links = edges.selectExpr(*self.by, f"{sender} AS id", f"{receiver} AS neighbour", f"{_copies(edges)} AS copies")
@@ -183,14 +217,15 @@ class Graph:
 
 
 @contextmanager
-def open_graph(edges: DataFrame | Settled, by: Sequence[str] = ()) -> Iterator[Graph]:
+def open_graph(edges: DataFrame | Settled, by: Sequence[str] = (), state_bytes: int = STATE_BYTES) -> Iterator[Graph]:
     """Lay out a graph for the length of a ``with`` block. Settle results before leaving it.
 
-    Inside, the session has `LOOP_SETTINGS`, and all shuffles have one partition count, sized from the edges.
+    Inside, the session has `LOOP_SETTINGS`, and all shuffles have one partition count, sized from the edges
+    and from the ``state_bytes`` that each vertex will carry.
     """
     stored = settled_edges(edges, by)
     spark = stored.frame.sparkSession
-    partitions = partitions_for(spark, stored.rows)
+    partitions = partitions_for(spark, stored.rows * max(state_bytes, STATE_BYTES) // STATE_BYTES)
     with session_settings(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
         graph = Graph(stored, by, partitions)
         try:

@@ -69,25 +69,25 @@ def co_citation_pairs(edges: DataFrame, min_shared: int = 3, chunk_size: int = C
     targets = _set_aside_longest(relevant.frame, min_shared - 1)
 
     flagged = lookup(relevant.frame, targets.select("id AS target", "set_aside"), "target").selectExpr(
-        "source", "target", "array_contains(set_aside, source) AS is_set_aside"
+        "source", "target", "array_contains(set_aside.source, source) AS is_set_aside"
     )
-    candidates = _count_meetings(settle(flagged.where("NOT is_set_aside").drop("is_set_aside")).frame, chunk_size)
+    described = _count_meetings(settle(flagged.where("NOT is_set_aside").drop("is_set_aside")).frame, chunk_size)
+    for side in "ab":
+        of_side = targets.select(f"id AS id_{side}", f"citers AS citers_{side}", f"set_aside AS {side}")
+        described = lookup(described, of_side, f"id_{side}", key_source=distinct.selectExpr(f"target AS id_{side}"))
 
-    described = lookup_ends(settle(candidates).frame, targets, ends=("id_a", "id_b"))
-    to_check = described.selectExpr(
+    # A citer that only one target set aside can cite the other only if it comes after all that the other set aside.
+    bounded = described.selectExpr(
         "id_a",
         "id_b",
-        "meetings",
-        "sqrt(CAST(source_citers AS DOUBLE) * target_citers) AS scale",
-        "source_set_aside",
-        "explode_outer(array_union(source_set_aside, target_set_aside)) AS source",
-    ).withColumn("target", F.expr("IF(array_contains(source_set_aside, source), id_b, id_a)"))
-    checked = lookup(
-        to_check.drop("source_set_aside"),
-        relevant.select("source", "target", "true AS cites_both"),
-        ["source", "target"],
-        "left",
+        "meetings + size(array_intersect(a.source, b.source)) AS meetings",
+        "sqrt(CAST(citers_a AS DOUBLE) * citers_b) AS scale",
+        "IF(array_max(a) > array_max(b), id_b, id_a) AS target",
+        "filter(concat(a, b), citer -> citer > least(array_max(a), array_max(b))).source AS undecided",
     )
+    hopeful = settle(bounded.where(f"meetings + size(undecided) >= {min_shared:d}")).frame
+    to_check = hopeful.selectExpr("* EXCEPT (undecided)", "explode_outer(undecided) AS source")
+    checked = lookup(to_check, relevant.select("source", "target", "true AS cites_both"), ["source", "target"], "left")
     pairs = checked.groupBy("id_a", "id_b").agg(
         *named(shared_citers="max(meetings) + count(cites_both)", scale="max(scale)")
     )
@@ -113,11 +113,8 @@ def _set_aside_longest(edges: DataFrame, how_many: int) -> Settled:
     place = F.row_number().over(Window.partitionBy("target").orderBy(F.desc("length"), "source"))
     # Spark applies this rank filter before the shuffle too, so a classic's citers never meet in one task.
     longest = sized.withColumn("place", place).where(f"place <= {max(how_many, 1)}")
-    return settle(
-        longest.groupBy(*named(id="target")).agg(
-            *named(citers="max(citers)", set_aside=f"collect_list(source) FILTER (WHERE place <= {how_many})")
-        )
-    )
+    set_aside = f"collect_list(struct(-length AS brevity, source)) FILTER (WHERE place <= {how_many})"
+    return settle(longest.groupBy(*named(id="target")).agg(*named(citers="max(citers)", set_aside=set_aside)))
 
 
 def _count_meetings(edges: DataFrame, chunk_size: int) -> DataFrame:

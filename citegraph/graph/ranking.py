@@ -18,18 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.errors import CyclicGraphError, InvalidTeleportError
-from citegraph.graph.cycles import STEPS_PER_CHECK, cycle_witnesses, cyclic_graphs
-from citegraph.graph.layout import Graph, advance, open_graph, settled_edges
+from citegraph.graph.cycles import STEPS_PER_CHECK, cycle_witnesses, witnesses_in
+from citegraph.graph.layout import Graph, advance, open_graph
 from citegraph.graph.power import power_iteration, stopping_points
 from citegraph.graph.teleport import uniform_teleport, weighted_teleport
 from citegraph.graph.walk import Walk, WalkState
-from citegraph.operators.joins import lookup, union_all
-from citegraph.runtime.checkpoints import Settled, settle
+from citegraph.operators.joins import union_all
+from citegraph.runtime.checkpoints import Settled, scratch_folder, settle
 
 logger = logging.getLogger(__name__)
 
-REFUSALS_TO_LOG = 100
-
 
 @dataclass(frozen=True)
 class RankSettings:
@@ -54,11 +52,26 @@ class RankSettings:
         if self.max_iterations < 1:
             raise ValueError(f"max_iterations must be at least 1, got {self.max_iterations}")
 
+    @classmethod
+    def approximate(cls, relative_error: float, coverage: float, damping: float = 0.5) -> RankSettings:
+        """Stop as soon as a share ``coverage`` of the scores is certain to be within ``relative_error``.
+
+        Without teleport weights every score is at least (1 - damping) / N, so each vertex that is further off
+        takes a known part of the summed error, which is at most epsilon * damping / (1 - damping).
+        """
+        summed_error = (1 - coverage) * relative_error * (1 - damping)
+        return cls(damping, summed_error * (1 - damping) / max(damping, 1 - damping))
+
     @property
     def limit_may_bind(self) -> bool:
         """Whether some graph could reach the limit first; the change is at most 2 * damping ** k."""
         return 2 * self.damping ** (self.max_iterations - 1) >= self.epsilon
 
+    def require_ample_limit(self) -> None:
+        """Raise `ValueError` if `limit_may_bind`, for rankings that can only give converged scores."""
+        if self.limit_may_bind:
+            raise ValueError(f"{self} may stop before it converges; raise max_iterations, or use pagerank")
+
 
 DEFAULT_RANKING = RankSettings()
 
@@ -110,21 +123,38 @@ def pagerank(
     return ranking
 
 
-def rank_acyclic_graphs(edges: DataFrame, by: Sequence[str], settings: RankSettings = DEFAULT_RANKING) -> Ranking:
-    """Check several graphs for cycles, then rank those that have none and report the others."""
-    stored = settled_edges(edges, by)
-    cyclic = settle(cyclic_graphs(stored, by).withColumn("reason", F.lit("the graph has a directed cycle")))
-    return _with_refusals(pagerank(lookup(stored.frame, cyclic, by, "anti"), settings, by=by), cyclic.frame)
+def rank_acyclic_graphs(
+    edges: DataFrame, by: Sequence[str], settings: RankSettings = DEFAULT_RANKING, refusals: str | None = None
+) -> Ranking:
+    """Check several graphs for cycles, then rank those that have none.
+
+    The others are written to a new Parquet table at ``refusals``, by default in the checkpoint folder.
+    """
+    with open_graph(edges, by) as graph:
+        cyclic = witnesses_in(graph).select(*by).distinct()
+        refused = settle(cyclic.withColumn("reason", F.lit("the graph has a directed cycle")))
+        graph.leave_out(refused)
+        ranking, _ = _solve(graph, None, settings)
+    return _with_refusals(ranking, refused, refusals)
 
 
 def rank_personalised_graphs(
-    edges: DataFrame, weights: DataFrame, by: Sequence[str], settings: RankSettings = DEFAULT_RANKING
+    edges: DataFrame,
+    weights: DataFrame,
+    by: Sequence[str],
+    settings: RankSettings = DEFAULT_RANKING,
+    refusals: str | None = None,
 ) -> Ranking:
-    """Rank several graphs, each with its own teleport weights, and report those whose weights are unusable."""
+    """Rank several graphs, each with its own teleport weights.
+
+    Those whose weights are unusable are written to ``refusals``, as in `rank_acyclic_graphs`.
+    """
     with open_graph(edges, by) as graph:
         weighted, rejected = weighted_teleport(graph, weights)
+        refused = settle(rejected)
+        graph.leave_out(refused)
         ranking, _ = _solve(graph, weighted, settings)
-    return _with_refusals(ranking, rejected)
+    return _with_refusals(ranking, refused, refusals)
 
 
 def convergence_report(edges: DataFrame, rules: Mapping[str, RankSettings], by: Sequence[str] = ()) -> DataFrame:
@@ -189,7 +219,10 @@ def _edges_beyond(graph: Graph, state: WalkState | None) -> Settled | None:
     return settle(graph.edges_from(frontier)) if width else None
 
 
-def _with_refusals(ranking: Ranking, refused: DataFrame) -> Ranking:
-    for refusal in refused.take(REFUSALS_TO_LOG):
-        logger.warning("not ranked: %s", refusal.asDict())
-    return replace(ranking, refused=refused)
+def _with_refusals(ranking: Ranking, refused: Settled, path: str | None) -> Ranking:
+    if refused.rows or path:
+        path = path or scratch_folder(refused.frame.sparkSession, "refused-graphs")
+        refused.frame.write.parquet(path)
+    if refused.rows:
+        logger.warning("%d graph(s) not ranked; their names and reasons are in %s", refused.rows, path)
+    return replace(ranking, refused=refused.frame)

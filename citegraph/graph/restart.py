@@ -36,8 +36,10 @@ def restartable_pagerank(
 
     ``stop_after`` ends this run once that many iterations are done in all, with scores that cover
     the paths up to that length. Progress made on another graph or with another damping or epsilon is
-    refused with `ProgressMismatchError`; the iteration limit may change between runs.
+    refused with `ProgressMismatchError`; the iteration limit may change between runs, but one low enough
+    to bind is refused, since only `pagerank` can give the power iterate that it asks for.
     """
+    settings.require_ample_limit()
     limit = settings.max_iterations if stop_after is None else min(stop_after, settings.max_iterations)
     with open_graph(edges) as graph:
         saves = VersionedTable(graph.edges.frame.sparkSession, progress_folder)

@@ -1,4 +1,7 @@
-"""Several rankings of one graph for little more than the price of one."""
+"""Several rankings of one graph for little more than the price of one.
+
+All of them run to convergence, so an iteration limit low enough to bind raises `ValueError`.
+"""
 
 from __future__ import annotations
 
@@ -19,6 +22,9 @@ from citegraph.runtime.checkpoints import Settled, settle
 
 VIEWS_PER_WALK = 16
 
+# A running total and a frontier.
+BYTES_PER_RANKING = 16
+
 
 def damping_sweep(
     edges: DataFrame | Settled, dampings: Sequence[float], settings: RankSettings = DEFAULT_RANKING
@@ -26,7 +32,8 @@ def damping_sweep(
     """One row per ``damping`` and vertex, with its score and the ratio to its score under ``settings``."""
     checked = [float(replace(settings, damping=damping).damping) for damping in dampings]
     column = {damping: f"score_{index}" for index, damping in enumerate({settings.damping, *checked})}
-    with open_graph(edges) as graph:
+    replace(settings, damping=max(column)).require_ample_limit()
+    with open_graph(edges, state_bytes=BYTES_PER_RANKING * len(column)) as graph:
         walk = Walk(graph, list(column))
         scores = _converge(walk, walk.start_everywhere(), list(column.values()), settings)
     rows = ", ".join(f"{d!r}D, {column[d]}, {column[d]} / {column[settings.damping]}" for d in checked)
@@ -41,6 +48,7 @@ def personalised_views(
     Returns one row per view and vertex, with the vertex's summed ``weight`` and its ``influence_score``.
     A view that gives no vertex any weight has no rows.
     """
+    settings.require_ample_limit()
     require_columns(weights, [view, "id", "weight"], "the teleport weights")
     stored = settle(weights.select(view, "id", "weight").dropna(), invalid=f"count_if({INVALID_WEIGHT})")
     if stored.totals["invalid"]:
@@ -48,7 +56,7 @@ def personalised_views(
     views, batch_sizes = in_batches(stored.frame.select(view).distinct(), [view], VIEWS_PER_WALK)
     placed = lookup(stored.frame, views, view)
 
-    with open_graph(edges) as graph:
+    with open_graph(edges, state_bytes=BYTES_PER_RANKING * batch_sizes[0]) as graph:
         results = [
             _rank_batch(graph, placed.where(f"batch = {batch}"), size, settings).selectExpr("*", f"{batch}L AS batch")
             for batch, size in enumerate(batch_sizes)

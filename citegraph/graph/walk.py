@@ -107,16 +107,20 @@ class Walk:
         gains = ["0L AS in_degree", "0L AS out_degree", *self._each("frontier_{i} AS total_{i}")]
         left_behind = self._each("CAST(NULL AS DOUBLE) AS frontier_{i}")
 
-        terms, frontier = [state.vertices.selectExpr(*self._described, *totals, *left_behind)], state.frontier
+        terms = [state.vertices.selectExpr(*self._described, *totals, "0 AS step", *left_behind)]
+        frontier = state.frontier
         for step in range(1, steps + 1):
             frontier = cut_plan(links.follow(frontier).groupBy(*receiver).agg(*passed_on))
-            terms.append(frontier.selectExpr(*keys, *gains, *(frontiers if step == steps else left_behind)))
+            ahead = frontiers if step == steps else left_behind
+            terms.append(frontier.selectExpr(*keys, *gains, f"{step} AS step", *ahead))
 
         sums = {name: f"sum({name})" for name in ("in_degree", "out_degree", *totals, *frontiers)}
-        summed = settle(union_all(terms).groupBy(*keys).agg(*named(**sums)), **sums, width="count(frontier_0)")
+        per_vertex = union_all(terms).groupBy(*keys).agg(*named(**sums, step="max(step)"))
+        summed = settle(per_vertex, **sums, width="count(frontier_0)", last_step="coalesce(max(step), 0)")
         return WalkState(
-            summed.frame,
-            steps=state.steps + steps,
+            summed.frame.drop("step"),
+            # The first step that moves nothing shows convergence; those after it do not count.
+            steps=state.steps + min(steps, summed.totals["last_step"] + 1),
             sums=[summed.totals[name] or 1.0 for name in totals],
             mass=max(summed.totals[name] or 0.0 for name in frontiers),
             width=None if state.width is None else summed.totals["width"],

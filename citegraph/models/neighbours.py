@@ -36,9 +36,9 @@ def estimate_years(publications: DataFrame, citations: DataFrame) -> Predictions
         "*", "sum(odds) OVER (PARTITION BY pub_id ORDER BY label) / sum(odds) OVER (PARTITION BY pub_id) AS quantile"
     )
     medians = cumulated.where("round(quantile, 9) >= 0.5").groupBy("pub_id").agg(*named(predicted="min(label)"))
-    rows = _answers(works, medians)
+    (usual,) = works.selectExpr("CAST(percentile(label, 0.5) AS INT)").first()
+    rows = _answers(works, medians, usual)
 
-    (usual,) = works.selectExpr("percentile(label, 0.5)").first()
     quality = rows.select(
         F.expr("count(known) AS held_out"),
         F.expr("median(abs(predicted - known)) AS median_error"),
@@ -59,9 +59,9 @@ def infer_fields(publications: DataFrame, citations: DataFrame) -> Predictions:
     best = _log_posteriors(works, citations, in_journal).groupBy("pub_id").agg(
         *named(predicted="max(struct(round(log_posterior, 9), label)).label")
     )
-    rows = _answers(works, best)
-
     (usual,) = works.selectExpr("mode(label, true)").first()
+    rows = _answers(works, best, usual)
+
     quality = rows.select(
         F.expr("count(known) AS held_out"),
         F.expr("avg(CAST(predicted = known AS INT)) AS accuracy"),
@@ -75,12 +75,14 @@ def _with_training_labels(works: DataFrame) -> DataFrame:
     return settle(works.selectExpr("*", f"IF({HELD_OUT}, NULL, known) AS label")).frame
 
 
-def _answers(works: DataFrame, predictions: DataFrame) -> DataFrame:
-    return settle(works.where("label IS NULL").select("pub_id", "known").join(predictions, "pub_id", "left")).frame
+def _answers(works: DataFrame, predictions: DataFrame, usual: int | str | None) -> DataFrame:
+    """The unlabelled works with their prediction, which is the ``usual`` label for a work without any clue."""
+    answers = works.where("label IS NULL").select("pub_id", "known").join(predictions, "pub_id", "left")
+    return settle(answers.withColumn("predicted", F.coalesce("predicted", F.lit(usual)))).frame
 
 
 def _log_posteriors(works: DataFrame, citations: DataFrame, more_clues: DataFrame | None = None) -> DataFrame:
-    """For each work without a label, the ``log_posterior`` of its candidate labels, up to a constant."""
+    """For each work without a label, the ``log_posterior`` of the labels that its clues suggest, up to a constant."""
     pairs = citation_pairs(citations).where("citing_id != cited_id")
     linked = lookup_works(pairs, works.select("pub_id", "label"))
     neighbours = linked.selectExpr(
@@ -88,8 +90,6 @@ def _log_posteriors(works: DataFrame, citations: DataFrame, more_clues: DataFram
            AS (pub_id, label, kind, clue)"""
     )
     clues = neighbours.where("clue IS NOT NULL").withColumn("clue", F.xxhash64("clue"))
-    # Every work has this clue, which carries the prior and lets a work without neighbours be judged.
-    clues = clues.union(works.selectExpr("pub_id", "label", "'prior'", "0L"))
     if more_clues is not None:
         clues = clues.unionByName(more_clues)
 
@@ -99,7 +99,10 @@ def _log_posteriors(works: DataFrame, citations: DataFrame, more_clues: DataFram
     evidence = lookup(
         counts.where("label IS NULL").drop("label"), _clue_weights(counts.where("label IS NOT NULL")), ["kind", "clue"]
     )
-    return evidence.groupBy("pub_id", "label").agg(*named(log_posterior="sum(count * weight)"))
+    candidates = evidence.groupBy("pub_id", "label").agg(*named(likelihood="sum(count * weight)"))
+    priors = works.groupBy("label").agg(*named(prior="ln(count(1))"))
+    judged = lookup(candidates, priors, "label", key_source=works)
+    return judged.selectExpr("pub_id", "label", "prior + likelihood AS log_posterior")
 
 
 def _clue_weights(counts: DataFrame) -> DataFrame:
@@ -110,6 +113,4 @@ def _clue_weights(counts: DataFrame) -> DataFrame:
         counts, per_label.selectExpr("*", "sum(of_label) OVER (PARTITION BY kind) AS of_kind"), ["kind", "label"]
     )
     lift = f"count / (of_label + {PRIOR_CLUES}) / (of_clue / of_kind)"
-    return counts.selectExpr(
-        "kind", "clue", "label", f"IF(kind = 'prior', ln(count / of_kind), log1p({TRUST_ODDS} * {lift})) AS weight"
-    )
+    return counts.selectExpr("kind", "clue", "label", f"log1p({TRUST_ODDS} * {lift}) AS weight")

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.functions.columns import named
-from citegraph.operators.joins import with_totals
+from citegraph.operators.ordering import numbered_within
 from citegraph.runtime.checkpoints import settle
 from citegraph.runtime.session import partitions_for
 
-STRATUM_ROWS = 512
+POOL_ROWS = 2048
 
-# A draw is a hash and an array access, far cheaper than a row of a join.
-DRAWS_PER_ROW_OF_WORK = 20
+# A draw is a random number and an array access, far cheaper than a row of a join.
+DRAWS_PER_ROW_OF_WORK = 200
 
 
 def mean_intervals(
@@ -25,31 +27,38 @@ def mean_intervals(
     level: float = 0.95,
     replicates: int = 1000,
     seed: int = 0,
-    stratum_rows: int = STRATUM_ROWS,
+    pool_rows: int = POOL_ROWS,
 ) -> DataFrame:
-    """For ``(by, id, value)`` rows, each group's ``size``, ``mean``, ``lower_bound`` and ``upper_bound``.
+    """For ``(by, value)`` rows, each group's ``size``, ``mean``, ``lower_bound`` and ``upper_bound``.
 
-    A large group is split by a hash of ``id`` into strata that are resampled on their own. Since the
-    strata are random, this keeps all but about 1 / ``stratum_rows`` of the plain bootstrap's variance,
-    and a group within one stratum gets exactly the plain bootstrap. Draws are hashes, so equal input
-    gives equal bounds.
+    This is the plain bootstrap at every size. A group is cut into pools, and each replicate's draws are shared
+    out among them by halving the group again and again with a binomial split. Every pool repeats the splits
+    that lead to it from the same seeds, so the shares add up although pools never meet.
     """
-    stored = settle(values.select(*by, "id", "value"))
-    sized = with_totals(stored.frame, by, size="count(1)")
-    strata = sized.groupBy(*by, *named(stratum=f"pmod(xxhash64(id), ceil(size / {stratum_rows:d}))")).agg(
-        *named(pool="sort_array(collect_list(value))")
-    )
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each pool by its sum in every replicate. Defined here, so that executors need not import it."""
+        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+            stream, own, size = (row[name][0].as_py() for name in ("stream", "number", "group_rows"))
+            stream, first, stop, draws = stream % 2**64, 0, -(-size // pool_rows), np.full(replicates, size)
+            while stop - first > 1:
+                middle = (first + stop) // 2
+                share = (middle - first) * pool_rows / (min(stop * pool_rows, size) - first * pool_rows)
+                below = np.random.default_rng([stream, first, stop]).binomial(draws, share)
+                first, stop, draws = (first, middle, below) if own < middle else (middle, stop, draws - below)
+            pool, generator = row["pool"][0].values.to_numpy(), np.random.default_rng([stream, first, stop])
+            sums = [pool[generator.integers(len(pool), size=count)].sum() for count in draws]
+            yield row.drop_columns("pool").append_column("pool", pa.array([sums], row["pool"].type))
+
+    stored = settle(values.selectExpr(*by, "CAST(value AS DOUBLE)"))
+    placed = numbered_within(stored.frame, by, ["value"])
+    identity = named(stream=f"xxhash64({', '.join([f'{seed:d}', *by])})", number=f"position DIV {pool_rows:d}")
+    pools = placed.groupBy(*by, "group_rows", *identity).agg(*named(pool="sort_array(collect_list(value))"))
     tasks = partitions_for(values.sparkSession, stored.rows * replicates // DRAWS_PER_ROW_OF_WORK)
-    pools = strata.repartition(tasks, *by, "stratum").selectExpr(
-        *by,
-        "pool",
-        f"xxhash64({seed:d}, {', '.join([*by, 'stratum'])}) AS stream",
-        f"explode(sequence(1, {replicates:d})) AS replicate",
-    )
-    draws = pools.selectExpr("*", "posexplode(pool) AS (draw, value)")
-    means = draws.groupBy(*by, "replicate").agg(
-        *named(resampled="avg(pool[CAST(pmod(xxhash64(stream, replicate, draw), size(pool)) AS INT)])")
-    )
+    resampled = pools.repartition(tasks, "stream", "number").mapInArrow(resample, pools.schema)
+
+    parts = resampled.selectExpr(*by, "group_rows", "posexplode(pool) AS (replicate, total)")
+    means = parts.groupBy(*by, "replicate").agg(*named(resampled="sum(total / group_rows)"))
     tail = (1 - level) / 2
     bounds = means.groupBy(*by).agg(F.percentile("resampled", [tail, 1 - tail]).alias("bounds"))
     observed = stored.frame.groupBy(*by).agg(*named(size="count(1)", mean="avg(value)"))

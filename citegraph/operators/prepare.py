@@ -41,11 +41,20 @@ class Prepared:
     """The input of a ranking.
 
     ``edges`` has ``source`` (citing) and ``target`` (cited). ``publications`` has ``id``, the filled
-    ``publication_date`` and the floor date ``_min_date``.
+    ``publication_date`` and the floor date ``_min_date``. A fresh preparation also keeps the ``index``
+    from `index_articles`.
     """
 
     edges: DataFrame
     publications: DataFrame
+    index: Settled | None = None
+
+    @property
+    def floor_dates(self) -> DataFrame:
+        """``(id, date)`` rows of the works. Without the index, those whose date could not be filled are missing."""
+        if self.index is None:
+            return self.publications.selectExpr("id", "_min_date AS date")
+        return self.index.frame.selectExpr("number AS id", "date")
 
 
 def of_type(
@@ -80,6 +89,13 @@ def citation_pairs(
     )
 
 
+def before_cutoff(table: DataFrame, cutoff: str | datetime.date, date: str = "publication_date") -> DataFrame:
+    """Keep the rows of a dated table from strictly before a day, by ``_min_date`` if it has that, else by ``date``."""
+    column = "_min_date" if "_min_date" in table.columns else date
+    require_columns(table, [column], "the table to cut")
+    return table.where(f"{quoted(column)} < DATE '{parse_day(cutoff)}'")
+
+
 def select_articles(
     publications: DataFrame,
     *,
@@ -143,5 +159,5 @@ def prepare(
     """Clean an extract. The edges rest on floor dates alone, so the seed never changes the graph."""
     pairs = citation_pairs(citations, columns)
     articles = select_articles(publications, columns=columns, publication_type=publication_type, cutoff=cutoff)
-    edges = dated_edges(pairs, index_articles(articles)).select("source", "target")
-    return Prepared(edges, dated_publications(articles, seed))
+    index = index_articles(articles)
+    return Prepared(dated_edges(pairs, index).select("source", "target"), dated_publications(articles, seed), index)

@@ -13,7 +13,7 @@ from citegraph.graph.ranking import DEFAULT_RANKING, RankSettings, pagerank
 from citegraph.operators.normalise import scaled_to_unit, z_scores
 from citegraph.operators.prepare import citation_pairs, dated_edges, dated_publications, index_articles, select_articles
 from citegraph.plans.impact import with_publication_dates
-from citegraph.runtime.checkpoints import Settled
+from citegraph.runtime.checkpoints import Settled, settle
 from citegraph.sources.tables import read_table
 
 
@@ -34,6 +34,16 @@ class Corpus:
         """Open the two tables in a folder of flat tables."""
         return cls(read_table(spark, data_dir, "publications"), read_table(spark, data_dir, "citations"))
 
+    @classmethod
+    def read_with_supplement(cls, spark: SparkSession, data_dir: str) -> Corpus:
+        """Open the two tables with their late deliveries, ``<table>_supplement``, appended."""
+
+        def completed(name: str) -> DataFrame:
+            late = read_table(spark, data_dir, f"{name}_supplement")
+            return read_table(spark, data_dir, name).unionByName(late, allowMissingColumns=True)
+
+        return cls(completed("publications"), completed("citations"))
+
     @cached_property
     def articles(self) -> DataFrame:
         """The article records: ``pub_id``, ``date_text`` and ``floor_date``."""
@@ -44,6 +54,11 @@ class Corpus:
         """The dated article records: ``pub_id``, its ``number`` and the floor ``date``."""
         return index_articles(self.articles)
 
+    @cached_property
+    def earliest_dates(self) -> Settled:
+        """Each dated article ``id`` with the earliest floor ``date`` among its records."""
+        return settle(self.index.frame.groupBy(*named(id="number")).agg(*named(date="min(date)")))
+
     @cached_property
     def edges(self) -> DataFrame:
         """The possible citations: ``source``, ``target``, ``source_date`` and ``target_date``."""
@@ -57,7 +72,7 @@ class Corpus:
     @cached_property
     def ranked(self) -> DataFrame:
         """`scores` with the ``publication_date`` and ``_min_date`` of each record."""
-        return with_publication_dates(self.scores, dated_publications(self.articles))
+        return settle(with_publication_dates(self.scores, dated_publications(self.articles))).frame
 
     @cached_property
     def adjusted(self) -> DataFrame:

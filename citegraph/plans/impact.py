@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from citegraph.functions.columns import quoted, require_columns
 from citegraph.functions.dates import DEFAULT_SEED, PERIOD_FORMATS, parse_day
 from citegraph.functions.text import columns_as_text
-from citegraph.graph.layout import edge_list
+from citegraph.graph.chronology import require_acyclic
+from citegraph.graph.layout import edge_list, settled_edges
 from citegraph.graph.ranking import DEFAULT_RANKING, RankSettings, pagerank
 from citegraph.operators.normalise import Peers, normalise
 from citegraph.operators.prepare import DEFAULT_TYPE, STANDARD_COLUMNS, ExtractColumns, Prepared, prepare
-from citegraph.runtime.checkpoints import already_stored
+from citegraph.runtime.checkpoints import already_stored, settle
 from citegraph.runtime.session import concurrently
 from citegraph.sources import files
 from citegraph.sources.extract import Extract
@@ -100,10 +101,11 @@ class ImpactRun:
 
 
 def run_impact(spark: SparkSession, job: ImpactJob) -> ImpactRun:
-    """Run the job. A cycle in the graph raises `CyclicGraphError` before any result is written."""
+    """Run the job. A cycle in the graph raises `CyclicGraphError` before any ranking is done."""
     prepared = job.prepared.load(spark) if job.resume else prepare_extract(spark, job)
-    edges = prepared.edges if job.prepared is None else already_stored(edge_list(prepared.edges))
-    ranking = pagerank(edges, job.ranking, require_acyclic=True)
+    edges = settled_edges(prepared.edges) if job.prepared is None else already_stored(edge_list(prepared.edges))
+    require_acyclic(edges, prepared.floor_dates)
+    ranking = pagerank(edges, job.ranking)
     ranked = with_publication_dates(ranking.scores, prepared.publications)
 
     window_size, results = None, {RAW_TABLE: ranked}
@@ -111,7 +113,7 @@ def run_impact(spark: SparkSession, job: ImpactJob) -> ImpactRun:
         peers = Peers(
             job.period, tie_breakers=("id", "_min_date"), citing_only=job.citing_only, out_degree=job.degree_column
         )
-        normalised = normalise(ranked, job.field, peers)
+        normalised = normalise(settle(ranked).frame, job.field, peers)
         window_size = normalised.window_size
         results = {FULL_TABLE: normalised.rows, CLEAN_TABLE: clean_columns(normalised.rows)}
 
@@ -160,4 +162,6 @@ def _read(spark: SparkSession, pattern: str, needed: list[str], tolerate_drift:
         require_columns(table, needed, pattern)
         return columns_as_text(table.select(*map(quoted, needed)))
 
-    return load_shards(spark, pattern, needed_as_text) if tolerate_drift else spark.read.parquet(pattern)
+    if tolerate_drift:
+        return load_shards(spark, pattern, needed_as_text, skip_missing=False)
+    return spark.read.options(ignoreMissingFiles=False, ignoreCorruptFiles=False).parquet(pattern)

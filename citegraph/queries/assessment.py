@@ -67,6 +67,13 @@ def funder_score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.funder_score_intervals(Corpus.read(spark, data_dir).article_scores, grant_outputs, funders)
 
 
+def funded_versus_unfunded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each funder's articles outscore those without reported funding in the same journal and year."""
+    corpus = Corpus.read(spark, data_dir)
+    grant_outputs, funders = read_table(spark, data_dir, "grant_outputs"), read_table(spark, data_dir, "funders")
+    return portfolios.funded_versus_unfunded(corpus.article_scores.join(corpus.journals, "id"), grant_outputs, funders)
+
+
 def grant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grant's outputs, and the most influential of them."""
     return portfolios.grant_summaries(impact_percentiles(spark, data_dir), read_table(spark, data_dir, "grant_outputs"))

@@ -137,3 +137,19 @@ SELECT journal_id, pub_year, count(*) AS articles, avg(in_degree) AS mean_citati
        count(*) FILTER (round(score, 6) > 0) AS above_peers
 FROM best JOIN journals USING (id) GROUP BY ALL
 """
+
+FUNDED_VERSUS_UNFUNDED = f"""
+{_IMPACT}, {JOURNALS},
+placed AS MATERIALIZED (SELECT 'pub.' || id AS pub_id, journal_id, pub_year, score FROM best JOIN journals USING (id)),
+compared AS (
+    SELECT own.pub_id, own.score, avg(other.score) AS control,
+           avg((sign(round(own.score, 6) - round(other.score, 6)) + 1) / 2) AS wins
+    FROM placed own JOIN (FROM placed ANTI JOIN grant_outputs USING (pub_id)) other USING (journal_id, pub_year)
+    GROUP BY ALL
+)
+SELECT funder_id, count(score) AS matched_outputs, avg(score) AS mean_score, avg(control) AS control_score,
+       avg(wins) AS win_share
+FROM funders LEFT JOIN (SELECT DISTINCT funder_id, pub_id FROM grant_outputs) USING (funder_id)
+LEFT JOIN compared USING (pub_id)
+GROUP BY funder_id
+"""

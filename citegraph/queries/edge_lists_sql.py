@@ -96,3 +96,12 @@ SELECT * FROM (
 """
 
 PAGERANK_PERSONALISED = f"{_GRAPHS}, {ranking(weights=_USABLE_WEIGHTS)} {_SCORES}"
+
+RANK_EDGE_TABLE = f"""
+WITH RECURSIVE edges AS MATERIALIZED (
+    SELECT 0 AS variant, pub_id AS source, cited_id AS target
+    FROM citations WHERE pub_id IS NOT NULL AND cited_id IS NOT NULL
+),
+{degrees()}, {ranking()}
+SELECT id, influence_score, in_degree, out_degree FROM scores
+"""

@@ -42,7 +42,7 @@ def load_shards_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """A delivery manifest: one summary row for each file of the extract."""
 
     def summary(records: DataFrame) -> DataFrame:
-        return records.groupBy(*named(**_origin("_metadata.file_path"))).agg(
+        return records.groupBy(*named(**_origin("path"))).agg(
             *named(
                 row_count="count(1)",
                 distinct_ids="count(DISTINCT id)",
@@ -51,9 +51,8 @@ def load_shards_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
 
-    return load_shards(
-        spark, export_shards(spark, data_dir, *RECORD_TABLES, one_file_per_shard=True), summary, per_file=True
-    )
+    root = export_shards(spark, data_dir, *RECORD_TABLES, one_file_per_shard=True)
+    return load_shards(spark, root, summary, path_column="path")
 
 
 def shard_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citegraph.operators.normalise import Peers, normalise, peer_baselines
+from citegraph.operators.prepare import before_cutoff
 from citegraph.reports.estimates import score_thresholds
 from citegraph.sources.tables import read_table
 
@@ -20,6 +21,13 @@ def normalise_custom_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalise(rows, "attention", Peers("minimum_valid", citing_only=True)).rows
 
 
+def dated_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attention for its age as it could have been judged on 1 July 2015, from the works dated before that day."""
+    scored = normalise(before_cutoff(_measures(spark, data_dir, "attention"), "2015-07-01"), "attention")
+    window_size = f"{scored.window_size}L AS window_size"
+    return scored.rows.selectExpr("id", "publication_date", "attention", window_size, "rescaled_pr", "nn_rescaled_pr")
+
+
 def rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work's place in date order, with the mean and spread of usage over a year's worth of peers."""
     framed = peer_baselines(_measures(spark, data_dir, "usage_share"), {"usage": "usage_share"}, Peers("year")).rows

@@ -21,3 +21,8 @@ ROLLING_BASELINE = f"""
 WITH {normalising(MEASURES, "usage_share", period="year(publication_date)")}
 SELECT id, publication_date, i AS row_position, rescaled_mean_pr, rescaled_std_pr FROM framed
 """
+
+DATED_TABLE_AS_OF = f"""
+WITH {normalising(f"(FROM {MEASURES} WHERE publication_date < DATE '2015-07-01')", "attention")}
+SELECT id, publication_date, attention, w AS window_size, rescaled_pr, nn_rescaled_pr FROM normalised
+"""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citegraph.graph import components, hits, lineage, overlap, ranking, sweeps
+from citegraph.graph import components, hits, lineage, main_path, overlap, ranking, sweeps
 from citegraph.graph.layout import settled_edges
 from citegraph.graph.restart import restartable_pagerank
+from citegraph.operators.joins import lookup_ends
 from citegraph.plans import perspectives
 from citegraph.plans.corpus import Corpus
 from citegraph.reports import citations
@@ -46,10 +47,9 @@ def damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores within 0.01 of the converged ones in all. At damping 0.5 the error left is below epsilon."""
-    return ranking.pagerank(Corpus.read(spark, data_dir).edges, ranking.RankSettings(epsilon=0.01)).scores.select(
-        "id", "influence_score"
-    )
+    """Scores of which at least 99% are within 5% of the converged ones, on any graph."""
+    estimate = ranking.pagerank(Corpus.read(spark, data_dir).edges, ranking.RankSettings.approximate(0.05, 0.99))
+    return estimate.scores.select("id", "influence_score")
 
 
 def sector_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +104,15 @@ def co_citation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.co_citation_pairs(Corpus.read(spark, data_dir).edges)
 
 
+def citation_main_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chains of research through every citation, and the main line of development, late deliveries included.
+
+    Only citations that point back in time by both works' earliest dates count, so that no cycle can remain.
+    """
+    corpus = Corpus.read_with_supplement(spark, data_dir)
+    redated = lookup_ends(settled_edges(corpus.edges).frame, corpus.earliest_dates)
+    return main_path.main_path(redated.where("target_date < source_date"))
+
+
 def _funding(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "grant_outputs"), read_table(spark, data_dir, "funders")

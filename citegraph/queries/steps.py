@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from citegraph.functions.dates import completed_date_text, filled_date
 from citegraph.functions.ids import numeric_id
 from citegraph.functions.text import columns_as_text
+from citegraph.graph.chronology import possible_cycles
 from citegraph.graph.cycles import acyclicity_report
-from citegraph.graph.layout import degrees, endpoints
+from citegraph.graph.layout import degrees, endpoints, settled_edges
 from citegraph.operators import normalise, prepare
 from citegraph.operators.normalise import Peers
 from citegraph.plans.corpus import Corpus
@@ -131,8 +132,9 @@ def out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def is_dag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the citation graph, and whether pruning has left it free of cycles."""
-    edges = Corpus.read(spark, data_dir).edges.withColumn("graph_name", F.lit("articles"))
-    return acyclicity_report(edges, ["graph_name"])
+    corpus = Corpus.read(spark, data_dir)
+    edges = settled_edges(corpus.edges.withColumn("graph_name", F.lit("articles")), ["graph_name"])
+    return acyclicity_report(edges, ["graph_name"], possible_cycles(edges, corpus.earliest_dates.frame))
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

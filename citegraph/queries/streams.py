@@ -84,7 +84,6 @@ def _backlog(spark: SparkSession, data_dir: str, table: str) -> Backlog:
 
 
 def _backfill(spark: SparkSession, data_dir: str, table: str) -> tuple[Backlog, str, StreamRun]:
-    """A table's backlog, a new output folder, and a run whose state is sized for that backlog."""
-    backlog = _backlog(spark, data_dir, table)
-    run = StreamRun(scratch_folder(spark, "stream"), expected_rows=backlog.rows.count())
-    return backlog, scratch_folder(spark, "output"), run
+    """A table's backlog, a new output folder, and a run with one bucket for each core."""
+    run = StreamRun(scratch_folder(spark, "stream"), buckets=spark.sparkContext.defaultParallelism)
+    return _backlog(spark, data_dir, table), scratch_folder(spark, "output"), run

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from citegraph.functions.columns import named
 from citegraph.functions.ids import raw_id
 from citegraph.operators.bootstrap import mean_intervals
-from citegraph.operators.joins import lookup
+from citegraph.operators.joins import lookup, with_totals
 from citegraph.operators.ordering import numbered_within
 from citegraph.reports.standings import SCORE_DECIMALS
 from citegraph.runtime.checkpoints import settle
@@ -46,6 +46,31 @@ def funder_score_intervals(article_scores: DataFrame, grant_outputs: DataFrame,
     return intervals.withColumnsRenamed({"size": "scored_outputs", "mean": "mean_score"})
 
 
+def funded_versus_unfunded(articles: DataFrame, grant_outputs: DataFrame, funders: DataFrame) -> DataFrame:
+    """Compare each funder's outputs with their controls: the articles of the same journal and year that no grant names.
+
+    ``articles`` has ``id``, ``journal_id``, ``pub_year`` and ``score``. Over the ``matched_outputs`` that have a
+    control, the result gives their ``mean_score``, their controls' ``control_score``, and the ``win_share`` of
+    controls that they outscore, with ties as half. No pairs are formed: the controls that an output beats are
+    its mean rank among all articles less that among the funded ones.
+    """
+    cell, reported = ["journal_id", "pub_year"], grant_outputs.selectExpr("pub_id", "true AS funded").distinct()
+    described = articles.select("id", *cell, "score", raw_id("id").alias("pub_id")).join(reported, "pub_id", "left")
+    scored = settle(described.selectExpr("* EXCEPT (pub_id)", f"round(score, {SCORE_DECIMALS}) + 0 AS level")).frame
+
+    def with_mean_rank(rows: DataFrame, name: str) -> DataFrame:
+        ranked = with_totals(numbered_within(rows, cell, ["level"]), [*cell, "level"], **{name: "avg(position)"})
+        return settle(ranked.where("funded").drop("position", "group_rows")).frame
+
+    controls = scored.where("funded IS NULL").groupBy(*cell).agg(*named(controls="count(1)", control="avg(score)"))
+    matched = lookup(with_mean_rank(with_mean_rank(scored, "among_all"), "among_funded"), controls, cell)
+    outcomes = matched.selectExpr("id", "score", "control", "(among_all - among_funded) / controls AS wins")
+    means = named(mean_score="avg(score)", control_score="avg(control)", win_share="avg(wins)")
+    outputs = _outputs_with(outcomes, grant_outputs, "funder_id")
+    totals = outputs.groupBy("funder_id").agg(*named(matched_outputs="count(score)"), *means)
+    return funders.select("funder_id").join(totals, "funder_id", "left").fillna(0, ["matched_outputs"])
+
+
 def grant_summaries(standings: DataFrame, grant_outputs: DataFrame) -> DataFrame:
     """Each grant's distinct outputs, their mean percentile, and the best of them."""
     outputs = _outputs_with(standings.drop("pub_year"), grant_outputs, "grant_id")

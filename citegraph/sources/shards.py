@@ -7,12 +7,15 @@ so the plan grows with the number of different schemas and not with the number o
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections import defaultdict
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +33,11 @@ logger = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Up to this many footers are opened one by one; more are first sorted into kinds on the executors.
 FOOTERS_PER_TASK = 64
 
+# Types that Parquet itself cannot tell apart, such as intervals and integers, differ in this footer entry.
+SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
+
 # Per-file results are checkpointed in batches of this many, to keep any one plan small.
 FILES_PER_PLAN = 64
 
@@ -44,10 +49,10 @@ class FileGroup:
     schema: T.StructType
     paths: Sequence[str]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Scan the files. One that vanishes from now on is skipped; any other fault fails the job."""
+    def read(self, spark: SparkSession, skip_missing: bool = True) -> DataFrame:
+        """Scan the files. One that vanishes from now on is skipped if asked; any other fault fails the job."""
         reader = spark.read.schema(self.schema).options(
-            ignoreMissingFiles=True, ignoreCorruptFiles=False, recursiveFileLookup=True
+            ignoreMissingFiles=skip_missing, ignoreCorruptFiles=False, recursiveFileLookup=True
         )
         paths = self.paths
         while True:
@@ -55,32 +60,43 @@ class FileGroup:
                 return reader.parquet(*map(files.literal_path, paths))
             except AnalysisException:
                 present = [path for path in paths if files.exists(spark, path)]
-                if len(present) == len(paths):
+                if not skip_missing or len(present) == len(paths):
                     raise
                 paths = present
 
 
 def load_shards(
-    spark: SparkSession, location: str | Sequence[str], transform: Transform | None = None, *, per_file: bool = False
+    spark: SparkSession,
+    location: str | Sequence[str],
+    transform: Transform | None = None,
+    *,
+    path_column: str | None = None,
+    per_file: bool = False,
+    skip_missing: bool = True,
 ) -> DataFrame:
     """Read each file in its own types, transform it, and append the results by column name.
 
     Args:
-        location: a prefix or pattern to search, or a listing of files. Listed files that are gone
-            are skipped.
+        location: a prefix or pattern to search, or a listing of files.
         transform: a table-to-table function; by default every column becomes text.
-        per_file: hand ``transform`` one file at a time rather than all files of one schema. Needed
-            only if it aggregates, limits or otherwise looks across rows.
+        path_column: add each row's file under this name. A ``transform`` that groups by it treats
+            every file alone, and still needs only one scan per schema.
+        per_file: hand ``transform`` one file at a time rather than all files of one schema. This plans
+            a scan for each file, so keep it for functions that cannot use ``path_column``.
+        skip_missing: go on without files that are gone by the time they are read.
 
     Raises:
-        MissingTableError: no file was found.
+        MissingTableError: no file was found, or one is gone and may not be skipped.
         ShardMismatchError: the transformed files disagree in column names or types.
     """
     transform = transform or columns_as_text
-    groups = group_by_schema(spark, location)
+    groups = group_by_schema(spark, location, skip_missing)
     if per_file:
         groups = [FileGroup(group.schema, [path]) for group in groups for path in group.paths]
-    parts = [transform(group.read(spark)) for group in groups]
+    scans = [group.read(spark, skip_missing) for group in groups]
+    if path_column is not None:
+        scans = [scan.withColumn(path_column, F.col("_metadata.file_path")) for scan in scans]
+    parts = [transform(scan) for scan in scans]
 
     expected = sorted(parts[0].dtypes)
     for group, part in zip(groups, parts):
@@ -104,11 +120,11 @@ def type_drift(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
     return marked.select("path", "column_name", "stored_type", "drifts", "row_count", "null_rows")
 
 
-def group_by_schema(spark: SparkSession, location: str | Sequence[str]) -> list[FileGroup]:
+def group_by_schema(spark: SparkSession, location: str | Sequence[str], skip_missing: bool = True) -> list[FileGroup]:
     """Sort the files of a prefix, pattern or listing by their schema, reading only their footers."""
     paths = files.data_files(spark, location) if isinstance(location, str) else list(location)
-    kinds = _sort_by_footer(spark, paths) if len(paths) > FOOTERS_PER_TASK else [[path] for path in paths]
-    found = concurrently(spark, [partial(_describe, spark, kind) for kind in kinds])
+    kinds = _sort_by_footer(spark, paths)
+    found = concurrently(spark, [partial(_describe, spark, kind, skip_missing) for kind in kinds])
 
     merged: dict[str, FileGroup] = {}
     for group in filter(None, found):
@@ -120,12 +136,14 @@ def group_by_schema(spark: SparkSession, location: str | Sequence[str]) -> list[
     return list(merged.values())
 
 
-def _describe(spark: SparkSession, alike: Sequence[str]) -> FileGroup | None:
+def _describe(spark: SparkSession, alike: Sequence[str], skip_missing: bool) -> FileGroup | None:
     """Take Spark's schema from the first of these files that is still there."""
     for index, path in enumerate(alike):
         if files.exists(spark, path):
             reader = spark.read.options(ignoreCorruptFiles=False, recursiveFileLookup=True)
             return FileGroup(reader.parquet(files.literal_path(path)).schema, alike[index:])
+        if not skip_missing:
+            raise MissingTableError(f"{path} no longer exists")
         logger.warning("skipping %s, which no longer exists", path)
     return None
 
@@ -136,28 +154,25 @@ def _sort_by_footer(spark: SparkSession, paths: Sequence[str]) -> list[list[str]
     A file that Arrow cannot open, for whatever reason, forms a group of its own and is left to Spark.
     """
 
-    def digests(batches: Iterator) -> Iterator:
-        import hashlib
-
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def digest(path: str) -> str:
             try:
-                schema = pq.read_schema(path.removeprefix("file:").replace("s3a://", "s3://", 1))
+                footer = pq.read_metadata(path.removeprefix("file:").replace("s3a://", "s3://", 1))
             except (OSError, pa.ArrowException):
                 return path
-            return hashlib.sha256(schema.remove_metadata().serialize()).hexdigest()
+            # The first line of the description names only the Python object.
+            _, stored_types = str(footer.schema).split("\n", 1)
+            spark_types = (footer.metadata or {}).get(SPARK_SCHEMA_KEY, b"")
+            return hashlib.sha256(stored_types.encode() + spark_types).hexdigest()
 
         for batch in batches:
-            yield batch.append_column("kind", pa.array(map(digest, batch.column(0).to_pylist()), pa.string()))
-
-    listing = spark.createDataFrame([(path,) for path in paths], "path string").repartition(
-        len(paths) // FOOTERS_PER_TASK
-    )
-    kinds = defaultdict(list)
-    for path, kind in sorted(listing.mapInArrow(digests, "path string, kind string").collect()):
-        kinds[kind].append(path)
+            yield pa.record_batch({"index": batch["index"], "kind": list(map(digest, batch["path"].to_pylist()))})
+
+    listing = spark.createDataFrame(pa.table({"index": range(len(paths)), "path": paths}), "index bigint, path string")
+    tasks = max(1, math.ceil(len(paths) / FOOTERS_PER_TASK))
+    kinds: dict[str, list[str]] = {}
+    for index, kind in sorted(listing.coalesce(tasks).mapInArrow(digests, "index bigint, kind string").collect()):
+        kinds.setdefault(kind, []).append(paths[index])
     return list(kinds.values())
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime
 import posixpath
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,8 @@ from citegraph.sources import files
 # What Spark's writers leave in a table folder: parts, markers and checksums.
 TABLE_FILE_PREFIXES = ("part-", "_SUCCESS", "_temporary", "_spark_metadata", ".part-", "._SUCCESS")
 
+UNFINISHED = "_unfinished"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of flat tables keeps the table ``name``."""
@@ -30,28 +34,52 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def replace_table(table: DataFrame, path: str) -> DataFrame:
-    """Put a table in the place of an earlier copy, and return it as read from there.
+    """`replace_tables` for a single table."""
+    return replace_tables({path: table})[0]
+
+
+def replace_tables(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Put tables in the place of their earlier copies, all of them or none, and return them as read from there.
 
-    The new table is written in full first, so it may be computed from the old one, and a failed write
-    changes nothing. The old one is kept under ``_replaced`` beside it until its owner removes it.
+    The new tables are written in full first, so they may be computed from the old ones. One small file beside
+    the first path then commits them all. A stop before that changes nothing; after it, `finish_replacements`
+    carries out whatever renames are left. The old tables are kept under ``_replaced`` until their owner
+    removes them.
     """
-    spark = table.sparkSession
-    parent, name = posixpath.split(path.rstrip("/"))
-    is_taken = files.exists(spark, path)
-    if is_taken:
+    spark, paths = next(iter(tables.values())).sparkSession, [path.rstrip("/") for path in tables]
+    home = posixpath.dirname(paths[0])
+    finish_replacements(spark, home)
+    stamp, moves = f"{datetime.datetime.now(datetime.UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}", []
+    for path in paths:
+        _require_table_or_nothing(spark, path)
+        parent, name = posixpath.split(path)
+        draft, kept = (posixpath.join(parent, folder, stamp, name) for folder in ("_drafts", "_replaced"))
+        moves.append((draft, path, kept))
+
+    concurrently(spark, [partial(table.write.parquet, draft) for table, (draft, *_) in zip(tables.values(), moves)])
+    files.write_json(spark, posixpath.join(home, UNFINISHED, f"{stamp}.json"), moves)
+    finish_replacements(spark, home)
+    return [_read_back(table, path) for path, table in tables.items()]
+
+
+def finish_replacements(spark: SparkSession, folder: str) -> None:
+    """Complete any `replace_tables` that was committed in this folder and then stopped. Readers call this first."""
+    unfinished = posixpath.join(folder, UNFINISHED)
+    for name in (name for name in files.children(spark, unfinished) if name.endswith(".json")):
+        for draft, path, kept in files.read_json(spark, f"{unfinished}/{name}"):
+            if files.exists(spark, draft):
+                if files.exists(spark, path):
+                    files.move(spark, path, kept)
+                files.move(spark, draft, path)
+        files.move(spark, f"{unfinished}/{name}", posixpath.join(folder, "_replaced", name))
+
+
+def _require_table_or_nothing(spark: SparkSession, path: str) -> None:
+    if files.exists(spark, path):
         entries = files.children(spark, path) or files.data_files(spark, files.literal_path(path))
-        foreign = [entry for entry in entries if not entry.startswith(TABLE_FILE_PREFIXES)]
-        if foreign:
+        if foreign := [entry for entry in entries if not entry.startswith(TABLE_FILE_PREFIXES)]:
             raise UnsafeOverwriteError(f"{path} is not a table to replace: it holds {foreign[0]}")
 
-    stamp = f"{datetime.datetime.now(datetime.UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}"
-    draft = posixpath.join(parent, "_drafts", stamp)
-    table.write.parquet(draft)
-    if is_taken:
-        files.move(spark, path, posixpath.join(parent, "_replaced", stamp, name))
-    files.move(spark, draft, path)
-    return _read_back(table, path)
-
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write a new table, and return it as read from there."""
@@ -76,15 +104,13 @@ class PreparedPaths:
         return cls(f"{folder}/edges", f"{folder}/publications")
 
     def save(self, prepared: Prepared) -> Prepared:
-        """Replace both tables, and return them as read from their files."""
-        writes = [
-            lambda: replace_table(prepared.edges, self.edges),
-            lambda: replace_table(prepared.publications, self.publications),
-        ]
-        return Prepared(*concurrently(prepared.edges.sparkSession, writes))
+        """Replace both tables or neither, and return them as read from their files."""
+        stored = replace_tables({self.edges: prepared.edges, self.publications: prepared.publications})
+        return Prepared(*stored, prepared.index)
 
     def load(self, spark: SparkSession) -> Prepared:
-        """Read both tables, or raise `MissingTableError`."""
+        """Read both tables as of the last committed save, or raise `MissingTableError`."""
+        finish_replacements(spark, posixpath.dirname(self.edges.rstrip("/")))
         return Prepared(
             _load(spark, self.edges, ["source", "target"]),
             _load(spark, self.publications, ["id", "publication_date", "_min_date"]),

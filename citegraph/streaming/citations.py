@@ -23,12 +23,13 @@ def distinct_citations(spark: SparkSession, inbox: str, output: str, run: Stream
 def trending_works(spark: SparkSession, inbox: str, output: str, run: StreamRun, places: int = 10) -> StreamingQuery:
     """Keep the works with the most ``new_citers`` per quarter of indexing in the `VersionedTable` at ``output``.
 
-    Each batch adds its counts to a table in the checkpoint folder and redoes the quarters that it touches.
+    Each batch adds its counts to a table in the checkpoint folder and reads back only the quarters that it touches.
     """
     place = F.row_number().over(Window.partitionBy("quarter_start").orderBy(F.desc("new_citers"), "cited_id"))
 
     def update_lists(new: DataFrame, batch_id: int) -> None:
-        gains = append_once(new.groupBy("quarter_start", "cited_id").count(), batch_id, f"{run.checkpoint}/gains")
+        counts = new.groupBy("quarter_start", "cited_id").count()
+        gains = append_once(counts, batch_id, f"{run.checkpoint}/gains", partition_by="quarter_start")
         quarters = gains.where(f"batch = {batch_id}").select("quarter_start").distinct().collect()
         is_touched = F.col("quarter_start").isin([quarter for (quarter,) in quarters])
         totals = gains.where(is_touched).groupBy("quarter_start", "cited_id").agg(*named(new_citers="sum(count)"))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citegraph.functions.columns import named
 from citegraph.graph.ranking import DEFAULT_RANKING, RankSettings, pagerank
-from citegraph.operators.prepare import citation_pairs, dated_edges, index_articles, lookup_works, select_articles
-from citegraph.runtime.checkpoints import Settled, already_stored
+from citegraph.operators.joins import lookup
+from citegraph.operators.prepare import citation_pairs, dated_edges, index_articles, select_articles
+from citegraph.runtime.checkpoints import Settled, already_stored, settle
 from citegraph.sources.versions import VersionedTable
 from citegraph.streaming.inbox import CITATIONS_SCHEMA, PUBLICATIONS_SCHEMA, StreamRun, read_inbox
-from citegraph.streaming.sinks import append_once, update_once, upsert_once
+from citegraph.streaming.sinks import append_once, bucket_of, buckets_in, update_once, upsert_once
 
 
 def build_graph(
@@ -22,22 +24,35 @@ def build_graph(
     ``ready_at`` is when the last of the three was indexed. Everything received is kept as tables in
     the checkpoint folder, since another record of either end may still come and add edges. A join in
     the state store would keep it too, but with all citations of a classic under a single key.
+
+    Records are filed in buckets by id, and citations once by each end. A batch reads only the citations that
+    could wait for its own records, and only the records in the buckets of those citations' ends.
     """
     arriving_articles = select_articles(read_inbox(spark, publications_inbox, PUBLICATIONS_SCHEMA), keep=["indexed_at"])
     arriving_pairs = citation_pairs(read_inbox(spark, citations_inbox, CITATIONS_SCHEMA), keep=["indexed_at"])
     arrivals = arriving_articles.unionByName(arriving_pairs, allowMissingColumns=True)
+    buckets = run.bucket_count(spark)
 
     def add_edges(batch: DataFrame, batch_id: int) -> None:
-        new_articles = batch.select("pub_id", "floor_date", "indexed_at").where("floor_date IS NOT NULL")
+        def filed(rows: DataFrame, key: str) -> DataFrame:
+            return append_once(rows.select("*", bucket_of(key, buckets)), batch_id, f"{run.checkpoint}/{key}", "bucket")
+
+        def waiting_at(end: str) -> DataFrame:
+            nearby = pairs[end].where(F.col("bucket").isin(arrived_buckets)).where(f"batch < {batch_id}")
+            return lookup(nearby, arrived.select(f"pub_id AS {end}"), end, "semi")
+
+        articles = filed(batch.select("pub_id", "floor_date", "indexed_at").where("floor_date IS NOT NULL"), "pub_id")
         new_pairs = batch.select("citing_id", "cited_id", "indexed_at").dropna(subset=["citing_id", "cited_id"])
-        articles = append_once(new_articles, batch_id, f"{run.checkpoint}/articles")
-        pairs = append_once(new_pairs, batch_id, f"{run.checkpoint}/citations")
-
-        just_arrived = articles.where(f"batch = {batch_id}").selectExpr("pub_id", "true AS arrived").distinct()
-        waiting = lookup_works(pairs.where(f"batch < {batch_id}"), just_arrived, "left")
-        woken = waiting.where("source_arrived OR target_arrived").select(*pairs.columns)
-        due = pairs.where(f"batch = {batch_id}").unionByName(woken)
-        index = index_articles(articles, keep=["indexed_at", "batch"])
+        pairs = {end: filed(new_pairs, end) for end in ("citing_id", "cited_id")}
+
+        arrived = settle(articles.where(f"batch = {batch_id}").select("pub_id").distinct())
+        arrived_buckets = buckets_in(arrived.frame, "pub_id", buckets)
+        by_cited_alone = lookup(waiting_at("cited_id"), arrived.select("pub_id AS citing_id"), "citing_id", "anti")
+        woken = waiting_at("citing_id").unionByName(by_cited_alone)
+        due = settle(pairs["citing_id"].where(f"batch = {batch_id}").unionByName(woken)).frame
+
+        needed_buckets = buckets_in(due.selectExpr("explode(array(citing_id, cited_id)) AS pub_id"), "pub_id", buckets)
+        index = index_articles(articles.where(F.col("bucket").isin(needed_buckets)), keep=["indexed_at", "batch"])
         completed = dated_edges(due, index).where(f"greatest(batch, source_batch, target_batch) = {batch_id}")
         edges = completed.selectExpr(
             "source", "target", "greatest(indexed_at, source_indexed_at, target_indexed_at) AS ready_at"
@@ -53,6 +68,7 @@ def count_citations(index: Settled, inbox: str, output: str, run: StreamRun) ->
     Arriving citations are pruned against ``index``, the known articles from `index_articles`.
     """
     spark = index.frame.sparkSession
+    buckets = run.bucket_count(spark)
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("id").agg(
@@ -63,7 +79,7 @@ def count_citations(index: Settled, inbox: str, output: str, run: StreamRun) ->
         ends = dated_edges(citation_pairs(batch, keep=["indexed_at"]), index).selectExpr(
             "stack(2, source, 0L, 1L, NULL, target, 1L, 0L, indexed_at) AS (id, in_degree, out_degree, last_cited_at)"
         )
-        upsert_once(ends, batch_id, output, add_up)
+        upsert_once(ends, batch_id, output, add_up, buckets)
 
     return run.start(spark, read_inbox(spark, inbox, CITATIONS_SCHEMA).writeStream.foreachBatch(add_counts))
 

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from citegraph.runtime.session import partitions_for, session_settings
+from citegraph.runtime.session import session_settings
+from citegraph.sources import files
 
 PUBLICATIONS_SCHEMA = "id string, publication_date string, publication_type string, indexed_at timestamp_ntz"
 CITATIONS_SCHEMA = "pub_id string, cited_id string, indexed_at timestamp_ntz"
@@ -16,9 +17,7 @@ UPDATES_SCHEMA = (
     "changed_at timestamp_ntz, received_at timestamp_ntz"
 )
 
-# State that never expires outgrows the heap. Unless it is known to stay below this many keys, it is
-# kept on disk and saved as a log of changes.
-KEYS_IN_MEMORY = 2_000_000
+# State that never expires outgrows the heap, so it is kept on disk and saved as a log of changes.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,21 +40,27 @@ class StreamRun:
         checkpoint: a shared folder of this job alone, from which a later start continues.
         interval: how often to look for files, such as ``"10 minutes"``. By default the job takes what
             has arrived and then stops.
-        expected_rows: how many rows the job will see in all, if known. This sizes its state at the
-            first start; otherwise it gets the session's number of shuffle partitions.
+        buckets: how many pieces the job's state and stored tables are cut into, by default the session's
+            number of shuffle partitions. A batch touches only the buckets of its own ids. The first start
+            fixes the number for good.
+        state_on_disk: keep state in RocksDB rather than on the executors' heaps.
     """
 
     checkpoint: str
     interval: str | None = None
-    expected_rows: int | None = None
+    buckets: int | None = None
+    state_on_disk: bool = True
+
+    def bucket_count(self, spark: SparkSession) -> int:
+        """The number of buckets that the job was first started with."""
+        path = f"{self.checkpoint}/buckets.json"
+        if not files.exists(spark, path):
+            files.write_json(spark, path, self.buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return files.read_json(spark, path)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query that ``writer`` describes."""
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        settings = {}
-        if self.expected_rows is not None:
-            settings["spark.sql.shuffle.partitions"] = partitions_for(spark, self.expected_rows)
-        if self.expected_rows is None or self.expected_rows > KEYS_IN_MEMORY:
-            settings |= STATE_ON_DISK
-        with session_settings(spark, settings):
+        store = STATE_ON_DISK if self.state_on_disk else {}
+        with session_settings(spark, {"spark.sql.shuffle.partitions": self.bucket_count(spark), **store}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

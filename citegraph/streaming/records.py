@@ -25,8 +25,9 @@ def track_updates(spark: SparkSession, inbox: str, output: str, run: StreamRun)
 
     A deleted record keeps its row, so that an older change which arrives late cannot revive it.
     """
-    changes = record_changes(read_inbox(spark, inbox, UPDATES_SCHEMA))
-    return run.start(
-        spark,
-        changes.writeStream.foreachBatch(lambda batch, number: upsert_once(batch, number, output, latest_changes)),
-    )
+    changes, buckets = record_changes(read_inbox(spark, inbox, UPDATES_SCHEMA)), run.bucket_count(spark)
+
+    def keep_winners(batch: DataFrame, batch_id: int) -> None:
+        upsert_once(batch, batch_id, output, latest_changes, buckets)
+
+    return run.start(spark, changes.writeStream.foreachBatch(keep_winners))

@@ -5,17 +5,29 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from citegraph.runtime.checkpoints import settle
 from citegraph.sources import files
 from citegraph.sources.versions import VersionedTable
 
 
-def append_once(rows: DataFrame, batch_id: int, folder: str) -> DataFrame:
+def bucket_of(key: str, buckets: int) -> Column:
+    """The ``bucket`` of a stored table that holds the rows with this key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket")
+
+
+def buckets_in(rows: DataFrame, key: str, buckets: int) -> set[int]:
+    """The buckets that the keys of these rows fall into."""
+    return {row.bucket for row in rows.select(bucket_of(key, buckets)).distinct().collect()}
+
+
+def append_once(rows: DataFrame, batch_id: int, folder: str, partition_by: str | None = None) -> DataFrame:
     """Add ``rows`` to a Parquet table as its partition ``batch``, unless that is already there.
 
     Returns the whole table. The partition is written under a hidden name and then renamed, so that
-    it appears whole or not at all.
+    it appears whole or not at all. A filter on the column ``partition_by`` reads only the files that match.
     """
     spark = rows.sparkSession
     partition = f"{folder}/batch={batch_id}"
@@ -24,9 +36,10 @@ def append_once(rows: DataFrame, batch_id: int, folder: str) -> DataFrame:
         rows.write.format("noop").mode("append").save()
     else:
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft)
+        arranged = rows if partition_by is None else rows.hint("rebalance", partition_by)
+        arranged.write.parquet(draft, partitionBy=partition_by)
         files.move(spark, draft, partition)
-    return spark.read.schema(f"{rows.schema.toDDL()}, batch BIGINT").parquet(folder)
+    return spark.read.schema(f"{rows.schema.toDDL()}, batch BIGINT").parquet(folder).select(*rows.columns, "batch")
 
 
 def update_once(table: VersionedTable, batch_id: int, updated: Callable[[DataFrame | None], DataFrame]) -> None:
@@ -36,7 +49,20 @@ def update_once(table: VersionedTable, batch_id: int, updated: Callable[[DataFra
         table.publish(updated(None if version is None else table.read(version)), {"batch": batch_id})
 
 
-def upsert_once(changes: DataFrame, batch_id: int, folder: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Fold ``changes`` into the `VersionedTable` at ``folder``; ``combine`` gets stored and new rows together."""
+def upsert_once(
+    changes: DataFrame, batch_id: int, folder: str, combine: Callable[[DataFrame], DataFrame], buckets: int
+) -> None:
+    """Fold ``changes`` into the `VersionedTable` at ``folder``, unless this batch has been published before.
+
+    ``combine`` reduces rows, stored or new, to one for each ``id``. Only the buckets that hold a changed id
+    are read and written again.
+    """
     table = VersionedTable(changes.sparkSession, folder)
-    update_once(table, batch_id, lambda stored: combine(changes if stored is None else stored.unionByName(changes)))
+    version = table.latest()
+    if version is not None and table.note(version)["batch"] >= batch_id:
+        return
+    rows = combine(changes)
+    if version is not None:
+        news = settle(rows).frame
+        rows = combine(table.read(version, buckets_in(news, "id", buckets)).unionByName(news))
+    table.publish_parts(rows, bucket_of("id", buckets), {"batch": batch_id})

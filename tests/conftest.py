@@ -39,13 +39,20 @@ def strained(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_tables(data_root: str) -> str:
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(data_root: str) -> str:
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

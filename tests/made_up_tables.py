@@ -31,10 +31,14 @@ _OLD_TYPES = {
     "author_count": TEXT,
     "open_access": TEXT,
 }
+_LATE_COLUMNS = ("id", "publication_date", "publication_type", "shard", "indexed_at")
+_CITATION = {"pub_id": TEXT, "cited_id": TEXT, "shard": INT, "indexed_at": TIME}
 SCHEMAS = {
     "publications": _RECORD,
     "publications_backfile": _RECORD | _OLD_TYPES,
-    "citations": {"pub_id": TEXT, "cited_id": TEXT, "shard": INT, "indexed_at": TIME},
+    "publications_supplement": {name: _RECORD[name] for name in _LATE_COLUMNS},
+    "citations": _CITATION,
+    "citations_supplement": _CITATION,
     "publication_updates": {
         "update_id": LONG,
         "id": TEXT,
@@ -108,9 +112,22 @@ def odd_rows() -> dict[str, list[tuple]]:
             (4, "D", "charity"),
             (5, "E", "industry"),
         ],
+        **_late_delivery(),
     }
 
 
+def _late_delivery() -> dict[str, list[tuple]]:
+    """A line of research in which second dates close a self-loop and a tangle, and one closes nothing."""
+    dates = [(1000 + n, f"{2000 + n}", 1000) for n in range(20)]
+    dates += [(1003, "2009-06", 1001), (1003, "2009-06", 1000), (1003, None, 1000), (1005, "2005-02", 1001)]
+    dates += [(1012, "2012-07", 1000), (1015, "2030", 1001)]
+    pairs = [(1000 + n, 1000 + n - back) for n in range(20) for back in (1, 3)]
+    pairs += [(1003, 1008), (1003, 1009), (1003, 1011), (1012, 1012), (1004, 1), (WORKS, 1019)]
+    records = [(f"pub.{number}", text, "article", shard, None) for number, text, shard in dates + dates[-5:]]
+    citations = [(f"pub.{citing}", f"pub.{cited}", 1000, None) for citing, cited in pairs * 2]
+    return {"publications_supplement": records, "citations_supplement": [*citations, (None, None, 1000, None)]}
+
+
 def _some_id(draw: random.Random) -> str | None:
     number = draw.randrange(1, WORKS + 40)
     misspelled = [None, None, "", f" PUB.{number} ", f"{number}", f"pub.0{number}"]

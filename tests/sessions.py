@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,3 +32,19 @@ def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
 
 def edge_table(spark: SparkSession, edges: Iterable[tuple]) -> DataFrame:
     return table(spark, "source bigint, target bigint", edges)
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the ``with`` block, the result has the ``jobs`` that it started and the ``stages`` that they ran."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds))
+    counts.jobs, counts.stages = len(jobs), sum(stage.numCompletedTasks > 0 for stage in stages)

@@ -4,14 +4,14 @@ from itertools import combinations
 
 import pytest
 
-from citegraph import cycle_members, is_acyclic
-from citegraph.graph import cycles
+from citegraph import CyclicGraphError, cycle_members, is_acyclic
+from citegraph.graph import cycles, main_path
 from citegraph.graph.components import weak_components
 from citegraph.graph.lineage import approximate_reach, citation_depth, downstream_generations
 from citegraph.graph.overlap import co_citation_pairs, disruption_scores
-from tests import brute_force
+from tests import brute_force, plain_reports
 from tests.comparison import assert_rows
-from tests.sessions import edge_table, table
+from tests.sessions import counting_jobs, edge_table, table
 
 # Two cycles with a bridge between them, a self-loop, a diamond and a hub that many cite.
 MIXED = [(1, 2), (2, 1), (2, 3), (3, 4), (4, 5), (5, 6), (6, 4), (6, 10), (7, 7), (8, 7), (9, 1), (9, 1)]
@@ -48,6 +48,11 @@ def test_cycle_members(request, session):
     assert_rows(cycle_members(edge_table(request.getfixturevalue(session), edges)), brute_force.cycle_members(edges))
 
 
+def test_cycle_members_with_text_ids(spark):
+    edges = [(f"work {source}", f"work {target}") for source, target in MIXED + [(10, 6)]]
+    assert_rows(cycle_members(table(spark, "source string, target string", edges)), brute_force.cycle_members(edges))
+
+
 def test_components_of_a_long_path_and_its_neighbours(spark):
     edges = MIXED + [(n, n + 1) for n in range(-200, -1)]
     neighbours = brute_force.successors(edges + [edge[::-1] for edge in edges])
@@ -60,6 +65,27 @@ def test_depth_is_null_at_and_above_a_cycle(strained):
     assert_rows(citation_depth(edge_table(strained, MIXED)), list(expected.items()))
 
 
+def test_deep_graph_takes_several_levels_per_job(spark):
+    edges = edge_table(spark, [(n, n - back) for n in range(201) for back in (1, 7) if n >= back])
+    with counting_jobs(spark) as work:
+        assert_rows(citation_depth(edges), [(n, n) for n in range(201)])
+    assert work.jobs < 35
+
+
+def test_generations_beyond_one_job(spark):
+    edges, seeds = edge_table(spark, [(n + 1, n) for n in range(16)]), table(spark, "g int, id long", [(0, 0), (9, 9)])
+    expected = [(group, generation, 1, generation + 1) for group in (0, 9) for generation in range(17 - group)]
+    assert_rows(downstream_generations(edges, seeds, ["g"]), expected)
+
+
+def test_chain_counts_that_span_many_scales(spark, monkeypatch):
+    monkeypatch.setattr(main_path, "DECADES_PER_SCALE", 1)
+    edges = {(n, n - back) for n in range(20) for back in (1, 2, 3, 11)} | {(100, 101), (19, -50)}
+    assert_rows(main_path.main_path(edge_table(spark, [*edges, *edges])), plain_reports.main_path(edges))
+    with pytest.raises(CyclicGraphError):
+        main_path.main_path(edge_table(spark, MIXED))
+
+
 def test_reach_counts_each_vertex_once_even_through_cycles(strained):
     cited_by = brute_force.predecessors(MIXED)
     expected = [(n, len(brute_force.reachable(cited_by, n) - {n})) for n in brute_force.endpoints(MIXED)]

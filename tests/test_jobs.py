@@ -14,6 +14,7 @@ from citegraph.errors import MissingColumnError, MissingTableError
 from citegraph.plans import refresh
 from citegraph.plans.validation import validate_extract
 from citegraph.plans.variants import read_history, write_history
+from citegraph.sources import files
 from citegraph.sources.versions import VersionedTable
 from citegraph.streaming.inbox import UPDATES_SCHEMA
 from tests import brute_force
@@ -89,6 +90,14 @@ def test_record_that_makes_up_most_of_the_table_counts_in_full(strained, tmp_pat
     assert_rows(result.select("id", "influence_score"), [*scores.items()] + [(6, scores[6])] * 499)
 
 
+def test_vanished_shard_fails_a_run_that_tolerates_drift(spark, job, monkeypatch):
+    listed = files.data_files
+    monkeypatch.setattr(files, "data_files", lambda session, at: [*listed(session, at), f"{at}/vanished.parquet"])
+    with pytest.raises(MissingTableError, match="vanished"):
+        run_impact(spark, replace(job, tolerate_drift=True))
+    assert not Path(job.output).exists()
+
+
 def test_command_line_runs_the_job(spark, tmp_path, capsys):
     citations = example.citations(spark).toDF("pub_id", "references")
     extract = written_extract(tmp_path, example.publications(spark).toDF("id", "issued", "publication_type"), citations)
@@ -148,6 +157,18 @@ def test_merging_a_feed_twice_changes_nothing(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("update_id"), [(6,), (7,)])
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_feed_merges_alike_in_parts_and_in_either_order(spark, tmp_path, order):
+    parts = [[*FEED[:1], (8, "pub.8", "delete", None, None, LATE, EARLY)], FEED[1:]]
+    stored = VersionedTable(spark, str(tmp_path / "table"))
+    stored.publish(example.publications(spark))
+    for part in parts[::order]:
+        merged = refresh.merge_updates(stored, table(spark, UPDATES_SCHEMA, part), str(tmp_path / "quarantine"))
+    at_once = refresh.corrected(example.publications(spark), table(spark, UPDATES_SCHEMA, parts[0] + parts[1]))
+    assert_rows(merged, at_once.collect())
+    assert_rows(merged.where("id IN ('pub.6', 'pub.8')").select("id", "update_id"), [("pub.6", 1)])
+
+
 def test_refreshed_tables_equal_a_fresh_preparation(spark, tmp_path):
     publications, citations, feed = example.publications(spark), example.citations(spark), table(
         spark, UPDATES_SCHEMA, FEED

@@ -1,5 +1,7 @@
 """Models beat their baselines on held-out data, learn nothing from it, and cope with odd or no input."""
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,7 +12,9 @@ from citegraph.models import communities, forecast, milestones, neighbours, traj
 from citegraph.queries import learning
 from citegraph.queries.stages_sql import graph_stages
 from citegraph.sources.tables import read_table
+from tests import brute_force
 from tests.comparison import assert_rows, run_sql
+from tests.plain_corpus import PlainCorpus, grouped, normalised
 from tests.sessions import edge_table, table
 
 # For each learned query, SQL for the columns that come before its prediction and involve no learning.
@@ -137,3 +141,24 @@ def test_planted_communities_are_recovered(spark):
     overlap = pd.crosstab(rows.id // 200, rows.community_id)
     assert min(overlap.max(axis=0).sum(), overlap.max(axis=1).sum()) > 0.9 * len(rows)
     assert result.quality["modularity"] > 0.55
+
+
+def test_the_graph_decides_the_number_of_communities(strained):
+    cliques = [range(first, first + 2 + first // 10 % 5) for first in range(0, 2000, 10)]
+    edges = [pair for clique in cliques for pair in combinations(clique, 2)]
+    result = communities.find_communities(edge_table(strained, edges))
+    assert_rows(result.rows, [(vertex, clique[0], len(clique)) for clique in cliques for vertex in clique])
+    shares = [len(clique) * (len(clique) - 1) / 2 / len(edges) for clique in cliques]
+    assert result.quality["modularity"] == pytest.approx(sum(share - share**2 for share in shares))
+
+
+def test_community_scores_compare_with_peers_of_the_same_component(spark, small_tables):
+    rows, corpus = learning.citation_communities(spark, small_tables).collect(), PlainCorpus(small_tables)
+    neighbours_of = brute_force.successors(corpus.edges + [edge[::-1] for edge in corpus.edges])
+    expected, ranked = dict.fromkeys(corpus.vertices), corpus.ranked()
+    for smallest, members in grouped(rows, lambda row: row.community_id, lambda row: row.id).items():
+        assert smallest == min(members) and set(members) <= brute_force.reachable(neighbours_of, smallest)
+        peers = normalised([row for row in ranked if row.id in members])
+        expected |= {row.id: row.z for row in sorted(peers, key=lambda row: row.z)}
+    assert {row.id: row.community_score for row in rows} == pytest.approx(expected, abs=1e-8)
+    assert sum(score is not None for score in expected.values()) > len(expected) / 3

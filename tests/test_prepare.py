@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from citegraph import ExtractColumns, prepare
+from citegraph import ExtractColumns, before_cutoff, prepare
 from citegraph.errors import IdCollisionError, MissingColumnError
 from citegraph.functions.dates import filled_date, floor_date
 from citegraph.functions.ids import exact_numeric_id, is_well_formed, respelled, try_numeric_id
@@ -124,3 +124,12 @@ def test_two_spellings_of_one_number_are_refused(spark):
     require_distinct_numbers(example.publications(spark, ("pub.0077", "2020", "article")))
     with pytest.raises(IdCollisionError, match="pub.007"):
         require_distinct_numbers(example.publications(spark, ("pub.007", "2020", "article")))
+
+
+def test_cutoff_of_a_dated_table_prefers_the_floor_date(spark):
+    rows = [(1, date(2015, 6, 30), None), (2, date(2015, 7, 1), date(2015, 1, 1)), (3, None, date(2015, 7, 1))]
+    dated = table(spark, "id int, `issued on` date, _min_date date", rows)
+    assert_rows(before_cutoff(dated, "2015-07-01", "issued on").select("id"), [(2,)])
+    assert_rows(before_cutoff(dated.drop("_min_date"), "2015-07-01", "issued on").select("id"), [(1,)])
+    with pytest.raises(ValueError):
+        before_cutoff(dated, "2015-02-30")

@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from citegraph import CyclicGraphError, RankSettings, pagerank
+from citegraph import CyclicGraphError, RankSettings, as_edges, pagerank
 from citegraph.errors import InvalidTeleportError, ProgressMismatchError
 from citegraph.graph import power
 from citegraph.graph.ranking import convergence_report, rank_acyclic_graphs, rank_personalised_graphs
 from citegraph.graph.restart import restartable_pagerank
+from citegraph.graph.sweeps import damping_sweep
 from tests import brute_force
 from tests import worked_example as example
 from tests.comparison import assert_rows
@@ -149,3 +150,43 @@ def test_stopped_ranking_continues_from_its_last_complete_save(spark, tmp_path:
         restartable_pagerank(edges, folder, RankSettings(damping=0.85))
     with pytest.raises(ProgressMismatchError):
         restartable_pagerank(edge_table(spark, [*example.EDGES[1:], (7, 1)]), folder)
+
+
+def test_every_refusal_is_reported(spark, tmp_path, caplog):
+    edges = table(spark, GRAPHS, [(f"loop {n}", 1, 1) for n in range(150)])
+    weights = table(spark, "name string, id bigint, weight double", [])
+    rank_acyclic_graphs(edges, ["name"])
+    rank_personalised_graphs(edges, weights, ["name"], refusals=str(tmp_path / "refused"))
+    reports = [record.args for record in caplog.records if "not ranked" in record.message]
+    assert [(count, spark.read.parquet(path).distinct().count()) for count, path in reports] == [(150, 150)] * 2
+
+
+def test_iterations_end_with_the_first_that_changes_nothing(spark):
+    assert pagerank(edge_table(spark, [(2, 1)])).iterations == 2
+    assert pagerank(edge_table(spark, [(n + 1, n) for n in range(10)])).iterations == 11
+
+
+def test_rankings_that_only_converge_refuse_a_binding_limit(spark, tmp_path):
+    edges = edge_table(spark, example.EDGES)
+    with pytest.raises(ValueError, match="max_iterations"):
+        restartable_pagerank(edges, str(tmp_path), RankSettings(max_iterations=2))
+    with pytest.raises(ValueError, match="max_iterations"):
+        damping_sweep(edges, [0.3, 0.9], RankSettings(max_iterations=60))
+
+
+def test_approximate_scores_keep_their_bound_behind_a_funnel(spark):
+    funnel = [(n, 1) for n in range(1000, 10_700)] + [(n, n + 1) for n in range(1, 8)] + [(8, n) for n in range(9, 259)]
+    edges = edge_table(spark, funnel)
+    exact, estimated = (
+        dict(pagerank(edges, settings).scores.select("id", "influence_score").collect())
+        for settings in (RankSettings(), RankSettings.approximate(0.05, 0.99))
+    )
+    assert sum(abs(estimated[n] - exact[n]) <= 0.05 * exact[n] for n in exact) >= 0.99 * len(exact)
+
+
+@pytest.mark.parametrize("names", [("target", "source", "copies"), ("select", "a.b c", "`"), ("x", "x", "graph")])
+def test_edges_are_taken_by_position_under_any_names(spark, names):
+    own = table(spark, "a string, b string, c int", [("B ", "", 5), (None, "", 5)]).toDF(*names)
+    ranking = pagerank(as_edges(own, graph=names[2]), by=["graph"])
+    assert as_edges(own).columns == ["source", "target"]
+    assert_rows(ranking.scores, [(5, "", 0.6, 1, 0), (5, "B ", 0.4, 0, 1)])

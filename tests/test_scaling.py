@@ -96,6 +96,16 @@ def test_links_are_shed_once_few_senders_remain(strained):
         assert graph.narrowed(graph.forward, few, 100).regular.count() == 100
 
 
+@pytest.mark.parametrize("laid_out_first", [False, True])
+def test_links_of_refused_graphs_are_not_kept(spark, laid_out_first):
+    edges = spark.range(100).selectExpr("id % 4 AS name", "id AS source", "id + 4 AS target")
+    with open_graph(edges, ["name"]) as graph:
+        if laid_out_first:
+            assert graph.forward.regular.count() == 100
+        graph.leave_out(settle(spark.range(3).toDF("name")))
+        assert (graph.forward.regular.count(), graph.vertices.rows) == (25, 26)
+
+
 def test_a_step_along_the_links_is_one_shuffle(spark, capsys):
     with open_graph(edge_table(spark, example.EDGES)) as graph:
         state = graph.vertices.frame

@@ -1,6 +1,7 @@
 """Reading drifting shards, and writing tables without harming what is already there."""
 
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,9 +10,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
-from citegraph import Extract, load_shards
+from citegraph import Extract, Prepared, PreparedPaths, load_shards
 from citegraph.errors import MissingTableError, ShardMismatchError, UnsafeOverwriteError
-from citegraph.sources import shards
+from citegraph.sources import files, shards
 from citegraph.sources.extract import write_extract
 from citegraph.sources.results import new_run_folder
 from citegraph.sources.tables import replace_table
@@ -63,6 +64,35 @@ def test_file_that_vanishes_after_planning_is_skipped(spark, tmp_path):
     assert_rows(loaded, [("2",)])
 
 
+def test_missing_files_can_be_made_an_error(spark, tmp_path):
+    listing = [write_file(tmp_path / f"{n}.parquet", value=[n]) for n in (1, 2)]
+    loaded = load_shards(spark, listing, skip_missing=False)
+    Path(listing[1]).unlink()
+    with pytest.raises(Py4JJavaError, match="2.parquet"):
+        loaded.collect()
+    with pytest.raises(MissingTableError, match="2.parquet"):
+        load_shards(spark, listing, skip_missing=False)
+
+
+@pytest.mark.parametrize("total", [2, 64, 65])
+def test_types_that_differ_only_in_the_footer_load_alike_at_any_size(spark, tmp_path, total):
+    for name, value in (("a", "86400000000L"), ("b", "INTERVAL '1' DAY")):
+        spark.sql(f"SELECT {value} AS value").write.parquet(str(tmp_path / name))
+    (plain,) = (tmp_path / "a").glob("*.parquet")
+    for n in range(total - 2):
+        (tmp_path / "a" / f"copy-{n}.parquet").write_bytes(plain.read_bytes())
+    assert_rows(load_shards(spark, str(tmp_path)), [("INTERVAL '1' DAY",)] + [("86400000000",)] * (total - 1))
+
+
+def test_summary_by_path_needs_one_scan(spark, tmp_path, capsys):
+    for size in range(1, 6):
+        write_file(tmp_path / f"{size}.parquet", value=list(range(size)))
+    counts = load_shards(spark, str(tmp_path), lambda rows: rows.groupBy("file").count(), path_column="file")
+    counts.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert_rows(counts.drop("file"), [(size,) for size in range(1, 6)])
+
+
 def test_corrupt_file_is_not_skipped(spark, tmp_path):
     write_file(tmp_path / "good.parquet", value=[1])
     (tmp_path / "bad.parquet").write_text("made-up bytes that are not Parquet")
@@ -102,6 +132,31 @@ def test_only_an_earlier_table_is_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_stop_at_any_rename_leaves_a_matching_pair(spark, tmp_path, monkeypatch):
+    saved, move = PreparedPaths(str(tmp_path / "a" / "edges"), str(tmp_path / "b" / "works")), files.move
+
+    def save(edition: int, renames: int) -> None:
+        done = count()
+
+        def stopping_move(*arguments):
+            if next(done) >= renames:
+                raise InterruptedError("made-up stop")
+            move(*arguments)
+
+        row = spark.range(edition, edition + 1)
+        with monkeypatch.context() as patched:
+            patched.setattr(files, "move", stopping_move)
+            dated = row.selectExpr("id", "current_date() AS publication_date", "current_date() AS _min_date")
+            saved.save(Prepared(row.selectExpr("id AS source", "id AS target"), dated))
+
+    save(-1, renames=6)
+    for renames in range(6):
+        with pytest.raises(InterruptedError):
+            save(renames, renames)
+        loaded, expected = saved.load(spark), renames or -1
+        assert_rows(loaded.edges.select("source").union(loaded.publications.select("id")), [(expected,)] * 2)
+
+
 def test_failed_write_leaves_the_earlier_version_current(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     with pytest.raises(MissingTableError):
