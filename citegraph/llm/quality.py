@@ -21,15 +21,34 @@ from citegraph.llm.documents import row_key, whole_text, without_rows
 from citegraph.operators.joins import lookup
 from citegraph.runtime.checkpoints import settle
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Java patterns, in which white space is that of ASCII alone.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
-NOT_A_LETTER = r"[^\p{L}\p{M}\x20\x09-\x0D]"
+CAPITAL = r"\p{Lu}"
+NOT_A_LETTER = r"[^\p{L}\p{M}\s]"
+
+# The three classes above lie within this one, so they are counted on the small part of a text that it leaves.
+CONSPICUOUS = "[^a-z ]"
 
 # No group's habits excuse a text that is this short or this repetitive.
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_others")
 
+# From ``words`` to the places of the three-word windows that recur. Each window is first one integer, its hash
+# above its place, since those sort fast. Only the windows that share a hash are then compared by their words.
+FINDING_REPEATS = {
+    "hashed": """sort_array(transform(slice(words, 3, size(words)),
+        (third, i) -> shiftleft(xxhash64(words[i], words[i + 1], third), 32) | i))""",
+    "suspects": """transform(
+        filter(hashed, (own, i) -> own >> 32 IN (get(hashed, i - 1) >> 32, get(hashed, i + 1) >> 32)),
+        own -> int(own - (own >> 32 << 32)))""",
+    "windows": """sort_array(transform(suspects,
+        i -> struct(concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS phrase, i AS place)))""",
+    "repeats": """sort_array(
+        filter(windows, (own, i) -> own.phrase IN (get(windows, i - 1).phrase, get(windows, i + 1).phrase)).place)""",
+}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -82,27 +101,24 @@ def measure(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> D
     """The ``row_key``, the ``scope`` (its group values, as a list) and the `COUNTS` of every row."""
     require_columns(docs, ["doc_id", "text", *settings.groups], "the document table")
     texts = docs.select(_key(settings), _scope(settings).alias("scope"), whole_text().alias("text"))
-    # Equal windows of three words become neighbours when sorted by their 64-bit hash.
     steps = {
         "words": F.regexp_extract_all("text", F.lit(WORD), 0),
         "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-        "windows": F.expr("""sort_array(transform(slice(words, 3, size(words)),
-            (third, i) -> struct(xxhash64(words[i], words[i + 1], third) AS hash, i AS place)))"""),
-        "repeats": F.expr("""sort_array(filter(windows,
-            (own, i) -> own.hash = get(windows, i - 1).hash OR own.hash = get(windows, i + 1).hash).place)"""),
+        "conspicuous": F.concat_ws("", F.regexp_extract_all("text", F.lit(CONSPICUOUS), 0)),
+        **{name: F.expr(step) for name, step in FINDING_REPEATS.items()},
     }
     for name, step in steps.items():
         texts = texts.withColumn(name, step)
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
+        "n_symbols": F.regexp_count("conspicuous", F.lit(SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.expr("""aggregate(
             transform(repeats, (place, i) -> least(3, get(repeats, i + 1) - place)), 0, (a, b) -> a + b)"""),
         "n_lines": F.size("lines"),
-        "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
-        "n_others": F.regexp_count("text", F.lit(NOT_A_LETTER)),
+        "n_capitals": F.regexp_count("conspicuous", F.lit(CAPITAL)),
+        "n_others": F.regexp_count("conspicuous", F.lit(NOT_A_LETTER)),
     }
     return texts.select("row_key", "scope", *(counts[name].cast("long").alias(name) for name in COUNTS))
 

@@ -25,6 +25,20 @@ def test_counts_of_odd_rows(spark, odd_docs):
     assert_rows(verdicts.where("kept").select("doc_id"), [(6,), (6,), (6,), (None,), (None,), (10,)])
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    text = " ".join(map(str, range(400_000)))
+    steps = documents(spark, [(1, text)]).selectExpr("split(text, ' ') AS words")
+    for name, step in quality.FINDING_REPEATS.items():
+        steps = steps.withColumn(name, F.expr(step))
+    suspects, repeats = steps.select("suspects", "repeats").first()
+    assert suspects and not repeats
+
+
+def test_character_classes_beyond_ascii(spark):
+    docs = documents(spark, [(1, "Éa\N{NO-BREAK SPACE}B\x85é\x0b#7\x1c e\N{COMBINING ACUTE ACCENT}\N{SNAKE}")])
+    assert_rows(quality.measure(docs).select("n_words", "n_symbols", "n_capitals", "n_others"), [(3, 1, 2, 6)])
+
+
 def test_limits_follow_the_group_and_small_groups_borrow_them(strained):
     good = [(n, prose(n), "aa", "news") for n in range(400)]
     good += [(1000 + n, piped(n), "aa", None) for n in range(100)]
