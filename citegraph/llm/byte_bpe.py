@@ -43,6 +43,9 @@ NORMALIZER_FIELDS = {"name": 1, "add_dummy_prefix": 3, "remove_extra_whitespaces
 BPE_MODEL = 2
 UNKNOWN_PIECE = 2
 
+# An encoding worker also holds a cache of words, so it takes less text at a time than others do.
+ENCODING_SLICE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class ByteBpe:
@@ -110,9 +113,10 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, round_trip: bool = False) -> Dat
     With ``round_trip``, the same pass also adds ``decoded`` as `decode` would.
     """
     require_columns(docs, ["text"], "the document table")
+    add = partial(add_columns, docs, whole_text(), tokenizer, slice_bytes=ENCODING_SLICE_BYTES)
     if round_trip:
-        return add_columns(docs, whole_text(), tokenizer, _round_trip, "token_ids array<int>, decoded binary")
-    return add_columns(docs, whole_text(), tokenizer, _encoded, "token_ids array<int>")
+        return add(_round_trip, "token_ids array<int>, decoded binary")
+    return add(_encoded, "token_ids array<int>")
 
 
 def decode(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:

@@ -76,7 +76,12 @@ def binary_array(offsets: np.ndarray, content: np.ndarray) -> pa.Array:
 
 
 def add_columns(
-    rows: DataFrame, source: Column, model: Model, compute: Callable[[Model, pa.Array], pa.StructArray], schema: str
+    rows: DataFrame,
+    source: Column,
+    model: Model,
+    compute: Callable[[Model, pa.Array], pa.StructArray],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the fields of ``schema``, which ``compute`` gives for one slice of ``source`` at a time.
 
@@ -88,7 +93,7 @@ def add_columns(
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for part in slices(value_sizes(values)):
+            for part in slices(value_sizes(values), slice_bytes):
                 yield compute(shared.value, values[part])
 
     # The optimiser would otherwise evaluate the function again for every filter on its results.
