@@ -42,7 +42,8 @@ def rolling_moments(
     ``series`` has ``position`` (from 0) and ``window_size`` (W) for each group of ``by``, and
     ``widest`` is the largest W. Row i sees rows i - W div 2 to i + (W - 1) div 2. Both results are
     null if that frame runs past an end or holds a null, NaN or infinite value. The sample deviation
-    is null for W = 1, and exactly 0 for a flat frame.
+    is null for W = 1, and exactly 0 for a flat frame. Deviations are squared, so a measure whose spread
+    lies outside 1e-150 to 1e150 must be rescaled first.
     """
     tiling = _Tiling([quoted(name) for name in by], rows_per_lane(series.sparkSession))
     finite = {name: _finite(column) for name, column in measures.items()}

@@ -14,6 +14,7 @@ from citegraph.functions.text import columns_as_text
 from citegraph.graph.chronology import require_acyclic
 from citegraph.graph.layout import edge_list, settled_edges
 from citegraph.graph.ranking import DEFAULT_RANKING, RankSettings, pagerank
+from citegraph.operators.joins import lookup
 from citegraph.operators.normalise import Peers, normalise
 from citegraph.operators.prepare import DEFAULT_TYPE, STANDARD_COLUMNS, ExtractColumns, Prepared, prepare
 from citegraph.runtime.checkpoints import already_stored, settle
@@ -148,7 +149,8 @@ def prepare_extract(spark: SparkSession, job: ImpactJob) -> Prepared:
 
 def with_publication_dates(scores: DataFrame, publications: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Pair each ranked vertex with each of its prepared records. A vertex without a filled date drops out."""
-    return scores.join(publications, [*by, "id"])
+    columns = dict.fromkeys([*by, "id", *scores.columns, *publications.columns])
+    return lookup(publications, scores, [*by, "id"]).select(*map(quoted, columns))
 
 
 def clean_columns(normalised: DataFrame) -> DataFrame:
