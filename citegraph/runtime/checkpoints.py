@@ -110,18 +110,33 @@ def _settled(stored: DataFrame, observation: Observation, totals: Mapping[str, s
 
 
 def _table_bytes(table: DataFrame) -> str:
-    return f"coalesce(sum({' + '.join(['8L', *map(_value_bytes, table.schema)])}), 0)"
+    return f"coalesce(sum({_row_bytes(table.schema)}), 0)"
 
 
-def _value_bytes(field: T.StructField) -> str:
-    """SQL for the room that one value takes in a row: a word, plus any variable-length content."""
-    name, kind = quoted(field.name), field.dataType
+def _row_bytes(fields: T.StructType, prefix: str = "") -> str:
+    return " + ".join(["8L", *(_value_bytes(prefix + quoted(field.name), field.dataType) for field in fields)])
+
+
+def _value_bytes(value: str, kind: T.DataType) -> str:
+    """SQL for the room that one value takes in a row: a word, plus any variable-length content.
+
+    Printing a value is slow and overstates its size, so it is the last resort.
+    """
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        content = f"octet_length({name})"
-    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        content = f"8L * array_size({name})"
+        content = f"octet_length({value})"
+    elif isinstance(kind, T.StructType) and len({name.lower() for name in kind.names}) == len(kind):
+        content = _row_bytes(kind, f"{value}.")
+    elif isinstance(kind, T.ArrayType) and (element := _element_bytes(kind.elementType)):
+        content = f"{element}L * array_size({value})"
     elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType, T.UserDefinedType)):
-        content = f"4L * octet_length(CAST({name} AS STRING))"
+        content = f"4L * octet_length(CAST({value} AS STRING))"
     else:
         return "8"
     return f"16 + coalesce({content}, 0)"
+
+
+def _element_bytes(kind: T.DataType) -> int | None:
+    """The room for each element of an array, if that is the same for all: numbers, or structs of numbers."""
+    if isinstance(kind, T.StructType) and all(isinstance(field.dataType, T.NumericType) for field in kind):
+        return 16 + 8 * len(kind)
+    return 8 if isinstance(kind, T.NumericType) else None

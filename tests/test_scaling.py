@@ -55,6 +55,20 @@ def test_lookup_broadcasts_by_measured_size(spark, capsys):
         assert "BroadcastHashJoin" not in plan_of(lookup(skewed_rows(spark), long, "key", "left"), capsys)
 
 
+@pytest.mark.parametrize(
+    ("value", "content_bytes"),
+    [
+        ("named_struct('id', id, 'odd `name.x', xxhash64(id))", 24),
+        ("named_struct('inner', named_struct('text', repeat('x', 100)))", 148),
+        ("array_repeat(named_struct('id', id, 'share', id / 3), 10)", 320),
+        ("CAST(NULL AS ARRAY<STRUCT<id: BIGINT>>)", 0),
+        ("named_struct('same', id, 'SAME', id)", 4 * len("{0, 0}")),
+    ],
+)
+def test_nested_values_are_measured_by_their_fields(spark, value, content_bytes):
+    assert settle(spark.range(1).selectExpr(f"{value} AS value")).size_in_bytes == 24 + content_bytes
+
+
 def test_numbering_spreads_a_run_of_ties(spark):
     with session_settings(spark, FIXED_TASKS):
         ordered = numbered(skewed_rows(spark), ["key"]).frame
