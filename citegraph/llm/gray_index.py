@@ -5,8 +5,9 @@ which they all agree, as a mask and a pattern. A search adds up its differences
 way down, and drops a whole node as soon as the sum is too large (Tang et al., "Efficient processing of
 Hamming-distance-based similarity-search queries over MapReduce", 2015).
 
-Fingerprints within d bits agree wholly on one of d + 1 blocks. The index is built once with each block
-rotated to the front, and allows no difference in that block, which makes the upper nodes prune sharply.
+Cut into d + k blocks, fingerprints within d bits agree wholly on k of them. The index is built once for each
+choice of k blocks, moved to the front, and allows no difference there, which makes the upper nodes prune
+sharply. Any k finds the same links. It grows with the corpus, so that few fingerprints meet by chance.
 
 The upper levels are tables and are descended by joins. They end in tiles of a fixed number of
 fingerprints, whose levels are arrays inside a task. A crowd of similar fingerprints thus fills many tiles
@@ -15,15 +16,18 @@ and many tasks, and each task returns a spanning forest of its links instead of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citegraph.functions.columns import named
+from citegraph.functions.columns import named, sql_array
 from citegraph.llm.workers import ship_library
 from citegraph.operators.joins import lookup_ends
 from citegraph.operators.ordering import numbered
@@ -39,6 +43,9 @@ TILE_FAN_OUT = 4
 # The pairs of a fingerprint and a node that one step inside a task expands.
 VISITS_PER_STEP = 1 << 16
 
+# Sorting and moving a fingerprint costs roughly as much as meeting this many others inside a tile.
+MEETINGS_PER_SORT = 256
+
 # A node knows the bits set in all and in any of its fingerprints, and the range of their leading blocks.
 SUMMARY = {
     "in_all": "bit_and(in_all)",
@@ -48,6 +55,62 @@ SUMMARY = {
 }
 
 
+@dataclass(frozen=True)
+class Blocking:
+    """The cut of a fingerprint into ``max_distance + leading`` blocks. A layout puts ``leading`` of them first."""
+
+    max_distance: int
+    leading: int
+
+    @classmethod
+    def cheapest(cls, max_distance: int, fingerprints: int) -> Blocking:
+        """Weigh the number of layouts against the strangers that share a fingerprint's leading blocks in each."""
+
+        def cost(blocking: Blocking) -> float:
+            strangers = fingerprints / 2**blocking.leading_bits
+            return math.comb(max_distance + blocking.leading, max_distance) * (MEETINGS_PER_SORT + strangers)
+
+        return min((cls(max_distance, leading) for leading in range(1, BITS - max_distance + 1)), key=cost)
+
+    @property
+    def block_bits(self) -> int:
+        """The width of a block. Bits that are left over belong to none."""
+        return BITS // (self.max_distance + self.leading)
+
+    @property
+    def leading_bits(self) -> int:
+        """The number of bits at the front of a key in which no difference is allowed."""
+        return self.leading * self.block_bits
+
+    @cached_property
+    def places(self) -> np.ndarray:
+        """The mask of each leading block."""
+        ones = (1 << self.block_bits) - 1
+        return np.array([ones << BITS - self.block_bits * (place + 1) for place in range(self.leading)], np.uint64)
+
+    @cached_property
+    def layouts(self) -> list[list[int]]:
+        """For each layout and each of the `places` in turn, how many bits lower the block lies that it swaps with."""
+        choices = combinations(range(self.max_distance + self.leading), self.leading)
+        return [[self.block_bits * (block - place) for place, block in enumerate(blocks)] for blocks in choices]
+
+    def keys(self, fingerprints: DataFrame) -> DataFrame:
+        """Each ``fingerprint`` as a ``key`` in every ``layout``."""
+        layouts = f"posexplode({sql_array(self.layouts, 'ARRAY<INT>')}) AS (layout, gaps)"
+        rows = fingerprints.selectExpr("fingerprint AS key", layouts)
+        for place, mask in enumerate(self.places.view(np.int64)):
+            rows = rows.withColumn("change", F.expr(f"(key ^ shiftleft(key, gaps[{place}])) & {mask}L"))
+            rows = rows.withColumn("key", F.expr(f"key ^ change ^ shiftrightunsigned(change, gaps[{place}])"))
+        return rows.select("layout", "key")
+
+    def fingerprints(self, keys: np.ndarray, layout: int) -> np.ndarray:
+        """The signed fingerprints that unsigned keys of one layout stand for."""
+        for mask, gap in zip(self.places[::-1], self.layouts[layout][::-1]):
+            change = (keys ^ keys << gap) & mask
+            keys = keys ^ change ^ change >> gap
+        return keys.view(np.int64)
+
+
 class GrayTree:
     """The levels of one tile. Each node holds only the shared bits that its parent does not already hold."""
 
@@ -81,68 +144,73 @@ class GrayTree:
                 steps.append((level - 1, *(own[part].repeat(TILE_FAN_OUT) for own in (query, distance)), children))
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Pairs ``source``, ``target`` that connect exactly those values of ``fingerprint`` that near pairs connect."""
+def spanning_links(
+    fingerprints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE, leading_blocks: int | None = None
+) -> DataFrame:
+    """Pairs ``source``, ``target`` that connect exactly those values of ``fingerprint`` that near pairs connect.
+
+    ``tile_size`` and ``leading_blocks``, by default `Blocking.cheapest`, affect only the cost.
+    """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
+    if leading_blocks is not None and not 1 <= leading_blocks <= BITS - max_distance:
+        raise ValueError(f"leading_blocks must be from 1 to {BITS - max_distance}")
     ship_library(fingerprints.sparkSession)
-    tiles = _tiles(settle(fingerprints.select("fingerprint").distinct()), max_distance, tile_size)
+    distinct = settle(fingerprints.select("fingerprint").distinct())
+    blocking = Blocking(max_distance, leading_blocks or Blocking.cheapest(max_distance, distinct.rows).leading)
+    tiles = _tiles(distinct, blocking, tile_size)
     pairs = _near_tiles(tiles, max_distance)
     for end in ("source", "target"):
-        contents = tiles.frame.selectExpr("shift", f"id AS {end}", f"keys AS {end}_keys")
-        pairs = pairs.join(contents.hint("merge"), ["shift", end])
-    link = partial(_link_tiles, max_distance=max_distance)
-    return pairs.mapInArrow(link, "source bigint, target bigint").distinct()
-
-
-def _tiles(distinct: Settled, max_distance: int, tile_size: int) -> Settled:
-    """For each rotation ``shift``, the rotated ``keys`` in Gray order, cut into tiles with their summaries."""
-    block = _block_bits(max_distance)
-    rotations = distinct.frame.selectExpr("*", f"explode(sequence(0, {block * max_distance}, {block})) AS shift")
-    key = f"shiftleft(fingerprint, shift) | shiftrightunsigned(fingerprint, {BITS} - shift)"
-    ranked = rotations.select("shift", *named(key=key, rank=key))
+        contents = tiles.frame.selectExpr("layout", f"id AS {end}", f"keys AS {end}_keys")
+        pairs = pairs.join(contents.hint("merge"), ["layout", end])
+    return pairs.mapInArrow(partial(_link_tiles, blocking=blocking), "source bigint, target bigint").distinct()
+
+
+def _tiles(distinct: Settled, blocking: Blocking, tile_size: int) -> Settled:
+    """For each ``layout``, the ``keys`` in Gray order, cut into tiles with their summaries."""
+    ranked = blocking.keys(distinct.frame).withColumn("rank", F.col("key"))
     # Each bit of a Gray rank is the parity of the key's bits down to it.
     for stride in (1, 2, 4, 8, 16, 32):
         ranked = ranked.withColumn("rank", F.expr(f"rank ^ shiftrightunsigned(rank, {stride})"))
-    leading = f"shiftright(rank, {BITS - block})"
+    leading = f"shiftright(rank, {BITS - blocking.leading_bits})"
     tile = f"position % {max(distinct.rows, 1)} DIV {tile_size}"
     as_node = named(id=tile, in_all="key", in_any="key", first_block=leading, last_block=leading)
-    leaves = numbered(ranked, ["shift", "rank"]).frame.select("*", *as_node)
-    tiles = leaves.groupBy("shift", "id").agg(*named(**SUMMARY, keys="sort_array(collect_list(struct(rank, key))).key"))
-    return settle(tiles, last_tile="max(id)")
+    leaves = numbered(ranked, ["layout", "rank"]).frame.select("*", *as_node)
+    contents = named(**SUMMARY, keys="sort_array(collect_list(struct(rank, key))).key")
+    return settle(leaves.groupBy("layout", "id").agg(*contents), last_tile="max(id)")
 
 
 def _near_tiles(tiles: Settled, max_distance: int) -> DataFrame:
     """The pairs of tiles that may hold near fingerprints, found by descending from the root on both sides."""
     levels, last_node = [settle(tiles.frame.drop("keys"))], tiles.totals["last_tile"] or 0
     while last_node >= TABLE_FAN_OUT:
-        above = levels[-1].frame.groupBy("shift", F.expr(f"id DIV {TABLE_FAN_OUT} AS id"))
+        above = levels[-1].frame.groupBy("layout", F.expr(f"id DIV {TABLE_FAN_OUT} AS id"))
         levels.append(settle(above.agg(*named(**SUMMARY))))
         last_node //= TABLE_FAN_OUT
 
     certain_differences = "bit_count(source_in_all & ~target_in_any | target_in_all & ~source_in_any)"
-    pairs = levels[-1].frame.where("id = 0").selectExpr("shift", "id AS source", "id AS target")
+    pairs = levels[-1].frame.where("id = 0").selectExpr("layout", "id AS source", "id AS target")
     for nodes in reversed(levels):
-        pairs = pairs.repartition("shift", "source")
+        pairs = pairs.repartition("layout", "source")
         for end in ("source", "target"):
             first = TABLE_FAN_OUT * F.col(end)
             pairs = pairs.withColumn(end, F.explode(F.sequence(first, first + TABLE_FAN_OUT - 1)))
-        described = lookup_ends(pairs.where("source <= target"), nodes, by=["shift"])
+        described = lookup_ends(pairs.where("source <= target"), nodes, by=["layout"])
         near = described.where(f"source_last_block >= target_first_block AND {certain_differences} <= {max_distance}")
-        pairs = near.select("shift", "source", "target")
+        pairs = near.select("layout", "source", "target")
     return pairs
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    leading_block = ALL_BITS ^ (ALL_BITS >> _block_bits(max_distance))
+def _link_tiles(batches: Iterator[pa.RecordBatch], blocking: Blocking) -> Iterator[pa.RecordBatch]:
+    exact_bits = ALL_BITS ^ (ALL_BITS >> blocking.leading_bits)
     for batch in batches:
-        for shift, left, right in zip(batch["shift"].to_pylist(), batch["source_keys"], batch["target_keys"]):
+        for layout, left, right in zip(batch["layout"].to_pylist(), batch["source_keys"], batch["target_keys"]):
             queries, keys = (side.values.to_numpy().view(np.uint64) for side in (left, right))
             members, places = np.unique(np.concatenate([queries, keys]), return_inverse=True)
             roots = np.arange(len(members))
-            for query, key in GrayTree(keys).near(queries, max_distance, leading_block):
+            for query, key in GrayTree(keys).near(queries, blocking.max_distance, exact_bits):
                 _unite(roots, places[query], places[len(queries) + key])
-            fingerprints = (members >> np.uint64(shift) | members << np.uint64(-shift % BITS)).view(np.int64)
+            fingerprints = blocking.fingerprints(members, layout)
             linked = np.flatnonzero(roots != np.arange(len(roots)))
             yield pa.record_batch({"source": fingerprints[linked], "target": fingerprints[roots[linked]]})
 
@@ -154,7 +222,3 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while (roots != roots[roots]).any():
             roots[:] = roots[roots]
-
-
-def _block_bits(max_distance: int) -> int:
-    return BITS // (max_distance + 1)

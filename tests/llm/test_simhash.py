@@ -44,11 +44,33 @@ def test_tree_finds_exactly_the_near_keys(size, monkeypatch):
     assert sorted(found) == list(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ keys) <= 3)))
 
 
-@pytest.mark.parametrize(("max_distance", "tile_size"), [(3, 2), (4, 50), (0, 50)])
-def test_links_connect_what_near_pairs_connect(spark, max_distance, tile_size):
+@pytest.mark.parametrize("fingerprints", [0, 10**4, 10**8, 10**10, 10**11])
+def test_few_strangers_share_the_leading_blocks_at_any_size(fingerprints):
+    blocking = gray_index.Blocking.cheapest(3, fingerprints)
+    assert fingerprints / 2**blocking.leading_bits < 500 and len(blocking.layouts) <= 20
+
+
+@pytest.mark.parametrize("leading", [1, 2, 3])
+def test_some_layout_moves_any_three_bits_out_of_the_front(spark, leading):
+    blocking = gray_index.Blocking(3, leading)
+    differences = sorted(signed(sum(1 << bit for bit in bits)) for bits in combinations(range(64), 3))
+    rows = blocking.keys(table(spark, "fingerprint bigint", [(value,) for value in differences])).toArrow().to_pandas()
+    cleared = set()
+    for layout, own in rows.groupby("layout"):
+        keys = own.key.to_numpy().view(np.uint64)
+        restored = blocking.fingerprints(keys, layout)
+        assert np.sort(restored).tolist() == differences
+        cleared.update(restored[keys >> 64 - blocking.leading_bits == 0].tolist())
+    assert cleared == set(differences)
+
+
+@pytest.mark.parametrize(
+    ("max_distance", "tile_size", "leading"), [(3, 2, None), (4, 50, None), (0, 50, None), (3, 50, 2), (3, 50, 3)]
+)
+def test_links_connect_what_near_pairs_connect(spark, max_distance, tile_size, leading):
     values = list(map(signed, clustered_values(700)))
     rows = table(spark, "fingerprint bigint", [(value,) for value in values])
-    links = [tuple(link) for link in gray_index.spanning_links(rows, max_distance, tile_size).collect()]
+    links = [tuple(link) for link in gray_index.spanning_links(rows, max_distance, tile_size, leading).collect()]
     neighbours = brute_force.successors(links + [link[::-1] for link in links])
     found = {value: brute_force.reachable(neighbours, value) | {value} for value in values}
     assert found == plain.hamming_classes(values, max_distance)
