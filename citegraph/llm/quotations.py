@@ -2,7 +2,8 @@
 
 Archives often lack reply headers, and their messages repeat earlier ones behind ``>`` marks. Here the
 quotes supply the missing links and are then removed, so that each thing is said once, by its author.
-Only built-in functions are used.
+Only built-in functions are used. Threads are found on hashes alone; the texts wait in a table meanwhile,
+and are shuffled once to meet their places.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from citegraph.llm.reply_order import reading_order, with_previous
 from citegraph.llm.spans import bound
 from citegraph.operators.joins import lookup
 from citegraph.operators.ordering import numbered
-from citegraph.runtime.checkpoints import settle
+from citegraph.runtime.checkpoints import settle, settle_as_table
 
 QUOTE_MARKS = r"^(?:[ \t]*+>)*+"
 
@@ -25,8 +26,10 @@ ATTRIBUTION = (
     r"(?dm)^(?=.{1,200}:[ \t\r]*+\n).*(?:wrote|writes|schrieb|a écrit|escribió).*+\n(?:[ \t\r]*+\n)?(?=[ \t]*+>)"
 )
 
-SENTENCE_END = r"[.!?]\s|\n[ \t]*+\n"
-NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]+"
+# A normalised text has only letters, digits, line breaks and a mark at the end of each sentence.
+SENTENCE_END = r"[.!?](?=\s)"
+SENTENCE_MARK = "\f"
+IGNORED = rf"[^\p{{L}}\p{{N}}\n{SENTENCE_MARK}]+"
 
 
 def link_replies(messages: DataFrame, min_shared_chars: int = 40) -> DataFrame:
@@ -47,18 +50,26 @@ def link_replies(messages: DataFrame, min_shared_chars: int = 40) -> DataFrame:
     require_columns(messages, ["message_id", "sent_at", "author", "text"], "the message table")
     blocks = messages.select("message_id", "sent_at", "author", quote_blocks(whole_text()).alias("blocks"))
     own_words = F.array_join(F.filter("blocks", lambda block: block["level"] == 0)["text"], "\n")
-    parsed = blocks.withColumns(
-        {"text": F.btrim(own_words, F.lit(" \t\r\n")), "passages": F.flatten(F.transform("blocks", _passages))}
-    )
-    stored = settle(parsed.withColumn("tie", F.xxhash64("author", "blocks")).drop("blocks"))
-    placed = numbered(stored.frame, ["sent_at", "message_id", "tie"]).frame
+    parts = {
+        "text": F.btrim(own_words, F.lit(" \t\r\n")),
+        "passages": F.flatten(F.transform("blocks", _passages)),
+        "tie": F.xxhash64("author", "blocks"),
+        "row": F.monotonically_increasing_id(),
+    }
+    stored = settle_as_table(blocks.withColumns(parts).drop("blocks")).frame
+
+    # Three lists of numbers take less than half the room of one list of structs.
+    order, lists = ["sent_at", "message_id", "tie"], ["passages.level", "passages.passage", "passages.chars"]
+    placed = numbered(stored.select("row", *order, *lists), order).frame
+    passages = placed.selectExpr("position", "inline(arrays_zip(level, passage, chars))")
+    replies = settle(_parents(passages, min_shared_chars)).frame
 
-    replies = settle(_parents(placed.selectExpr("position", "inline(passages)"), min_shared_chars)).frame
     names = placed.selectExpr("position AS parent", "message_id AS reply_to")
     threading = reading_order(replies).join(lookup(replies, names, "parent"), "position", "left")
     alone = named(thread="coalesce(thread, position)", turn="coalesce(turn, 0)", depth="coalesce(depth, 0)")
-    threaded = placed.join(threading, "position", "left")
-    return threaded.select(*alone, "message_id", "sent_at", "author", "text", "reply_to")
+    places = placed.join(threading, "position", "left").select("row", *alone, "reply_to")
+    threaded = stored.join(places, "row")
+    return threaded.select("thread", "turn", "depth", "message_id", "sent_at", "author", "text", "reply_to")
 
 
 def as_conversations(linked: DataFrame, turns_per_part: int = 256) -> DataFrame:
@@ -95,27 +106,28 @@ def quote_blocks(text: Column) -> Column:
 
 
 def _passages(block: Column) -> Column:
-    """Hashes of a block's lines, which survive trimming, and of its sentences, which survive rewrapping.
-
-    Every character is in one line and one sentence, so each of the two counts for half of its length.
-    """
+    """Hashes of a block's lines, which survive trimming, and of its sentences, which survive rewrapping."""
+    mark = F.lit(SENTENCE_MARK)
 
     def hashed(passage: Column) -> Column:
-        chars = F.length(passage) / 2
-        return F.struct(block["level"].alias("level"), F.xxhash64(passage).alias("passage"), chars.alias("chars"))
+        chars = F.length(passage).alias("chars")
+        return F.struct(block["level"].alias("level"), F.xxhash64(passage).alias("passage"), chars)
 
-    def normalised(separator: str) -> Column:
-        pieces = F.split(F.lower(block["text"]), separator)
-        return F.array_remove(F.transform(pieces, lambda piece: F.regexp_replace(piece, NOT_ALPHANUMERIC, "")), "")
+    def pieces(plain: Column) -> Column:
+        lines = F.split(F.replace(plain, mark), "\n")
+        sentences = F.split(F.replace(F.replace(plain, F.lit("\n\n"), mark), F.lit("\n")), SENTENCE_MARK)
+        return F.array_remove(F.concat(lines, sentences), "")
 
-    return F.transform(F.concat(normalised("\n"), normalised(SENTENCE_END)), hashed)
+    normalised = F.regexp_replace(F.regexp_replace(F.lower(block["text"]), SENTENCE_END, SENTENCE_MARK), IGNORED, "")
+    return F.transform(bound(normalised, pieces), hashed)
 
 
 def _parents(passages: DataFrame, min_shared_chars: int) -> DataFrame:
     """The ``position`` of each message that has a ``parent``."""
     traced = with_previous(passages, "passage", F.col("level") == 0).where("level > 0")
-    votes = traced.groupBy("position", "level", "previous").agg(*named(chars="sum(chars)"))
+    # Every character is in one line and one sentence, so each of the two counts for half of its length.
+    votes = traced.repartition("position").groupBy("position", "level", "previous").agg(*named(chars="sum(chars) / 2"))
     best = "max(IF(previous IS NULL, NULL, struct(chars, previous)))"
-    per_level = votes.repartition("position").groupBy("position", "level").agg(*named(quoted="sum(chars)", best=best))
+    per_level = votes.groupBy("position", "level").agg(*named(quoted="sum(chars)", best=best))
     convincing = per_level.where(f"best.chars >= least({min_shared_chars}, quoted / 2)")
     return convincing.groupBy("position").agg(*named(parent="min_by(best.previous, level)"))
