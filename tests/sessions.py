@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from citegraph.operators.joins import LANE_SETTING
+from citegraph.operators.joins import BROADCAST_SETTING, LANE_SETTING
 
 
 def as_on_a_cluster(spark: SparkSession) -> SparkSession:
@@ -23,6 +23,14 @@ def as_on_a_cluster(spark: SparkSession) -> SparkSession:
     return session
 
 
+def with_small_broadcasts(spark: SparkSession) -> SparkSession:
+    """A new session in which a table of a thousand works is too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    session.conf.set(BROADCAST_SETTING, 10_000)
+    return session
+
+
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of the given rows. Going through Arrow keeps Python workers out of its plan."""
     struct = StructType.fromDDL(schema)
@@ -48,3 +56,27 @@ def counting_jobs(spark: SparkSession) -> Iterator[SimpleNamespace]:
     jobs = tracker.getJobIdsForGroup(group)
     stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds))
     counts.jobs, counts.stages = len(jobs), sum(stage.numCompletedTasks > 0 for stage in stages)
+
+
+def shuffled_in(spark: SparkSession, group: str) -> SimpleNamespace:
+    """The ``rows`` and ``bytes`` that the jobs of one job group have shuffled."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return SimpleNamespace(
+        rows=sum(stage.shuffleWriteRecords() for stage in stages),
+        bytes=sum(stage.shuffleWriteBytes() for stage in stages),
+    )
+
+
+@contextmanager
+def measuring_shuffles(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the ``with`` block, the result has what was `shuffled_in` it."""
+    group, moved = uuid.uuid4().hex, SimpleNamespace()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    vars(moved).update(vars(shuffled_in(spark, group)))
