@@ -11,8 +11,10 @@ from citegraph.functions.dates import parse_day
 from citegraph.functions.ids import exact_numeric_id
 from citegraph.graph.ranking import pagerank
 from citegraph.graph.sweeps import personalised_views
-from citegraph.operators.joins import lookup, lookup_ends
+from citegraph.operators.joins import lookup
+from citegraph.operators.prepare import citation_pairs, dated_edges
 from citegraph.plans.corpus import Corpus
+from citegraph.runtime.checkpoints import Settled, settle
 
 
 def funded_works(grant_outputs: DataFrame, funders: DataFrame) -> DataFrame:
@@ -38,10 +40,16 @@ def recency_weighted_rank(corpus: Corpus, today: str | datetime.date, half_life_
 
 def journal_rank(corpus: Corpus) -> DataFrame:
     """Rank journals by the citations between them. Citations within one journal do not count."""
-    between = lookup_ends(corpus.edges.select("source", "target"), corpus.journals).where(
-        "source_journal_id != target_journal_id"
-    )
-    flows = between.groupBy(*named(source="source_journal_id", target="target_journal_id")).agg(
-        *named(copies="count(1)")
-    )
-    return pagerank(flows, corpus.settings).scores.withColumnRenamed("id", "journal_id")
+    return pagerank(journal_flows(corpus), corpus.settings).scores.withColumnRenamed("id", "journal_id")
+
+
+def journal_flows(corpus: Corpus) -> Settled:
+    """The number of citations, ``copies``, from each ``source`` journal to each other ``target`` journal.
+
+    The journals are added to the index, so that a citation finds them with the dates of its ends.
+    """
+    index = settle(lookup(corpus.index.frame, corpus.journals.withColumnRenamed("id", "number"), "number", "left"))
+    edges = dated_edges(citation_pairs(corpus.citations), index)
+    # Comparing the ends has an id that is not numeric fail the job here, as it does for any other use of the edges.
+    flows = edges.groupBy("source_journal_id", "target_journal_id").agg(*named(copies="count_if(source != target)"))
+    return settle(flows.toDF("source", "target", "copies")).where("source != target")
