@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citegraph.functions.columns import named
-from citegraph.operators.joins import lookup, lookup_ends
+from citegraph.operators.joins import lookup, shuffled_lookup
 from citegraph.runtime.checkpoints import Settled, settle
 
 CHUNK_SIZE = 64
@@ -21,36 +21,53 @@ def disruption_scores(edges: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFra
 
     One row per vertex that both cites and is cited. ``consolidating`` counts the citers that also cite
     one of its references and ``disrupting`` the others; ``disruption`` is their difference over their
-    sum. Each edge costs work in proportion to the shorter of its two reference lists.
+    sum. Each edge costs work in proportion to one chunk or to the shorter of its two reference lists.
     """
-    distinct = settle(edges.select("source", "target").where("source != target").distinct()).frame
-    chunks, chunk_counts = _chunked_lists(distinct, chunk_size)
+    proper = settle(edges.select("source", "target").where("source != target")).frame
+    chunks, long_lists = _chunked_lists(proper, chunk_size)
+    by_chunk = chunks.select("source AS searched", "chunk", "targets")
+
+    # Each reference sets one bit of its list's signature. A work whose bit is not set need not be sought there.
+    bit = "shiftleft(1L, hash(work))"
+    signature = f"IF(chunks = 1, aggregate(targets, 0L, (bits, work) -> bits | {bit}), -1L) AS signature"
+    signed = chunks.frame.selectExpr("source", "chunks AS source_chunks", signature, "targets")
+    citations = signed.selectExpr("* EXCEPT (targets)", "explode(targets) AS target")
+    short_lists = chunks.where("chunks = 1").select("source AS target", "targets")
+    to_short = shuffled_lookup(citations, short_lists, ["target"]).selectExpr(
+        "source",
+        "target",
+        "source AS searched",
+        "source_chunks AS searched_chunks",
+        f"filter(targets, work -> (signature & {bit}) != 0) AS sought",
+    )
 
-    sized = lookup_ends(distinct, chunk_counts.select("source AS id", "chunks"))
+    sized = lookup(citations, long_lists.select("source AS target", "chunks AS target_chunks"), "target")
     probes = sized.selectExpr(
         "source",
         "target",
         "IF(source_chunks <= target_chunks, source, target) AS shorter",
-        "IF(source_chunks <= target_chunks, target, source) AS longer",
-        "greatest(source_chunks, target_chunks) AS longer_chunks",
+        "IF(source_chunks <= target_chunks, target, source) AS searched",
+        "greatest(source_chunks, target_chunks) AS searched_chunks",
         "explode(sequence(0, least(source_chunks, target_chunks) - 1)) AS chunk",
     )
-    with_shorter = lookup(
+    to_long = shuffled_lookup(
         probes, chunks.select("source AS shorter", "chunk", "targets AS sought"), ["shorter", "chunk"]
     )
-    # A sought reference can only be in the chunk of the longer list that its hash points to.
-    to_visit = f"array_distinct(transform(sought, work -> {_chunk_of('work', 'longer_chunks')}))"
-    visits = with_shorter.withColumn("chunk", F.expr(f"explode(IF(longer_chunks = 1, array(0L), {to_visit}))"))
-    compared = lookup(
-        visits, chunks.select("source AS longer", "chunk", "targets"), ["longer", "chunk"], "left", key_source=probes
-    )
-    citers = compared.groupBy("target", "source").agg(
-        *named(shares="coalesce(any(arrays_overlap(sought, targets)), false)")
-    )
-    counts = citers.groupBy(*named(id="target")).agg(
-        *named(disrupting="count_if(NOT shares)", consolidating="count_if(shares)")
+
+    # A sought reference can only be in the chunk of the searched list that its hash points to.
+    to_visit = f"array_distinct(transform(sought, work -> {_chunk_of('work', 'searched_chunks')}))"
+    visits = to_short.union(to_long.select(to_short.columns)).withColumn("chunk", F.expr(f"explode({to_visit})"))
+    compared = shuffled_lookup(visits, by_chunk, ["searched", "chunk"], key_source=probes)
+    together = compared.where("arrays_overlap(sought, targets)").select("source", "target").distinct()
+
+    roles = citations.selectExpr("target AS id", "1 AS citers", "0 AS together", "false AS cites")
+    roles = roles.union(together.selectExpr("target", "0", "1", "false"))
+    roles = roles.union(chunks.frame.selectExpr("source", "0", "0", "true"))
+    counts = roles.groupBy("id").agg(*named(citers="sum(citers)", together="sum(together)", cites="any(cites)"))
+    return counts.where("cites AND citers > 0").select(
+        "id",
+        *named(disrupting="citers - together", consolidating="together", disruption="(citers - 2 * together) / citers"),
     )
-    return counts.selectExpr("*", "(disrupting - consolidating) / (disrupting + consolidating) AS disruption")
 
 
 def co_citation_pairs(edges: DataFrame, min_shared: int = 3, chunk_size: int = CHUNK_SIZE) -> DataFrame:
@@ -101,10 +118,12 @@ def _chunk_of(target: str, chunks: str) -> str:
 
 
 def _chunked_lists(edges: DataFrame, chunk_size: int) -> tuple[Settled, Settled]:
-    """Reference lists as ``(source, chunk, chunks, targets)`` rows, and each source's number of ``chunks``."""
-    counts = settle(edges.groupBy("source").agg(*named(chunks=f"ceil(count(1) / {chunk_size:d})")))
-    placed = lookup(edges, counts, "source").withColumn("chunk", F.expr(_chunk_of("target", "chunks")))
-    return settle(placed.groupBy("source", "chunk", "chunks").agg(*named(targets="collect_list(target)"))), counts
+    """Distinct references as ``(source, chunk, chunks, targets)`` rows, and the sources with several ``chunks``."""
+    counts = edges.groupBy("source").agg(*named(chunks=f"ceil(count(1) / {chunk_size:d})"))
+    long_lists = settle(counts.where("chunks > 1"))
+    sized = lookup(edges, long_lists, "source", "left").fillna(1, ["chunks"])
+    placed = sized.withColumn("chunk", F.expr(_chunk_of("target", "chunks")))
+    return settle(placed.groupBy("source", "chunk", "chunks").agg(*named(targets="collect_set(target)"))), long_lists
 
 
 def _set_aside_longest(edges: DataFrame, how_many: int) -> Settled:
