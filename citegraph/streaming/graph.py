@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citegraph.functions.columns import named
 from citegraph.graph.ranking import DEFAULT_RANKING, RankSettings, pagerank
-from citegraph.operators.joins import lookup
+from citegraph.operators.joins import fits_broadcast, lookup
 from citegraph.operators.prepare import citation_pairs, dated_edges, index_articles, select_articles
 from citegraph.runtime.checkpoints import Settled, already_stored, settle
 from citegraph.sources.versions import VersionedTable
@@ -37,18 +39,12 @@ def build_graph(
         def filed(rows: DataFrame, key: str) -> DataFrame:
             return append_once(rows.select("*", bucket_of(key, buckets)), batch_id, f"{run.checkpoint}/{key}", "bucket")
 
-        def waiting_at(end: str) -> DataFrame:
-            nearby = pairs[end].where(F.col("bucket").isin(arrived_buckets)).where(f"batch < {batch_id}")
-            return lookup(nearby, arrived.select(f"pub_id AS {end}"), end, "semi")
-
         articles = filed(batch.select("pub_id", "floor_date", "indexed_at").where("floor_date IS NOT NULL"), "pub_id")
         new_pairs = batch.select("citing_id", "cited_id", "indexed_at").dropna(subset=["citing_id", "cited_id"])
         pairs = {end: filed(new_pairs, end) for end in ("citing_id", "cited_id")}
 
-        arrived = settle(articles.where(f"batch = {batch_id}").select("pub_id").distinct())
-        arrived_buckets = buckets_in(arrived.frame, "pub_id", buckets)
-        by_cited_alone = lookup(waiting_at("cited_id"), arrived.select("pub_id AS citing_id"), "citing_id", "anti")
-        woken = waiting_at("citing_id").unionByName(by_cited_alone)
+        earlier = {end: stored.where(f"batch < {batch_id}") for end, stored in pairs.items()}
+        woken = _woken(earlier, articles.where(f"batch = {batch_id}"), buckets)
         due = settle(pairs["citing_id"].where(f"batch = {batch_id}").unionByName(woken)).frame
 
         needed_buckets = buckets_in(due.selectExpr("explode(array(citing_id, cited_id)) AS pub_id"), "pub_id", buckets)
@@ -62,6 +58,27 @@ def build_graph(
     return run.start(spark, arrivals.writeStream.foreachBatch(add_edges))
 
 
+def _woken(filed_by: Mapping[str, DataFrame], records: DataFrame, buckets: int) -> DataFrame:
+    """At least the stored citations with an end among ``records``, each once.
+
+    Ids are compared by their hashes, which take less room. If even those are too many to broadcast and no bucket
+    can be skipped, picking out citations costs more than matching them all with their records.
+    """
+    arrived = settle(records.select(F.xxhash64("pub_id").alias("hash")).distinct())
+    arrived_buckets = buckets_in(records, "pub_id", buckets)
+    if len(arrived_buckets) == buckets and not fits_broadcast(arrived):
+        return filed_by["citing_id"]
+
+    def matching(pairs: DataFrame, end: str, how: str) -> DataFrame:
+        return lookup(pairs.withColumn("hash", F.xxhash64(end)), arrived, "hash", how).drop("hash")
+
+    by_citing, by_cited = (
+        matching(filed_by[end].where(F.col("bucket").isin(arrived_buckets)), end, "semi")
+        for end in ("citing_id", "cited_id")
+    )
+    return by_citing.unionByName(matching(by_cited, "citing_id", "anti"))
+
+
 def count_citations(index: Settled, inbox: str, output: str, run: StreamRun) -> StreamingQuery:
     """Keep each article's degrees and ``last_cited_at`` in the `VersionedTable` at ``output``.
 
