@@ -98,18 +98,20 @@ def co_citation_pairs(edges: DataFrame, min_shared: int = 3, chunk_size: int = C
         "id_a",
         "id_b",
         "meetings + size(array_intersect(a.source, b.source)) AS meetings",
-        "sqrt(CAST(citers_a AS DOUBLE) * citers_b) AS scale",
+        "CAST(citers_a AS DOUBLE) * citers_b AS product",
         "IF(array_max(a) > array_max(b), id_b, id_a) AS target",
         "filter(concat(a, b), citer -> citer > least(array_max(a), array_max(b))).source AS undecided",
     )
     hopeful = settle(bounded.where(f"meetings + size(undecided) >= {min_shared:d}")).frame
     to_check = hopeful.selectExpr("* EXCEPT (undecided)", "explode_outer(undecided) AS source")
     checked = lookup(to_check, relevant.select("source", "target", "true AS cites_both"), ["source", "target"], "left")
-    pairs = checked.groupBy("id_a", "id_b").agg(
-        *named(shared_citers="max(meetings) + count(cites_both)", scale="max(scale)")
+    # Most checks fail, and a failed one matters only to a pair that has enough citers without it.
+    telling = checked.where(f"cites_both OR meetings >= {min_shared:d}")
+    pairs = telling.groupBy("id_a", "id_b").agg(
+        *named(shared_citers="max(meetings) + count(cites_both)", product="max(product)")
     )
     return pairs.where(f"shared_citers >= {min_shared:d}").selectExpr(
-        "id_a", "id_b", "shared_citers", "shared_citers / scale AS similarity"
+        "id_a", "id_b", "shared_citers", "shared_citers / sqrt(product) AS similarity"
     )
 
 
