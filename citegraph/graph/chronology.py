@@ -17,13 +17,14 @@ from citegraph.errors import CyclicGraphError
 from citegraph.functions.columns import named
 from citegraph.graph.cycles import is_acyclic
 from citegraph.graph.layout import settled_edges
-from citegraph.operators.joins import lookup_ends
+from citegraph.operators.joins import fits_broadcast, lookup, lookup_ends
 from citegraph.runtime.checkpoints import Settled, cut_plan, settle
 
 # Times are counted in half days, which leaves room just after each day. This one is before the year 1.
 DAWN = -2 * 720_000
 
 TIMES = ("source_time", "target_time")
+NOT_DESCENDING = "(target_time < source_time) IS NOT TRUE"
 
 
 def require_acyclic(edges: DataFrame | Settled, dates: DataFrame) -> None:
@@ -39,10 +40,20 @@ def possible_cycles(edges: DataFrame | Settled, dates: DataFrame) -> Settled:
 
 
 def _timed_edges(edges: DataFrame | Settled, dates: DataFrame) -> tuple[DataFrame, Settled]:
-    """All edges with their `TIMES`, and the rising ones. Reading the former again repeats no shuffle."""
-    times = dates.dropna().groupBy("id").agg(*named(time="2 * unix_date(min(date))"))
+    """The edges with their `TIMES`, and the rising ones. Without the latter, the former may be left out.
+
+    Reading the edges again repeats no shuffle.
+    """
+    times = settle(dates.dropna().groupBy("id").agg(*named(time="2 * unix_date(min(date))")))
+    of_sources, of_targets = (times.select(f"id AS {end}", f"time AS {end}_time") for end in ("source", "target"))
     stored = settled_edges(edges).frame
-    timed = cut_plan(lookup_ends(stored, times, "left").select(*stored.columns, *TIMES))
+    citing = lookup(stored, of_sources, "source", "left")
+    if not fits_broadcast(times):
+        citing = cut_plan(citing)
+        if _all_descend(citing, of_targets.frame):
+            nothing = stored.limit(0)
+            return nothing, Settled(nothing, 0, 0, {"loops": 0})
+    timed = cut_plan(lookup(citing, of_targets, "target", "left", key_source=stored).select(*stored.columns, *TIMES))
     doubtful = _not_descending(timed)
     if not doubtful.totals["undated"]:
         return timed, doubtful
@@ -52,6 +63,12 @@ def _timed_edges(edges: DataFrame | Settled, dates: DataFrame) -> tuple[DataFram
     return timed, _not_descending(retimed)
 
 
+def _all_descend(citing: DataFrame, of_targets: DataFrame) -> bool:
+    """Whether every work is older than its earliest citer, which is found without shuffling the edges themselves."""
+    earliest = named(source_time="IF(count(source_time) = count(1), min(source_time), NULL)")
+    return citing.groupBy("target").agg(*earliest).join(of_targets, "target", "left").where(NOT_DESCENDING).isEmpty()
+
+
 def _within_stretches(timed: DataFrame, rising: Settled) -> Settled:
     if not rising.rows:
         return Settled(rising.frame.drop(*TIMES).limit(0), 0, 0, {})
@@ -61,7 +78,7 @@ def _within_stretches(timed: DataFrame, rising: Settled) -> Settled:
 
 def _not_descending(timed: DataFrame) -> Settled:
     return settle(
-        timed.where("(target_time < source_time) IS NOT TRUE"),
+        timed.where(NOT_DESCENDING),
         undated="count_if(source_time + target_time IS NULL)",
         loops="count_if(source = target)",
     )
