@@ -5,7 +5,8 @@ pass has proved the graph acyclic. Otherwise a cycle must climb by such *rising*
 by the others, and so lies wholly inside one stretch of time that rising edges cover without a gap.
 
 This holds for any choice of times. With the earliest floor date of each work, only a work with conflicting
-records can have a rising edge, so the fewer such works there are, the less is left to search.
+records or without a date can have a rising edge. A few long ones would cover the whole calendar, so their
+sources are first *lifted* to a later time, which mostly leaves nothing to search.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from citegraph.runtime.checkpoints import Settled, cut_plan, settle
 # Times are counted in half days, which leaves room just after each day. This one is before the year 1.
 DAWN = -2 * 720_000
 
+# Lifting never ends on a cycle. What still rises after this many passes is left to the search.
+LIFTS = 4
+
 TIMES = ("source_time", "target_time")
 NOT_DESCENDING = "(target_time < source_time) IS NOT TRUE"
 
@@ -40,33 +44,65 @@ def possible_cycles(edges: DataFrame | Settled, dates: DataFrame) -> Settled:
 
 
 def _timed_edges(edges: DataFrame | Settled, dates: DataFrame) -> tuple[DataFrame, Settled]:
-    """The edges with their `TIMES`, and the rising ones. Without the latter, the former may be left out.
-
-    Reading the edges again repeats no shuffle.
-    """
+    """The edges with their `TIMES`, and the rising ones. Without the latter, the former may be left out."""
     times = settle(dates.dropna().groupBy("id").agg(*named(time="2 * unix_date(min(date))")))
-    of_sources, of_targets = (times.select(f"id AS {end}", f"time AS {end}_time") for end in ("source", "target"))
     stored = settled_edges(edges).frame
-    citing = lookup(stored, of_sources, "source", "left")
+    citing = suspect = lookup(stored, _of_end(times, "source"), "source", "left")
     if not fits_broadcast(times):
         citing = cut_plan(citing)
-        if _all_descend(citing, of_targets.frame):
+        suspect = _suspect_edges(citing, times)
+        if suspect is None:
             nothing = stored.limit(0)
             return nothing, Settled(nothing, 0, 0, {"loops": 0})
-    timed = cut_plan(lookup(citing, of_targets, "target", "left", key_source=stored).select(*stored.columns, *TIMES))
-    doubtful = _not_descending(timed)
-    if not doubtful.totals["undated"]:
-        return timed, doubtful
-    placed = settle(_times_of_undated(doubtful.frame)).select("id", "time AS time_given")
-    filled = [*stored.columns, *(f"coalesce({time}, {time}_given) AS {time}" for time in TIMES)]
-    timed, retimed = (lookup_ends(part, placed, "left").selectExpr(*filled) for part in (timed, doubtful.frame))
-    return timed, _not_descending(retimed)
-
-
-def _all_descend(citing: DataFrame, of_targets: DataFrame) -> bool:
-    """Whether every work is older than its earliest citer, which is found without shuffling the edges themselves."""
-    earliest = named(source_time="IF(count(source_time) = count(1), min(source_time), NULL)")
-    return citing.groupBy("target").agg(*earliest).join(of_targets, "target", "left").where(NOT_DESCENDING).isEmpty()
+
+    def timed(part: DataFrame) -> DataFrame:
+        both = lookup(part, _of_end(times, "target"), "target", "left", key_source=stored)
+        return both.select(*stored.columns, *TIMES)
+
+    rising, moved = _not_descending(timed(suspect)), None
+    if rising.totals["undated"]:
+        moved = settle(_times_of_undated(rising.frame))
+        rising = _not_descending(_retimed(rising.frame, moved))
+    for _ in range(LIFTS):
+        if not rising.rows or rising.totals["loops"]:
+            break
+        rising, moved = _lift(citing, rising, moved)
+    return _retimed(timed(citing), moved) if rising.rows else rising.frame, rising
+
+
+def _of_end(times: Settled, end: str) -> Settled:
+    return times.select(f"id AS {end}", f"time AS {end}_time")
+
+
+def _suspect_edges(citing: DataFrame, times: Settled) -> DataFrame | None:
+    """Some edges that include all those not descending, or None if all descend. The edges are not shuffled.
+
+    They come from an undated work, or lead to one that is not known to be older than its earliest dated citer.
+    """
+    citers = citing.groupBy("target").agg(*named(source_time="min(source_time)", undated="any(source_time IS NULL)"))
+    compared = citers.join(_of_end(times, "target").frame, "target", "left")
+    marked = settle(compared.where(f"undated OR {NOT_DESCENDING}").selectExpr("target", f"{NOT_DESCENDING} AS _late"))
+    if not marked.rows:
+        return None
+    return lookup(citing, marked, "target", "left").where("source_time IS NULL OR _late").drop("_late")
+
+
+def _lift(citing: DataFrame, rising: Settled, moved: Settled | None) -> tuple[Settled, Settled]:
+    """Move the source of each rising edge just after its targets, so that only edges to these sources can rise.
+
+    Returns the edges that do, and the times of all vertices that have been ``moved`` so far.
+    """
+    lifted = settle(rising.frame.groupBy(*named(id="source")).agg(*named(time="max(target_time) + 1")))
+    moved = settle(moved.frame.union(lifted.frame).groupBy("id").agg(*named(time="max(time)"))) if moved else lifted
+    to_lifted = lookup(citing, _of_end(lifted, "target"), "target").select(rising.frame.columns)
+    return _not_descending(_retimed(to_lifted, moved)), moved
+
+
+def _retimed(timed: DataFrame, moved: Settled | None) -> DataFrame:
+    if moved is None:
+        return timed
+    given = lookup_ends(timed, moved.select("id", "time AS time_given"), "left")
+    return given.withColumns({time: F.coalesce(f"{time}_given", time) for time in TIMES}).select(timed.columns)
 
 
 def _within_stretches(timed: DataFrame, rising: Settled) -> Settled:
